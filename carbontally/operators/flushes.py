@@ -1,0 +1,89 @@
+"""Group messages into flushes, at each of which the totals that they changed become visible."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from carbontally.functions.clock import MILLISECOND, epoch_micros, from_epoch_micros, month_key
+from carbontally.functions.numbers import floor_div
+from carbontally.operators.joins import lookup
+from carbontally.operators.ordered import row_number, running, running_sum
+from carbontally.schemas import LONG, REAL, TEXT, TIME, TOTALS_KEY, schema
+
+# A partition is flushed after this many messages or this much time, whichever comes first.
+FLUSH_MESSAGES = 1000
+FLUSH_INTERVAL = 200 * MILLISECOND
+
+FEED = schema(
+    partition_id=LONG,
+    first_offset=LONG,
+    flushed_at=TIME,
+    flushed_by=TEXT,
+    organization_id=LONG,
+    month_key=TEXT,
+    messages=LONG,
+    added=REAL,
+    total_messages=LONG,
+    total_emissions=REAL,
+)
+
+
+def flush_changes(readings: DataFrame, size: int = FLUSH_MESSAGES, interval: int = FLUSH_INTERVAL) -> DataFrame:
+    """What each flush adds to each total; a flush is known by its partition and its lowest offset.
+
+    A timer ticks every ``interval`` microseconds of ``appended_at`` and flushes what is waiting. Between
+    two ticks, every ``size`` messages are flushed at once. ``flushed_by`` is ``timer`` or ``size``.
+    """
+    ticked = readings.select(
+        "partition_id",
+        "message_offset",
+        "organization_id",
+        month_key("appended_at").alias("month_key"),
+        "emission_value",
+        epoch_micros("appended_at").alias("micros"),
+    ).withColumn("tick", floor_div("micros", interval))
+    numbered = running(ticked, ["partition_id", "tick"], ["micros", "message_offset"], place=row_number())
+    flush_key = ["partition_id", "tick", "flush"]
+    changes = (
+        numbered.withColumn("flush", floor_div(F.col("place") - 1, size))
+        .groupBy(*flush_key, *TOTALS_KEY)
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum("emission_value").alias("added"),
+            F.min("message_offset").alias("message_offset"),
+            F.max("micros").alias("micros"),
+        )
+    )
+    flush = Window.partitionBy(*flush_key)
+    is_full = F.sum("messages").over(flush) == size
+    flushed_at = F.when(is_full, F.max("micros").over(flush)).otherwise((F.col("tick") + 1) * interval)
+    return changes.select(
+        "partition_id",
+        F.min("message_offset").over(flush).alias("first_offset"),
+        from_epoch_micros(flushed_at).alias("flushed_at"),
+        F.when(is_full, "size").otherwise("timer").alias("flushed_by"),
+        *TOTALS_KEY,
+        "messages",
+        "added",
+    )
+
+
+def with_new_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the count and the total that each change leaves behind, starting from ``totals``."""
+    flush_id = ["partition_id", "first_offset"]
+    starts = totals.select(
+        *TOTALS_KEY, F.col("messages").alias("messages_before"), F.col("total_emissions").alias("total_before")
+    )
+    so_far = running(
+        changes,
+        TOTALS_KEY,
+        [epoch_micros("flushed_at"), *flush_id],
+        messages_since=running_sum("messages"),
+        total_since=running_sum("added"),
+    )
+    return lookup(so_far, starts, TOTALS_KEY, "left", flush_id).select(
+        *changes.columns,
+        (F.coalesce("messages_before", F.lit(0)) + F.col("messages_since")).alias("total_messages"),
+        (F.coalesce("total_before", F.lit(0.0)) + F.col("total_since")).alias("total_emissions"),
+    )

@@ -1,0 +1,95 @@
+"""The totals table in a relational database, to which additions are applied exactly once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carbontally.schemas import STORED_TOTALS
+from carbontally.sources.database import Database, Transaction, quoted, with_retries
+from carbontally.sources.tables import Portion
+
+# Some databases ignore trailing spaces when they compare text, so the month's length is part of the key.
+_KEY = '"organization_id", "month_key", "month_length"'
+_COLUMNS = """
+    "organization_id" BIGINT NOT NULL,
+    "month_key" VARCHAR(1000) NOT NULL,
+    "month_length" INTEGER NOT NULL,
+    "total_emissions" DOUBLE PRECISION NOT NULL,
+    "messages" BIGINT NOT NULL
+"""
+
+
+class DatabaseTotals:
+    """Three tables: the totals, a staging table, and the last portion that each writer applied.
+
+    Tasks write a portion to the staging table in parallel. One transaction then adds it to the totals
+    and records the portion, so a retry or a replay finds it either fully applied or not at all. The
+    statements are standard SQL.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, name: str = "monthly_totals"):
+        self.spark = spark
+        self.database = database
+        self.name = name
+        self._staging_name = f"{name}_staging"
+        self._totals, self._staging = quoted(name), quoted(self._staging_name)
+        self._applied = quoted(f"{name}_applied")
+
+    def create(self) -> DatabaseTotals:
+        """Create the tables unless they exist."""
+        with self.database.transaction(self.spark) as transaction:
+            if not transaction.has_table(self.name):
+                transaction.execute(f"CREATE TABLE {self._totals} ({_COLUMNS}, PRIMARY KEY ({_KEY}))")
+                transaction.execute(f"CREATE TABLE {self._staging} ({_COLUMNS})")
+                transaction.execute(f"CREATE INDEX {quoted(f'{self.name}_staging_key')} ON {self._staging} ({_KEY})")
+                transaction.execute(
+                    f'CREATE TABLE {self._applied} ("writer" VARCHAR(200) PRIMARY KEY, "portion" BIGINT NOT NULL)'
+                )
+        return self
+
+    def _last_portion(self, transaction: Transaction, writer: str) -> int | None:
+        return transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer)
+
+    def was_written_by(self, writer: str) -> bool:
+        with self.database.transaction(self.spark) as transaction:
+            return self._last_portion(transaction, writer) is not None
+
+    def add(self, additions: DataFrame, portion: Portion) -> bool:
+        """Add ``total_emissions`` and ``messages`` per key, with retries; return whether this call did."""
+        rows = additions.select(*STORED_TOTALS.names, "messages", F.length("month_key").alias("month_length"))
+        return with_retries(lambda: self._add(rows, portion))
+
+    def _add(self, rows: DataFrame, portion: Portion) -> bool:
+        with self.database.transaction(self.spark) as transaction:
+            last = self._last_portion(transaction, portion.writer)
+            if last is not None and last >= portion.number:
+                return False
+            transaction.execute(f"TRUNCATE TABLE {self._staging}")
+        self.database.append(rows, self._staging_name)
+        with self.database.transaction(self.spark) as transaction:
+            self._merge_staged(transaction)
+            transaction.execute(f'DELETE FROM {self._applied} WHERE "writer" = ?', portion.writer)
+            transaction.execute(f"INSERT INTO {self._applied} VALUES (?, ?)", portion.writer, portion.number)
+        return True
+
+    def _merge_staged(self, transaction: Transaction) -> None:
+        """A retried task may have staged a row twice, so each key's staged rows count once."""
+        same_key = " AND ".join(f"s.{column} = t.{column}" for column in _KEY.split(", "))
+
+        def plus_staged(column: str) -> str:
+            return f'"{column}" = "{column}" + (SELECT MAX(s."{column}") FROM {self._staging} s WHERE {same_key})'
+
+        transaction.execute(
+            f"UPDATE {self._totals} t SET {plus_staged('total_emissions')}, {plus_staged('messages')} "
+            f"WHERE EXISTS (SELECT 1 FROM {self._staging} s WHERE {same_key})"
+        )
+        transaction.execute(
+            f'INSERT INTO {self._totals} SELECT {_KEY}, MAX("total_emissions"), MAX("messages") '
+            f"FROM {self._staging} s WHERE NOT EXISTS (SELECT 1 FROM {self._totals} t WHERE {same_key}) "
+            f"GROUP BY {_KEY}"
+        )
+
+    def read(self) -> DataFrame:
+        """The totals, with the number of ``messages`` that were added to each."""
+        return self.database.read(self.spark, self.name, "organization_id").select(*STORED_TOTALS.names, "messages")

@@ -1,0 +1,311 @@
+"""Parquet folders that jobs can write to safely, although Parquet has no transactions.
+
+Every write goes to a hidden draft that one rename publishes, under a name that says who wrote what. So a
+stopped job leaves nothing half-written, and a repeated write is noticed and skipped. Published files are
+never changed or removed. A table takes any number of readers but one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from carbontally.schemas import LONG, TEXT, schema
+from carbontally.sources.files import SharedPath
+
+_PORTION = "portion="
+_VERSION = "version="
+_BASE = "base"
+_MANIFEST = "_manifest.json"
+
+
+@dataclass(frozen=True, order=True)
+class Portion:
+    """Names one write: the job that makes it, and its batch number, which only goes up."""
+
+    writer: str
+    number: int = 0
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[\w.-]+", self.writer):
+            raise ValueError(f"a writer's name takes only letters, digits, '_', '.' and '-': {self.writer!r}")
+
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number:010d}"
+
+    @classmethod
+    def parse(cls, name: str) -> Portion:
+        writer, _, number = name.rpartition("-")
+        return cls(writer, int(number))
+
+
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns]).limit(0)
+
+
+def _portions_in(folder: SharedPath) -> list[Portion]:
+    return [Portion.parse(name) for name in folder.children(_PORTION) if name != _BASE]
+
+
+class AppendTable:
+    """Rows that are only ever added, in folders ``portion=<name>`` that any Parquet reader understands."""
+
+    def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType):
+        self.spark = spark
+        self.path = SharedPath(spark, path)
+        self.columns = columns
+
+    def portions(self) -> list[Portion]:
+        return _portions_in(self.path)
+
+    def has(self, portion: Portion) -> bool:
+        return (self.path / f"{_PORTION}{portion}").exists()
+
+    def was_written_by(self, writer: str) -> bool:
+        return any(portion.writer == writer for portion in self.portions())
+
+    def append(self, rows: DataFrame, portion: Portion) -> bool:
+        """Add the rows unless this portion is there already; return whether they were added."""
+        if self.has(portion):
+            return False
+        with self.path.new_child(f"{_PORTION}{portion}") as draft:
+            rows.select(*self.columns.names).write.parquet(str(draft))
+        return True
+
+    def read(self, writer: str | None = None) -> DataFrame:
+        """All rows, or those that one writer added."""
+        if not self.portions():
+            return no_rows(self.spark, self.columns)
+        rows = self.spark.read.schema(schema(self.columns, portion=TEXT)).parquet(str(self.path))
+        if writer:
+            rows = rows.where(F.regexp_replace("portion", r"-[0-9]+\z", "") == writer)
+        return rows.select(*self.columns.names)
+
+    def read_portion(self, portion: Portion) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(str(self.path / f"{_PORTION}{portion}"))
+
+
+class Journal(AppendTable):
+    """Records what a job decided before any of its outputs is written.
+
+    Several outputs cannot be written in one step. Each is derived from the journal instead, so after a
+    stop between two of them the next run completes the rest from the same decisions.
+    """
+
+    def commit(self, rows: DataFrame, portion: Portion, deliver: Callable[[DataFrame, Portion], None]) -> None:
+        """Record the rows and hand them to ``deliver``, skipping whichever step is done."""
+        self.append(rows, portion)
+        self._deliver(portion, deliver)
+
+    def commit_new(
+        self,
+        rows: DataFrame,
+        key: str,
+        writer: str,
+        deliver: Callable[[DataFrame, Portion], None],
+        decide: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Finish an interrupted run, then commit the decisions on the rows whose ``key`` is new."""
+        earlier = self.portions()
+        delivered = set((self.path / "_delivered").children())
+        for portion in earlier:
+            if str(portion) not in delivered:
+                self._deliver(portion, deliver)
+        if earlier:
+            rows = rows.join(self.read(), key, "left_anti")
+            if rows.isEmpty():
+                return
+        self.commit(decide(rows), Portion(writer, len(earlier)), deliver)
+
+    def _deliver(self, portion: Portion, deliver: Callable[[DataFrame, Portion], None]) -> None:
+        receipt = self.path / "_delivered" / str(portion)
+        if not receipt.exists():
+            deliver(self.read_portion(portion), portion)
+            receipt.make_folder()
+
+
+class Versions:
+    """Folders ``version=<n>`` of which the highest is current. Older ones may be removed at any time."""
+
+    def __init__(self, spark: SparkSession, path: str | SharedPath):
+        self.spark = spark
+        self.path = SharedPath(spark, path)
+
+    def next_number(self) -> int:
+        return max(map(int, self.path.children(_VERSION)), default=-1) + 1
+
+    def current(self) -> SharedPath | None:
+        number = self.next_number() - 1
+        return self.path / f"{_VERSION}{number:08d}" if number >= 0 else None
+
+    def publish(self, write: Callable[[SharedPath], None]) -> SharedPath:
+        """Let ``write`` fill a new version, which becomes current only if it returns."""
+        name = f"{_VERSION}{self.next_number():08d}"
+        with self.path.new_child(name) as draft:
+            write(draft)
+        return self.path / name
+
+    def publish_rows(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as a new version in Parquet, and return them as read back."""
+        version = self.publish(lambda draft: rows.write.parquet(str(draft)))
+        return self.spark.read.schema(rows.schema).parquet(str(version))
+
+    def publish_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """The same for several tables that must change together, each in a folder of its name."""
+
+        def write(draft: SharedPath) -> None:
+            for name, rows in tables.items():
+                rows.write.parquet(str(draft / name))
+
+        version = self.publish(write)
+        return {name: self.spark.read.schema(rows.schema).parquet(str(version / name)) for name, rows in tables.items()}
+
+
+class KeyedTable:
+    """One row per key, kept current by writing only what changed.
+
+    A version holds a base and the changes since, each with unique keys; reading merges them with the
+    aggregates in ``merges``. So a micro-batch costs its own size rather than the table's. After
+    ``fold_after`` changes they are folded into the base of a new version, which keeps reads fast.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | SharedPath,
+        columns: StructType,
+        keys: Sequence[str],
+        merges: Sequence[Column],
+        fold_after: int = 50,
+    ):
+        self.spark = spark
+        self.versions = Versions(spark, path)
+        self.columns = columns
+        self.keys = list(keys)
+        self.merges = list(merges)
+        self.fold_after = fold_after
+        self.properties = self._manifest(self.versions.current())["properties"]
+
+    @staticmethod
+    def _manifest(version: SharedPath | None) -> dict:
+        return json.loads((version / _MANIFEST).read_text()) if version else {"applied": {}, "properties": {}}
+
+    def _applied(self) -> dict[str, int]:
+        """The highest portion number that the table holds of each writer."""
+        version = self.versions.current()
+        applied = self._manifest(version)["applied"]
+        for portion in _portions_in(version) if version else []:
+            applied[portion.writer] = max(portion.number, applied.get(portion.writer, -1))
+        return applied
+
+    def exists(self) -> bool:
+        return self.versions.current() is not None
+
+    def has(self, portion: Portion) -> bool:
+        return self._applied().get(portion.writer, -1) >= portion.number
+
+    def was_written_by(self, writer: str) -> bool:
+        return writer in self._applied()
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _scan(self, folder: SharedPath, columns: StructType) -> DataFrame:
+        return self.spark.read.schema(schema(columns, portion=TEXT)).parquet(str(folder))
+
+    def _merged(self, where: Column | None = None) -> DataFrame:
+        version = self.versions.current()
+        parts = len(version.children(_PORTION)) if version else 0
+        if not parts:
+            return no_rows(self.spark, self.columns)
+        rows = self._scan(version, self.columns)
+        if where is not None:
+            rows = rows.where(where)
+        if parts > 1:
+            rows = rows.groupBy(*self.keys).agg(*self.merges) if self.merges else rows.dropDuplicates(self.keys)
+        return rows.select(*self.columns.names)
+
+    def _to_keep(self) -> DataFrame:
+        return self._merged()
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now. ``where`` is applied to the files, before they are merged."""
+        return self._merged(where)
+
+    def _publish(self, fill: Callable[[SharedPath], None], portion: Portion | None = None) -> SharedPath:
+        applied = self._applied() | ({portion.writer: portion.number} if portion else {})
+
+        def write(draft: SharedPath) -> None:
+            fill(draft)
+            (draft / _MANIFEST).write_text(json.dumps({"applied": applied, "properties": self.properties}))
+
+        return self.versions.publish(write)
+
+    def replace(
+        self, rows: DataFrame, portion: Portion | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back, with any extra columns.
+
+        ``portion`` is recorded as applied in the same step. ``check`` sees the written rows before anyone
+        else does, and raises to keep the table as it was.
+        """
+
+        def fill(draft: SharedPath) -> None:
+            self._writer(rows).parquet(str(draft / f"{_PORTION}{_BASE}"))
+            if check:
+                check(self._scan(draft, rows.schema).select(*rows.columns))
+
+        return self._scan(self._publish(fill, portion), rows.schema).select(*rows.columns)
+
+    def add(self, changes: DataFrame, portion: Portion) -> bool:
+        """Merge changes in, unless this portion is there already; return whether they were merged."""
+        if self.has(portion):
+            return False
+        version = self.versions.current() or self._publish(SharedPath.make_folder)
+        with version.new_child(f"{_PORTION}{portion}") as draft:
+            self._writer(changes.select(*self.columns.names)).parquet(str(draft))
+        if len(_portions_in(version)) >= self.fold_after:
+            self.fold()
+        return True
+
+    def fold(self) -> None:
+        """Fold the changes into the base of a new version."""
+        self.replace(self._to_keep())
+
+
+def summing_table(
+    spark: SparkSession, path: str | SharedPath, columns: StructType, keys: Sequence[str]
+) -> KeyedTable:
+    """A keyed table in which a change is added to what the key has."""
+    merges = [F.sum(name).alias(name) for name in columns.names if name not in keys]
+    return KeyedTable(spark, path, columns, keys, merges)
+
+
+class LatestTable(KeyedTable):
+    """A keyed table, written by one stream, in which a change replaces or withdraws the key's row."""
+
+    def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType, keys: Sequence[str]):
+        merges = [F.max_by(name, "revision").alias(name) for name in columns.names if name not in keys]
+        merges.append(F.max("revision").alias("revision"))
+        super().__init__(spark, path, schema(columns, revision=LONG), keys, merges)
+
+    def apply(self, rows: DataFrame, portion: Portion, live: Column | bool = True) -> bool:
+        """Write the rows for which ``live`` holds and withdraw the others.
+
+        If a key has one row of each kind, the live one wins: odd revisions are live.
+        """
+        revision = F.lit(2 * portion.number).cast("long") + F.lit(live).cast("long")
+        return self.add(rows.withColumn("revision", revision), portion)
+
+    def _to_keep(self, where: Column | None = None) -> DataFrame:
+        return self._merged(where).where(F.col("revision") % 2 == 1)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        return self._to_keep(where).drop("revision")
