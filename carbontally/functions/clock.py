@@ -1,7 +1,7 @@
 """Times, slots and months.
 
-``date_format`` and ``date_trunc`` pass a zoneless time through the session's zone, which moves it on
-days when clocks change. These functions never do.
+``date_format``, ``date_trunc`` and ``timestampdiff`` pass a zoneless time through the session's zone, which
+moves it on days when clocks change. These functions never do.
 """
 
 from __future__ import annotations
@@ -25,9 +25,14 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def duration(micros: int) -> Column:
+    """An interval to add to a time."""
+    return F.expr(f"INTERVAL {micros} MICROSECONDS")
+
+
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    return F.call_function("div", as_column(time) - _epoch(), duration(1))
 
 
 def from_epoch_micros(micros: Column | str) -> Column:

@@ -38,13 +38,6 @@ def migrate(totals: DataFrame, table: TotalsTable) -> DataFrame:
     return table.replace(rows, check=check)
 
 
-def restore(totals: DataFrame, table: TotalsTable) -> TotalsTable:
-    """Start a table from a copy of the totals, unless it has been started."""
-    if not table.exists():
-        table.replace(totals.select(*STORED_TOTALS.names))
-    return table
-
-
 def catch_up(table: TotalsTable, readings: DataFrame, portion: Portion) -> DataFrame:
     """Add a portion of raw readings to the table, and return all its rows with their ``outcome``.
 

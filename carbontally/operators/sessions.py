@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbontally.functions.clock import MINUTE, time_slot
+from carbontally.functions.clock import MINUTE, duration, time_slot
 from carbontally.operators.totals import finite_readings
 from carbontally.schemas import LONG, REAL, TIME, schema
 
@@ -13,11 +13,6 @@ SESSION_GAP = 30 * MINUTE
 SESSIONS = schema(organization_id=LONG, session_start=TIME, session_end=TIME, readings=LONG, total_emissions=REAL)
 
 
-def duration(micros: int) -> Column:
-    """An interval to add to a time."""
-    return F.expr(f"INTERVAL {micros} MICROSECONDS")
-
-
 def fragments(emissions: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Sum the readings per slot of the gap's length, within which they are sure to share a session.
 

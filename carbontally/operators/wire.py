@@ -20,7 +20,6 @@ _USUAL_FORM = (
     rf'(?:, ?"{TIME_KEY}": ?"[0-9TZ:.-]*")?\}}\z'
 )
 _OPENS_OBJECT = r"\A[ \t\n\r]*\{"
-_DOUBLE_DIGITS = 17
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -114,28 +113,29 @@ def _key_and_type(entry: Column) -> Column:
 
 
 def _with_plain_decimal(rows: DataFrame, value: Column) -> DataFrame:
-    """Add ``_decimal``: a finite double in the fewest digits that read back the same, with no exponent."""
-    size, printed, shortest = F.abs(value), value.cast("string"), F.col("_shortest")
+    """Add ``_decimal``: a finite double in the fewest digits that read back the same, with no exponent.
+
+    A cast prints needless digits before Java 19, so the digits come from Jackson, which Spark ships with.
+    That never prints fewer than two, although one is enough for some of the very smallest doubles.
+    """
+    size, shortest = F.abs(value), F.col("_shortest")
     is_whole = (value % 1 == 0) & (size < 2.0**53)
-    # No two decimals of up to 15 digits are the same double, so such a text cannot be shortened.
-    is_short = size.between(0.001, 9_999_999) & (F.length(printed) <= 16)
-    attempts = [F.format_string(f"%.{decimals}e", size) for decimals in range(_DOUBLE_DIGITS)]
-    exact = F.coalesce(*[F.when(attempt.cast("double") == size, attempt) for attempt in attempts])
+    one_digit = F.format_string("%.0E", size)
+    printed = F.when((size < 1e-321) & (one_digit.cast("double") == size), one_digit).otherwise(
+        F.reflect(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), size, F.lit(True))
+    )
 
-    digits = F.translate(F.substring_index(shortest, "e", 1), ".", "")
-    point = F.substring_index(shortest, "e", -1).cast("int") + 1
+    digits = F.regexp_replace(shortest, r"\.|0*E.*", "")
+    point = F.substring_index(shortest, "E", -1).try_cast("int") + 1
     unsigned = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        F.when(~shortest.contains("E"), shortest)
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(point >= F.length(digits), F.rpad(digits, point, "0"))
         .otherwise(F.overlay(digits, F.lit("."), point + 1, F.lit(0)))
     )
-    decimal = (
-        F.when(is_whole, value.try_cast("long").cast("string"))
-        .when(shortest.isNull(), printed)
-        .otherwise(F.concat(F.when(value < 0, "-").otherwise(""), unsigned))
-    )
-    with_shortest = rows.withColumn("_shortest", F.when(~is_whole & ~is_short, exact))
-    return with_shortest.withColumn("_decimal", decimal).drop("_shortest")
+    signed = F.concat(F.when(value < 0, "-").otherwise(""), unsigned)
+    decimal = F.when(is_whole, value.try_cast("long").cast("string")).otherwise(signed)
+    return rows.withColumn("_shortest", F.when(~is_whole, printed)).withColumn("_decimal", decimal).drop("_shortest")
 
 
 def with_payload(readings: DataFrame, own_time: str | None = None, whole_values: bool = False) -> DataFrame:

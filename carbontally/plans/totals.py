@@ -25,7 +25,7 @@ def _time(text: str) -> Column:
 
 def _restored_table(spark: SparkSession, data_dir: str, out: str | None) -> TotalsTable:
     table = TotalsTable(spark, output_folder(spark, out, "totals") / "totals")
-    return jobs.restore(read_table(spark, data_dir, "stored_totals"), table)
+    return table.start_from(read_table(spark, data_dir, "stored_totals"))
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.functions.numbers import is_finite
 from carbontally.schemas import STORED_TOTALS
 from carbontally.sources.database import Database, Transaction, quoted, with_retries
 from carbontally.sources.tables import Portion
@@ -48,6 +49,12 @@ class DatabaseTotals:
                 )
         return self
 
+    def start_from(self, totals: DataFrame) -> DatabaseTotals:
+        """Add a copy of the totals, once. Databases refuse NaN and infinite totals, so those are left out."""
+        finite = totals.where(is_finite("total_emissions"))
+        self.add(finite.withColumn("messages", F.lit(0).cast("long")), Portion("stored"))
+        return self
+
     def _last_portion(self, transaction: Transaction, writer: str) -> int | None:
         return transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer)
 

@@ -35,6 +35,12 @@ class TotalsTable(KeyedTable):
         super().__init__(spark, path, columns, TOTALS_KEY, merges, fold_after)
         self.buckets = self.properties.setdefault("buckets", buckets)
 
+    def start_from(self, totals: DataFrame) -> TotalsTable:
+        """Fill a new table from a copy of the totals; a table that exists is left as it is."""
+        if not self.exists():
+            self.replace(totals.select(*STORED_TOTALS.names))
+        return self
+
     def _bucket(self, organization_id: Column) -> Column:
         return F.pmod(F.hash(organization_id.cast("long")), F.lit(self.buckets))
 
