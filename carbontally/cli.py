@@ -26,7 +26,7 @@ from carbontally.sources.dataset import read_files, register_views, stream_files
 from carbontally.sources.raw_table import RawTable
 from carbontally.sources.tables import AppendTable, no_rows
 from carbontally.sources.topics import FolderTopic, KafkaTopic
-from carbontally.sources.totals_table import DEFAULT_BUCKETS, TotalsTable
+from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_ingesting, keep_publishing_load
 from carbontally.streaming.topic import print_messages, tap
 from carbontally.streaming.totals import CLOCKS, keep_totals, rebuild_totals
@@ -193,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--topic", help=topic_help)
     source.add_argument("--archive", help="Parquet files of retained messages with partition and offset")
     summed.add_argument("--target", required=True, help="the totals table")
-    summed.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions of a new totals table")
+    summed.add_argument("--buckets", type=int, help="partitions of a new totals table")
     summed.add_argument("--quarantine", help="where invalid messages go; by default below --state")
     interval_help = "keep running with this time between batches, such as '200 milliseconds'"
 
@@ -243,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(run_query, shown, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet")
-    query.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="such as out=DIR")
+    query.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
 
     sql = command(run_sql, shown)
     sql.add_argument("statement")

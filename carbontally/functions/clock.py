@@ -75,10 +75,14 @@ def month_key(time: Column | str) -> Column:
     return F.substring(day_of(time).cast("string"), 1, 7)
 
 
+def is_month_key(text: Column | str) -> Column:
+    """Whether a text is exactly a valid ``YYYY-MM``."""
+    return as_column(text).rlike(_MONTH_KEY)
+
+
 def month_number(key: Column | str) -> Column:
-    """Months since January of year 0, or null unless the text is exactly a valid ``YYYY-MM``."""
-    year, month = F.substring(key, 1, 4).try_cast("int"), F.substring(key, 6, 2).try_cast("int")
-    return F.when(as_column(key).rlike(_MONTH_KEY), year * 12 + month - 1)
+    """A valid month key as months since January of year 0."""
+    return F.substring(key, 1, 4).try_cast("int") * 12 + F.substring(key, 6, 2).try_cast("int") - 1
 
 
 def year_of(number: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carbontally.functions.clock import iso_millis
 from carbontally.operators.load import load_events
 from carbontally.operators.reconcile import unpublished_readings
 from carbontally.operators.totals import finite_readings
@@ -18,14 +19,9 @@ _SENT = schema(emission_id=LONG, payload=TEXT)
 
 def backfill_topic(emissions: DataFrame, topic: Topic, journal_path: str | SharedPath) -> DataFrame:
     """Publish each finite reading with its own time, and return all ids and payloads sent so far."""
-    journal = Journal(emissions.sparkSession, journal_path, _SENT)
-    journal.commit_new(
-        finite_readings(emissions),
-        "emission_id",
-        "backfill",
-        topic.publish,
-        decide=lambda unsent: with_payload(unsent, own_time="recorded_at"),
-    )
+    journal = Journal(emissions.sparkSession, journal_path, _SENT, topic.publish, [topic])
+    own_time = iso_millis("recorded_at")
+    journal.commit_new(finite_readings(emissions), "emission_id", "backfill", lambda new: with_payload(new, own_time))
     return journal.read()
 
 
@@ -37,8 +33,8 @@ def republish_missing(
     def deliver(readings: DataFrame, portion: Portion) -> None:
         topic.publish(with_payload(readings), portion)
 
-    journal = Journal(emissions.sparkSession, journal_path, EMISSIONS)
-    journal.commit_new(unpublished_readings(emissions, messages), "emission_id", "republish", deliver)
+    journal = Journal(emissions.sparkSession, journal_path, EMISSIONS, deliver, [topic])
+    journal.commit_new(unpublished_readings(emissions, messages), "emission_id", "republish")
     return journal.read()
 
 
@@ -48,6 +44,6 @@ def publish_load(runs: DataFrame, topic: Topic, journal_path: str | SharedPath,
     def deliver(new_runs: DataFrame, portion: Portion) -> None:
         topic.publish(load_events(new_runs, seed), portion)
 
-    journal = Journal(runs.sparkSession, journal_path, LOAD_RUNS)
-    journal.commit_new(runs, "run_id", "load", deliver)
+    journal = Journal(runs.sparkSession, journal_path, LOAD_RUNS, deliver, [topic])
+    journal.commit_new(runs, "run_id", "load")
     return load_events(journal.read(), seed)

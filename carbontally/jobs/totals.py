@@ -17,7 +17,7 @@ from carbontally.operators.totals import (
     monthly_totals,
     replace_months,
 )
-from carbontally.schemas import STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY
+from carbontally.schemas import READING_KEY, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY
 from carbontally.sources.files import SharedPath
 from carbontally.sources.scratch import stored
 from carbontally.sources.tables import Portion, Versions
@@ -35,7 +35,7 @@ def migrate(totals: DataFrame, table: TotalsTable) -> DataFrame:
         require_same_rows(rows, written)
 
     rows = totals.select(*STORED_TOTALS.names)
-    return table.replace(rows, check=check)
+    return table.sized_for(rows).replace(rows, check=check)
 
 
 def catch_up(table: TotalsTable, readings: DataFrame, portion: Portion) -> DataFrame:
@@ -72,7 +72,7 @@ def admit_totals(messages: DataFrame, organizations: Sequence[int], target: str
     spark = messages.sparkSession
     decoded = admit_only(decode(messages), organizations)
     admitted = booked_totals(decoded).select(*STORED_TOTALS.names, "messages")
-    refused = decoded.where(F.col("reason") == REFUSED).select(*TOPIC_MESSAGES.names, "organization_id", "emission_value")
+    refused = decoded.where(F.col("reason") == REFUSED).select(*TOPIC_MESSAGES.names, *READING_KEY)
 
     def write(draft: SharedPath) -> None:
         admitted.repartition("organization_id").write.partitionBy("organization_id").parquet(str(draft / "totals"))

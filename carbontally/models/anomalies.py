@@ -70,7 +70,7 @@ def anomalous_months(totals: DataFrame, threshold: float = 3.5, least_months: in
     series = as_series(totals)
     size = F.when(F.col("total_emissions") > 0, F.ln("total_emissions"))
     fitted = _with_spread(
-        series.withColumn("history", F.when(F.col("month") < latest_month(series), size)).withColumns(
+        series.withColumn("history", F.when(F.col("month") < latest_month(totals), size)).withColumns(
             {
                 "months": _per_organization(F.count("history")),
                 "expected": _per_organization(F.median("history")),

@@ -39,7 +39,8 @@ def hourly_profiles(emissions: DataFrame, least_readings: int = 20, clusters: in
 
 def _squared_distances(centers: Centers, clusters: int) -> Column:
     """A profile's squared distance to each cluster's center, null where a cluster has none."""
-    known = F.from_json(F.lit(json.dumps([centers.get(cluster) for cluster in range(clusters)])), "array<array<double>>")
+    listed = json.dumps([centers.get(cluster) for cluster in range(clusters)])
+    known = F.from_json(F.lit(listed), "array<array<double>>")
 
     def distance(center: Column) -> Column:
         return F.aggregate(F.zip_with("shares", center, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
@@ -55,7 +56,9 @@ def _assigned(profiles: DataFrame, centers: Centers | None, clusters: int, name:
     return profiles.withColumn("distances", _squared_distances(centers, clusters)).withColumn(name, nearest)
 
 
-def _step(profiles: DataFrame, earlier: Centers | None, centers: Centers | None, clusters: int) -> tuple[Centers, float]:
+def _step(
+    profiles: DataFrame, earlier: Centers | None, centers: Centers | None, clusters: int
+) -> tuple[Centers, float]:
     """The means of the clusters around ``centers``, and the share of profiles that were elsewhere before."""
     assigned = _assigned(_assigned(profiles, earlier, clusters, "was"), centers, clusters, "cluster")
     mean = F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in HOURS)})").alias("mean")

@@ -7,18 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.session import shuffle_width
+from carbontally.session import fits_broadcast, shuffle_width
 
 _SAMPLE_ONE_IN = 100
 _LEAST_SAMPLED_ROWS = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.functions.clock import epoch_micros
+from carbontally.functions.clock import epoch_micros, iso_millis
 from carbontally.functions.numbers import floor_div, per_second, seeded_draw
 from carbontally.operators.joins import lookup
-from carbontally.operators.ordered import running, running_max, running_sum
+from carbontally.operators.ordered import row_number, running, running_max, running_sum
 from carbontally.operators.wire import with_payload
 from carbontally.session import shuffle_width
 
@@ -39,7 +39,7 @@ def load_events(runs: DataFrame, seed: int = 0) -> DataFrame:
     seq, stop = F.col("seq"), F.col("stop")
     stretches = runs.select(
         "run_id",
-        "started_at",
+        iso_millis("started_at").alias("stamp"),
         F.array_compact(listed).alias("ids"),
         F.lit(0).cast("long").alias("seq"),
         _requested_messages().alias("stop"),
@@ -52,7 +52,7 @@ def load_events(runs: DataFrame, seed: int = 0) -> DataFrame:
         )
     numbered = stretches.withColumn("seq", F.explode(F.sequence(seq, stop - 1)))
     events = with_random_reading(numbered, F.col("ids"), seed, "run_id", "seq")
-    return with_payload(events, "started_at", whole_values=True).select(
+    return with_payload(events, F.col("stamp"), whole_values=True).select(
         "run_id", "seq", "organization_id", "emission_value", "payload"
     )
 
@@ -88,7 +88,11 @@ def delivery_summary(runs: DataFrame, send_log: DataFrame) -> DataFrame:
     counts = (
         _batch_counts(send_log)
         .groupBy("run_id")
-        .agg(F.sum("successful").alias("successful"), F.sum("failed").alias("failed"), F.max("end_time").alias("end_time"))
+        .agg(
+            F.sum("successful").alias("successful"),
+            F.sum("failed").alias("failed"),
+            F.max("end_time").alias("end_time"),
+        )
     )
     errors = (
         send_log.where(~F.col("ok") & F.col("error_text").isNotNull())
@@ -143,3 +147,16 @@ def delivery_errors(send_log: DataFrame) -> DataFrame:
         F.min("finished_at").alias("first_at"),
         F.max("finished_at").alias("last_at"),
     )
+
+
+def delivery_outages(send_log: DataFrame, least_failures: int = 2) -> DataFrame:
+    """The stretches of consecutive sends of a run that all failed, with their first and last time."""
+    failures = send_log.where(~F.col("ok")).select("run_id", "seq", "finished_at").distinct()
+    numbered = running(failures, ["run_id"], ["seq"], place=row_number())
+    stretches = numbered.groupBy("run_id", (F.col("seq") - F.col("place")).alias("stretch")).agg(
+        F.min("seq").alias("first_seq"),
+        F.count("*").alias("failures"),
+        F.min("finished_at").alias("first_at"),
+        F.max("finished_at").alias("last_at"),
+    )
+    return stretches.where(F.col("failures") >= least_failures).drop("stretch")

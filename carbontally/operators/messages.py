@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.functions.clock import MINUTE, month_key, month_start, parse_iso_millis
+from carbontally.functions.clock import (
+    SECOND,
+    epoch_micros,
+    from_epoch_micros,
+    month_key,
+    month_start,
+    parse_iso_millis,
+)
 from carbontally.functions.coercion import strict_double, strict_int32
-from carbontally.operators.ordered import first_per_group
+from carbontally.operators.ordered import first_per_group, previous, running
 from carbontally.operators.totals import aggregate_by_month
 from carbontally.operators.wire import computed_once, with_shape, with_wire_fields
 from carbontally.schemas import TEXT, TOPIC_MESSAGES, schema
+from carbontally.sources.scratch import stored
 
 OK = "ok"
 REFUSED = "refused"
@@ -131,6 +139,31 @@ def traffic_split(decoded: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_totals(decoded: DataFrame, within: int = 10 * SECOND) -> DataFrame:
+    """What a producer's retries probably added to each monthly total, since messages have no id to tell by.
+
+    A valid message counts as one if its partition got the same payload at most ``within`` microseconds
+    earlier. Payloads are compared by their SHA-1, so that long ones are not shuffled.
+    """
+    messages = valid(decoded).select(
+        "partition_id",
+        "message_offset",
+        F.unhex(F.sha1("payload")).alias("content"),
+        epoch_micros("appended_at").alias("micros"),
+        "organization_id",
+        "emission_value",
+    )
+    in_order = ["micros", "message_offset"]
+    paired = running(stored(messages), ["partition_id", "content"], in_order, last=previous("micros"))
+    return aggregate_by_month(
+        paired.where(F.col("micros") - F.col("last") <= within),
+        from_epoch_micros("micros"),
+        ["organization_id"],
+        F.count("*").alias("messages"),
+        F.sum("emission_value").alias("total_emissions"),
+    )
+
+
 def heavy_organizations(decoded: DataFrame, one_in: int = 100) -> DataFrame:
     """The organizations that send at least one in ``one_in`` of a month's valid messages, counted exactly.
 
@@ -161,7 +194,7 @@ def payload_shapes(messages: DataFrame) -> DataFrame:
 
 def minute_rates(decoded: DataFrame) -> DataFrame:
     """Messages, invalid messages and payload bytes per partition and minute, of a table or a stream."""
-    minute = F.window("appended_at", f"{MINUTE} microseconds")
+    minute = F.window("appended_at", "1 minute")
     return (
         decoded.groupBy("partition_id", minute)
         .agg(

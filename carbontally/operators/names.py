@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbontally.operators.graphs import connected_components
 from carbontally.operators.joins import lookup
+from carbontally.session import shuffle_width
 from carbontally.sources.scratch import stored
 
 _SHORTEST_BLOCK = 64
@@ -50,7 +51,9 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     of them, so no pairs are listed, and they are no more than the alphabet has characters.
     """
     lowest = F.min("node").over(Window.partitionBy("pattern_a", "pattern_b"))
-    edges = _wildcard_patterns(names).select(F.col("node").alias("left"), lowest.alias("right"))
+    # A name has some fifty patterns, so its size on disk says little about the work.
+    spread = names.repartition(shuffle_width(names.sparkSession), "node")
+    edges = _wildcard_patterns(spread).select(F.col("node").alias("left"), lowest.alias("right"))
     return edges.where(F.col("left") != F.col("right")).distinct()
 
 

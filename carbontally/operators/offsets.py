@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from carbontally.functions.clock import SECOND, day_of, epoch_micros
 from carbontally.operators.joins import lookup, report_grid
 from carbontally.operators.ordered import min_before, previous, running, running_min, running_sum
+from carbontally.schemas import MESSAGE_KEY
 from carbontally.sources.scratch import stored
 
 _GROUP = "consumer_group"
 _PARTITION = "partition_id"
-_MESSAGE_KEY = [_PARTITION, "message_offset"]
+_POSITION = [_PARTITION, "next_offset"]
 _WORD_BITS = 6
 _LAG_BLOCK_BITS = 12
 _LATENCY_BLOCK_BITS = 7
@@ -65,61 +66,90 @@ def saved_positions(commits: DataFrame) -> DataFrame:
 
 def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages from one group's position on, and all those of partitions in which it has none."""
-    joined = lookup(messages, positions.select(_PARTITION, "next_offset"), [_PARTITION], "left", _MESSAGE_KEY)
+    joined = lookup(messages, positions.select(_PARTITION, "next_offset"), [_PARTITION], "left", MESSAGE_KEY)
     is_pending = F.col("next_offset").isNull() | (F.col("message_offset") >= F.col("next_offset"))
     return joined.where(is_pending).select(*messages.columns)
 
 
-def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """How many messages each group has yet to read in each partition, and since when.
+def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Summarize the messages in stretches of offsets such that one starts at each ``next_offset``.
 
-    The messages are read once, whatever the number of groups. A block that holds some group's position is
-    kept offset by offset and any other becomes one row; counting down from a partition's end then passes
-    each position with exactly the messages that are pending there.
+    The messages are read once, however many positions there are. A block that holds a position is kept
+    offset by offset, and any other becomes one row.
     """
-    positions = stored(saved_positions(commits))
     cut_blocks = positions.select(
         _PARTITION, _block_start("next_offset", _LAG_BLOCK_BITS).alias("block"), F.lit(True).alias("is_cut")
     ).distinct()
-    blocked = messages.select(
-        *_MESSAGE_KEY, "appended_at", _block_start("message_offset", _LAG_BLOCK_BITS).alias("block")
-    )
-    point = F.when(F.col("is_cut"), F.col("message_offset")).otherwise(F.col("block")).alias("point")
-    stretches = stored(
-        blocked.join(cut_blocks, [_PARTITION, "block"], "left")
-        .groupBy(_PARTITION, point)
+    blocked = messages.withColumn("block", _block_start("message_offset", _LAG_BLOCK_BITS))
+    start = F.when(F.col("is_cut"), F.col("message_offset")).otherwise(F.col("block")).alias("next_offset")
+    placed = blocked.join(cut_blocks, [_PARTITION, "block"], "left").select(*MESSAGE_KEY, "appended_at", start)
+    return stored(
+        placed.unionByName(positions.select(*_POSITION), allowMissingColumns=True)
+        .groupBy(*_POSITION)
         .agg(
-            F.count("*").alias("messages"),
+            F.count("message_offset").alias("messages"),
             F.min("appended_at").alias("oldest"),
             F.max("message_offset").alias("last_offset"),
         )
     )
-    marks = positions.select(_GROUP, _PARTITION, F.col("next_offset").alias("point"))
-    at_positions = running(
-        stretches.unionByName(marks, allowMissingColumns=True),
+
+
+def _counted_down(stretches: DataFrame) -> DataFrame:
+    """For each stretch, the messages from its start to the end of its partition and their earliest time."""
+    from_the_end = running(
+        stretches,
         [_PARTITION],
-        [F.bitwise_not("point"), F.col(_GROUP).isNotNull(), F.coalesce(_GROUP, F.lit(""))],
+        [F.bitwise_not("next_offset")],
         pending=running_sum("messages"),
         oldest_pending_at=running_min("oldest"),
-    ).where(F.col(_GROUP).isNotNull())
+    )
+    return from_the_end.select(*_POSITION, "pending", "oldest_pending_at")
 
-    partitions = stretches.groupBy(_PARTITION).agg(
-        (F.max("last_offset") + 1).alias("end_offset"),
-        F.sum("messages").alias("all_messages"),
-        F.min("oldest").alias("oldest_of_all"),
+
+def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How many messages each group has yet to read in each partition, and since when."""
+    positions = stored(saved_positions(commits))
+    stretches = _stretches(messages, positions)
+    partitions = (
+        stretches.where(F.col("messages") > 0)
+        .groupBy(_PARTITION)
+        .agg(
+            (F.max("last_offset") + 1).alias("end_offset"),
+            F.sum("messages").alias("all_messages"),
+            F.min("oldest").alias("oldest_of_all"),
+        )
     )
     grid = report_grid(partitions, positions.select(_GROUP).distinct(), _GROUP)
-    has_position = F.col("point").isNotNull()
-    return grid.join(at_positions, [_GROUP, _PARTITION], "left").select(
+    oldest = F.when(F.col("next_offset").isNull(), F.col("oldest_of_all")).otherwise(F.col("oldest_pending_at"))
+    return grid.join(positions.join(_counted_down(stretches), _POSITION), [_GROUP, _PARTITION], "left").select(
         _GROUP,
         _PARTITION,
-        F.col("point").alias("next_offset"),
+        "next_offset",
         "end_offset",
-        F.when(has_position, F.coalesce("pending", F.lit(0))).otherwise(F.col("all_messages")).alias("pending"),
-        F.when(has_position, F.col("oldest_pending_at")).otherwise(F.col("oldest_of_all")).alias("oldest_pending_at"),
+        F.coalesce("pending", "all_messages").alias("pending"),
+        oldest.alias("oldest_pending_at"),
     )
 
 
+def consumer_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each commit that moved a group back, and how many retained messages it therefore reads again.
+
+    A consumer that adds to totals without recording its batches counts those messages twice. Of commits
+    with the same time, the highest stands for all.
+    """
+    keys = [_GROUP, _PARTITION]
+    moments = commits.groupBy(*keys, "committed_at").agg(F.max("next_offset").alias("to_offset"))
+    moves = running(moments, keys, [epoch_micros("committed_at")], from_offset=previous("to_offset"))
+    rewinds = stored(moves.where(F.col("to_offset") < F.col("from_offset")))
+    ends = rewinds.select(_PARTITION, F.explode(F.array("from_offset", "to_offset")).alias("next_offset"))
+    pending = stored(_counted_down(_stretches(messages, ends)).select(*_POSITION, "pending"))
+    for end in ("from_offset", "to_offset"):
+        at_end = pending.toDF(_PARTITION, end, f"pending_{end}")
+        rewinds = lookup(rewinds, at_end, [_PARTITION, end], "inner", [*keys, "committed_at"])
+    repeated = F.col("pending_to_offset") - F.col("pending_from_offset")
+    return rewinds.select(*keys, "committed_at", "from_offset", "to_offset", repeated.alias("repeated_messages"))
+
+
 def consume_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and day: the messages done and pending, and how long the done ones waited.
 
@@ -128,7 +158,7 @@ def consume_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
     the intervals of its own block, and is summed up without being shuffled once per group.
     """
     blocked = messages.select(
-        *_MESSAGE_KEY,
+        *MESSAGE_KEY,
         _block_start("message_offset", _LATENCY_BLOCK_BITS).alias("block"),
         day_of("appended_at").alias("appended_day"),
         epoch_micros("appended_at").alias("appended"),

@@ -102,12 +102,13 @@ def pane_totals(emissions: DataFrame, step: int = 6 * HOUR) -> DataFrame:
 def sliding_totals(emissions: DataFrame, step: int = 6 * HOUR, steps: int = 4) -> DataFrame:
     """Totals over windows that start every ``step`` microseconds and last ``steps`` of them.
 
-    Readings are summed per pane first, so it is the panes and not the readings that are copied into
-    each of their windows.
+    Readings are summed per pane first, which leaves even the busiest organization one row per pane of the
+    calendar. The panes are brought together before they are copied into each of their windows.
     """
     first_pane = F.explode(F.sequence(F.col("pane") - (steps - 1), F.col("pane")))
     return (
         pane_totals(emissions, step)
+        .repartition("organization_id")
         .withColumn("first_pane", first_pane)
         .groupBy("organization_id", "first_pane")
         .agg(F.sum("readings").alias("readings"), F.sum("total_emissions").alias("total_emissions"))

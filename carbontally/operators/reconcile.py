@@ -10,15 +10,13 @@ from carbontally.functions.numbers import floor_div, is_finite
 from carbontally.operators.joins import lookup
 from carbontally.operators.messages import decode, from_ingest
 from carbontally.operators.totals import aggregate_by_month, finite_readings, monthly_totals
-from carbontally.schemas import EMISSIONS, TOTALS_KEY
+from carbontally.schemas import EMISSIONS, READING_KEY, TOTALS_KEY
 from carbontally.sources.scratch import stored
 
 TOLERANCE = 0.001
 # Ingest stores a reading at most this long after it has published it.
 WRITE_DELAY = 5 * SECOND
 
-READING_KEY = ["organization_id", "emission_value"]
-
 
 def within_topic_span(emissions: DataFrame, messages: DataFrame) -> DataFrame:
     """The finite readings from the time that the topic still retains.

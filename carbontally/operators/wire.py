@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.functions.clock import iso_millis
 from carbontally.functions.coercion import JSON_NUMBER
 
 # The keys that producers and consumers agree on.
@@ -138,11 +137,11 @@ def _with_plain_decimal(rows: DataFrame, value: Column) -> DataFrame:
     return rows.withColumn("_shortest", F.when(~is_whole, printed)).withColumn("_decimal", decimal).drop("_shortest")
 
 
-def with_payload(readings: DataFrame, own_time: str | None = None, whole_values: bool = False) -> DataFrame:
+def with_payload(readings: DataFrame, own_time: Column | None = None, whole_values: bool = False) -> DataFrame:
     """Add ``payload``, the message for each ``organization_id`` and finite ``emission_value``.
 
-    ``own_time`` names a column to send along as the event's time. Set ``whole_values`` if the value
-    column has an integer type.
+    ``own_time`` is a text to send along as the event's time. Set ``whole_values`` if the value column has
+    an integer type.
     """
     value = F.col("emission_value")
     if whole_values:
@@ -155,6 +154,6 @@ def with_payload(readings: DataFrame, own_time: str | None = None, whole_values:
         F.lit(f',"{VALUE_KEY}":'),
         F.col("_decimal"),
     ]
-    if own_time:
-        parts += [F.lit(f',"{TIME_KEY}":"'), iso_millis(own_time), F.lit('"')]
+    if own_time is not None:
+        parts += [F.lit(f',"{TIME_KEY}":"'), own_time, F.lit('"')]
     return readings.withColumn("payload", F.concat(*parts, F.lit("}"))).drop("_decimal")

@@ -62,7 +62,7 @@ DECODED = rf"""(
 )"""
 
 VALID_MESSAGES = rf"""(
-    SELECT partition_id, message_offset, appended_at,
+    SELECT partition_id, message_offset, appended_at, payload,
         TRY_CAST(organization AS BIGINT) AS organization_id,
         amount AS emission_value,
         strftime(appended_at, '%Y-%m') AS month_key,

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.jobs.publish import publish_load
 from carbontally.operators import load
+from carbontally.operators.messages import booked_totals, decode, own_time
+from carbontally.schemas import TOTALS_KEY
 from carbontally.sources.dataset import read_table, read_tables
 from carbontally.sources.scratch import output_folder
 from carbontally.sources.topics import FolderTopic
@@ -18,6 +20,13 @@ def publish_load_events(spark: SparkSession, data_dir: str, out: str | None = No
     return publish_load(runs, FolderTopic(spark, folder / "topic"), folder / "journal", seed)
 
 
+def load_test_totals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The stress test without its writes: what the load runs add to the totals once encoded and decoded."""
+    events = load.load_events(read_table(spark, data_dir, "load_runs"), seed)
+    arrived = decode(events.select("payload")).withColumn("appended_at", own_time())
+    return booked_totals(arrived).select(*TOTALS_KEY, "messages", "total_emissions")
+
+
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's successes, failures, start, end, throughput and error messages."""
     return load.delivery_summary(*read_tables(spark, data_dir, "load_runs", "send_log"))
@@ -31,3 +40,8 @@ def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which errors made sends fail, how often and in how many runs."""
     return load.delivery_errors(read_table(spark, data_dir, "send_log"))
+
+
+def delivery_outages(spark: SparkSession, data_dir: str, least_failures: int = 2) -> DataFrame:
+    """The stretches of a run in which send after send failed."""
+    return load.delivery_outages(read_table(spark, data_dir, "send_log"), least_failures)

@@ -35,3 +35,14 @@ SELECT coalesce(error_text, '') AS error_text, count(*) AS failures, count(DISTI
     min(finished_at) AS first_at, max(finished_at) AS last_at
 FROM {_SENDS} WHERE NOT ok GROUP BY 1
 """
+
+DELIVERY_OUTAGES = f"""
+WITH failures AS (
+    SELECT *, seq IS DISTINCT FROM lag(seq) OVER (PARTITION BY run_id ORDER BY seq) + 1 AS opens
+    FROM {_SENDS} WHERE NOT ok
+), labeled AS (
+    SELECT *, max(seq) FILTER (opens) OVER (PARTITION BY run_id ORDER BY seq) AS first_seq FROM failures
+)
+SELECT run_id, first_seq, count(*) AS failures, min(finished_at) AS first_at, max(finished_at) AS last_at
+FROM labeled GROUP BY ALL HAVING count(*) >= 2
+"""

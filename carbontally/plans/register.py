@@ -33,6 +33,11 @@ def resolve_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.final_ids(read_table(spark, data_dir, "organization_changes"))
 
 
+def totals_under_final_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored totals moved to each organization's final id, which a rekey does not do."""
+    return register.totals_under_final_ids(*read_tables(spark, data_dir, "stored_totals", "organization_changes"))
+
+
 def duplicate_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the organizations that were probably registered more than once."""
     return names.duplicate_groups(read_table(spark, data_dir, "organizations"))

@@ -53,6 +53,12 @@ WITH RECURSIVE links AS (
 SELECT organization_id, final_id, hops, final_id IS NULL AS cyclic FROM links LEFT JOIN ended USING (organization_id)
 """
 
+TOTALS_UNDER_FINAL_IDS = f"""
+SELECT coalesce(final_id, organization_id) AS organization_id, month_key,
+    sum(total_emissions) AS total_emissions, count(*) AS merged_ids
+FROM stored_totals LEFT JOIN ({RESOLVE_ID_CHAINS}) USING (organization_id) GROUP BY 1, 2
+"""
+
 EMISSIONS_WITH_ORGANIZATION = "SELECT * FROM emissions JOIN organizations USING (organization_id)"
 
 ORGANIZATION_OVERVIEW = f"""

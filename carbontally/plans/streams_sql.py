@@ -26,6 +26,8 @@ SELECT organization_id, month_key, count(*) AS messages, sum(emission_value) AS
 FROM {VALID_MESSAGES} GROUP BY ALL
 """
 
+RUNNING_TOTALS = REBUILD_TOTALS_FROM_TOPIC
+
 TOTALS_DATABASE_UPSERT = f"""
 SELECT organization_id, month_key, added.total_emissions + coalesce(kept.total_emissions, 0) AS total_emissions
 FROM ({REBUILD_TOTALS_FROM_TOPIC}) added
@@ -37,12 +39,15 @@ TOTALS_FLUSH_STREAM = f"""
 WITH ticked AS (
     SELECT *, time_bucket(INTERVAL 200 MILLISECOND, appended_at) AS tick FROM {VALID_MESSAGES}
 ), numbered AS (
-    SELECT *, (row_number() OVER (PARTITION BY partition_id, tick ORDER BY appended_at, message_offset) - 1) // 1000 AS flush
+    SELECT *,
+        (row_number() OVER (PARTITION BY partition_id, tick ORDER BY appended_at, message_offset) - 1) // 1000
+            AS flush
     FROM ticked
 ), flushed AS (
     SELECT *, min(message_offset) OVER f AS first_offset,
         CASE WHEN count(*) OVER f = 1000 THEN 'size' ELSE 'timer' END AS flushed_by,
-        CASE WHEN count(*) OVER f = 1000 THEN max(appended_at) OVER f ELSE tick + INTERVAL 200 MILLISECOND END AS flushed_at
+        CASE WHEN count(*) OVER f = 1000 THEN max(appended_at) OVER f
+            ELSE tick + INTERVAL 200 MILLISECOND END AS flushed_at
     FROM numbered WINDOW f AS (PARTITION BY partition_id, tick, flush)
 ), changes AS (
     SELECT partition_id, first_offset, flushed_at, flushed_by, organization_id, month_key,

@@ -44,6 +44,11 @@ def load_traffic_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.traffic_split(_decoded(spark, data_dir))
 
 
+def redelivered_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the repeats of retrying producers probably added to each monthly total."""
+    return messages.redelivered_totals(_decoded(spark, data_dir))
+
+
 def heavy_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organizations that send at least 1% of a month's messages."""
     return messages.heavy_organizations(_decoded(spark, data_dir))
@@ -59,6 +64,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(*read_tables(spark, data_dir, "topic_messages", "consumer_commits"))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a consumer group moved back, and how many messages it then read a second time."""
+    return offsets.consumer_rewinds(*read_tables(spark, data_dir, "topic_messages", "consumer_commits"))
+
+
 def consume_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each day's messages waited for each consumer group."""
     return offsets.consume_latency(*read_tables(spark, data_dir, "topic_messages", "consumer_commits"))

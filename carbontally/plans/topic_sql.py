@@ -38,6 +38,15 @@ SELECT organization_id, month_key,
 FROM {VALID_MESSAGES} GROUP BY ALL
 """
 
+REDELIVERED_TOTALS = f"""
+SELECT organization_id, month_key, count(*) AS messages, sum(emission_value) AS total_emissions
+FROM (
+    SELECT * FROM {VALID_MESSAGES}
+    QUALIFY appended_at <= INTERVAL 10 SECOND
+        + lag(appended_at) OVER (PARTITION BY partition_id, payload ORDER BY appended_at, message_offset)
+) GROUP BY ALL
+"""
+
 HEAVY_ORGANIZATIONS = f"""
 SELECT month_key, organization_id, count(*) AS messages,
     (sum(count(*)) OVER (PARTITION BY month_key))::BIGINT AS month_messages
@@ -67,6 +76,20 @@ SELECT consumer_group, partition_id, next_offset, max(message_offset) + 1 AS end
 FROM {_MESSAGES_PER_GROUP} LEFT JOIN {SAVED_POSITIONS} USING (consumer_group, partition_id) GROUP BY ALL
 """
 
+CONSUMER_REWINDS = """
+WITH moves AS (
+    SELECT consumer_group, partition_id, committed_at,
+        lag(max(next_offset)) OVER (PARTITION BY consumer_group, partition_id ORDER BY committed_at) AS from_offset,
+        max(next_offset) AS to_offset
+    FROM consumer_commits GROUP BY consumer_group, partition_id, committed_at
+)
+SELECT *, (
+    SELECT count(*) FROM topic_messages m
+    WHERE m.partition_id = moves.partition_id AND message_offset >= to_offset AND message_offset < from_offset
+) AS repeated_messages
+FROM moves WHERE to_offset < from_offset
+"""
+
 CONSUME_LATENCY = f"""
 WITH passed AS (
     SELECT DISTINCT consumer_group, partition_id, next_offset,

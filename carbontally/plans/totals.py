@@ -13,7 +13,7 @@ from carbontally.operators.load import DEFAULT_ORGANIZATIONS
 from carbontally.sources.dataset import read_table, read_tables
 from carbontally.sources.scratch import output_folder
 from carbontally.sources.tables import Portion
-from carbontally.sources.totals_table import DEFAULT_BUCKETS, TotalsTable
+from carbontally.sources.totals_table import TotalsTable
 
 # When ``stored_totals`` was copied, unless a query is told otherwise.
 COPIED_AT = "2024-10-10 00:00:00"
@@ -55,7 +55,7 @@ def org_month_range(
 
 
 def partition_totals_table(
-    spark: SparkSession, data_dir: str, out: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, out: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Migrate the totals to a table partitioned by organization, keeping every row."""
     table = TotalsTable(spark, output_folder(spark, out, "totals") / "totals", buckets=buckets)

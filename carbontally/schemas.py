@@ -60,3 +60,6 @@ TABLES = {
 }
 
 TOTALS_KEY = ["organization_id", "month_key"]
+MESSAGE_KEY = ["partition_id", "message_offset"]
+# All that a message says about a reading, and so all that can match it to a raw row.
+READING_KEY = ["organization_id", "emission_value"]

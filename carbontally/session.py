@@ -1,10 +1,10 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""A session with the recommended settings, and what the library asks of whichever session it is given."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +16,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording the Python call site of every expression takes several times as long as building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,6 +30,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a table, and an upper guess for anything else."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether that size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds, which is how far a hot key is worth spreading."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

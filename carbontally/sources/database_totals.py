@@ -55,12 +55,10 @@ class DatabaseTotals:
         self.add(finite.withColumn("messages", F.lit(0).cast("long")), Portion("stored"))
         return self
 
-    def _last_portion(self, transaction: Transaction, writer: str) -> int | None:
-        return transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer)
-
-    def was_written_by(self, writer: str) -> bool:
+    def last_portion(self, writer: str) -> int:
         with self.database.transaction(self.spark) as transaction:
-            return self._last_portion(transaction, writer) is not None
+            last = transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer)
+        return -1 if last is None else last
 
     def add(self, additions: DataFrame, portion: Portion) -> bool:
         """Add ``total_emissions`` and ``messages`` per key, with retries; return whether this call did."""
@@ -68,10 +66,9 @@ class DatabaseTotals:
         return with_retries(lambda: self._add(rows, portion))
 
     def _add(self, rows: DataFrame, portion: Portion) -> bool:
+        if self.last_portion(portion.writer) >= portion.number:
+            return False
         with self.database.transaction(self.spark) as transaction:
-            last = self._last_portion(transaction, portion.writer)
-            if last is not None and last >= portion.number:
-                return False
             transaction.execute(f"TRUNCATE TABLE {self._staging}")
         self.database.append(rows, self._staging_name)
         with self.database.transaction(self.spark) as transaction:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -45,89 +46,122 @@ class Portion:
         return cls(writer, int(number))
 
 
+class Output(Protocol):
+    """Something that jobs write portions to."""
+
+    def last_portion(self, writer: str) -> int:
+        """The highest portion number that it holds of a writer, or -1."""
+
+
+class LostPositionError(RuntimeError):
+    """A job's journal or checkpoint knows less than its outputs do."""
+
+
+def require_known_portions(outputs: Iterable[Output], writer: str, last_known: int, record: SharedPath) -> None:
+    """Refuse to go on if a job would reuse portion numbers, since outputs would skip its new rows as repeats."""
+    if any(output.last_portion(writer) > last_known for output in outputs):
+        raise LostPositionError(
+            f"the outputs hold work of {writer!r} that {record} does not know of; "
+            "use the state that they were written with, or start new outputs"
+        )
+
+
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in columns]).limit(0)
 
 
-def _portions_in(folder: SharedPath) -> list[Portion]:
-    return [Portion.parse(name) for name in folder.children(_PORTION) if name != _BASE]
-
-
-class AppendTable:
-    """Rows that are only ever added, in folders ``portion=<name>`` that any Parquet reader understands."""
+class PortionFolder:
+    """A folder that is only ever added to, in subfolders ``portion=<name>``."""
 
-    def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType):
+    def __init__(self, spark: SparkSession, path: str | SharedPath):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self.columns = columns
 
     def portions(self) -> list[Portion]:
-        return _portions_in(self.path)
+        return [Portion.parse(name) for name in self.path.children(_PORTION) if name != _BASE]
+
+    def folder_of(self, portion: Portion) -> SharedPath:
+        return self.path / f"{_PORTION}{portion}"
 
     def has(self, portion: Portion) -> bool:
-        return (self.path / f"{_PORTION}{portion}").exists()
+        return self.folder_of(portion).exists()
 
-    def was_written_by(self, writer: str) -> bool:
-        return any(portion.writer == writer for portion in self.portions())
+    def last_portion(self, writer: str) -> int:
+        return max((portion.number for portion in self.portions() if portion.writer == writer), default=-1)
 
-    def append(self, rows: DataFrame, portion: Portion) -> bool:
-        """Add the rows unless this portion is there already; return whether they were added."""
+    def write_once(self, portion: Portion, write: Callable[[str], None]) -> bool:
+        """Let ``write`` fill the portion's folder unless it is there already; return whether it did."""
         if self.has(portion):
             return False
         with self.path.new_child(f"{_PORTION}{portion}") as draft:
-            rows.select(*self.columns.names).write.parquet(str(draft))
+            write(str(draft))
         return True
 
+
+class AppendTable(PortionFolder):
+    """Rows that are only ever added, in a layout that any Parquet reader understands."""
+
+    def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType):
+        super().__init__(spark, path)
+        self.columns = columns
+
+    def append(self, rows: DataFrame, portion: Portion) -> bool:
+        """Add the rows unless this portion is there already; return whether they were added."""
+        return self.write_once(portion, rows.select(*self.columns.names).write.parquet)
+
     def read(self, writer: str | None = None) -> DataFrame:
         """All rows, or those that one writer added."""
-        if not self.portions():
-            return no_rows(self.spark, self.columns)
-        rows = self.spark.read.schema(schema(self.columns, portion=TEXT)).parquet(str(self.path))
-        if writer:
-            rows = rows.where(F.regexp_replace("portion", r"-[0-9]+\z", "") == writer)
-        return rows.select(*self.columns.names)
+        folders = [str(self.folder_of(portion)) for portion in self.portions() if writer in (None, portion.writer)]
+        return self.spark.read.schema(self.columns).parquet(*folders) if folders else no_rows(self.spark, self.columns)
 
     def read_portion(self, portion: Portion) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(str(self.path / f"{_PORTION}{portion}"))
+        return self.spark.read.schema(self.columns).parquet(str(self.folder_of(portion)))
 
 
 class Journal(AppendTable):
     """Records what a job decided before any of its outputs is written.
 
-    Several outputs cannot be written in one step. Each is derived from the journal instead, so after a
-    stop between two of them the next run completes the rest from the same decisions.
+    Several outputs cannot be written in one step. ``deliver`` derives each of the ``outputs`` from the
+    journal instead, so after a stop between two of them the next run completes the rest from the same
+    decisions.
     """
 
-    def commit(self, rows: DataFrame, portion: Portion, deliver: Callable[[DataFrame, Portion], None]) -> None:
-        """Record the rows and hand them to ``deliver``, skipping whichever step is done."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | SharedPath,
+        columns: StructType,
+        deliver: Callable[[DataFrame, Portion], None],
+        outputs: Sequence[Output],
+    ):
+        super().__init__(spark, path, columns)
+        self.deliver = deliver
+        self.outputs = outputs
+        self._receipts = self.path / "_delivered"
+
+    def commit(self, rows: DataFrame, portion: Portion) -> None:
+        """Record the rows and deliver them, skipping whichever step is done."""
         self.append(rows, portion)
-        self._deliver(portion, deliver)
+        self._finish(portion)
 
     def commit_new(
-        self,
-        rows: DataFrame,
-        key: str,
-        writer: str,
-        deliver: Callable[[DataFrame, Portion], None],
-        decide: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, rows: DataFrame, key: str, writer: str, decide: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
         """Finish an interrupted run, then commit the decisions on the rows whose ``key`` is new."""
-        earlier = self.portions()
-        delivered = set((self.path / "_delivered").children())
-        for portion in earlier:
-            if str(portion) not in delivered:
-                self._deliver(portion, deliver)
-        if earlier:
+        last = self.last_portion(writer)
+        require_known_portions(self.outputs, writer, last, self.path)
+        if last >= 0:
+            self._finish(Portion(writer, last))
             rows = rows.join(self.read(), key, "left_anti")
             if rows.isEmpty():
                 return
-        self.commit(decide(rows), Portion(writer, len(earlier)), deliver)
+        self.commit(decide(rows), Portion(writer, last + 1))
 
-    def _deliver(self, portion: Portion, deliver: Callable[[DataFrame, Portion], None]) -> None:
-        receipt = self.path / "_delivered" / str(portion)
+    def _finish(self, portion: Portion) -> None:
+        receipt = self._receipts / str(portion)
         if not receipt.exists():
-            deliver(self.read_portion(portion), portion)
+            self.deliver(self.read_portion(portion), portion)
             receipt.make_folder()
 
 
@@ -201,7 +235,7 @@ class KeyedTable:
         """The highest portion number that the table holds of each writer."""
         version = self.versions.current()
         applied = self._manifest(version)["applied"]
-        for portion in _portions_in(version) if version else []:
+        for portion in PortionFolder(self.spark, version).portions() if version else []:
             applied[portion.writer] = max(portion.number, applied.get(portion.writer, -1))
         return applied
 
@@ -209,10 +243,10 @@ class KeyedTable:
         return self.versions.current() is not None
 
     def has(self, portion: Portion) -> bool:
-        return self._applied().get(portion.writer, -1) >= portion.number
+        return self.last_portion(portion.writer) >= portion.number
 
-    def was_written_by(self, writer: str) -> bool:
-        return writer in self._applied()
+    def last_portion(self, writer: str) -> int:
+        return self._applied().get(writer, -1)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
@@ -229,7 +263,7 @@ class KeyedTable:
         if where is not None:
             rows = rows.where(where)
         if parts > 1:
-            rows = rows.groupBy(*self.keys).agg(*self.merges) if self.merges else rows.dropDuplicates(self.keys)
+            rows = rows.groupBy(*self.keys).agg(*self.merges)
         return rows.select(*self.columns.names)
 
     def _to_keep(self) -> DataFrame:
@@ -268,10 +302,9 @@ class KeyedTable:
         """Merge changes in, unless this portion is there already; return whether they were merged."""
         if self.has(portion):
             return False
-        version = self.versions.current() or self._publish(SharedPath.make_folder)
-        with version.new_child(f"{_PORTION}{portion}") as draft:
-            self._writer(changes.select(*self.columns.names)).parquet(str(draft))
-        if len(_portions_in(version)) >= self.fold_after:
+        version = PortionFolder(self.spark, self.versions.current() or self._publish(SharedPath.make_folder))
+        version.write_once(portion, self._writer(changes.select(*self.columns.names)).parquet)
+        if len(version.portions()) >= self.fold_after:
             self.fold()
         return True
 

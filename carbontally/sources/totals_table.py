@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbontally.schemas import INT, LONG, STORED_TOTALS, TOTALS_KEY, schema
+from carbontally.session import estimated_bytes
 from carbontally.sources.files import SharedPath
 from carbontally.sources.tables import KeyedTable
 
 COUNTED_TOTALS = schema(STORED_TOTALS, messages=LONG, late_messages=LONG)
-DEFAULT_BUCKETS = 8
+_BYTES_PER_BUCKET = 2**30
+_FEWEST_BUCKETS = 8
+_MOST_BUCKETS = 1024
 _BUCKET = "organization_bucket"
 
 
@@ -20,7 +23,8 @@ class TotalsTable(KeyedTable):
 
     A folder per organization would mean millions of tiny files. Organizations are hashed into ``buckets``
     folders instead and sorted within them, so a read of one opens one folder and skips most of its row
-    groups. A table keeps the number of buckets that it was created with.
+    groups. A table keeps the number of buckets that it was created with; by default that follows from the
+    size of the totals that it starts from.
     """
 
     def __init__(
@@ -28,17 +32,29 @@ class TotalsTable(KeyedTable):
         spark: SparkSession,
         path: str | SharedPath,
         columns: StructType = STORED_TOTALS,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
         fold_after: int = 50,
     ):
         merges = [F.sum(name).alias(name) for name in columns.names if name not in TOTALS_KEY]
         super().__init__(spark, path, columns, TOTALS_KEY, merges, fold_after)
-        self.buckets = self.properties.setdefault("buckets", buckets)
+        self._is_sized = buckets is not None or self.exists()
+        self.properties.setdefault("buckets", buckets or _FEWEST_BUCKETS)
+
+    @property
+    def buckets(self) -> int:
+        return self.properties["buckets"]
+
+    def sized_for(self, totals: DataFrame) -> TotalsTable:
+        """Give a new table a bucket for each gigabyte of ``totals``, unless it was told how many to have."""
+        if not self._is_sized and not self.exists():
+            wanted = estimated_bytes(totals) // _BYTES_PER_BUCKET
+            self.properties["buckets"] = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        return self
 
     def start_from(self, totals: DataFrame) -> TotalsTable:
         """Fill a new table from a copy of the totals; a table that exists is left as it is."""
         if not self.exists():
-            self.replace(totals.select(*STORED_TOTALS.names))
+            self.sized_for(totals).replace(totals.select(*STORED_TOTALS.names))
         return self
 
     def _bucket(self, organization_id: Column) -> Column:

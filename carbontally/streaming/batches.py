@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import Portion
+from carbontally.sources.tables import Output, Portion, require_known_portions
 
 
-class Output(Protocol):
-    """A table that remembers who has written to it."""
-
-    def was_written_by(self, writer: str) -> bool: ...
-
-
-class LostCheckpointError(RuntimeError):
-    """A stream would start from the beginning, although its outputs hold its earlier work."""
+def trigger(interval: str | None) -> dict:
+    """Run with this time between batches, such as ``"10 seconds"``, or else until all that is there is read."""
+    return {"processingTime": interval} if interval else {"availableNow": True}
 
 
 def start_batches(
@@ -35,20 +29,18 @@ def start_batches(
     """Start calling ``write`` with each micro-batch.
 
     A batch that is replayed after a stop has the same rows and the same portion, which is how outputs
-    know to skip it. The checkpoint is ``<state>/<name>``. With an ``interval`` such as ``"10 seconds"`` the
-    stream runs until it is stopped; without one it ends when it has read what was there at the start.
-    Set ``stateful`` if ``stream`` aggregates or deduplicates, and unset ``cache`` if ``write`` reads its
-    batch only once.
+    know to skip it. The checkpoint is ``<state>/<name>``, and ``interval`` goes to :func:`trigger`. Set
+    ``stateful`` if ``stream`` aggregates or deduplicates, and unset ``cache`` if ``write`` reads its batch
+    only once.
     """
     checkpoint = SharedPath(stream.sparkSession, state) / name
-    if not (checkpoint / "offsets").children() and any(output.was_written_by(name) for output in outputs):
-        raise LostCheckpointError(
-            f"{checkpoint} is new but the outputs already hold batches of {name!r}; "
-            "use the old checkpoint, or rebuild into new outputs"
-        )
+    started = [int(batch) for batch in (checkpoint / "offsets").children() if batch.isdigit()]
+    require_known_portions(outputs, name, max(started, default=-1), checkpoint)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if cache or stateful:
+            # The stream has a session of its own. Compressing a batch would take as long as decoding it.
+            batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
             batch.persist()
         try:
             if stateful:
@@ -58,11 +50,10 @@ def start_batches(
         finally:
             batch.unpersist()
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
         .outputMode("update")
         .option("checkpointLocation", str(checkpoint))
-        .trigger(**trigger)
+        .trigger(**trigger(interval))
         .start()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carbontally.functions.clock import utc_now
+from carbontally.functions.clock import iso_millis, utc_now
 from carbontally.jobs.ingest import Ingest
 from carbontally.operators.load import DEFAULT_ORGANIZATIONS, SENDS_PER_BATCH, with_random_reading
 from carbontally.operators.submissions import judge
@@ -32,10 +32,11 @@ def keep_ingesting(
     """
 
     def write(batch: DataFrame, portion: Portion) -> None:
-        ingest.journal.commit(judge(batch, organizations()), portion, ingest.deliver)
+        ingest.journal.commit(judge(batch, organizations()), portion)
 
     unique = submissions.dropDuplicates(["submission_id"])
-    return start_batches(unique, ingest.name, state, write, [ingest.journal], interval, stateful=True)
+    outputs = [ingest.journal, *ingest.journal.outputs]
+    return start_batches(unique, ingest.name, state, write, outputs, interval, stateful=True)
 
 
 def keep_publishing_load(
@@ -50,5 +51,5 @@ def keep_publishing_load(
     """Publish random readings, stamped with the current time, until the stream is stopped."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", messages_per_batch).load()
     events = with_random_reading(ticks, F.lit(list(organizations)), seed, "value")
-    messages = with_payload(events.withColumn("sent_at", utc_now()), "sent_at", whole_values=True)
-    return start_batches(messages.select("payload"), "load_stream", state, topic.publish, [], interval, cache=False)
+    messages = with_payload(events, iso_millis(utc_now()), whole_values=True).select("payload")
+    return start_batches(messages, "load_stream", state, topic.publish, [topic], interval, cache=False)

@@ -8,22 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carbontally.functions.clock import epoch_micros
+from carbontally.functions.clock import HOUR, epoch_micros
+from carbontally.functions.numbers import floor_div
 from carbontally.operators.messages import decode, from_ingest, minute_rates
 from carbontally.operators.offsets import from_positions, saved_positions
-from carbontally.operators.reconcile import READING_KEY, WRITE_DELAY, with_match
-from carbontally.schemas import LONG, REAL, TIME, schema
+from carbontally.operators.reconcile import WRITE_DELAY, with_match
+from carbontally.schemas import LONG, MESSAGE_KEY, READING_KEY, REAL, TIME, schema
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import AppendTable, KeyedTable, LatestTable, Portion, Versions
-from carbontally.streaming.batches import start_batches
+from carbontally.sources.tables import AppendTable, LatestTable, Portion, Versions, no_rows
+from carbontally.streaming.batches import start_batches, trigger
 
 _log = logging.getLogger(__name__)
 
-_MESSAGE_KEY = ["partition_id", "message_offset"]
 _RATES = schema(partition_id=LONG, minute_start=TIME, messages=LONG, invalid=LONG, payload_bytes=LONG)
 _STORED_READINGS = schema(organization_id=LONG, emission_value=REAL, micros=LONG)
 _UNSTORED = schema(partition_id=LONG, message_offset=LONG, organization_id=LONG, emission_value=REAL, micros=LONG)
-_ALL_ROWS = 2**31 - 1
+_PERIOD = 28 * 24 * HOUR
+_ALL_ROWS = 2**31 - 2
 
 
 def tap(
@@ -57,12 +58,11 @@ def print_messages(messages: DataFrame, state: str | SharedPath, interval: str |
 
     The console is a single process, so use :func:`tap` for real volumes.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         messages.observe("printed", F.count("*").alias("messages"))
         .writeStream.format("console")
         .options(truncate=False, numRows=_ALL_ROWS, checkpointLocation=f"{state}/console")
-        .trigger(**trigger)
+        .trigger(**trigger(interval))
         .start()
     )
 
@@ -85,7 +85,7 @@ def keep_rates(
 
 def unstored_table(spark: SparkSession, path: str | SharedPath) -> LatestTable:
     """The table that :func:`watch_dual_writes` writes; ``micros`` is the append time in epoch microseconds."""
-    return LatestTable(spark, path, _UNSTORED, _MESSAGE_KEY)
+    return LatestTable(spark, path, _UNSTORED, MESSAGE_KEY)
 
 
 def watch_dual_writes(
@@ -98,29 +98,39 @@ def watch_dual_writes(
     """Keep the list of messages that ingest published although no raw row has followed.
 
     An outer join of the two streams would need a watermark and lose late rows. Here a message is listed
-    as soon as it is unmatched, and withdrawn when its row comes, however late. A batch reads only the
-    stretch of time that its own rows can match.
+    as soon as it is unmatched, and withdrawn when its row comes, however late. The raw rows seen so far are
+    filed by period, and a batch opens only the periods that its messages can match. They are only searched,
+    never counted, so those that a replayed batch files again do no harm.
     """
-    spark, micros = messages.sparkSession, F.col("micros")
-    seen = KeyedTable(spark, SharedPath(spark, state) / "dual_writes-seen", _STORED_READINGS, _STORED_READINGS.names, [])
-    is_message = F.col("is_message")
+    spark, micros, is_message = messages.sparkSession, F.col("micros"), F.col("is_message")
+    seen = SharedPath(spark, state) / "dual_writes-seen"
+
+    def seen_after(first: int | None, last: int | None) -> DataFrame:
+        """The raw rows that can match a message appended between these times."""
+        wanted = range(0) if first is None else range(first // _PERIOD, (last + WRITE_DELAY) // _PERIOD + 1)
+        folders = [str(seen / f"period={period}") for period in seen.children("period=") if int(period) in wanted]
+        if not folders:
+            return no_rows(spark, _STORED_READINGS)
+        return spark.read.schema(_STORED_READINGS).parquet(*folders).where(micros.between(first, last + WRITE_DELAY))
 
     def write(batch: DataFrame, portion: Portion) -> None:
-        seen.add(batch.where(~is_message).select(*_STORED_READINGS.names).distinct(), portion)
         if unstored.has(portion):
             return
-        new_messages, new_rows = batch.where(is_message).select(*_UNSTORED.names), batch.where(~is_message)
+        new_messages = batch.where(is_message).select(*_UNSTORED.names)
+        new_rows = batch.where(~is_message).select(*_STORED_READINGS.names)
+        filed = new_rows.withColumn("period", floor_div(micros, _PERIOD))
+        filed.write.mode("append").partitionBy("period").parquet(str(seen))
+
         ends = [end(F.when(side, micros)) for side in (is_message, ~is_message) for end in (F.min, F.max)]
-        first_message, last_message, first_row, last_row = (F.lit(end).cast("long") for end in batch.agg(*ends).first())
-        later_rows = seen.read(micros.between(first_message, last_message + WRITE_DELAY))
-        waiting = unstored.read(micros.between(first_row - WRITE_DELAY, last_row))
-        listed = with_match(new_messages, micros, later_rows, _MESSAGE_KEY).where(~F.col("matched"))
-        withdrawn = with_match(waiting, micros, new_rows, _MESSAGE_KEY).where("matched")
-        unstored.apply(listed.unionByName(withdrawn), portion, live=~F.col("matched"))
-
-    published = from_ingest(decode(messages)).select(
-        *_MESSAGE_KEY, *READING_KEY, epoch_micros("appended_at").alias("micros"), F.lit(True).alias("is_message")
-    )
-    stored = emissions.select(*READING_KEY, epoch_micros("recorded_at").alias("micros"), F.lit(False).alias("is_message"))
-    both = published.unionByName(stored, allowMissingColumns=True)
-    return start_batches(both, "dual_writes", state, write, [unstored, seen], interval)
+        first_message, last_message, first_row, last_row = batch.agg(*ends).first()
+        later_rows = seen_after(first_message, last_message)
+        changes = with_match(new_messages, micros, later_rows, MESSAGE_KEY).where(~F.col("matched"))
+        if first_row is not None and unstored.exists():
+            waiting = unstored.read(micros.between(first_row - WRITE_DELAY, last_row))
+            changes = changes.unionByName(with_match(waiting, micros, new_rows, MESSAGE_KEY).where("matched"))
+        unstored.apply(changes, portion, live=~F.col("matched"))
+
+    published = from_ingest(decode(messages)).withColumn("micros", epoch_micros("appended_at")).select(*_UNSTORED.names)
+    rows = emissions.select(*READING_KEY, epoch_micros("recorded_at").alias("micros"), F.lit(False).alias("is_message"))
+    both = published.withColumn("is_message", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+    return start_batches(both, "dual_writes", state, write, [unstored], interval)

@@ -116,7 +116,7 @@ ROWS = {
         # Exactly at, and just past, the limits of a retry, a session and a dual write.
         *((BIG + 30 + place, 3, _later(days=1, seconds=s), 4242.0) for place, s in enumerate([0, 10, 20.000001])),
         *((BIG + 40 + place, 88001, _later(minutes=m), 1.0) for place, m in enumerate([0, 30, 60.001, 90.001])),
-        *((BIG + 50 + place, 2, _later(days=2 + place, seconds=s), 999.5) for place, s in enumerate([5, 5.000001, 0, -1e-6])),
+        *((BIG + 50 + day, 2, _later(days=2 + day, seconds=s), 999.5) for day, s in enumerate([5, 5.000001, 0, -1e-6])),
         *((2 * BIG + place, 1, NOON, 7.0) for place in range(BURST)),
         *((3 * BIG + place, 1, _later(minutes=place), place * 0.25) for place in range(BURST)),
     ],
@@ -178,7 +178,14 @@ ROWS = {
         *((2 * BIG + place, None, 1, NOON, 1.0) for place in range(BURST)),
         *((3 * BIG + place, 4 * BIG, 1, NOON, 1.0) for place in range(BURST)),
     ],
-    "organization_roster": [(None, None), (None, "no id"), (500, None), (501, ""), (502, "b"), (502, "B"), (502, "😀"), (1, "x")],
+    "organization_roster": [
+        (None, None),
+        (None, "no id"),
+        (500, None),
+        (501, ""),
+        *((502, name) for name in ["b", "B", "😀"]),
+        (1, "renamed"),
+    ],
     "organization_changes": [
         (BIG, NOON, "Delete", 77001, None),
         (BIG + 1, NOON, "delete", None, None),

@@ -42,8 +42,8 @@ def _same(left: object, right: object) -> bool:
 
 def _in_order(table: pa.Table) -> list[dict]:
     """Sort by the exact columns, which hold every key."""
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
-    return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
+    exact = [field for field in table.schema if field.type != pa.float64() and not pa.types.is_nested(field.type)]
+    return table.sort_by([(field.name, "ascending") for field in exact]).to_pylist()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+import carbontally
 from carbontally.cli import main
-from tests.support import topic_lines
+from tests.awkward import NOON
+from tests.support import land, topic_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,6 +59,14 @@ def test_the_tap_logs_and_reports(small_dir, tmp_path, capsys):
     assert f"{messages} messages have passed" in capsys.readouterr().out
 
 
+def test_the_tap_prints_every_message_in_full(tmp_path):
+    land(tmp_path, "topic_messages", [(0, offset, NOON, "x" * 30) for offset in range(25)])
+    command = f"-m carbontally tap --archive {tmp_path}/topic_messages.parquet --state {tmp_path}/state"
+    home = Path(carbontally.__file__).parents[1]
+    printed = subprocess.run([sys.executable, *command.split()], cwd=home, capture_output=True, text=True, timeout=300)
+    assert printed.returncode == 0 and printed.stdout.count("x" * 30) == 25
+
+
 def test_the_flow_prints_its_report(small_dir, tmp_path, capsys):
     tables = f"--submissions {small_dir}/submissions.parquet --organizations {small_dir}/organizations.parquet"
     run(f"flow {tables} --out {tmp_path} --rows 1")

@@ -14,9 +14,10 @@ from carbontally.operators import distributions
 from carbontally.operators.load import load_events
 from carbontally.operators.readings import audit_sample
 from carbontally.plans import load, readings
-from carbontally.schemas import EMISSIONS
+from carbontally.schemas import EMISSIONS, LOAD_RUNS
 from carbontally.sources.dataset import read_table
-from tests.support import topic_lines, tuples
+from tests.awkward import NOON
+from tests.support import frame, topic_lines, tuples
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -58,7 +59,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, emis
     for month, percent, count, estimate in found:
         in_order, error = sorted(values[month]), 0.005 * count + 1
         assert count == len(in_order) and in_order[0] <= estimate <= in_order[-1]
-        assert bisect_left(in_order, estimate) - error <= count * percent / 100 <= bisect_right(in_order, estimate) + error
+        below, up_to = bisect_left(in_order, estimate), bisect_right(in_order, estimate)
+        assert below - error <= count * percent / 100 <= up_to + error
 
 
 def test_audit_sample_is_uniform_weighted_and_repeatable(spark, data_dir, emissions):
@@ -103,10 +105,19 @@ def test_load_events_follow_their_runs(spark, data_dir, tmp_path):
         assert fmean(event[3] for event in own) == pytest.approx(499.5, abs=2000 / math.sqrt(count))
 
 
+def test_load_events_survive_encoding_and_decoding(spark, awkward_dir):
+    runs = read_table(spark, awkward_dir, "load_runs")
+    months = {run_id: f"{started_at:%Y-%m}" for run_id, started_at in tuples(runs, "run_id", "started_at")}
+    values = defaultdict(list)
+    for run_id, _, organization, value, _ in tuples(load_events(runs)):
+        if organization < 2**31:
+            values[organization, months[run_id]].append(value)
+    expected = sorted((*key, len(drawn), sum(drawn)) for key, drawn in values.items())
+    assert tuples(load.load_test_totals(spark, awkward_dir)) == expected
+
+
 def test_load_runs_and_fields_draw_independently(spark):
-    runs = spark.range(2).selectExpr(
-        "id AS run_id", "localtimestamp() AS started_at", "20000 AS number_of_messages", "array(0L, 1L) AS organization_ids"
-    )
+    runs = frame(spark, [(run_id, NOON, 20_000, [0, 1]) for run_id in range(2)], LOAD_RUNS)
     _, _, organizations, values = zip(*tuples(load_events(runs).drop("payload")))
     assert abs(correlation(values[:20000], values[20000:])) < 0.03
     assert abs(correlation(organizations, values)) < 0.03

@@ -43,20 +43,23 @@ def within_one_edit(short, long):
 def expected_groups(names):
     cleaned = {number: re.sub(" +", " ", name.lower()).strip(" ") for number, name in names}
     named = [number for number in cleaned if cleaned[number]]
-    group = lowest_connected(cleaned, (p for p in combinations(named, 2) if within_one_edit(cleaned[p[0]], cleaned[p[1]])))
+    links = [(one, other) for one, other in combinations(named, 2) if within_one_edit(cleaned[one], cleaned[other])]
+    group = lowest_connected(cleaned, links)
     sizes = Counter(group.values())
     return sorted((number, group[number], sizes[group[number]]) for number in cleaned)
 
 
 def test_groups_of_made_up_names(spark, no_broadcast):
     dice = random.Random(3)
-    names = ["", " ", "  ", "a", "b", "\t", "ΟΔΟΣ  Nord ", "οδος nord", "İzmir Un", "i̇zmir un", "x😀y", "x😁y", "xy", "swap", "sawp"]
+    names = ["", " ", "  ", "a", "b", "\t", "ΟΔΟΣ  Nord ", "οδος nord", "İzmir Un", "i̇zmir un"]
+    names += ["x😀y", "x😁y", "xy", "swap", "sawp"]
     names += ["".join(dice.choices("abc", k=dice.randint(6, 8))) for _ in range(250)]
     for length in [63, 64, 65, 128, 129, 4095, 4096, 4097, 5000]:
         for place in [0, 1, 62, 63, 64, length // 2, length - 1, length]:
             name = "".join(dice.choices("defghijk", k=length))
             head, tail = name[:place], name[place:]
-            names += [name, dice.choice([head + "z" + tail, head + "z" + tail[1:], head + tail[1:], head + "zz" + tail[1:]])]
+            added, removed = dice.choice([("z", 0), ("z", 1), ("", 1), ("zz", 1)])
+            names += [name, head + added + tail[removed:]]
     dice.shuffle(names)
     rows = [(number - 50, name, NOON) for number, name in enumerate(names)]
     assert tuples(duplicate_groups(frame(spark, rows, ORGANIZATIONS))) == expected_groups([row[:2] for row in rows])

@@ -104,20 +104,23 @@ def test_clusters_separate_habits_within_one_part_of_the_day(spark, tmp_path, ha
 def test_planted_replays_and_load_traffic_are_found(spark):
     dice, rows, planted = random.Random(5), [], {}
     for who in range(150):
-        level, growth, swing, phase = dice.uniform(3, 14), dice.uniform(-0.03, 0.03), dice.uniform(0, 0.5), dice.random() * 6
+        level, growth = dice.uniform(3, 14), dice.uniform(-0.03, 0.03)
+        swing, phase = dice.uniform(0, 0.5), dice.random() * 6
         damage = dict(zip(dice.sample(range(44), 3), [("doubled", 2), ("doubled", 2), ("inflated", 15)]))
         for month in range(46):
             key = f"{2021 + month // 12}-{month % 12 + 1:02d}"
-            total = math.exp(level + growth * month + swing * math.sin(month * math.pi / 6 + phase) + dice.gauss(0, 0.06))
+            season = swing * math.sin(month * math.pi / 6 + phase)
+            total = math.exp(level + growth * month + season + dice.gauss(0, 0.06))
             verdict, factor = damage.get(month, ("normal", 0.3 if month == 45 else 1))
             if dice.random() > 0.1:
                 rows.append((who, key, total * factor))
                 planted[who, key] = verdict
-    odd = [(0, "2020-01", 0.0), (0, "2020-02", -5.0), (900, "2024-01", 7.0), (0, "2020-03", math.nan), (0, "never", 1.0)]
+    odd = [(0, "2020-01", 0.0), (0, "2020-02", -5.0), (900, "2024-01", 7.0)]
+    ignored = [(0, "2020-03", math.nan), (0, "never", 1.0)]
 
-    scored = anomalous_months(frame(spark, rows + odd, STORED_TOTALS))
+    scored = anomalous_months(frame(spark, rows + odd + ignored, STORED_TOTALS))
     found = {(who, key): verdict for who, key, verdict in tuples(scored, "organization_id", "month_key", "verdict")}
-    assert {key: found[key] for key in found.keys() - planted.keys()} == {row[:2]: "unscored" for row in odd[:3]}
+    assert {key: found[key] for key in found.keys() - planted.keys()} == {row[:2]: "unscored" for row in odd}
     for verdict, least in [("doubled", 0.95), ("inflated", 0.95), ("normal", 0.99)]:
         assert fmean(found[key] == verdict for key in planted if planted[key] == verdict) >= least
 

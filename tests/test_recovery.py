@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from carbontally.jobs.ingest import Ingest
 from carbontally.operators.flushes import FEED
 from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.plans import (
@@ -31,11 +32,12 @@ from carbontally.plans.common_sql import DECODED
 from carbontally.schemas import TABLES
 from carbontally.sources.database import in_process_database
 from carbontally.sources.database_totals import DatabaseTotals
-from carbontally.sources.dataset import stream_table
+from carbontally.sources.dataset import read_tables, stream_table
 from carbontally.sources.raw_table import RawTable
-from carbontally.sources.tables import AppendTable
+from carbontally.sources.tables import AppendTable, LostPositionError
+from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
-from carbontally.streaming.batches import LostCheckpointError, start_batches
+from carbontally.streaming.batches import start_batches
 from carbontally.streaming.totals import CLOCKS, FLUSHED_TOTALS, keep_totals
 from tests.awkward import NOON
 from tests.compare import assert_matches_sql, run_sql
@@ -69,6 +71,7 @@ class Feeder:
 STREAMS = [
     (streams.event_time_totals_stream, streams_sql.EVENT_TIME_TOTALS_STREAM),
     (streams.wall_clock_totals_stream, streams_sql.WALL_CLOCK_TOTALS_STREAM),
+    (streams.running_totals, streams_sql.RUNNING_TOTALS),
     (streams.topic_tap_stream, streams_sql.TOPIC_TAP_STREAM),
     (streams.topic_rate_stream, streams_sql.TOPIC_RATE_STREAM),
     (streams.unstored_messages_stream, streams_sql.UNSTORED_MESSAGES_STREAM),
@@ -114,7 +117,8 @@ def test_feed_ends_with_each_total_and_never_flushes_too_many(spark, awkward_dir
     feed = feeder.run(spark, streams.totals_flush_stream)
     assert feed.columns == FEED.names
     newest = feed.groupBy("organization_id", "month_key").agg(
-        F.max("total_messages").alias("messages"), F.max_by("total_emissions", "total_messages").alias("total_emissions")
+        F.max("total_messages").alias("messages"),
+        F.max_by("total_emissions", "total_messages").alias("total_emissions"),
     )
     table = TotalsTable(spark, str(feeder.out / "totals"), FLUSHED_TOTALS).read().select(*newest.columns)
     for rows in (newest, table):
@@ -154,7 +158,8 @@ def test_whole_flow_continues_where_it_was(spark, small_dir, tmp_path):
     for _ in range(2):
         report = ingestion.submissions_to_report(spark, str(feeder.data), str(feeder.out))
         assert_matches_sql(report, ingestion_sql.SUBMISSIONS_TO_REPORT, small_dir)
-    row_numbers = [number for file in sorted(report.inputFiles()) for number in pq.read_table(file)["row_no"].to_pylist()]
+    files = sorted(report.inputFiles())
+    row_numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
     assert row_numbers == list(range(1, len(row_numbers) + 1))
 
 
@@ -193,14 +198,20 @@ def test_a_stop_before_publishing_leaves_the_totals_as_they_were(spark, small_di
     totals.partition_totals_table(spark, small_dir, str(tmp_path))
     with stopping(before_publishing=True), pytest.raises(Stop):
         query(spark, small_dir, str(tmp_path))
-    assert_matches_sql(TotalsTable(spark, str(tmp_path / "totals")).read(), totals_sql.PARTITION_TOTALS_TABLE, small_dir)
+    table = TotalsTable(spark, str(tmp_path / "totals"))
+    assert_matches_sql(table.read(), totals_sql.PARTITION_TOTALS_TABLE, small_dir)
     assert not list((tmp_path / "totals" / "_drafts").iterdir())
     assert_matches_sql(query(spark, small_dir, str(tmp_path)), statement, small_dir)
 
 
 @pytest.mark.parametrize(
     "query",
-    [totals.repair_totals, totals.partition_totals_table, raw_table.compact_raw_table, streams.rebuild_totals_from_topic],
+    [
+        totals.repair_totals,
+        totals.partition_totals_table,
+        raw_table.compact_raw_table,
+        streams.rebuild_totals_from_topic,
+    ],
 )
 def test_twice_equals_once(spark, small_dir, tmp_path, query):
     assert tuples(query(spark, small_dir, str(tmp_path))) == tuples(query(spark, small_dir, str(tmp_path)))
@@ -229,10 +240,17 @@ def test_a_consumer_that_lost_its_checkpoint_refuses_to_count_again(spark, small
     quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
     messages = stream_table(spark, small_dir, "topic_messages")
     keep_totals(messages, table, quarantine, str(tmp_path / "state")).awaitTermination()
-    with pytest.raises(LostCheckpointError):
+    with pytest.raises(LostPositionError):
         keep_totals(messages, table, quarantine, str(tmp_path / "other_state"))
 
 
+def test_an_ingest_that_lost_its_journal_refuses_to_reuse_its_topic(spark, small_dir, tmp_path):
+    tables, messages = read_tables(spark, small_dir, "submissions", "organizations"), FolderTopic(spark, str(tmp_path))
+    Ingest(spark, str(tmp_path / "_first"), messages, None).run(*tables)
+    with pytest.raises(LostPositionError):
+        Ingest(spark, str(tmp_path / "_second"), messages, None).run(*tables)
+
+
 def test_a_replayed_batch_keeps_its_wall_clock_time(spark, tmp_path):
     land(tmp_path, "topic_messages", [(0, 0, NOON, '{"organizationId":1,"value":1}')])
     stamped, times = stream_table(spark, str(tmp_path), "topic_messages").select(CLOCKS["wall"]()), []

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from carbontally.jobs.raw_table import extract_from_database, load_into_database
+from carbontally.operators.constraints import ConstraintError
 from carbontally.operators.messages import REJECTED_MESSAGES, decode
 from carbontally.schemas import EMISSIONS, LONG, STORED_TOTALS, TEXT, TOPIC_MESSAGES, schema
 from carbontally.sources import scratch
@@ -63,7 +64,8 @@ def test_a_writer_cannot_name_another_folder():
 def test_totals_remember_their_portions_and_buckets_across_folds(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), buckets=3, fold_after=2)
     for number in [0, 1, 0, 2, 1, 2]:
-        table.add(frame(spark, [(1, "2024-01", 10.0**number), (number + 2, "2024-01", 1.0)], STORED_TOTALS), Portion("a", number))
+        changes = [(1, "2024-01", 10.0**number), (number + 2, "2024-01", 1.0)]
+        table.add(frame(spark, changes, STORED_TOTALS), Portion("a", number))
     reopened = TotalsTable(spark, str(tmp_path))
     assert len(list(tmp_path.glob("version=*"))) == 2 and reopened.buckets == 3
     assert tuples(reopened.read_organization(1)) == [(1, "2024-01", 111.0)] and reopened.read().count() == 4
@@ -113,7 +115,7 @@ def test_continuous_load_is_valid_traffic(spark, tmp_path):
         query.stop()
     decoded = decode(topic.read())
     assert decoded.count() % 300 == 0
-    assert tuples(decoded.select("reason", "organization_id", "has_time").distinct()) == [("ok", 4, True), ("ok", 9, True)]
+    assert sorted(set(tuples(decoded, "reason", "organization_id", "has_time"))) == [("ok", 4, True), ("ok", 9, True)]
 
 
 def test_kafka_settings_and_records(spark):
@@ -126,7 +128,7 @@ def test_kafka_settings_and_records(spark):
         "minPartitions": "64",
     }
     assert topic.write_options()["topic"] == "emissions"
-    records = spark.sql("SELECT 2 AS partition, 7L AS offset, timestamp_seconds(60) AS timestamp, binary('{}') AS value")
+    records = spark.sql("VALUES (2, 7L, timestamp_seconds(60), binary('{}')) AS t(partition, offset, timestamp, value)")
     assert tuples(from_kafka_records(records)) == [(2, 7, at("1970-01-01 00:01"), "{}")]
 
 
@@ -140,6 +142,15 @@ def test_database_reads_are_even_however_the_keys_are_spread(spark, database, tm
     assert tuples(extract_from_database(spark, database, str(tmp_path))) == rows
 
 
+def test_a_load_leaves_somebody_elses_table_alone(spark, database):
+    with database.transaction(spark) as transaction:
+        transaction.execute('CREATE TABLE "emissions" (note INTEGER)')
+        transaction.execute('INSERT INTO "emissions" VALUES (1)')
+    with pytest.raises(ConstraintError):
+        load_into_database(frame(spark, [], EMISSIONS), database)
+    assert database.count(spark, "emissions") == 1
+
+
 def test_rows_that_a_retried_task_inserts_twice_count_once(spark, database, no_pauses):
     append, repeats = Database.append, iter([2, 2, 2, 1])
 
