@@ -17,6 +17,7 @@ from carbontally.sources.scratch import stored
 from carbontally.sources.tables import Versions
 
 HOURS = range(24)
+_MOST_STEPS = 300
 Centers = dict[int, list[float]]
 
 
@@ -89,12 +90,14 @@ def cluster_habits(
     profiles = stored(hourly_profiles(emissions, clusters=clusters))
     drawn_by: Centers | None = None
     means, _ = _step(profiles, None, None, clusters)
-    while True:
+    for _ in range(_MOST_STEPS):
         centers = _with_empty_cluster_restarted(profiles, means, clusters)
         next_means, moved = _step(profiles, drawn_by, centers, clusters)
         if moved <= tolerance and next_means.keys() <= means.keys():
             break
         drawn_by, means = centers, next_means
+    else:
+        raise RuntimeError(f"the clusters did not settle in {_MOST_STEPS} steps; raise the tolerance")
 
     Versions(emissions.sparkSession, target).publish(
         lambda draft: (draft / "centers.json").write_text(json.dumps(means, sort_keys=True))

@@ -169,14 +169,17 @@ def _cut_points(sort_keys: DataFrame) -> list[tuple[int, str]]:
 
 
 def _with_chunk(rows: DataFrame, sort_key: Column, is_cut: Column, cut_keys: list[str]) -> DataFrame:
-    """Add ``_chunk``, the number of cuts at or below the row, by an unrolled binary search."""
+    """Add ``_chunk``, the number of cuts at or below the row, by an unrolled binary search.
+
+    The rows of uncut groups start at a negative number, where there is no pivot, and so keep it.
+    """
     rows = rows.withColumns({"_key": sort_key, "_chunk": F.when(is_cut, 0).otherwise(_UNCUT)})
     key_type = rows.schema["_key"].dataType.simpleString()
-    cuts = F.from_json(F.lit(f"[{','.join(cut_keys)}]"), f"array<{key_type}>")
     chunk = F.col("_chunk")
     for bit in reversed(range(len(cut_keys).bit_length())):
         step = 1 << bit
-        is_past = (chunk != _UNCUT) & (F.get(cuts, chunk + (step - 1)) <= F.col("_key"))
+        pivots = F.from_json(F.lit(f"[{','.join(cut_keys[step - 1 :: 2 * step])}]"), f"array<{key_type}>")
+        is_past = F.get(pivots, F.shiftright(chunk, bit + 1)) <= F.col("_key")
         rows = rows.withColumn("_chunk", F.when(is_past, chunk + step).otherwise(chunk))
     return rows.drop("_key")
 

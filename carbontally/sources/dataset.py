@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carbontally.schemas import TABLES
+from carbontally.session import shuffle_width
 from carbontally.sources.files import SharedPath
 
+_BATCH_BYTES_PER_TASK = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -26,15 +29,18 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a folder, or one file, as a stream with a declared schema."""
+    """Follow a folder, or one file, as a stream with a declared schema.
+
+    Unless ``files_per_batch`` is given, a backlog is read in batches that give each task a fair share.
+    """
     if SharedPath(spark, path).is_file():
         # A file stream takes a folder or a pattern, so match the file with a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK).load(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carbontally.jobs.ingest import Ingest
+from carbontally.jobs.totals import catch_up
 from carbontally.operators.flushes import FEED
 from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.plans import (
@@ -34,7 +35,7 @@ from carbontally.sources.database import in_process_database
 from carbontally.sources.database_totals import DatabaseTotals
 from carbontally.sources.dataset import read_tables, stream_table
 from carbontally.sources.raw_table import RawTable
-from carbontally.sources.tables import AppendTable, LostPositionError
+from carbontally.sources.tables import AppendTable, LostPositionError, Portion
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
 from carbontally.streaming.batches import start_batches
@@ -189,6 +190,15 @@ def test_catching_up_twice_adds_once(spark, small_dir, tmp_path):
     assert_matches_sql(again, f"SELECT * REPLACE ('kept' AS outcome) FROM ({totals_sql.ADDITIVE_UPSERT})", small_dir)
 
 
+def test_catching_up_in_portions_equals_catching_up_at_once(spark, small_dir, tmp_path):
+    stored, emissions = read_tables(spark, small_dir, "stored_totals", "emissions")
+    table = TotalsTable(spark, str(tmp_path)).start_from(stored)
+    new = emissions.where(f"recorded_at >= TIMESTAMP_NTZ '{totals.COPIED_AT}'")
+    for number in [0, 1, 1, 2, 0]:
+        catch_up(table, new.where(F.col("emission_id") % 3 == number), Portion("late", number))
+    assert_matches_sql(table.read(), f"SELECT * EXCLUDE (outcome) FROM ({totals_sql.ADDITIVE_UPSERT})", small_dir)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [(totals.repair_totals, totals_sql.REPAIR_TOTALS), (totals.additive_upsert, totals_sql.ADDITIVE_UPSERT)],

@@ -125,6 +125,7 @@ def test_kafka_settings_and_records(spark):
         "subscribe": "emissions",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "1000",
+        "maxRecordsPerPartition": "2000000",
         "minPartitions": "64",
     }
     assert topic.write_options()["topic"] == "emissions"
