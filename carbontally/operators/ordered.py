@@ -181,7 +181,9 @@ def _with_chunk(rows: DataFrame, sort_key: Column, is_cut: Column, cut_keys: lis
         pivots = F.from_json(F.lit(f"[{','.join(cut_keys[step - 1 :: 2 * step])}]"), f"array<{key_type}>")
         is_past = F.get(pivots, F.shiftright(chunk, bit + 1)) <= F.col("_key")
         rows = rows.withColumn("_chunk", F.when(is_past, chunk + step).otherwise(chunk))
-    return rows.drop("_key")
+    # The optimizer expands a join key back to its sources, which would triple in size with each step above.
+    # It stops at a generator.
+    return rows.withColumn("_chunk", F.explode(F.array(chunk))).drop("_key")
 
 
 def numbered_backwards(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
