@@ -22,9 +22,9 @@ from carbontally.plans import register as register_plans
 from carbontally.session import build_session
 from carbontally.sources.database import Database
 from carbontally.sources.database_totals import DatabaseTotals
-from carbontally.sources.dataset import read_files, register_views, stream_files
+from carbontally.sources.dataset import no_rows, read_files, register_views, stream_files
+from carbontally.sources.portions import AppendTable
 from carbontally.sources.raw_table import RawTable
-from carbontally.sources.tables import AppendTable, no_rows
 from carbontally.sources.topics import FolderTopic, KafkaTopic
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_ingesting, keep_publishing_load

@@ -11,7 +11,7 @@ from carbontally.operators.totals import finite_readings
 from carbontally.operators.wire import with_payload
 from carbontally.schemas import EMISSIONS, LOAD_RUNS, LONG, TEXT, schema
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import Journal, Portion
+from carbontally.sources.portions import Journal, Portion
 from carbontally.sources.topics import Topic
 
 _SENT = schema(emission_id=LONG, payload=TEXT)
@@ -19,9 +19,9 @@ _SENT = schema(emission_id=LONG, payload=TEXT)
 
 def backfill_topic(emissions: DataFrame, topic: Topic, journal_path: str | SharedPath) -> DataFrame:
     """Publish each finite reading with its own time, and return all ids and payloads sent so far."""
-    journal = Journal(emissions.sparkSession, journal_path, _SENT, topic.publish, [topic])
-    own_time = iso_millis("recorded_at")
-    journal.commit_new(finite_readings(emissions), "emission_id", "backfill", lambda new: with_payload(new, own_time))
+    path = SharedPath(emissions.sparkSession, journal_path)
+    journal = Journal(path, _SENT, "emission_id", "backfill", topic.publish, [topic])
+    journal.commit_new(finite_readings(emissions), lambda unsent: with_payload(unsent, iso_millis("recorded_at")))
     return journal.read()
 
 
@@ -33,8 +33,9 @@ def republish_missing(
     def deliver(readings: DataFrame, portion: Portion) -> None:
         topic.publish(with_payload(readings), portion)
 
-    journal = Journal(emissions.sparkSession, journal_path, EMISSIONS, deliver, [topic])
-    journal.commit_new(unpublished_readings(emissions, messages), "emission_id", "republish")
+    path = SharedPath(emissions.sparkSession, journal_path)
+    journal = Journal(path, EMISSIONS, "emission_id", "republish", deliver, [topic])
+    journal.commit_new(unpublished_readings(emissions, messages))
     return journal.read()
 
 
@@ -44,6 +45,6 @@ def publish_load(runs: DataFrame, topic: Topic, journal_path: str | SharedPath,
     def deliver(new_runs: DataFrame, portion: Portion) -> None:
         topic.publish(load_events(new_runs, seed), portion)
 
-    journal = Journal(runs.sparkSession, journal_path, LOAD_RUNS, deliver, [topic])
-    journal.commit_new(runs, "run_id", "load")
+    journal = Journal(SharedPath(runs.sparkSession, journal_path), LOAD_RUNS, "run_id", "load", deliver, [topic])
+    journal.commit_new(runs)
     return load_events(journal.read(), seed)

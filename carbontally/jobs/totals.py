@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 from carbontally.operators.constraints import require_keyed_and_filled, require_same_rows
 from carbontally.operators.joins import lookup
 from carbontally.operators.messages import REFUSED, admit_only, booked_totals, decode
-from carbontally.operators.totals import (
-    add_to_totals,
-    aggregate_by_month,
-    month_ranks,
-    monthly_totals,
-    replace_months,
-)
+from carbontally.operators.totals import add_to_totals, aggregate_by_month, month_ranks, monthly_totals, replace_months
 from carbontally.schemas import READING_KEY, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY
 from carbontally.sources.files import SharedPath
+from carbontally.sources.portions import Portion
 from carbontally.sources.scratch import stored
-from carbontally.sources.tables import Portion, Versions
 from carbontally.sources.totals_table import TotalsTable
+from carbontally.sources.versions import Versions
 
 
 def migrate(totals: DataFrame, table: TotalsTable) -> DataFrame:

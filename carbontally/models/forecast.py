@@ -20,7 +20,7 @@ from carbontally.functions.clock import month_number
 from carbontally.operators.series import as_series, by_month
 from carbontally.sources.files import SharedPath
 from carbontally.sources.scratch import stored
-from carbontally.sources.tables import Versions
+from carbontally.sources.versions import Versions
 
 _log = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carbontally.sources.files import SharedPath
 from carbontally.sources.scratch import stored
-from carbontally.sources.tables import Versions
+from carbontally.sources.versions import Versions
 
 HOURS = range(24)
 _MOST_STEPS = 300

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carbontally.operators import distributions, readings
 from carbontally.sources.dataset import read_table
 from carbontally.sources.scratch import output_folder
-from carbontally.sources.tables import Versions
+from carbontally.sources.versions import Versions
 
 
 def _emissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from carbontally.jobs import publish
 from carbontally.operators import messages, offsets, reconcile
 from carbontally.sources.dataset import read_table, read_tables
 from carbontally.sources.scratch import output_folder
-from carbontally.sources.tables import Versions
 from carbontally.sources.topics import FolderTopic
+from carbontally.sources.versions import Versions
 
 
 def _decoded(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -11,8 +11,8 @@ from carbontally.jobs import totals as jobs
 from carbontally.operators import reconcile, totals
 from carbontally.operators.load import DEFAULT_ORGANIZATIONS
 from carbontally.sources.dataset import read_table, read_tables
+from carbontally.sources.portions import Portion
 from carbontally.sources.scratch import output_folder
-from carbontally.sources.tables import Portion
 from carbontally.sources.totals_table import TotalsTable
 
 # When ``stored_totals`` was copied, unless a query is told otherwise.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbontally.functions.numbers import is_finite
 from carbontally.schemas import STORED_TOTALS
 from carbontally.sources.database import Database, Transaction, quoted, with_retries
-from carbontally.sources.tables import Portion
+from carbontally.sources.portions import Portion
 
 # Some databases ignore trailing spaces when they compare text, so the month's length is part of the key.
 _KEY = '"organization_id", "month_key", "month_length"'
@@ -55,10 +55,10 @@ class DatabaseTotals:
         self.add(finite.withColumn("messages", F.lit(0).cast("long")), Portion("stored"))
         return self
 
-    def last_portion(self, writer: str) -> int:
+    def has(self, portion: Portion) -> bool:
         with self.database.transaction(self.spark) as transaction:
-            last = transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer)
-        return -1 if last is None else last
+            last = transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', portion.writer)
+        return last is not None and last >= portion.number
 
     def add(self, additions: DataFrame, portion: Portion) -> bool:
         """Add ``total_emissions`` and ``messages`` per key, with retries; return whether this call did."""
@@ -66,7 +66,7 @@ class DatabaseTotals:
         return with_retries(lambda: self._add(rows, portion))
 
     def _add(self, rows: DataFrame, portion: Portion) -> bool:
-        if self.last_portion(portion.writer) >= portion.number:
+        if self.has(portion):
             return False
         with self.database.transaction(self.spark) as transaction:
             transaction.execute(f"TRUNCATE TABLE {self._staging}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbontally.schemas import TABLES
@@ -17,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in columns]).limit(0)
+
+
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read landed files with a declared schema. A line that does not fit it fails the job."""
     return spark.read.schema(schema).format(file_format).option("mode", "FAILFAST").load(path)

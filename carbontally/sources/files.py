@@ -22,8 +22,19 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._text.rpartition("/")[0])
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _hadoop(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        path = self._java("org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -34,6 +45,11 @@ class SharedPath:
         system, path = self._hadoop()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        system, path = self._hadoop()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> SharedPath:
         system, path = self._hadoop()
         system.mkdirs(path)
@@ -44,7 +60,10 @@ class SharedPath:
         system, path = self._hadoop()
         if not system.exists(path):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
+        # Joined in the JVM, because a call for each of many thousand entries would be slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (line.rpartition("/")[2] for line in listing.splitlines())
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def read_text(self) -> str:

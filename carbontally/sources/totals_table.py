@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from carbontally.schemas import INT, LONG, STORED_TOTALS, TOTALS_KEY, schema
 from carbontally.session import estimated_bytes
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import KeyedTable
+from carbontally.sources.keyed import KeyedTable, sums_of
 
 COUNTED_TOTALS = schema(STORED_TOTALS, messages=LONG, late_messages=LONG)
 _BYTES_PER_BUCKET = 2**30
@@ -33,10 +33,9 @@ class TotalsTable(KeyedTable):
         path: str | SharedPath,
         columns: StructType = STORED_TOTALS,
         buckets: int | None = None,
-        fold_after: int = 50,
+        fold_after: int = 20,
     ):
-        merges = [F.sum(name).alias(name) for name in columns.names if name not in TOTALS_KEY]
-        super().__init__(spark, path, columns, TOTALS_KEY, merges, fold_after)
+        super().__init__(spark, path, columns, TOTALS_KEY, sums_of(columns, TOTALS_KEY), fold_after)
         self._is_sized = buckets is not None or self.exists()
         self.properties.setdefault("buckets", buckets or _FEWEST_BUCKETS)
 
@@ -68,8 +67,8 @@ class TotalsTable(KeyedTable):
             .write.partitionBy(_BUCKET)
         )
 
-    def _scan(self, folder: SharedPath, columns: StructType) -> DataFrame:
-        return super()._scan(folder, schema(columns, **{_BUCKET: INT}))
+    def _scan(self, root: SharedPath, parts: list[SharedPath], columns: StructType) -> DataFrame:
+        return super()._scan(root, parts, schema(columns, **{_BUCKET: INT}))
 
     def read_organization(self, organization_id: int) -> DataFrame:
         """One organization's totals, read from its bucket alone."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import Output, Portion, require_known_portions
+from carbontally.sources.portions import Output, Portion, require_unused
 
 
 def trigger(interval: str | None) -> dict:
@@ -35,7 +35,7 @@ def start_batches(
     """
     checkpoint = SharedPath(stream.sparkSession, state) / name
     started = [int(batch) for batch in (checkpoint / "offsets").children() if batch.isdigit()]
-    require_known_portions(outputs, name, max(started, default=-1), checkpoint)
+    require_unused(outputs, Portion(name, max(started, default=-1) + 1), checkpoint)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if cache or stateful:

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from carbontally.functions.clock import iso_millis, utc_now
 from carbontally.jobs.ingest import Ingest
 from carbontally.operators.load import DEFAULT_ORGANIZATIONS, SENDS_PER_BATCH, with_random_reading
-from carbontally.operators.submissions import judge
 from carbontally.operators.wire import with_payload
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import Portion
+from carbontally.sources.portions import Portion
 from carbontally.sources.topics import Topic
 from carbontally.streaming.batches import start_batches
 
@@ -28,15 +27,14 @@ def keep_ingesting(
 ) -> StreamingQuery:
     """Ingest a stream of submissions. ``organizations`` reads the register, anew for every batch.
 
-    A copy can be shipped any time later, so the ids seen so far are kept in the state store for good.
+    Each micro-batch is a run of the batch job. The journal, not the state store, tells which submissions
+    are copies, so one that comes however late is caught, and even a lost checkpoint repeats nothing.
     """
 
-    def write(batch: DataFrame, portion: Portion) -> None:
-        ingest.journal.commit(judge(batch, organizations()), portion)
+    def write(batch: DataFrame, _: Portion) -> None:
+        ingest.run(batch, organizations())
 
-    unique = submissions.dropDuplicates(["submission_id"])
-    outputs = [ingest.journal, *ingest.journal.outputs]
-    return start_batches(unique, ingest.name, state, write, outputs, interval, stateful=True)
+    return start_batches(submissions, ingest.name, state, write, [], interval, cache=False)
 
 
 def keep_publishing_load(

@@ -14,7 +14,8 @@ from carbontally.operators.sessions import SESSION_GAP, SESSIONS, fragments, joi
 from carbontally.operators.totals import monthly_totals
 from carbontally.schemas import LONG, REAL, STORED_TOTALS, TIME, TOTALS_KEY, schema
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import KeyedTable, LatestTable, Portion, summing_table
+from carbontally.sources.keyed import KeyedTable, LatestTable, summing_table
+from carbontally.sources.portions import Portion
 from carbontally.streaming.batches import start_batches
 
 _WINDOWS = schema(organization_id=LONG, window_start=TIME, readings=LONG, total_emissions=REAL)

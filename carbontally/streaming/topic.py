@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carbontally.functions.clock import HOUR, epoch_micros
+from carbontally.functions.clock import DAY, epoch_micros
 from carbontally.functions.numbers import floor_div
 from carbontally.operators.messages import decode, from_ingest, minute_rates
 from carbontally.operators.offsets import from_positions, saved_positions
 from carbontally.operators.reconcile import WRITE_DELAY, with_match
 from carbontally.schemas import LONG, MESSAGE_KEY, READING_KEY, REAL, TIME, schema
 from carbontally.sources.files import SharedPath
-from carbontally.sources.tables import AppendTable, LatestTable, Portion, Versions, no_rows
+from carbontally.sources.keyed import LatestTable
+from carbontally.sources.portions import AppendTable, DayIndex, Portion, distinct_days
+from carbontally.sources.versions import Versions
 from carbontally.streaming.batches import start_batches, trigger
 
 _log = logging.getLogger(__name__)
@@ -23,7 +25,6 @@ _log = logging.getLogger(__name__)
 _RATES = schema(partition_id=LONG, minute_start=TIME, messages=LONG, invalid=LONG, payload_bytes=LONG)
 _STORED_READINGS = schema(organization_id=LONG, emission_value=REAL, micros=LONG)
 _UNSTORED = schema(partition_id=LONG, message_offset=LONG, organization_id=LONG, emission_value=REAL, micros=LONG)
-_PERIOD = 28 * 24 * HOUR
 _ALL_ROWS = 2**31 - 2
 
 
@@ -48,7 +49,7 @@ def tap(
 
     def write(batch: DataFrame, portion: Portion) -> None:
         if log.append(from_positions(batch, positions), portion):
-            _log.info("%s passed %d messages", portion, log.read_portion(portion).count())
+            _log.info("%s passed %d messages", portion, log.read_portions(portion).count())
 
     return start_batches(messages, group, state, write, [log], interval, cache=False)
 
@@ -99,38 +100,27 @@ def watch_dual_writes(
 
     An outer join of the two streams would need a watermark and lose late rows. Here a message is listed
     as soon as it is unmatched, and withdrawn when its row comes, however late. The raw rows seen so far are
-    filed by period, and a batch opens only the periods that its messages can match. They are only searched,
-    never counted, so those that a replayed batch files again do no harm.
+    kept in a table, of which a batch opens only the days that its messages can match.
     """
     spark, micros, is_message = messages.sparkSession, F.col("micros"), F.col("is_message")
-    seen = SharedPath(spark, state) / "dual_writes-seen"
-
-    def seen_after(first: int | None, last: int | None) -> DataFrame:
-        """The raw rows that can match a message appended between these times."""
-        wanted = range(0) if first is None else range(first // _PERIOD, (last + WRITE_DELAY) // _PERIOD + 1)
-        folders = [str(seen / f"period={period}") for period in seen.children("period=") if int(period) in wanted]
-        if not folders:
-            return no_rows(spark, _STORED_READINGS)
-        return spark.read.schema(_STORED_READINGS).parquet(*folders).where(micros.between(first, last + WRITE_DELAY))
+    seen = AppendTable(spark, SharedPath(spark, state) / "dual_writes-seen", _STORED_READINGS)
+    by_day = DayIndex(seen, floor_div(micros, DAY))
+    matching_days = F.explode(F.array(by_day.day, floor_div(micros + WRITE_DELAY, DAY)))
 
     def write(batch: DataFrame, portion: Portion) -> None:
+        seen.append(batch.where(~is_message), portion)
         if unstored.has(portion):
             return
-        new_messages = batch.where(is_message).select(*_UNSTORED.names)
-        new_rows = batch.where(~is_message).select(*_STORED_READINGS.names)
-        filed = new_rows.withColumn("period", floor_div(micros, _PERIOD))
-        filed.write.mode("append").partitionBy("period").parquet(str(seen))
-
-        ends = [end(F.when(side, micros)) for side in (is_message, ~is_message) for end in (F.min, F.max)]
-        first_message, last_message, first_row, last_row = batch.agg(*ends).first()
-        later_rows = seen_after(first_message, last_message)
+        new_messages, new_rows = batch.where(is_message).select(*_UNSTORED.names), seen.read_portions(portion)
+        later_rows = by_day.rows_on(distinct_days(new_messages, matching_days))
         changes = with_match(new_messages, micros, later_rows, MESSAGE_KEY).where(~F.col("matched"))
-        if first_row is not None and unstored.exists():
-            waiting = unstored.read(micros.between(first_row - WRITE_DELAY, last_row))
+        if unstored.exists():
+            first, last = (F.lit(end).cast("long") for end in new_rows.agg(F.min(micros), F.max(micros)).first())
+            waiting = unstored.read(micros.between(first - WRITE_DELAY, last))
             changes = changes.unionByName(with_match(waiting, micros, new_rows, MESSAGE_KEY).where("matched"))
         unstored.apply(changes, portion, live=~F.col("matched"))
 
     published = from_ingest(decode(messages)).withColumn("micros", epoch_micros("appended_at")).select(*_UNSTORED.names)
     rows = emissions.select(*READING_KEY, epoch_micros("recorded_at").alias("micros"), F.lit(False).alias("is_message"))
     both = published.withColumn("is_message", F.lit(True)).unionByName(rows, allowMissingColumns=True)
-    return start_batches(both, "dual_writes", state, write, [unstored], interval)
+    return start_batches(both, "dual_writes", state, write, [unstored, seen], interval)

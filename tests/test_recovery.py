@@ -34,8 +34,8 @@ from carbontally.schemas import TABLES
 from carbontally.sources.database import in_process_database
 from carbontally.sources.database_totals import DatabaseTotals
 from carbontally.sources.dataset import read_tables, stream_table
+from carbontally.sources.portions import AppendTable, LostPositionError, Portion
 from carbontally.sources.raw_table import RawTable
-from carbontally.sources.tables import AppendTable, LostPositionError, Portion
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
 from carbontally.streaming.batches import start_batches

@@ -18,7 +18,8 @@ from carbontally.sources import scratch
 from carbontally.sources.database import Database, in_process_database, with_retries
 from carbontally.sources.database_totals import DatabaseTotals
 from carbontally.sources.dataset import read_table
-from carbontally.sources.tables import AppendTable, LatestTable, Portion
+from carbontally.sources.keyed import LatestTable
+from carbontally.sources.portions import AppendTable, DayIndex, Portion
 from carbontally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_publishing_load
@@ -81,6 +82,30 @@ def test_a_withdrawn_row_stays_gone_after_a_fold_and_can_return(spark, tmp_path)
     assert tuples(table.read()) == [(1, None), (2, "back"), (3, "old")]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), NOTES, ["key"])
+    table.apply(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS note"), Portion("a", 0))
+    table.fold()
+    large = set(table.read().inputFiles())
+    for number in range(1, 5):
+        table.apply(frame(spark, [(number, "gone"), (0, str(number))], NOTES), Portion("a", number), F.col("key") == 0)
+        table.fold()
+    files = set(table.read().inputFiles())
+    assert large < files and not any(f"{unused}/" in file for unused in table.unused_versions() for file in files)
+    assert len(table.unused_versions()) >= 3 and table.has(Portion("a", 4))
+    assert tuples(table.read().where("key < 5")) == [(0, "4")] and table.read().count() == 20_000 - 4
+
+
+def test_only_portions_with_rows_of_the_wanted_days_are_opened(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), NOTES)
+    index = DayIndex(table, F.col("key"))
+    for number, days in enumerate([[1, 2], [], [3], [2, 9]]):
+        table.append(frame(spark, [(day, str(number)) for day in days], NOTES), Portion("a", number))
+        rows = index.rows_on({2, 5})
+    assert tuples(rows) == [(2, "0"), (2, "3")] and len({file.split("/")[-2] for file in rows.inputFiles()}) == 2
+    assert tuples(index.rows_on(set())) == []
+
+
 def test_one_organization_is_read_from_one_bucket(spark, small_dir, tmp_path):
     table = TotalsTable(spark, str(tmp_path)).start_from(read_table(spark, small_dir, "stored_totals"))
     rows = table.read_organization(1).where(F.col("month_key") >= "2024-01")
