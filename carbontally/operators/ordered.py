@@ -107,9 +107,7 @@ def previous(value: Column | str) -> Fold:
     )
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
     """Add one column per fold, computed within each group of ``keys`` in ascending ``order``.
 
     Keys and order must not be null, and the order must tell the rows of a group apart. Without keys
@@ -117,10 +115,12 @@ def running(
     second time, so store it first if it is costly to compute.
     """
     order = [as_column(column) for column in order]
+    # Without keys this is 0 for every row. Spark would drop a literal, and warn of a window without partitions.
     group = F.xxhash64(*keys) if keys else order[0].isNull().cast("long")
     sort_key = F.struct(*[column.alias(f"_{place}") for place, column in enumerate([group, *order])])
     cuts = _cut_points(rows.select(sort_key.alias("key")))
     if not cuts:
+        # The sample has shown every group to be small.
         window = Window.partitionBy(*keys or [group]).orderBy(*order)
         return rows.withColumns({name: fold.inside(window) for name, fold in folds.items()})
 

@@ -31,12 +31,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def _with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``_document``: an array that starts with the object in ``text``, or null if there is none.
+def _with_document(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``_usual`` and, for the other texts, ``_document``: an array that starts with their object, if any.
 
     ``try_parse_json`` ignores whatever follows the first value. So the text is parsed inside an array,
     followed by its own hash, and counts only if the parser got as far as that hash.
     """
+    rows = rows.withColumn("_usual", F.coalesce(F.col(column).rlike(_USUAL_FORM), F.lit(False)))
+    text = F.when(~F.col("_usual"), F.col(column))
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), F.try_parse_json(sealed)))
@@ -60,7 +62,6 @@ def with_wire_fields(rows: DataFrame, column: str) -> DataFrame:
     ``value_text``, ``value_is_number``, ``has_time`` and ``time_text``.
     """
     text, usual = F.col(column), F.col("_usual")
-    flagged = rows.withColumn("_usual", F.coalesce(text.rlike(_USUAL_FORM), F.lit(False)))
 
     def parsed(key: str, kind: str) -> Column:
         return F.try_variant_get("_document", f"$[0].{key}", kind)
@@ -75,7 +76,7 @@ def with_wire_fields(rows: DataFrame, column: str) -> DataFrame:
     ends_in_time = text.endswith('"}')
     last_string = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
     return (
-        _with_document(flagged, F.when(~usual, text))
+        _with_document(rows, column)
         .withColumns(
             {
                 "is_object": usual | F.col("_document").isNotNull(),
@@ -94,21 +95,16 @@ def with_wire_fields(rows: DataFrame, column: str) -> DataFrame:
 def with_shape(rows: DataFrame, column: str) -> DataFrame:
     """Add ``shape``: a text's sorted top-level keys with their types, or ``invalid``."""
     text, usual = F.col(column), F.col("_usual")
-    flagged = rows.withColumn("_usual", F.coalesce(text.rlike(_USUAL_FORM), F.lit(False)))
     entries = F.map_entries(F.try_variant_get("_document", "$[0]", "map<string,variant>"))
-    typed = F.transform(entries, lambda entry: F.struct(entry["key"], _json_type(entry["value"])))
-    pairs = F.transform(F.sort_array(typed.cast("array<struct<key:string,type:string>>")), _key_and_type)
+    typed = F.transform(entries, lambda entry: F.array(entry["key"], _json_type(entry["value"])))
+    pairs = F.transform(F.sort_array(typed), lambda key_and_type: F.array_join(key_and_type, ":"))
     shape = (
         F.when(usual & text.endswith('"}'), f"{{{ORGANIZATION_KEY}:number,{TIME_KEY}:string,{VALUE_KEY}:number}}")
         .when(usual, f"{{{ORGANIZATION_KEY}:number,{VALUE_KEY}:number}}")
         .when(F.col("_document").isNull(), "invalid")
         .otherwise(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
     )
-    return _with_document(flagged, F.when(~usual, text)).withColumn("shape", shape).drop("_usual", "_document")
-
-
-def _key_and_type(entry: Column) -> Column:
-    return F.concat(entry["key"], F.lit(":"), entry["type"])
+    return _with_document(rows, column).withColumn("shape", shape).drop("_usual", "_document")
 
 
 def _with_plain_decimal(rows: DataFrame, value: Column) -> DataFrame:

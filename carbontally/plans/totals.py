@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from carbontally.jobs import totals as jobs
 from carbontally.operators import reconcile, totals
-from carbontally.operators.load import DEFAULT_ORGANIZATIONS
 from carbontally.sources.dataset import read_table, read_tables
 from carbontally.sources.portions import Portion
 from carbontally.sources.scratch import output_folder
@@ -17,6 +16,8 @@ from carbontally.sources.totals_table import TotalsTable
 
 # When ``stored_totals`` was copied, unless a query is told otherwise.
 COPIED_AT = "2024-10-10 00:00:00"
+# The organizations that have a partition of their own, likewise.
+ADMITTED = (1, 2, 3)
 
 
 def _time(text: str) -> Column:
@@ -76,7 +77,7 @@ def repair_totals(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def partition_admission(
-    spark: SparkSession, data_dir: str, out: str | None = None, admitted: Sequence[int] = DEFAULT_ORGANIZATIONS
+    spark: SparkSession, data_dir: str, out: str | None = None, admitted: Sequence[int] = ADMITTED
 ) -> DataFrame:
     """Total only the organizations that have a partition, and show how much traffic is refused."""
     messages = read_table(spark, data_dir, "topic_messages")
