@@ -113,7 +113,7 @@ def run_consume(spark: SparkSession, args: Arguments) -> None:
 def run_rebuild(spark: SparkSession, args: Arguments) -> None:
     """Replace the totals with those of a replay of the whole topic."""
     table = TotalsTable(spark, args.target, buckets=args.buckets)
-    rebuild_totals(_messages(spark, args), table, _quarantine(spark, args), args.state)
+    rebuild_totals(_messages(spark, args), table, _quarantine(spark, args), args.state, args.clock)
 
 
 def run_totals(spark: SparkSession, args: Arguments) -> None:
@@ -217,7 +217,8 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--strict", action="store_true", help="fail on an invalid message")
     consume.add_argument("--interval", help=interval_help)
 
-    command(run_rebuild, consumed, resumed, summed)
+    rebuild = command(run_rebuild, consumed, resumed, summed, epilog="Give it the consumer's --state.")
+    rebuild.add_argument("--clock", choices=["appended", "event"], default="appended")
 
     show = command(run_totals, shown)
     show.add_argument("table")

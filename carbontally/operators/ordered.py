@@ -13,6 +13,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from carbontally.functions.numbers import as_column
 from carbontally.session import shuffle_width
@@ -118,26 +119,27 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     # Without keys this is 0 for every row. Spark would drop a literal, and warn of a window without partitions.
     group = F.xxhash64(*keys) if keys else order[0].isNull().cast("long")
     sort_key = F.struct(*[column.alias(f"_{place}") for place, column in enumerate([group, *order])])
-    cuts = _cut_points(rows.select(sort_key.alias("key")))
+    sort_keys = rows.select(sort_key.alias("key"))
+    cuts = _cut_points(sort_keys)
     if not cuts:
         # The sample has shown every group to be small.
         window = Window.partitionBy(*keys or [group]).orderBy(*order)
         return rows.withColumns({name: fold.inside(window) for name, fold in folds.items()})
 
     is_cut = group.isin(sorted({cut_group for cut_group, _ in cuts}))
-    cut_keys = [cut_key for _, cut_key in cuts]
+    search = _binary_search([cut_key for _, cut_key in cuts], sort_keys.schema["key"].dataType)
     chunk = [*keys, "_chunk"]
     across = Window.partitionBy(*keys, "_group").orderBy("_chunk")
     # Has at most two rows per cut, and the number of cuts is set by the shuffle's width.
     carries = (
-        _with_chunk(rows.where(is_cut), sort_key, F.lit(True), cut_keys)
+        _with_chunk(rows.where(is_cut), sort_key, F.lit(True), search)
         .groupBy(*chunk, group.alias("_group"))
         .agg(*[fold.summary(sort_key).alias(name) for name, fold in folds.items()])
         .select(*chunk, *[fold.carry(F.col(name), across).alias(f"_{name}") for name, fold in folds.items()])
     )
     inside = Window.partitionBy(*chunk).orderBy(*order)
     return (
-        _with_chunk(rows, sort_key, is_cut, cut_keys)
+        _with_chunk(rows, sort_key, is_cut, search)
         .withColumns({name: fold.inside(inside) for name, fold in folds.items()})
         .join(F.broadcast(carries), chunk, "left")
         .select(
@@ -168,22 +170,27 @@ def _cut_points(sort_keys: DataFrame) -> list[tuple[int, str]]:
     return [tuple(row) for _, members in groups for row in list(members)[step::step]]
 
 
-def _with_chunk(rows: DataFrame, sort_key: Column, is_cut: Column, cut_keys: list[str]) -> DataFrame:
-    """Add ``_chunk``, the number of cuts at or below the row, by an unrolled binary search.
+def _binary_search(cut_keys: list[str], key_type: DataType) -> list[Column]:
+    """The steps that take ``_chunk`` from 0 to the number of cuts at or below ``_key``, a bit at a time.
 
-    The rows of uncut groups start at a negative number, where there is no pivot, and so keep it.
+    A negative start finds no pivot in any step, and so stays as it is.
     """
-    rows = rows.withColumns({"_key": sort_key, "_chunk": F.when(is_cut, 0).otherwise(_UNCUT)})
-    key_type = rows.schema["_key"].dataType.simpleString()
-    chunk = F.col("_chunk")
+    chunk, steps = F.col("_chunk"), []
     for bit in reversed(range(len(cut_keys).bit_length())):
-        step = 1 << bit
-        pivots = F.from_json(F.lit(f"[{','.join(cut_keys[step - 1 :: 2 * step])}]"), f"array<{key_type}>")
-        is_past = F.get(pivots, F.shiftright(chunk, bit + 1)) <= F.col("_key")
-        rows = rows.withColumn("_chunk", F.when(is_past, chunk + step).otherwise(chunk))
+        stride = 1 << bit
+        listed = f"[{','.join(cut_keys[stride - 1 :: 2 * stride])}]"
+        pivot = F.get(F.from_json(F.lit(listed), f"array<{key_type.simpleString()}>"), F.shiftright(chunk, bit + 1))
+        steps.append(F.when(pivot <= F.col("_key"), chunk + stride).otherwise(chunk))
+    return steps
+
+
+def _with_chunk(rows: DataFrame, sort_key: Column, is_cut: Column, search: list[Column]) -> DataFrame:
+    rows = rows.withColumns({"_key": sort_key, "_chunk": F.when(is_cut, 0).otherwise(_UNCUT)})
+    for step in search:
+        rows = rows.withColumn("_chunk", step)
     # The optimizer expands a join key back to its sources, which would triple in size with each step above.
     # It stops at a generator.
-    return rows.withColumn("_chunk", F.explode(F.array(chunk))).drop("_key")
+    return rows.withColumn("_chunk", F.explode(F.array("_chunk"))).drop("_key")
 
 
 def numbered_backwards(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

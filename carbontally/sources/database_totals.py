@@ -29,6 +29,8 @@ class DatabaseTotals:
     statements are standard SQL.
     """
 
+    consumer = "totals"
+
     def __init__(self, spark: SparkSession, database: Database, name: str = "monthly_totals"):
         self.spark = spark
         self.database = database

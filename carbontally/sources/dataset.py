@@ -43,7 +43,8 @@ def stream_files(
         # A file stream takes a folder or a pattern, so match the file with a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
+    # By default Spark would skip a file that arrives with a modification time a week behind the newest.
+    reader = spark.readStream.schema(schema).format(file_format).options(mode="FAILFAST", maxFileAge="36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
     return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK).load(path)

@@ -51,8 +51,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.versions.current() is not None
 
+    def last_portion(self, writer: str) -> Portion | None:
+        number = self._state().applied.get(writer)
+        return None if number is None else Portion(writer, number)
+
     def has(self, portion: Portion) -> bool:
-        return self._state().applied.get(portion.writer, -1) >= portion.number
+        last = self.last_portion(portion.writer)
+        return last is not None and last.number >= portion.number
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now. ``where`` is applied to the files, before they are merged."""

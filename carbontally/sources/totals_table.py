@@ -43,6 +43,15 @@ class TotalsTable(KeyedTable):
     def buckets(self) -> int:
         return self.properties["buckets"]
 
+    @property
+    def consumer(self) -> str:
+        """The name of the stream that keeps the table current; a new one is saved with the next version."""
+        return self.properties.get("consumer", "totals")
+
+    @consumer.setter
+    def consumer(self, name: str) -> None:
+        self.properties["consumer"] = name
+
     def sized_for(self, totals: DataFrame) -> TotalsTable:
         """Give a new table a bucket for each gigabyte of ``totals``, unless it was told how many to have."""
         if not self._is_sized and not self.exists():

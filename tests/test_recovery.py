@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -39,7 +40,7 @@ from carbontally.sources.raw_table import RawTable
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
 from carbontally.streaming.batches import start_batches
-from carbontally.streaming.totals import CLOCKS, FLUSHED_TOTALS, keep_totals
+from carbontally.streaming.totals import CLOCKS, FLUSHED_TOTALS, keep_totals, rebuild_totals
 from tests.awkward import NOON
 from tests.compare import assert_matches_sql, run_sql
 from tests.support import Stop, land, run_with_stops, stopping, topic_lines, tuples
@@ -238,6 +239,30 @@ def test_an_unfinished_rebuild_leaves_the_last_one_in_place(spark, small_dir, tm
     assert_matches_sql(resumed, streams_sql.REBUILD_TOTALS_FROM_TOPIC, small_dir)
 
 
+def test_the_consumer_goes_on_from_the_end_of_a_rebuild(spark, tmp_path):
+    def run(job, value, state="state"):
+        land(tmp_path, "topic_messages", [(0, value, NOON, f'{{"organizationId":1,"value":{value}}}')])
+        table = TotalsTable(spark, str(tmp_path / "totals"))
+        quarantine = AppendTable(spark, str(tmp_path / state / "quarantine"), REJECTED_MESSAGES)
+        started = job(stream_table(spark, str(tmp_path), "topic_messages"), table, quarantine, str(tmp_path / state))
+        if job is keep_totals:
+            started.awaitTermination()
+        return table.read().first().total_emissions
+
+    assert [run(keep_totals, 1), run(rebuild_totals, 10), run(keep_totals, 100)] == [1, 11, 111]
+    with pytest.raises(LostPositionError):
+        run(keep_totals, 1000, "other_state")
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    for offset in range(2):
+        land(tmp_path, "topic_messages", [(0, offset, NOON, '{"organizationId":1,"value":1}')])
+        if offset:
+            os.utime(tmp_path / "topic_messages.parquet" / "part-1.parquet", (1e9, 1e9))
+        found = streams.event_time_totals_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(found, "messages") == [(2,)]
+
+
 def test_seeding_again_inserts_nothing(spark, small_dir, tmp_path):
     first = register.seed_organizations(spark, small_dir, str(tmp_path))
     second = register.seed_organizations(spark, small_dir, str(tmp_path))
