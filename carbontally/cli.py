@@ -22,9 +22,10 @@ from carbontally.plans import register as register_plans
 from carbontally.session import build_session
 from carbontally.sources.database import Database
 from carbontally.sources.database_totals import DatabaseTotals
-from carbontally.sources.dataset import no_rows, read_files, register_views, stream_files
+from carbontally.sources.dataset import read_register, register_views
 from carbontally.sources.portions import AppendTable
 from carbontally.sources.raw_table import RawTable
+from carbontally.sources.readers import no_rows, read_files, stream_files
 from carbontally.sources.topics import FolderTopic, KafkaTopic
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_ingesting, keep_publishing_load
@@ -58,7 +59,7 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _organizations(spark: SparkSession, args: Arguments) -> DataFrame:
-    return register.read_register(spark, args.organizations)
+    return read_register(spark, args.organizations)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> AppendTable:
@@ -156,9 +157,11 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_sql(spark: SparkSession, args: Arguments) -> None:
-    """Run Spark SQL over the tables of a data folder."""
-    register_views(spark, args.data)
-    _print_or_save(spark.sql(args.statement), args)
+    """Run Spark SQL over the tables of a data folder; double quotes enclose names."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+    register_views(session, args.data)
+    _print_or_save(session.sql(args.statement), args)
 
 
 def _setting(text: str) -> tuple[str, object]:

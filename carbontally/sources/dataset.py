@@ -1,16 +1,26 @@
-"""A data folder, which holds each input table as the file or folder ``<name>.parquet``."""
+"""A data folder, which holds each table as ``<name>.parquet``.
+
+That is a Parquet file, a folder of them, or the target of the job that keeps the table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from carbontally.schemas import TABLES
-from carbontally.session import shuffle_width
+from carbontally.schemas import ORGANIZATIONS, TABLES
 from carbontally.sources.files import SharedPath
+from carbontally.sources.readers import read_files, stream_files
+from carbontally.sources.totals_table import TotalsTable
+from carbontally.sources.versions import Versions
+
+REGISTER = "organizations"
 
-_BATCH_BYTES_PER_TASK = 128 * 2**20
+# The names by which an application's database knows the three main tables and their columns, in order.
+APPLICATION_VIEWS = {
+    "organizations": ("Organization", ["id", "name", "createdAt"]),
+    "emissions": ("Emission", ["id", "organizationId", "timestamp", "value"]),
+    "stored_totals": ("AggregatedEmission", ["organizationId", "month", "totalEmissions"]),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,41 +28,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in columns]).limit(0)
-
-
-def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """Read landed files with a declared schema. A line that does not fit it fails the job."""
-    return spark.read.schema(schema).format(file_format).option("mode", "FAILFAST").load(path)
-
-
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Follow a folder, or one file, as a stream with a declared schema.
-
-    Unless ``files_per_batch`` is given, a backlog is read in batches that give each task a fair share.
-    """
-    if SharedPath(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so match the file with a pattern.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    # By default Spark would skip a file that arrives with a modification time a week behind the newest.
-    reader = spark.readStream.schema(schema).format(file_format).options(mode="FAILFAST", maxFileAge="36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
-    return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK).load(path)
+def read_register(spark: SparkSession, path: str | SharedPath) -> DataFrame:
+    """The register that a job last published to ``path``, or else the Parquet files there."""
+    version = Versions(spark, path).current()
+    return read_files(spark, str(version / REGISTER if version else path), ORGANIZATIONS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in :data:`carbontally.schemas.TABLES`."""
-    return read_files(spark, table_path(data_dir, name), TABLES[name])
+    path = table_path(data_dir, name)
+    if name == REGISTER:
+        return read_register(spark, path)
+    if name == "stored_totals" and Versions(spark, path).current():
+        return TotalsTable(spark, path).read()
+    return read_files(spark, path, TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -61,13 +50,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream of its files."""
+    """A table that is only added to, as a stream of its files."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
-def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Make the tables that the folder has available to ``spark.sql``, and return their names."""
-    present = [name for name in TABLES if SharedPath(spark, table_path(data_dir, name)).exists()]
-    for name in present:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return present
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables that the folder has available to ``spark.sql``, also as :data:`APPLICATION_VIEWS`."""
+    for name in TABLES:
+        if SharedPath(spark, table_path(data_dir, name)).exists():
+            rows = read_table(spark, data_dir, name)
+            rows.createOrReplaceTempView(name)
+            if name in APPLICATION_VIEWS:
+                view, columns = APPLICATION_VIEWS[name]
+                rows.toDF(*columns).createOrReplaceTempView(view)

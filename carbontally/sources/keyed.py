@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbontally.schemas import LONG, schema
-from carbontally.sources.dataset import no_rows
 from carbontally.sources.files import SharedPath
 from carbontally.sources.portions import Portion, PortionFolder
+from carbontally.sources.readers import no_rows
 from carbontally.sources.versions import Versions
 
 _BASE = Portion("_base")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carbontally.schemas import TEXT, schema
-from carbontally.sources.dataset import no_rows
 from carbontally.sources.files import SharedPath
+from carbontally.sources.readers import no_rows
 
 _PREFIX = "portion="
 

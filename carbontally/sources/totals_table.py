@@ -36,7 +36,7 @@ class TotalsTable(KeyedTable):
         fold_after: int = 20,
     ):
         super().__init__(spark, path, columns, TOTALS_KEY, sums_of(columns, TOTALS_KEY), fold_after)
-        self._is_sized = buckets is not None or self.exists()
+        self._buckets_given = buckets is not None
         self.properties.setdefault("buckets", buckets or _FEWEST_BUCKETS)
 
     @property
@@ -54,7 +54,7 @@ class TotalsTable(KeyedTable):
 
     def sized_for(self, totals: DataFrame) -> TotalsTable:
         """Give a new table a bucket for each gigabyte of ``totals``, unless it was told how many to have."""
-        if not self._is_sized and not self.exists():
+        if not self._buckets_given and not self.exists():
             wanted = estimated_bytes(totals) // _BYTES_PER_BUCKET
             self.properties["buckets"] = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
         return self

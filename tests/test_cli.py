@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import subprocess
 import sys
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,27 +30,37 @@ def submit(folder, number, body):
 
 
 @pytest.mark.parametrize("mode", ["", "--stream"])
-def test_from_an_empty_installation_to_the_totals(tmp_path, capsys, mode):
-    home = tmp_path
-    run(f"seed --target {home}/register")
+def test_from_an_empty_installation_to_the_reports(tmp_path, capsys, mode):
+    register, raw, totals = (tmp_path / f"{name}.parquet" for name in ("organizations", "emissions", "stored_totals"))
+    landed, topic, state = tmp_path / "landed", tmp_path / "topic", tmp_path / "state"
+    results = (tmp_path / f"result-{number}" for number in count())
+
+    def rows_of(*command):
+        result = next(results)
+        main([*map(str, command), "--save", str(result)])
+        return [tuple(row.values()) for row in pq.read_table(result).to_pylist()]
+
+    run(f"seed --target {register}")
     assert "inserted 3" in capsys.readouterr().out
 
     for number, body in enumerate([{"organizationId": 1, "value": 100}, {"organizationId": "1", "value": 25.9}]):
-        submit(home / "landed", number, body)
-        submit(home / "landed", number + 10, {"organizationId": 4, "value": 1})
-        run(
-            f"ingest --submissions {home}/landed --format json --organizations {home}/register "
-            f"--topic {home}/topic --raw {home}/raw --state {home}/ingest {mode}"
-        )
-        run(f"consume --topic {home}/topic --target {home}/totals --state {home}/consumer")
-    assert topic_lines(home / "topic") == ['{"organizationId":1,"value":100}', '{"organizationId":1,"value":25}']
-    assert sorted(pq.read_table(home / "raw")["emission_id"].to_pylist()) == [1, 2]
-
-    expected = [{"organization_id": 1, "month_key": "2024-05", "total_emissions": 125.0}]
-    run(f"totals {home}/totals --organization 1 --first-month 2024-01 --save {home}/consumed")
-    run(f"rebuild --topic {home}/topic --target {home}/rebuilt --state {home}/rebuild")
-    run(f"totals {home}/rebuilt --save {home}/replayed")
-    assert pq.read_table(home / "consumed").to_pylist() == pq.read_table(home / "replayed").to_pylist() == expected
+        submit(landed, number, body)
+        submit(landed, number + 10, {"organizationId": 4, "value": 1})
+        source = f"--submissions {landed} --format json --organizations {register}"
+        run(f"ingest {source} --topic {topic} --raw {raw} --state {state}/ingest {mode}")
+        run(f"consume --topic {topic} --target {totals} --state {state}")
+    assert topic_lines(topic) == ['{"organizationId":1,"value":100}', '{"organizationId":1,"value":25}']
+    assert rows_of("totals", totals, "--organization", 1, "--first-month", "2024-01") == [(1, "2024-05", 125.0)]
+
+    run(f"rebuild --topic {topic} --target {totals} --state {state}")
+    assert rows_of("query", "top_emitters", "--data", tmp_path) == [("2024-05", 1, 1, "Acme Corp", 125.0, 1.0)]
+    assert [row[0] for row in rows_of("query", "latest_emissions", "--data", tmp_path)] == [2, 1]
+    statement = """
+        SELECT o."name", t."totalEmissions", max(e."value")
+        FROM "AggregatedEmission" t JOIN "Organization" o ON o.id = t."organizationId"
+        JOIN "Emission" e USING ("organizationId") GROUP BY ALL
+    """
+    assert rows_of("sql", statement, "--data", tmp_path) == [("Acme Corp", 125.0, 100.0)]
 
 
 def test_the_tap_logs_and_reports(small_dir, tmp_path, capsys):
