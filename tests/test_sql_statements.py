@@ -30,6 +30,24 @@ def test_on_awkward_rows_without_broadcasts(spark, no_broadcast, awkward_dir, qu
     assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
+def test_only_queries_without_a_fixed_result_lack_a_statement():
+    assert named_queries().keys() - {stated.id for stated in _stated_queries()} == {
+        # They return the time of the run, and are compared without it below.
+        "seed_organizations",
+        "import_emissions",
+        # They are checked against brute force, error bounds or held-out data in the other modules.
+        "duplicate_organizations",
+        "audit_sample",
+        "approx_value_quantiles",
+        "approx_active_organizations",
+        "publish_load_events",
+        "load_test_totals",
+        "forecast_monthly_totals",
+        "cluster_reporting_habits",
+        "anomalous_months",
+    }
+
+
 def _assert_just_now(rows, column):
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     (time,) = rows.select(column).distinct().toArrow()[column].to_pylist()
