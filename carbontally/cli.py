@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -21,7 +21,7 @@ from carbontally.plans import ingestion, learning, load, raw_table, readings, se
 from carbontally.plans import register as register_plans
 from carbontally.session import build_session
 from carbontally.sources.database import Database
-from carbontally.sources.database_totals import DatabaseTotals
+from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_register, register_views
 from carbontally.sources.portions import AppendTable
 from carbontally.sources.raw_table import RawTable
@@ -32,7 +32,7 @@ from carbontally.streaming.ingest import keep_ingesting, keep_publishing_load
 from carbontally.streaming.topic import print_messages, tap
 from carbontally.streaming.totals import CLOCKS, keep_totals, rebuild_totals
 
-Arguments = argparse.Namespace
+_TOPIC_HELP = "a topic folder, or kafka://host:port/name"
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -51,29 +51,36 @@ def _topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
     return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(spark, address)
 
 
-def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.archive:
         return stream_files(spark, args.archive, schemas.TOPIC_MESSAGES, files_per_batch=args.batch_size)
     source = _topic(spark, args.topic)
     return source.stream(spark, args.batch_size) if isinstance(source, KafkaTopic) else source.stream(args.batch_size)
 
 
-def _organizations(spark: SparkSession, args: Arguments) -> DataFrame:
+def _database(address: str, args: Namespace) -> Database | None:
+    """The database that an address names, or None if it is a path."""
+    if not address.startswith("jdbc:"):
+        return None
+    return Database(address, json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {})
+
+
+def _organizations(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_register(spark, args.organizations)
 
 
-def _quarantine(spark: SparkSession, args: Arguments) -> AppendTable:
+def _quarantine(spark: SparkSession, args: Namespace) -> AppendTable:
     return AppendTable(spark, args.quarantine or f"{args.state}/quarantine", REJECTED_MESSAGES)
 
 
-def _print_or_save(rows: DataFrame, args: Arguments) -> None:
+def _print_or_save(rows: DataFrame, args: Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)
     else:
         rows.show(args.rows, truncate=False)
 
 
-def run_seed(spark: SparkSession, args: Arguments) -> None:
+def run_seed(spark: SparkSession, args: Namespace) -> None:
     """Insert the roster's organizations that the register lacks."""
     existing = _organizations(spark, args) if args.organizations else no_rows(spark, schemas.ORGANIZATIONS)
     if args.roster:
@@ -83,9 +90,10 @@ def run_seed(spark: SparkSession, args: Arguments) -> None:
     print(f"inserted {register.seed(existing, roster, args.target).where('inserted').count()} organizations")
 
 
-def run_ingest(spark: SparkSession, args: Arguments) -> None:
+def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate submissions, publish the accepted ones and append them to the raw table."""
-    raw = RawTable(spark, args.raw)
+    database = _database(args.raw, args)
+    raw = DatabaseRawTable(spark, database) if database else RawTable(spark, args.raw)
     if args.history:
         raw.start_from(read_files(spark, args.history, schemas.EMISSIONS))
     ingest = Ingest(spark, args.state, _topic(spark, args.topic), raw)
@@ -98,26 +106,23 @@ def run_ingest(spark: SparkSession, args: Arguments) -> None:
     ingest.journal.read().groupBy("status", "reason").count().orderBy("status", "reason").show()
 
 
-def run_consume(spark: SparkSession, args: Arguments) -> None:
+def run_consume(spark: SparkSession, args: Namespace) -> None:
     """Keep the monthly totals current from the topic."""
-    if args.target.startswith("jdbc:"):
-        properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
-        table = DatabaseTotals(spark, Database(args.target, properties)).create()
-    else:
-        table = TotalsTable(spark, args.target, buckets=args.buckets)
+    database = _database(args.target, args)
+    table = DatabaseTotals(spark, database) if database else TotalsTable(spark, args.target, buckets=args.buckets)
     if args.start_from:
         table.start_from(read_files(spark, args.start_from, schemas.STORED_TOTALS))
     options = {"clock": args.clock, "admitted": args.admit, "strict": args.strict, "interval": args.interval}
     keep_totals(_messages(spark, args), table, _quarantine(spark, args), args.state, **options).awaitTermination()
 
 
-def run_rebuild(spark: SparkSession, args: Arguments) -> None:
+def run_rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the totals with those of a replay of the whole topic."""
     table = TotalsTable(spark, args.target, buckets=args.buckets)
     rebuild_totals(_messages(spark, args), table, _quarantine(spark, args), args.state, args.clock)
 
 
-def run_totals(spark: SparkSession, args: Arguments) -> None:
+def run_totals(spark: SparkSession, args: Namespace) -> None:
     """Show a totals table, newest month first."""
     table = TotalsTable(spark, args.table)
     rows = table.read() if args.organization is None else table.read_organization(args.organization)
@@ -125,7 +130,7 @@ def run_totals(spark: SparkSession, args: Arguments) -> None:
     _print_or_save(since.orderBy(rows.month_key.desc(), "organization_id"), args)
 
 
-def run_tap(spark: SparkSession, args: Arguments) -> None:
+def run_tap(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic as an independent consumer, and log or print every message."""
     messages = _messages(spark, args)
     if not args.log:
@@ -138,25 +143,25 @@ def run_tap(spark: SparkSession, args: Arguments) -> None:
     print(f"{log.read(args.group).count()} messages have passed")
 
 
-def run_load(spark: SparkSession, args: Arguments) -> None:
+def run_load(spark: SparkSession, args: Namespace) -> None:
     """Publish random readings to the topic until stopped."""
     target = _topic(spark, args.topic)
     keep_publishing_load(spark, target, args.state, args.interval, args.batch_size, args.ids).awaitTermination()
 
 
-def run_flow(spark: SparkSession, args: Arguments) -> None:
+def run_flow(spark: SparkSession, args: Namespace) -> None:
     """Go from submissions through topic and totals to the monthly report."""
     submissions = read_files(spark, args.submissions, schemas.SUBMISSIONS, args.format)
     report = flow.submissions_to_report(submissions, _organizations(spark, args), args.out)
     _print_or_save(report.orderBy("row_no"), args)
 
 
-def run_query(spark: SparkSession, args: Arguments) -> None:
+def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     _print_or_save(named_queries()[args.name](spark, args.data, **dict(args.set)), args)
 
 
-def run_sql(spark: SparkSession, args: Arguments) -> None:
+def run_sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the tables of a data folder; double quotes enclose names."""
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
@@ -173,83 +178,98 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="carbontally", description="Ingest, total and audit emission readings.")
+def _add_output(command: ArgumentParser) -> None:
+    command.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    command.add_argument("--save", help="write all rows to this new Parquet folder instead")
+
+
+def _add_submissions(command: ArgumentParser) -> None:
+    command.add_argument("--submissions", required=True, help="landed files of submission_id, received_at and body")
+    command.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    command.add_argument("--organizations", required=True, help="Parquet files, or the target of the seed command")
+
+
+def _add_state(command: ArgumentParser, can_keep_running: bool = True) -> None:
+    command.add_argument("--state", required=True, help="where the job keeps its position")
+    command.add_argument("--batch-size", type=int, help="files, or Kafka messages, per micro-batch")
+    if can_keep_running:
+        command.add_argument("--interval", help="keep running with this time between batches, such as '10 seconds'")
+
+
+def _add_source(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help=_TOPIC_HELP)
+    source.add_argument("--archive", help="Parquet files of retained messages with partition and offset")
+
+
+def _add_totals(command: ArgumentParser, target_help: str, clocks: Sequence[str]) -> None:
+    command.add_argument("--target", required=True, help=target_help)
+    command.add_argument("--buckets", type=int, help="partitions of a new totals table")
+    command.add_argument("--quarantine", help="where invalid messages go; by default below --state")
+    command.add_argument("--clock", choices=clocks, default="appended", help="which time picks the month")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="carbontally", description="Ingest, total and audit emission readings.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument("--jdbc-properties", help="a JSON file of connection properties, such as user and password")
     commands = parser.add_subparsers(required=True, metavar="command")
-    topic_help = "a topic folder, or kafka://host:port/name"
 
-    def command(run: Callable, *shared: argparse.ArgumentParser, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, parents=shared, **options)
+    def command(run: Callable, *shared: Callable[[ArgumentParser], None], **options) -> ArgumentParser:
+        added = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, **options)
         added.set_defaults(run=run)
+        for add_arguments in shared:
+            add_arguments(added)
         return added
 
-    shown, landed, resumed, consumed, summed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    shown.add_argument("--save", help="write all rows to this new Parquet folder instead")
-    landed.add_argument("--submissions", required=True, help="landed files of submission_id, received_at and body")
-    landed.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    landed.add_argument("--organizations", required=True, help="Parquet files, or the target of the seed command")
-    resumed.add_argument("--state", required=True, help="where the job keeps its position")
-    resumed.add_argument("--batch-size", type=int, help="files, or Kafka messages, per micro-batch")
-    source = consumed.add_mutually_exclusive_group(required=True)
-    source.add_argument("--topic", help=topic_help)
-    source.add_argument("--archive", help="Parquet files of retained messages with partition and offset")
-    summed.add_argument("--target", required=True, help="the totals table")
-    summed.add_argument("--buckets", type=int, help="partitions of a new totals table")
-    summed.add_argument("--quarantine", help="where invalid messages go; by default below --state")
-    interval_help = "keep running with this time between batches, such as '200 milliseconds'"
-
     seed = command(run_seed)
     seed.add_argument("--target", required=True, help="where versions of the register are published")
     seed.add_argument("--organizations", help="the register to start from; by default an empty one")
     seed.add_argument("--roster", help="Parquet files of ids and names; by default three starter organizations")
 
-    ingest = command(run_ingest, landed, resumed)
-    ingest.add_argument("--topic", required=True, help=topic_help)
-    ingest.add_argument("--raw", required=True, help="the raw table")
+    ingest = command(run_ingest, _add_submissions, _add_state)
+    ingest.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    ingest.add_argument("--raw", required=True, help="the raw table: a folder or a JDBC URL")
     ingest.add_argument("--history", help="existing readings to start the raw table with")
     ingest.add_argument("--stream", action="store_true", help="read only files that are new since the last run")
-    ingest.add_argument("--interval", help=interval_help)
 
-    consume = command(run_consume, consumed, resumed, summed, epilog="--target may also be a JDBC URL.")
-    consume.add_argument("--jdbc-properties", help="a JSON file of connection properties, such as user and password")
+    consume = command(run_consume, _add_source, _add_state)
+    _add_totals(consume, "the totals table: a folder or a JDBC URL", list(CLOCKS))
     consume.add_argument("--start-from", help="stored totals to start a new table with")
-    consume.add_argument("--clock", choices=list(CLOCKS), default="appended", help="which time picks the month")
     consume.add_argument("--admit", type=int, nargs="+", help="quarantine the messages of all other organizations")
     consume.add_argument("--strict", action="store_true", help="fail on an invalid message")
-    consume.add_argument("--interval", help=interval_help)
 
-    rebuild = command(run_rebuild, consumed, resumed, summed, epilog="Give it the consumer's --state.")
-    rebuild.add_argument("--clock", choices=["appended", "event"], default="appended")
+    rebuild = command(run_rebuild, _add_source, epilog="Stop the consumer first, and give this its --state.")
+    _add_state(rebuild, can_keep_running=False)
+    _add_totals(rebuild, "the totals table's folder", ["appended", "event"])
 
-    show = command(run_totals, shown)
-    show.add_argument("table")
+    show = command(run_totals, _add_output)
+    show.add_argument("table", help="the totals table's folder")
     show.add_argument("--organization", type=int)
     show.add_argument("--first-month", default="", help="YYYY-MM")
 
-    follow = command(run_tap, consumed, resumed)
+    follow = command(run_tap, _add_source, _add_state)
     follow.add_argument("--log", help="the table to log to; without it messages are printed")
     follow.add_argument("--commits", help="saved offsets to start from")
     follow.add_argument("--group", default="tap")
-    follow.add_argument("--interval", help=interval_help)
 
     traffic = command(run_load)
-    traffic.add_argument("--topic", required=True, help=topic_help)
-    traffic.add_argument("--state", required=True)
-    traffic.add_argument("--interval", default="1 second")
-    traffic.add_argument("--batch-size", type=int, default=SENDS_PER_BATCH)
+    traffic.add_argument("--topic", required=True, help=_TOPIC_HELP)
+    traffic.add_argument("--state", required=True, help="where the job keeps its position")
+    traffic.add_argument("--interval", default="1 second", help="the time between batches")
+    traffic.add_argument("--batch-size", type=int, default=SENDS_PER_BATCH, help="messages per batch")
     traffic.add_argument("--ids", type=int, nargs="+", default=DEFAULT_ORGANIZATIONS, help="organizations to draw from")
 
-    command(run_flow, landed, shown).add_argument("--out", required=True, help="receives all tables of the flow")
+    whole_flow = command(run_flow, _add_submissions, _add_output)
+    whole_flow.add_argument("--out", required=True, help="receives all tables of the flow")
 
     listing = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in named_queries().items())
-    query = command(run_query, shown, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = command(run_query, _add_output, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet")
     query.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter")
 
-    sql = command(run_sql, shown)
+    sql = command(run_sql, _add_output)
     sql.add_argument("statement")
     sql.add_argument("--data", required=True, help="a folder of <table>.parquet")
     return parser

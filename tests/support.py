@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import TypeVar
 from unittest import mock
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from carbontally.schemas import TABLES
 from carbontally.sources.files import SharedPath
 
 at = datetime.fromisoformat
+Result = TypeVar("Result")
 
 
 def arrow_table(rows: Iterable[tuple], columns: StructType) -> pa.Table:
@@ -73,7 +75,7 @@ def stopping(before_publishing: bool = False) -> Iterator[None]:
         yield
 
 
-def run_with_stops(job: Callable[[], DataFrame]) -> DataFrame:
+def run_with_stops(job: Callable[[], Result]) -> Result:
     """Run a job over and over, stopping it after each of its writes in turn, until it has none left."""
     for stops in range(20):
         try:

@@ -13,8 +13,10 @@ import pytest
 
 import carbontally
 from carbontally.cli import main
+from carbontally.sources.database import in_process_database
+from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from tests.awkward import NOON
-from tests.support import land, topic_lines
+from tests.support import at, land, topic_lines, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,6 +65,23 @@ def test_from_an_empty_installation_to_the_reports(tmp_path, capsys, mode):
     assert rows_of("sql", statement, "--data", tmp_path) == [("Acme Corp", 125.0, 100.0)]
 
 
+def test_raw_rows_and_totals_can_go_to_a_database(spark, small_dir, tmp_path):
+    submit(tmp_path / "landed", 1, {"organizationId": 1, "value": 100})
+    with in_process_database(spark) as database:
+        source = f"--submissions {tmp_path}/landed --format json --organizations {small_dir}/organizations.parquet"
+        run(f"ingest {source} --topic {tmp_path}/topic --raw {database.url} --state {tmp_path}/ingest")
+        run(f"consume --topic {tmp_path}/topic --target {database.url} --state {tmp_path}/consumer")
+        assert tuples(DatabaseRawTable(spark, database).read()) == [(1, 1, at("2024-05-06 07:08:09"), 100.0, 1)]
+        assert tuples(DatabaseTotals(spark, database).read()) == [(1, "2024-05", 100.0, 1)]
+
+
+def test_every_command_explains_itself(capsys):
+    for command in ["seed", "ingest", "consume", "rebuild", "totals", "tap", "load", "flow", "query", "sql"]:
+        with pytest.raises(SystemExit, match="0"):
+            run(f"{command} --help")
+        assert f"usage: carbontally {command}" in capsys.readouterr().out
+
+
 def test_the_tap_logs_and_reports(small_dir, tmp_path, capsys):
     source = f"--archive {small_dir}/topic_messages.parquet"
     run(f"tap {source} --log {tmp_path}/log --state {tmp_path}/state --group audit")

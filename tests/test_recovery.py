@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from carbontally.jobs.ingest import Ingest
+from carbontally.jobs.raw_table import import_lines
 from carbontally.jobs.totals import catch_up
 from carbontally.operators.flushes import FEED
 from carbontally.operators.messages import REJECTED_MESSAGES
@@ -33,7 +34,7 @@ from carbontally.plans import (
 from carbontally.plans.common_sql import DECODED
 from carbontally.schemas import TABLES
 from carbontally.sources.database import in_process_database
-from carbontally.sources.database_totals import DatabaseTotals
+from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_tables, stream_table
 from carbontally.sources.portions import AppendTable, LostPositionError, Portion
 from carbontally.sources.raw_table import RawTable
@@ -114,6 +115,22 @@ def test_database_consumer_adds_each_message_once(spark, small_dir, tmp_path):
         assert_matches_sql(streams.totals_database_upsert(*arguments), streams_sql.TOTALS_DATABASE_UPSERT, small_dir)
 
 
+def test_ingest_and_import_into_a_database_equal_those_into_files(spark, small_dir, tmp_path):
+    names = "submissions", "emission_imports", "organizations", "emissions"
+    submissions, lines, organizations, emissions = read_tables(spark, small_dir, *names)
+    timed_lines = lines.where(F.col("recorded_at").isNotNull())
+
+    def fill(raw, folder):
+        ingest = Ingest(spark, folder / "ingest", FolderTopic(spark, folder / "topic"), raw.start_from(emissions))
+        ingest.run(submissions, organizations)
+        return ingest.outcomes(), import_lines(timed_lines, organizations, raw, folder / "import"), raw.read()
+
+    in_files = fill(RawTable(spark, tmp_path / "raw"), tmp_path / "files")
+    with in_process_database(spark) as database:
+        in_database = run_with_stops(lambda: fill(DatabaseRawTable(spark, database), tmp_path / "database"))
+        assert list(map(tuples, in_database)) == list(map(tuples, in_files))
+
+
 def test_feed_ends_with_each_total_and_never_flushes_too_many(spark, awkward_dir, tmp_path):
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
     feed = feeder.run(spark, streams.totals_flush_stream)

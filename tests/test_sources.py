@@ -16,7 +16,7 @@ from carbontally.operators.messages import REJECTED_MESSAGES, decode
 from carbontally.schemas import EMISSIONS, LONG, STORED_TOTALS, TEXT, TOPIC_MESSAGES, schema
 from carbontally.sources import scratch
 from carbontally.sources.database import Database, in_process_database, with_retries
-from carbontally.sources.database_totals import DatabaseTotals
+from carbontally.sources.database_tables import DatabaseTotals
 from carbontally.sources.dataset import read_table
 from carbontally.sources.keyed import LatestTable
 from carbontally.sources.portions import AppendTable, DayIndex, Portion
@@ -184,7 +184,7 @@ def test_rows_that_a_retried_task_inserts_twice_count_once(spark, database, no_p
         for _ in range(next(repeats)):
             append(self, rows, table)
 
-    totals = DatabaseTotals(spark, database).create().create()
+    totals = DatabaseTotals(spark, database)
     with mock.patch.object(Database, "append", repeating):
         totals.add(frame(spark, [(1, "2024-01", 5.0, 1), (1, "2024-01 ", 7.0, 1)], FLUSHED_TOTALS), Portion("a", 0))
         totals.add(frame(spark, [(1, "2024-01", -1.5, 2)], FLUSHED_TOTALS), Portion("a", 1))
@@ -201,7 +201,7 @@ def test_a_failed_merge_is_rolled_back_and_retried(spark, database, no_pauses):
         if next(failures):
             transaction.execute("DROP TABLE missing")
 
-    totals, rows = DatabaseTotals(spark, database).create(), frame(spark, [(1, "2024-01", 5.0, 1)], FLUSHED_TOTALS)
+    totals, rows = DatabaseTotals(spark, database), frame(spark, [(1, "2024-01", 5.0, 1)], FLUSHED_TOTALS)
     with mock.patch.object(DatabaseTotals, "_merge_staged", failing):
         assert totals.add(rows, Portion("a")) and not totals.add(rows, Portion("a"))
     assert tuples(totals.read()) == [(1, "2024-01", 5.0, 1)] and no_pauses.call_count == 2
