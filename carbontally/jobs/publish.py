@@ -28,10 +28,10 @@ def backfill_topic(emissions: DataFrame, topic: Topic, journal_path: str | Share
 def republish_missing(
     emissions: DataFrame, messages: DataFrame, topic: Topic, journal_path: str | SharedPath
 ) -> DataFrame:
-    """Publish the raw readings that never reached the topic, and return all that were so far."""
+    """Publish the raw readings that never reached the topic, under their own month, and return all so far."""
 
     def deliver(readings: DataFrame, portion: Portion) -> None:
-        topic.publish(with_payload(readings), portion)
+        topic.publish(with_payload(readings.withColumnRenamed("recorded_at", "appended_at")), portion)
 
     path = SharedPath(emissions.sparkSession, journal_path)
     journal = Journal(path, EMISSIONS, "emission_id", "republish", deliver, [topic])
@@ -40,7 +40,7 @@ def republish_missing(
 
 
 def publish_load(runs: DataFrame, topic: Topic, journal_path: str | SharedPath, seed: int = 0) -> DataFrame:
-    """Carry out the load runs that have not been, and return the events of all of them."""
+    """Carry out the load runs that have not been, and return the events of all; keep one ``seed`` per journal."""
 
     def deliver(new_runs: DataFrame, portion: Portion) -> None:
         topic.publish(load_events(new_runs, seed), portion)

@@ -18,6 +18,8 @@ from carbontally.sources.scratch import stored
 _GROUP = "consumer_group"
 _PARTITION = "partition_id"
 _POSITION = [_PARTITION, "next_offset"]
+
+# Blocks hold 2**bits offsets.
 _WORD_BITS = 6
 _LAG_BLOCK_BITS = 12
 _LATENCY_BLOCK_BITS = 7
@@ -198,9 +200,7 @@ def _done_intervals(block_days: DataFrame, commits: DataFrame) -> DataFrame:
     edges = lookup(blocks, readers, [_PARTITION], "inner", [_PARTITION, "point"])
     committed = commits.select(*keys, F.col("next_offset").alias("point"), epoch_micros("committed_at").alias("at"))
     points = edges.unionByName(committed, allowMissingColumns=True).groupBy(*keys, "point").agg(F.min("at").alias("at"))
-    downward = running(
-        points, keys, [F.bitwise_not("point")], done=min_before("at"), next_point=previous("point")
-    )
+    downward = running(points, keys, [F.bitwise_not("point")], done=min_before("at"), next_point=previous("point"))
     return downward.where(F.col("done").isNotNull()).select(
         *keys, _block_start("point", _LATENCY_BLOCK_BITS).alias("block"), "point", "next_point", "done"
     )

@@ -111,9 +111,10 @@ def previous(value: Column | str) -> Fold:
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **folds: Fold) -> DataFrame:
     """Add one column per fold, computed within each group of ``keys`` in ascending ``order``.
 
-    Keys and order must not be null, and the order must tell the rows of a group apart. Without keys
-    the whole table is one group. ``rows`` is sampled at once, and the rows of large groups are read a
-    second time, so store it first if it is costly to compute.
+    Keys and order must not be null, and the order must tell the rows of a group apart. For a
+    descending order of integers use ``bitwise_not``, which unlike negation cannot overflow. Without keys the
+    whole table is one group. ``rows`` is sampled at once, and the rows of large groups are read a second
+    time, so store it first if it is costly to compute.
     """
     order = [as_column(column) for column in order]
     # Without keys this is 0 for every row. Spark would drop a literal, and warn of a window without partitions.

@@ -67,7 +67,7 @@ def month_ranks(totals: DataFrame) -> DataFrame:
 
 def orphan_totals(totals: DataFrame, organizations: DataFrame) -> DataFrame:
     """Summarize the totals of each id that is not in the register."""
-    orphans = totals.join(organizations, "organization_id", "left_anti")
+    orphans = lookup(totals, organizations.select("organization_id"), ["organization_id"], "left_anti", TOTALS_KEY)
     return orphans.groupBy("organization_id").agg(
         F.count("*").alias("months"),
         F.min("month_key").alias("first_month"),
