@@ -38,9 +38,11 @@ from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_tables, stream_table
 from carbontally.sources.portions import AppendTable, LostPositionError, Portion
 from carbontally.sources.raw_table import RawTable
+from carbontally.sources.readers import stream_files
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
 from carbontally.streaming.batches import start_batches
+from carbontally.streaming.readings import keep_sessions, session_table
 from carbontally.streaming.totals import CLOCKS, FLUSHED_TOTALS, keep_totals, rebuild_totals
 from tests.awkward import NOON
 from tests.compare import assert_matches_sql, run_sql
@@ -90,6 +92,18 @@ def test_stream_ends_as_if_it_had_read_everything_at_once(spark, awkward_dir, tm
     assert_matches_sql(feeder.run(spark, query), statement, awkward_dir)
 
 
+def test_sessions_stay_right_over_many_batches_and_folds(spark, small_dir, tmp_path):
+    emissions = pq.read_table(f"{small_dir}/emissions.parquet")
+    for part in range(7):
+        land(tmp_path, "emissions", emissions.take(list(range(part, len(emissions), 7))))
+    sessions = session_table(spark, tmp_path / "sessions")
+    sessions.fold_after = 2
+    stream = stream_files(spark, f"{tmp_path}/emissions.parquet", TABLES["emissions"], files_per_batch=1)
+    keep_sessions(stream, sessions, tmp_path / "state").awaitTermination()
+    assert len(sessions.versions.names()) == 4
+    assert_matches_sql(sessions.read(), streams_sql.REPORTING_SESSIONS_STREAM, small_dir)
+
+
 def test_totals_consumer_counts_and_quarantines_each_message_once(spark, awkward_dir, tmp_path):
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
     assert_matches_sql(feeder.run(spark, streams.monthly_totals_stream), streams_sql.MONTHLY_TOTALS_STREAM, awkward_dir)
