@@ -10,16 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.fitting import SparseRows, descend, labelled_sample, sigmoid
 from carbontally.llm.runtime import list_of, per_text, struct_of
-from carbontally.llm.words import Words, counted, places_in
+from carbontally.llm.words import Words, counted, hash_strings, places_in
 from carbontally.sources.scratch import stored
 
 _TERM_BITS = 30
-_LEAST_EVIDENCE = 8.0
+_STEM_LETTERS = 5
+_LEAST_EVIDENCE = 12.0
 _STEPS = 200
 
 
@@ -51,10 +53,18 @@ class ToxicityModel:
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms, with the root of their number per hundred words, at most 1."""
+    """Each text's distinct terms, with the root of their number per hundred words, at most 1.
+
+    A long word also counts as its stem, so that what is learned from one inflection carries over to the others.
+    """
     words = Words.terms(texts)
-    buckets = (words.vocabulary_hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int64)
-    keys, times = counted(words.owners << _TERM_BITS | buckets[words.codes])
+    stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
+    is_long = (stems != words.vocabulary_hashes)[words.codes]
+
+    def keys_of(hashes: np.ndarray) -> np.ndarray:
+        return words.owners << _TERM_BITS | (hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int64)[words.codes]
+
+    keys, times = counted(np.concatenate([keys_of(words.vocabulary_hashes), keys_of(stems)[is_long]]))
     rows = keys >> _TERM_BITS
     return rows, keys & ((1 << _TERM_BITS) - 1), np.sqrt(np.minimum(100 * times / words.counts[rows], 1))
 
@@ -146,7 +156,7 @@ def _fit(terms: np.ndarray, features: SparseRows, truth: np.ndarray, bias: float
         return np.repeat([of_bias, of_weights, of_factors], [1, width, rank * width])
 
     start = by_kind(bias, 0, 0) + by_kind(0, 0, 0.02) * np.random.default_rng(0).normal(size=1 + (rank + 1) * width)
-    return unpacked(descend(gradient, start, _STEPS, by_kind(0.1, 0.3, 0.03), by_kind(0, 0.7, 0)))
+    return unpacked(descend(gradient, start, _STEPS, by_kind(0.1, 0.3, 0.03), by_kind(0, 0.15, 0)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
