@@ -15,12 +15,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbontally.llm.components import smallest_reachable
 from carbontally.llm.runtime import broadcast_if_few, per_text, without_ids
-from carbontally.llm.sketches import fingerprints, shingle_lists
-from carbontally.operators.graphs import connected_components
-from carbontally.operators.joins import lookup
+from carbontally.llm.sketches import PARITY_WORDS, fingerprints, sets_with_parities
 from carbontally.sources.scratch import stored
 
+_MEMBERS_PER_TASK = 500
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 75, bands: int = 32, band_rows: int = 4
@@ -42,106 +43,120 @@ def near_duplicate_groups(
     copies = stored(_exact_copies(linkable))
     originals = linkable.join(broadcast_if_few(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
     members = stored(_bucket_members(originals))
-    candidates = docs.join(broadcast_if_few(stored(members.select("doc_id").distinct())), "doc_id", "left_semi")
-    listed = per_text(partial(shingle_lists, shingle_words), "array<bigint>")
-    sets = stored(candidates.select("doc_id", listed.alias("shingles")))
+    company = _side(members.groupBy("doc_id").agg(F.sum("size").alias("company")))
+    listed = per_text(partial(sets_with_parities, shingle_words), "shingles array<bigint>, parity array<bigint>")
+    sets = stored(docs.join(company, "doc_id", "left_semi").select("doc_id", listed.alias("set")).select("doc_id", "set.*"))
+
+    links = _confirmed(_star_edges(members, company), sets, percent)
+    groups = smallest_reachable(links.union(copies.select("doc_id", "first_id")))
+    missed = stored(_confirmed(_edges_between_groups(members, sets, groups, percent), sets, percent))
+    if not missed.isEmpty():
+        groups = smallest_reachable(groups.union(missed))
+
+    rows = _with_group(prints.select("doc_id", "n_shingles"), groups).withColumnRenamed("group", "component_id")
+    return rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
-    links = _confirmed(_star_edges(members), sets, percent).union(copies.select("doc_id", "first_id"))
-    groups = stored(connected_components(links.toDF("left", "right")).toDF("doc_id", "group"))
-    groups = _merged(groups, _links_between_groups(members, sets, groups, percent))
 
-    firsts = stored(groups.groupBy("group").agg(F.min("doc_id").alias("component_id")))
-    named = lookup(groups, firsts, ["group"], "inner", ["doc_id"])
-    component = F.coalesce("component_id", "doc_id")
-    rows = prints.select("doc_id", "n_shingles").join(named, "doc_id", "left")
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+def _side(rows: DataFrame) -> DataFrame:
+    """An aggregate as the side of a join. Stored first, it is broadcast if small, and else Spark can split hot keys."""
+    return broadcast_if_few(stored(rows))
 
 
 def _exact_copies(prints: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose ``digest`` an earlier document, ``first_id``, has too."""
     ends = prints.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    firsts = ends.where(F.col("first_id") < F.col("last_id")).drop("last_id")
+    firsts = _side(ends.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
     return prints.select("doc_id", "digest").join(firsts, "digest").where(F.col("doc_id") > F.col("first_id"))
 
 
 def _bucket_members(prints: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``size``."""
     places = prints.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    return places.join(places.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1), "bucket")
+    sizes = places.groupBy("bucket").agg(F.count("*").alias("size"))
+    return places.join(_side(sizes.where(F.col("size") > 1)), "bucket")
 
 
-def _star_edges(members: DataFrame) -> DataFrame:
+def _star_edges(members: DataFrame, company: DataFrame) -> DataFrame:
     """An edge from each member to its bucket's centre.
 
-    The centre is the member with the most company over all its buckets. That is the one closest to what the others
-    share, so its edges are the likeliest to hold, and it tends to be the centre of their other buckets too.
+    The centre is the member with the most ``company`` over all its buckets. That is the one closest to what the
+    others share, so its edges are the likeliest to hold, and it tends to be the centre of their other buckets too.
     """
-    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
     rank = F.struct("company", F.bitwise_not("doc_id"))
     centres = members.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", rank).alias("other_id"))
-    edges = members.join(centres, "bucket").where(F.col("doc_id") != F.col("other_id"))
+    edges = members.join(_side(centres), "bucket").where(F.col("doc_id") != F.col("other_id"))
     return edges.select("doc_id", "other_id").distinct()
 
 
 def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether two sets that have ``shared`` shingles in common are linked."""
-    return 100 * shared >= percent * (size + other_size - shared)
+    return (100 + percent) * shared >= percent * (size.cast("long") + other_size)
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The edges between ``doc_id`` and ``other_id`` that are links. Edges of one ``other_id`` are spread over tasks."""
-    halves = stored(edges).join(sets, "doc_id")
-    pairs = halves.join(sets.toDF("other_id", "other_shingles"), "other_id")
+    """The edges between ``doc_id`` and ``other_id`` that are links."""
+    edges, sets = _side(edges), sets.select("doc_id", "shingles")
+    others = sets.toDF("other_id", "other_shingles").join(edges, "other_id", "left_semi")
+    pairs = sets.join(edges, "doc_id").join(others, "other_id")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-    return pairs.where((100 + percent) * shared >= percent * sizes).select("doc_id", "other_id")
+    return pairs.where(_enough(shared, F.size("shingles"), F.size("other_shingles"), percent)).select("doc_id", "other_id")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """A document that is linked with nothing is a group of its own. A group's name is one of its ids."""
-    return rows.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    """A document that is linked with nothing is a group of its own."""
+    return rows.join(broadcast_if_few(groups), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     ends = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("several"))
-    return rows.join(ends.where("several").select(key), key, "left_semi")
+    return rows.join(_side(ends.where("several").select(key)), key, "left_semi")
 
 
-def _links_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Every link within a bucket that joins two groups.
+def _hopeful_members(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The members of buckets with several groups that may have a link to another group.
 
     A document cannot share more with one of another group than its ``foreign`` shingles, those that occur in any
-    other group. That rules out nearly all, such as pages that only share a passage. Each of the rest that is outside
-    its bucket's largest group becomes the centre of a further star.
+    other group. That rules out nearly all, such as pages that only share a passage.
     """
-    unsettled = stored(_in_several_groups(_with_group(members.drop("size"), groups), "bucket"))
-    shingles = sets.join(unsettled.select("doc_id", "group").distinct(), "doc_id").select(
-        "doc_id", "group", F.explode("shingles").alias("shingle")
-    )
+    unsettled = _in_several_groups(_with_group(members.drop("size"), groups), "bucket")
+    suspects = sets.join(_side(unsettled.select("doc_id", "group").distinct()), "doc_id")
+    shingles = suspects.select("doc_id", "group", F.explode("shingles").alias("shingle"))
     foreign = _in_several_groups(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("foreign"))
-    size = F.col("n_shingles")
-    hopeful = stored(unsettled.join(foreign, "doc_id").where(100 * F.col("foreign") >= percent * size))
+    return stored(unsettled.join(_side(foreign), "doc_id").where(100 * F.col("foreign") >= percent * F.col("n_shingles")))
+
+
+def _edges_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Edges that include every link within a bucket between two groups.
 
+    Each hopeful member outside its bucket's largest group is the centre of one more star, from which sizes and
+    parity bitmaps cut the edges that cannot be links. This costs a few instructions per outsider and member, which
+    adds up only in a large family that lies right at the threshold. A large bucket is split over tasks.
+    """
+    hopeful, size = _hopeful_members(members, sets, groups, percent), F.col("n_shingles")
     per_group = hopeful.groupBy("bucket", "group").agg(F.count("*").alias("members"), F.min(size).alias("smallest"))
     buckets = per_group.groupBy("bucket").agg(
-        F.max_by("group", F.struct("members", "group")).alias("largest_group"), F.min("smallest").alias("smallest")
+        F.max_by("group", F.struct("members", "group")).alias("largest_group"),
+        F.min("smallest").alias("smallest"),
+        F.ceil(F.sum("members") / _MEMBERS_PER_TASK).alias("shares"),
+    )
+    hopeful = hopeful.join(_side(buckets), "bucket").where(_enough(F.col("foreign"), size, F.col("smallest"), percent))
+    hopeful = stored(hopeful.join(sets.select("doc_id", "parity"), "doc_id"))
+
+    compared = ["group", "n_shingles", "foreign", "parity"]
+    outsiders = hopeful.where(F.col("group") != F.col("largest_group")).select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
+        F.col("doc_id").alias("other_id"),
+        *[F.col(name).alias(f"other_{name}") for name in compared],
+    )
+    pairs = hopeful.withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares")).join(outsiders, ["bucket", "share"])
+    other_size = F.col("other_n_shingles")
+    differing = sum(
+        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word])) for word in range(PARITY_WORDS)
     )
-    hopeful = stored(hopeful.join(buckets, "bucket").where(_enough(F.col("foreign"), size, F.col("smallest"), percent)))
-    columns = ["bucket", "doc_id", "group", "n_shingles", "foreign"]
-    outsiders = hopeful.where(F.col("group") != F.col("largest_group")).select(*columns)
-    outsiders = outsiders.toDF("bucket", "other_id", "other_group", "other_size", "other_foreign")
+    at_most = F.least("foreign", "other_foreign", size, other_size, F.shiftright(size + other_size - differing, 1))
     once = (F.col("group") == F.col("largest_group")) | (F.col("group") < F.col("other_group"))
-    possible = _enough(F.least("foreign", "other_foreign", size, "other_size"), size, F.col("other_size"), percent)
-    edges = hopeful.join(outsiders, "bucket").where(once & possible).select("doc_id", "other_id").distinct()
-    return stored(_confirmed(edges, sets, percent))
-
-
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after further links."""
-    if links.isEmpty():
-        return groups
-    edges = groups.union(links).toDF("left", "right")
-    return stored(connected_components(edges).toDF("doc_id", "group"))
+    return pairs.where(once & _enough(at_most, size, other_size, percent)).select("doc_id", "other_id").distinct()
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:

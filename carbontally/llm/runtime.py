@@ -17,7 +17,7 @@ from carbontally.session import broadcast_limit
 from carbontally.sources.scratch import shared_root
 
 SLICE_BYTES = 4 << 20
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 _shipped = weakref.WeakSet()
 

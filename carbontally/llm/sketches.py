@@ -12,6 +12,7 @@ import xxhash
 from carbontally.llm.runtime import list_of, struct_of
 from carbontally.llm.words import Words, bounds_of, chained, mix, run_starts
 
+PARITY_WORDS = 16
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -67,6 +68,17 @@ def fingerprints(width: int, bands: int, band_rows: int, texts: pa.Array) -> pa.
     )
 
 
-def shingle_lists(width: int, texts: pa.Array) -> pa.ListArray:
+def sets_with_parities(width: int, texts: pa.Array) -> pa.StructArray:
+    """The ``shingles``, and a ``parity`` bitmap in which each of them flips one bit.
+
+    Shared shingles cancel out between two bitmaps, so the bits that differ are at most the shingles that do
+    (Sandes, Teodoro and Melo, 2020).
+    """
     shingles, bounds = shingle_sets(texts, width)
-    return list_of(shingles.view(np.int64), bounds)
+    bits = 64 * PARITY_WORDS
+    places = np.repeat(np.arange(len(texts)) * bits, np.diff(bounds)) + (shingles % bits).astype(np.int64)
+    parities = np.packbits(np.bincount(places, minlength=len(texts) * bits) & 1).view(np.int64)
+    return struct_of(
+        shingles=list_of(shingles.view(np.int64), bounds),
+        parity=list_of(parities, np.arange(len(texts) + 1) * PARITY_WORDS),
+    )
