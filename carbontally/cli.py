@@ -11,28 +11,35 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbontally import schemas
 from carbontally.jobs import flow, register
+from carbontally.jobs.drain import TOTALS_GROUP, drain
 from carbontally.jobs.ingest import Ingest
 from carbontally.operators.load import DEFAULT_ORGANIZATIONS, SENDS_PER_BATCH
 from carbontally.operators.messages import REJECTED_MESSAGES
+from carbontally.operators.offsets import group_positions
 from carbontally.plans import ingestion, learning, load, raw_table, readings, series, streams, topic, totals
 from carbontally.plans import register as register_plans
 from carbontally.session import build_session
 from carbontally.sources.database import Database
 from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_register, register_views
+from carbontally.sources.existing_tables import ExistingRawTable, ExistingRegister, ExistingTotals, TableNames
 from carbontally.sources.portions import AppendTable
 from carbontally.sources.raw_table import RawTable
 from carbontally.sources.readers import no_rows, read_files, stream_files
-from carbontally.sources.topics import FolderTopic, KafkaTopic
+from carbontally.sources.scratch import output_folder
+from carbontally.sources.topics import PARTITIONS, FolderTopic, KafkaTopic
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_ingesting, keep_publishing_load
-from carbontally.streaming.topic import print_messages, tap
+from carbontally.streaming.topic import pending_messages, print_messages, tap
 from carbontally.streaming.totals import CLOCKS, keep_totals, rebuild_totals
 
 _TOPIC_HELP = "a topic folder, or kafka://host:port/name"
+_REGISTER_HELP = "Parquet files, the target of the seed command, or a JDBC URL"
+_TOTALS_HELP = "the totals table: a folder or a JDBC URL"
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -51,11 +58,13 @@ def _topic(spark: SparkSession, address: str) -> FolderTopic | KafkaTopic:
     return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(spark, address)
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+def _messages(spark: SparkSession, args: Namespace, positions: dict[int, int] | None = None) -> DataFrame:
     if args.archive:
         return stream_files(spark, args.archive, schemas.TOPIC_MESSAGES, files_per_batch=args.batch_size)
     source = _topic(spark, args.topic)
-    return source.stream(spark, args.batch_size) if isinstance(source, KafkaTopic) else source.stream(args.batch_size)
+    if isinstance(source, FolderTopic):
+        return source.stream(args.batch_size)
+    return (source.starting_at(positions, args.partitions) if positions else source).stream(spark, args.batch_size)
 
 
 def _database(address: str, args: Namespace) -> Database | None:
@@ -66,9 +75,19 @@ def _database(address: str, args: Namespace) -> Database | None:
 
 
 def _organizations(spark: SparkSession, args: Namespace) -> DataFrame:
+    database = _database(args.organizations, args)
+    if database:
+        return ExistingRegister(spark, database, args.register_table).read()
     return read_register(spark, args.organizations)
 
 
+def _totals_table(spark: SparkSession, address: str, args: Namespace) -> TotalsTable | DatabaseTotals | ExistingTotals:
+    database = _database(address, args)
+    if not database:
+        return TotalsTable(spark, address, buckets=getattr(args, "buckets", None))
+    return ExistingTotals(spark, database, args.totals_table) if args.totals_table else DatabaseTotals(spark, database)
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> AppendTable:
     return AppendTable(spark, args.quarantine or f"{args.state}/quarantine", REJECTED_MESSAGES)
 
@@ -82,18 +101,28 @@ def _print_or_save(rows: DataFrame, args: Namespace) -> None:
 
 def run_seed(spark: SparkSession, args: Namespace) -> None:
     """Insert the roster's organizations that the register lacks."""
-    existing = _organizations(spark, args) if args.organizations else no_rows(spark, schemas.ORGANIZATIONS)
     if args.roster:
         roster = read_files(spark, args.roster, schemas.ORGANIZATION_ROSTER)
     else:
         roster = register.starter_roster(spark)
-    print(f"inserted {register.seed(existing, roster, args.target).where('inserted').count()} organizations")
+    if database := _database(args.target, args):
+        table = ExistingRegister(spark, database, args.register_table)
+        inserted = register.seed_database(table, roster, output_folder(spark, args.quarantine, "roster"))
+    else:
+        existing = _organizations(spark, args) if args.organizations else no_rows(spark, schemas.ORGANIZATIONS)
+        inserted = register.seed(existing, roster, args.target).where("inserted").count()
+    print(f"inserted {inserted} organizations")
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate submissions, publish the accepted ones and append them to the raw table."""
     database = _database(args.raw, args)
-    raw = DatabaseRawTable(spark, database) if database else RawTable(spark, args.raw)
+    if database and args.raw_table:
+        raw = ExistingRawTable(spark, database, args.raw_table)
+    else:
+        raw = DatabaseRawTable(spark, database) if database else RawTable(spark, args.raw)
+    if args.history and isinstance(raw, ExistingRawTable):
+        raise SystemExit("--history fills a new raw table and cannot be used with --raw-table")
     if args.history:
         raw.start_from(read_files(spark, args.history, schemas.EMISSIONS))
     ingest = Ingest(spark, args.state, _topic(spark, args.topic), raw)
@@ -108,14 +137,22 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def run_consume(spark: SparkSession, args: Namespace) -> None:
     """Keep the monthly totals current from the topic."""
-    database = _database(args.target, args)
-    table = DatabaseTotals(spark, database) if database else TotalsTable(spark, args.target, buckets=args.buckets)
+    table = _totals_table(spark, args.target, args)
+    if args.start_from and isinstance(table, ExistingTotals):
+        raise SystemExit("--start-from fills a new totals table and cannot be used with --totals-table")
     if args.start_from:
         table.start_from(read_files(spark, args.start_from, schemas.STORED_TOTALS))
     options = {"clock": args.clock, "admitted": args.admit, "strict": args.strict, "interval": args.interval}
     keep_totals(_messages(spark, args), table, _quarantine(spark, args), args.state, **options).awaitTermination()
 
 
+def run_drain(spark: SparkSession, args: Namespace) -> None:
+    """Add a topic folder's messages to the totals from a group's saved positions on, and save the new positions."""
+    commits = AppendTable(spark, args.commits, schemas.CONSUMER_COMMITS)
+    quarantine = AppendTable(spark, args.quarantine, REJECTED_MESSAGES)
+    drain(FolderTopic(spark, args.topic), _totals_table(spark, args.target, args), quarantine, commits, args.group)
+
+
 def run_rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the totals with those of a replay of the whole topic."""
     table = TotalsTable(spark, args.target, buckets=args.buckets)
@@ -124,20 +161,28 @@ def run_rebuild(spark: SparkSession, args: Namespace) -> None:
 
 def run_totals(spark: SparkSession, args: Namespace) -> None:
     """Show a totals table, newest month first."""
-    table = TotalsTable(spark, args.table)
-    rows = table.read() if args.organization is None else table.read_organization(args.organization)
-    since = rows.where(rows.month_key >= args.first_month)
-    _print_or_save(since.orderBy(rows.month_key.desc(), "organization_id"), args)
+    table = _totals_table(spark, args.table, args)
+    if args.organization is None:
+        rows = table.read()
+    elif isinstance(table, TotalsTable):
+        rows = table.read_organization(args.organization)
+    else:
+        rows = table.read().where(F.col("organization_id") == args.organization)
+    rows = rows.select(*schemas.STORED_TOTALS.names).where(F.col("month_key") >= args.first_month)
+    if args.organizations:
+        rows = rows.join(_organizations(spark, args).drop("created_at"), "organization_id", "left")
+    _print_or_save(rows.orderBy(F.desc("month_key"), "organization_id"), args)
 
 
 def run_tap(spark: SparkSession, args: Namespace) -> None:
     """Follow the topic as an independent consumer, and log or print every message."""
-    messages = _messages(spark, args)
-    if not args.log:
-        print_messages(messages, args.state, args.interval).awaitTermination()
-        return
     columns = schemas.CONSUMER_COMMITS
     commits = read_files(spark, args.commits, columns) if args.commits else no_rows(spark, columns)
+    messages = _messages(spark, args, group_positions(commits, args.group))
+    if not args.log:
+        pending = pending_messages(messages, commits, args.state, args.group)
+        print_messages(pending, args.state, args.interval).awaitTermination()
+        return
     log = AppendTable(spark, args.log, schemas.TOPIC_MESSAGES)
     tap(messages, commits, log, args.state, args.group, args.interval).awaitTermination()
     print(f"{log.read(args.group).count()} messages have passed")
@@ -186,7 +231,7 @@ def _add_output(command: ArgumentParser) -> None:
 def _add_submissions(command: ArgumentParser) -> None:
     command.add_argument("--submissions", required=True, help="landed files of submission_id, received_at and body")
     command.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    command.add_argument("--organizations", required=True, help="Parquet files, or the target of the seed command")
+    command.add_argument("--organizations", required=True, help=_REGISTER_HELP)
 
 
 def _add_state(command: ArgumentParser, can_keep_running: bool = True) -> None:
@@ -213,6 +258,12 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="carbontally", description="Ingest, total and audit emission readings.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     parser.add_argument("--jdbc-properties", help="a JSON file of connection properties, such as user and password")
+    existing = parser.add_argument_group(
+        "tables that a database already has",
+        "Each is given as NAME or NAME(COLUMN,...). Without columns, an application's usual ones are taken.",
+    )
+    for kind, columns in [("register", "id, name, created"), ("raw", "id, organization, time, value"), ("totals", "organization, month, total")]:
+        existing.add_argument(f"--{kind}-table", type=TableNames.parse, metavar="TABLE", help=f"columns: {columns}")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: Callable[[ArgumentParser], None], **options) -> ArgumentParser:
@@ -223,7 +274,8 @@ def _parser() -> ArgumentParser:
         return added
 
     seed = command(run_seed)
-    seed.add_argument("--target", required=True, help="where versions of the register are published")
+    seed.add_argument("--target", required=True, help="where versions of the register are published, or a JDBC URL")
+    seed.add_argument("--quarantine", help="with a database, where roster rows with a null go")
     seed.add_argument("--organizations", help="the register to start from; by default an empty one")
     seed.add_argument("--roster", help="Parquet files of ids and names; by default three starter organizations")
 
@@ -234,17 +286,25 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--stream", action="store_true", help="read only files that are new since the last run")
 
     consume = command(run_consume, _add_source, _add_state)
-    _add_totals(consume, "the totals table: a folder or a JDBC URL", list(CLOCKS))
+    _add_totals(consume, _TOTALS_HELP, list(CLOCKS))
     consume.add_argument("--start-from", help="stored totals to start a new table with")
     consume.add_argument("--admit", type=int, nargs="+", help="quarantine the messages of all other organizations")
     consume.add_argument("--strict", action="store_true", help="fail on an invalid message")
 
+    positioned = command(run_drain)
+    positioned.add_argument("--topic", required=True, help="a topic folder")
+    positioned.add_argument("--target", required=True, help=_TOTALS_HELP)
+    positioned.add_argument("--commits", required=True, help="the table of saved positions")
+    positioned.add_argument("--quarantine", required=True, help="where invalid messages go")
+    positioned.add_argument("--group", default=TOTALS_GROUP)
+
     rebuild = command(run_rebuild, _add_source, epilog="Stop the consumer first, and give this its --state.")
     _add_state(rebuild, can_keep_running=False)
     _add_totals(rebuild, "the totals table's folder", ["appended", "event"])
 
     show = command(run_totals, _add_output)
-    show.add_argument("table", help="the totals table's folder")
+    show.add_argument("table", help=_TOTALS_HELP)
+    show.add_argument("--organizations", help=f"to show names: {_REGISTER_HELP}")
     show.add_argument("--organization", type=int)
     show.add_argument("--first-month", default="", help="YYYY-MM")
 
@@ -252,6 +312,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--log", help="the table to log to; without it messages are printed")
     follow.add_argument("--commits", help="saved offsets to start from")
     follow.add_argument("--group", default="tap")
+    follow.add_argument("--partitions", type=int, default=PARTITIONS, help="how many a Kafka topic has")
 
     traffic = command(run_load)
     traffic.add_argument("--topic", required=True, help=_TOPIC_HELP)

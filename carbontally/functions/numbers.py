@@ -46,7 +46,7 @@ def per_second(count: Column, elapsed_micros: Column) -> Column:
     return F.when(elapsed_micros > 0, F.call_function("div", scaled, elapsed_micros.cast("decimal(20,0)")))
 
 
-def seeded_draw(bound: Column | int, seed: int, purpose: str, *identity: Column | str) -> Column:
+def seeded_draw(bound: Column | int, seed: Column | int, purpose: str, *identity: Column | str) -> Column:
     """A uniform integer below ``bound`` that depends only on the row's identity.
 
     Unlike ``rand``, it is the same however the rows are split and however often a task is retried.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carbontally.functions.clock import iso_millis
 from carbontally.operators.load import load_events
@@ -15,6 +16,7 @@ from carbontally.sources.portions import Journal, Portion
 from carbontally.sources.topics import Topic
 
 _SENT = schema(emission_id=LONG, payload=TEXT)
+_SEEDED_RUNS = schema(LOAD_RUNS, seed=LONG)
 
 
 def backfill_topic(emissions: DataFrame, topic: Topic, journal_path: str | SharedPath) -> DataFrame:
@@ -40,11 +42,11 @@ def republish_missing(
 
 
 def publish_load(runs: DataFrame, topic: Topic, journal_path: str | SharedPath, seed: int = 0) -> DataFrame:
-    """Carry out the load runs that have not been, and return the events of all; keep one ``seed`` per journal."""
+    """Carry out the load runs that have not been, and return the events of all, each drawn with its own run's seed."""
 
     def deliver(new_runs: DataFrame, portion: Portion) -> None:
-        topic.publish(load_events(new_runs, seed), portion)
+        topic.publish(load_events(new_runs, F.col("seed")).select("payload"), portion)
 
-    journal = Journal(SharedPath(runs.sparkSession, journal_path), LOAD_RUNS, "run_id", "load", deliver, [topic])
-    journal.commit_new(runs)
-    return load_events(journal.read(), seed)
+    journal = Journal(SharedPath(runs.sparkSession, journal_path), _SEEDED_RUNS, "run_id", "load", deliver, [topic])
+    journal.commit_new(runs.withColumn("seed", F.lit(seed).cast("long")))
+    return load_events(journal.read(), F.col("seed"))

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.operators.constraints import require_keyed_and_filled, require_same_rows
 from carbontally.operators.joins import lookup
-from carbontally.operators.messages import REFUSED, admit_only, booked_totals, decode
-from carbontally.operators.totals import add_to_totals, aggregate_by_month, month_ranks, monthly_totals, replace_months
-from carbontally.schemas import READING_KEY, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY
+from carbontally.operators.messages import REFUSED, admit_only, booked_totals, decode, without_valid_payloads
+from carbontally.operators.totals import (
+    add_to_totals,
+    aggregate_by_month,
+    finite_readings,
+    month_ranks,
+    monthly_totals,
+    replace_months,
+)
+from carbontally.schemas import EMISSIONS, READING_KEY, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY
 from carbontally.sources.files import SharedPath
-from carbontally.sources.portions import Portion
+from carbontally.sources.portions import Journal, Portion
+from carbontally.sources.readers import no_rows
 from carbontally.sources.scratch import stored
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.sources.versions import Versions
@@ -30,23 +39,35 @@ def migrate(totals: DataFrame, table: TotalsTable) -> DataFrame:
         require_same_rows(rows, written)
 
     rows = totals.select(*STORED_TOTALS.names)
-    return table.sized_for(rows).replace(rows, check=check)
+    return table.sized_for(rows).replace(rows, check=check, based_on=table.state())
 
 
-def catch_up(table: TotalsTable, readings: DataFrame, portion: Portion) -> DataFrame:
-    """Add a portion of raw readings to the table, and return all its rows with their ``outcome``.
+def catch_up(table: TotalsTable, readings: DataFrame, journal_path: str | SharedPath) -> DataFrame:
+    """Add the raw readings that no earlier run has added, and return all totals with their ``outcome`` in this run.
 
-    The portion is recorded in the step that publishes the new totals. Given again, it adds nothing and
-    every row is ``kept``.
+    The journal lists the readings by id, so one that was loaded late with a low id or an old time is still
+    added, once. Only the keys that change are written.
     """
-    if table.has(portion):
-        return table.read().withColumn("outcome", F.lit("kept"))
-    return table.replace(add_to_totals(table.read(), monthly_totals(readings)), portion)
+    before = table.read()
+    added = [no_rows(table.spark, STORED_TOTALS)]
+
+    def deliver(new_readings: DataFrame, portion: Portion) -> None:
+        sums = monthly_totals(new_readings).select(*STORED_TOTALS.names)
+        if table.add(sums, portion):
+            added.append(sums)
+
+    journal = Journal(SharedPath(table.spark, journal_path), EMISSIONS, "emission_id", "catch_up", deliver, [table])
+    journal.commit_new(finite_readings(readings))
+    return add_to_totals(before, reduce(DataFrame.union, added))
 
 
 def repair(table: TotalsTable, emissions: DataFrame) -> DataFrame:
-    """Replace, in one step, each month that the raw table reaches with sums of its readings."""
-    return table.replace(replace_months(table.read(), stored(monthly_totals(emissions))))
+    """Replace, in one step, each month that the raw table reaches with sums of its readings.
+
+    If a consumer adds to the table meanwhile, this raises and changes nothing.
+    """
+    sums = stored(monthly_totals(emissions))
+    return table.replace(replace_months(table.read(), sums))
 
 
 def export_by_month(totals: DataFrame, target: str | SharedPath) -> DataFrame:
@@ -65,7 +86,7 @@ def admit_totals(messages: DataFrame, organizations: Sequence[int], target: str
     A new version of ``target`` receives ``totals``, with a folder per organization, and ``refused``.
     """
     spark = messages.sparkSession
-    decoded = admit_only(decode(messages), organizations)
+    decoded = stored(without_valid_payloads(admit_only(decode(messages), organizations)))
     admitted = booked_totals(decoded).select(*STORED_TOTALS.names, "messages")
     refused = decoded.where(F.col("reason") == REFUSED).select(*TOPIC_MESSAGES.names, *READING_KEY)
 

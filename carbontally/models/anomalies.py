@@ -24,7 +24,13 @@ _MAD_TO_SIGMA = 1.4826
 _LEAST_SPREAD = 0.03
 # Damps the wave of a short series, which could not tell it from noise.
 _WAVE_DAMPING = 1.0
-_DOUBLED_RATIOS = (1.6, 2.5)
+# A total within this many spreads of twice the expected one may have been doubled.
+_DOUBLED_SPREADS = 2.0
+# Damage is rare, so "doubled" must explain a total this many times better than "normal" does.
+_DOUBLED_ODDS = 20
+# A doubling stands out from noise of at most this spread.
+_DECIDABLE_SPREAD = 0.25
+_LARGEST_DOUBLED_RATIO = 2.5
 
 
 def _per_organization(aggregate: Column) -> Column:
@@ -60,12 +66,16 @@ def _refitted(fitted: DataFrame) -> DataFrame:
 
 
 def anomalous_months(totals: DataFrame, threshold: float = 3.5, least_months: int = 8) -> DataFrame:
-    """Each total with its ``expected_total``, their ``ratio``, a ``score`` and a ``verdict``.
+    """Each total with its ``expected_total``, their ``ratio``, a ``score``, a ``verdict`` and ``decidable``.
 
-    The score is how many of the organization's usual deviations the total lies above the expected one.
-    From ``threshold`` on, the verdict is ``doubled`` if the ratio is about two and else ``inflated``; below,
-    it is ``normal``. Totals that are not positive, and organizations with fewer than ``least_months`` to
-    learn from, are ``unscored``. The table's newest month is incomplete: it is scored but not learned from.
+    The score is how many of the organization's usual deviations the total lies above the expected one. The
+    verdict is ``inflated`` from ``threshold`` on if the total is too high even for a doubling, and ``doubled`` if
+    twice the expected total explains it far better than the expected one. It is ``normal`` only if a doubled total
+    would seldom be this low, and else ``undecidable``. ``decidable`` tells whether the organization is regular
+    enough for a doubling to show at all; one with a few readings a month is not.
+
+    Totals that are not positive, and organizations with fewer than ``least_months`` to learn from, are
+    ``unscored``. The table's newest month is incomplete: it is scored but not learned from.
     """
     series = as_series(totals)
     size = F.when(F.col("total_emissions") > 0, F.ln("total_emissions"))
@@ -82,16 +92,23 @@ def anomalous_months(totals: DataFrame, threshold: float = 3.5, least_months: in
         fitted = _refitted(fitted)
 
     expected = F.when(F.col("months") >= least_months, F.col("expected"))
-    score, ratio = F.col("score"), F.col("ratio")
+    score, spread = (size - expected) / F.col("spread"), F.col("spread")
+    if_doubled = score - math.log(2) / spread
+    too_high = (if_doubled > _DOUBLED_SPREADS) & (size - expected > math.log(_LARGEST_DOUBLED_RATIO))
+    decidable = spread <= _DECIDABLE_SPREAD
     verdict = (
         F.when(score.isNull(), "unscored")
-        .when(score < threshold, "normal")
-        .when(ratio.between(*_DOUBLED_RATIOS), "doubled")
-        .otherwise("inflated")
+        .when((score >= threshold) & too_high, "inflated")
+        .when(decidable & ((score**2 - if_doubled**2) / 2 >= math.log(_DOUBLED_ODDS)), "doubled")
+        .when((score >= threshold) & ~decidable, "inflated")
+        .when(if_doubled < -_DOUBLED_SPREADS, "normal")
+        .otherwise("undecidable")
     )
     return fitted.select(
         *STORED_TOTALS.names,
         F.exp(expected).alias("expected_total"),
         F.exp(size - expected).alias("ratio"),
-        ((size - expected) / F.col("spread")).alias("score"),
-    ).withColumn("verdict", verdict)
+        score.alias("score"),
+        verdict.alias("verdict"),
+        (score.isNotNull() & decidable).alias("decidable"),
+    )

@@ -26,19 +26,20 @@ def _requested_messages() -> Column:
     return F.coalesce("number_of_messages", F.lit(DEFAULT_MESSAGES))
 
 
-def with_random_reading(rows: DataFrame, organizations: Column, seed: int, *identity: str) -> DataFrame:
+def with_random_reading(rows: DataFrame, organizations: Column, seed: Column | int, *identity: str) -> DataFrame:
     """Add a uniformly drawn entry of the array ``organizations`` and a uniform whole value from 0 to 999."""
     place = seeded_draw(F.size(organizations), seed, "organization", *identity).cast("int")
     value = seeded_draw(VALUE_BOUND, seed, "value", *identity)
     return rows.withColumns({"organization_id": F.get(organizations, place), "emission_value": value})
 
 
-def load_events(runs: DataFrame, seed: int = 0) -> DataFrame:
+def load_events(runs: DataFrame, seed: Column | int = 0) -> DataFrame:
     """The events that the load runs ask for, with their payloads; the same runs give the same events."""
     listed = F.coalesce("organization_ids", F.lit(list(DEFAULT_ORGANIZATIONS)).cast("array<long>"))
     seq, stop = F.col("seq"), F.col("stop")
     stretches = runs.select(
         "run_id",
+        F.lit(seed).cast("long").alias("seed"),
         iso_millis("started_at").alias("stamp"),
         F.array_compact(listed).alias("ids"),
         F.lit(0).cast("long").alias("seq"),
@@ -51,7 +52,7 @@ def load_events(runs: DataFrame, seed: int = 0) -> DataFrame:
             .repartition(shuffle_width(runs.sparkSession), "run_id", "seq")
         )
     numbered = stretches.withColumn("seq", F.explode(F.sequence(seq, stop - 1)))
-    events = with_random_reading(numbered, F.col("ids"), seed, "run_id", "seq")
+    events = with_random_reading(numbered, F.col("ids"), F.col("seed"), "run_id", "seq")
     return with_payload(events, F.col("stamp"), whole_values=True).select(
         "run_id", "seq", "organization_id", "emission_value", "payload"
     )

@@ -18,13 +18,13 @@ from carbontally.functions.clock import (
 from carbontally.functions.coercion import strict_double, strict_int32
 from carbontally.operators.ordered import first_per_group, previous, running
 from carbontally.operators.totals import aggregate_by_month
-from carbontally.operators.wire import computed_once, with_shape, with_wire_fields
-from carbontally.schemas import TEXT, TOPIC_MESSAGES, schema
+from carbontally.operators.wire import beyond_limits, computed_once, with_shape, with_wire_fields
+from carbontally.schemas import FLAG, TEXT, TOPIC_MESSAGES, schema
 from carbontally.sources.scratch import stored
 
 OK = "ok"
 REFUSED = "refused"
-REJECTED_MESSAGES = schema(TOPIC_MESSAGES, reason=TEXT)
+REJECTED_MESSAGES = schema(TOPIC_MESSAGES, reason=TEXT, beyond_limits=FLAG)
 
 
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -67,8 +67,14 @@ def valid(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """The other messages, with payload and reason."""
-    return decoded.where(F.col("reason") != OK).select(*REJECTED_MESSAGES.names)
+    """The other messages, with payload and reason. Those ``beyond_limits`` of the parser may yet be valid JSON."""
+    others = decoded.where(F.col("reason") != OK)
+    return others.withColumn("beyond_limits", beyond_limits("payload")).select(*REJECTED_MESSAGES.names)
+
+
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """What is worth caching or storing of decoded messages: a payload is only needed for the quarantine."""
+    return decoded.withColumn("payload", F.when(F.col("reason") != OK, F.col("payload"))).drop("has_time", "time_text")
 
 
 def from_ingest(decoded: DataFrame) -> DataFrame:

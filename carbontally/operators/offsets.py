@@ -6,6 +6,10 @@ the blocks and the commits are put in order.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +26,6 @@ _POSITION = [_PARTITION, "next_offset"]
 # Blocks hold 2**bits offsets.
 _WORD_BITS = 6
 _LAG_BLOCK_BITS = 12
-_LATENCY_BLOCK_BITS = 7
 
 
 def _block_start(offset: str, bits: int) -> Column:
@@ -66,11 +69,23 @@ def saved_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(_GROUP, _PARTITION).agg(newest["next_offset"].alias("next_offset"))
 
 
-def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages from one group's position on, and all those of partitions in which it has none."""
-    joined = lookup(messages, positions.select(_PARTITION, "next_offset"), [_PARTITION], "left", MESSAGE_KEY)
-    is_pending = F.col("next_offset").isNull() | (F.col("message_offset") >= F.col("next_offset"))
-    return joined.where(is_pending).select(*messages.columns)
+def group_positions(commits: DataFrame, group: str) -> dict[int, int]:
+    """One group's ``next_offset`` by partition, of which a topic has few."""
+    return dict(saved_positions(commits.where(F.col(_GROUP) == group)).select(*_POSITION).collect())
+
+
+def from_positions(positions: Mapping[int, int]) -> Column:
+    """Whether a message is at or past its partition's position, if that has one.
+
+    The test is on constants, so it reaches the scan, which skips the row groups that were consumed.
+    """
+    partition = F.col(_PARTITION)
+    cases = [(partition == number) & (F.col("message_offset") >= start) for number, start in positions.items()]
+    cases.append(~partition.isin(list(positions)))
+    # Joined in pairs, since a chain of thousands would be too deep to plan.
+    while len(cases) > 1:
+        cases = [reduce(or_, cases[first : first + 2]) for first in range(0, len(cases), 2)]
+    return cases[0]
 
 
 def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
@@ -155,28 +170,26 @@ def consumer_rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def consume_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and day: the messages done and pending, and how long the done ones waited.
 
-    A message is done at the group's earliest commit beyond it. That time is constant between two commits,
-    so it is worked out for intervals of offsets, cut at the edges of blocks. Each message then meets only
-    the intervals of its own block, and is summed up without being shuffled once per group.
+    A message is done at the group's earliest commit beyond it. That time is constant between two commits, so
+    the commits become intervals of offsets. Each interval is filed under a few blocks of a size that suits its
+    length, and each message looks up its own block of every size in use.
     """
-    blocked = messages.select(
-        *MESSAGE_KEY,
-        _block_start("message_offset", _LATENCY_BLOCK_BITS).alias("block"),
-        day_of("appended_at").alias("appended_day"),
-        epoch_micros("appended_at").alias("appended"),
+    timed = messages.select(
+        *MESSAGE_KEY, day_of("appended_at").alias("appended_day"), epoch_micros("appended_at").alias("appended")
     )
-    block_days = stored(blocked.groupBy(_PARTITION, "block", "appended_day").count())
-    intervals = stored(_done_intervals(block_days, commits))
+    intervals = stored(_done_intervals(commits))
+    sizes = F.lit([row.bits for row in intervals.select("bits").distinct().collect()]).cast("array<int>")
+    blocked = timed.withColumn("bits", F.explode(sizes)).withColumn("block", _block_of(F.col("message_offset")))
 
     offset = F.col("message_offset")
     waited = F.greatest(F.col("done") - F.col("appended"), F.lit(0)) / SECOND
     done = (
-        blocked.join(intervals, [_PARTITION, "block"])
+        lookup(blocked, intervals, [_PARTITION, "bits", "block"], "inner", MESSAGE_KEY)
         .where((offset >= F.col("point")) & (offset < F.col("next_point")))
         .groupBy(_GROUP, "appended_day")
         .agg(F.count("*").alias("done"), F.avg(waited).alias("mean_seconds"), F.max(waited).alias("max_seconds"))
     )
-    days = block_days.groupBy("appended_day").agg(F.sum("count").alias("messages"))
+    days = timed.groupBy("appended_day").agg(F.count("*").alias("messages"))
     grid = report_grid(days, commits.select(_GROUP).distinct(), _GROUP)
     return (
         grid.join(done, [_GROUP, "appended_day"], "left")
@@ -192,15 +205,21 @@ def consume_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def _done_intervals(block_days: DataFrame, commits: DataFrame) -> DataFrame:
-    """Offsets from ``point`` up to ``next_point``, within ``block``, and when each group was ``done`` with them."""
-    keys = [_GROUP, _PARTITION]
-    readers = commits.select(*keys).distinct()
-    blocks = block_days.select(_PARTITION, F.col("block").alias("point"))
-    edges = lookup(blocks, readers, [_PARTITION], "inner", [_PARTITION, "point"])
+def _block_of(offset: Column) -> Column:
+    return F.call_function("shiftright", offset, F.col("bits"))
+
+
+def _done_intervals(commits: DataFrame) -> DataFrame:
+    """Offsets from ``point`` up to ``next_point`` and when a group was ``done`` with them, for each ``block`` of them.
+
+    Blocks hold ``2**bits`` offsets, a power of 16 by which an interval touches at most 33.
+    """
+    keys, point = [_GROUP, _PARTITION], F.col("point")
     committed = commits.select(*keys, F.col("next_offset").alias("point"), epoch_micros("committed_at").alias("at"))
-    points = edges.unionByName(committed, allowMissingColumns=True).groupBy(*keys, "point").agg(F.min("at").alias("at"))
-    downward = running(points, keys, [F.bitwise_not("point")], done=min_before("at"), next_point=previous("point"))
-    return downward.where(F.col("done").isNotNull()).select(
-        *keys, _block_start("point", _LATENCY_BLOCK_BITS).alias("block"), "point", "next_point", "done"
-    )
+    beginnings = commits.select(*keys, F.lit(-(2**63)).alias("point"))
+    points = beginnings.unionByName(committed, allowMissingColumns=True).groupBy(*keys, point).agg(F.min("at").alias("at"))
+    downward = running(points, keys, [F.bitwise_not(point)], done=min_before("at"), next_point=previous("point"))
+    half_length = F.shiftright("next_point", 1) - F.shiftright(point, 1)
+    sized = downward.where(F.col("done").isNotNull()).withColumn("bits", 4 * (F.length(F.hex(half_length)) - 1))
+    blocks = F.explode(F.sequence(_block_of(point), _block_of(F.col("next_point") - 1))).alias("block")
+    return sized.select(*keys, "bits", blocks, "point", "next_point", "done")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.functions.coercion import JSON_NUMBER
+from carbontally.functions.numbers import as_column
 
 # The keys that producers and consumers agree on.
 ORGANIZATION_KEY = "organizationId"
@@ -20,6 +21,16 @@ _USUAL_FORM = (
 )
 _OPENS_OBJECT = r"\A[ \t\n\r]*\{"
 
+# Spark's JSON parser gives up on a number or a depth of about 1,000, a key of 50,000 characters and a string of
+# 20 million. Numbers and keys are replaced well before that; the other two limits remain.
+_LONG_NUMBER = 500
+_LONG_KEY = 10_000
+_MOST_LEVELS = 999
+_MOST_CHARACTERS = 20_000_000
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Splits any text without loss. A key comes with its colon.
+_TOKEN = rf"(?s){_STRING}(?:[ \t\n\r]*+:)?|[-+.\w]++|."
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values.
@@ -31,17 +42,50 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def _shortened(token: Column) -> Column:
+    """A token, or a short one that means the same: a number as a double, and a key as its digest."""
+    number = F.regexp_replace(token.try_cast("double").cast("string"), "Infinity", "1e999")
+    key = F.try_parse_json(token).try_cast("string")
+    return (
+        F.when(F.length(token) <= _LONG_NUMBER, token)
+        .when(token.rlike(rf"\A{JSON_NUMBER}\z"), number)
+        .when(token.endswith(":") & (F.length(key) > _LONG_KEY), F.format_string('"sha256-%s":', F.sha2(key, 256)))
+        .otherwise(token)
+    )
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def beyond_limits(text: Column | str) -> Column:
+    """Whether a text is nested too deeply or too long for the parser, so that it was rejected unread."""
+
+    def deeper(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        return F.struct(depth.alias("depth"), F.greatest(depth, state["deepest"]).alias("deepest"))
+
+    text, start = as_column(text), F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
+    too_deep = F.aggregate(_tokens(text), start, deeper)["deepest"] > _MOST_LEVELS
+    return F.when(F.length(text) > _MOST_LEVELS, (F.length(text) > _MOST_CHARACTERS) | too_deep).otherwise(False)
+
+
 def _with_document(rows: DataFrame, column: str) -> DataFrame:
     """Add ``_usual`` and, for the other texts, ``_document``: an array that starts with their object, if any.
 
     ``try_parse_json`` ignores whatever follows the first value. So the text is parsed inside an array,
-    followed by its own hash, and counts only if the parser got as far as that hash.
+    followed by its own hash, and counts only if the parser got as far as that hash. A long text that fails
+    is parsed again with its oversized numbers and keys shortened.
     """
     rows = rows.withColumn("_usual", F.coalesce(F.col(column).rlike(_USUAL_FORM), F.lit(False)))
     text = F.when(~F.col("_usual"), F.col(column))
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), F.try_parse_json(sealed)))
+
+    def sealed(inner: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), inner, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    shortened = F.when(F.length(text) > _LONG_NUMBER, F.array_join(F.transform(_tokens(text), _shortened), ""))
+    parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), F.coalesce(sealed(text), sealed(shortened))))
     reached_end = F.try_variant_get("_document", "$[1]", "long") == seal
     return parsed.withColumn("_document", F.when(text.isNotNull() & reached_end, F.col("_document")))
 
@@ -136,12 +180,13 @@ def _with_plain_decimal(rows: DataFrame, value: Column) -> DataFrame:
 def with_payload(readings: DataFrame, own_time: Column | None = None, whole_values: bool = False) -> DataFrame:
     """Add ``payload``, the message for each ``organization_id`` and finite ``emission_value``.
 
-    ``own_time`` is a text to send along as the event's time. Set ``whole_values`` if the value column has
-    an integer type.
+    ``own_time`` is a text to send along as the event's time. Set ``whole_values`` if no value has a
+    fraction, which spares the search for the fewest digits.
     """
     value = F.col("emission_value")
     if whole_values:
-        readings = readings.withColumn("_decimal", value.cast("string"))
+        small = F.when(F.abs(value) < 2.0**63, value.try_cast("long").cast("string"))
+        readings = readings.withColumn("_decimal", F.coalesce(small, F.format_string("%.0f", value.cast("double"))))
     else:
         readings = _with_plain_decimal(readings, value)
     parts = [

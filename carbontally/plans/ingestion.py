@@ -59,6 +59,12 @@ def submissions_to_report(spark: SparkSession, data_dir: str, out: str | None =
     )
 
 
+def topic_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the submissions, consume them from saved positions, and show where each one's message lies."""
+    tables = read_tables(spark, data_dir, "submissions", "organizations")
+    return flow.round_trip(*tables, output_folder(spark, out, "round-trip"))
+
+
 def rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of submissions that ingest stores or rejects, by reason."""
     return submissions.rejection_rates(*read_tables(spark, data_dir, "submissions", "organizations"))

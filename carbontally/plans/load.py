@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.jobs.publish import publish_load
 from carbontally.operators import load
-from carbontally.operators.messages import booked_totals, decode, own_time
+from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.schemas import TOTALS_KEY
 from carbontally.sources.dataset import read_table, read_tables
+from carbontally.sources.portions import AppendTable
 from carbontally.sources.scratch import output_folder
 from carbontally.sources.topics import FolderTopic
+from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
+from carbontally.streaming.totals import keep_totals
 
 
 def publish_load_events(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0) -> DataFrame:
@@ -20,11 +23,14 @@ def publish_load_events(spark: SparkSession, data_dir: str, out: str | None = No
     return publish_load(runs, FolderTopic(spark, folder / "topic"), folder / "journal", seed)
 
 
-def load_test_totals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The stress test without its writes: what the load runs add to the totals once encoded and decoded."""
-    events = load.load_events(read_table(spark, data_dir, "load_runs"), seed)
-    arrived = decode(events.select("payload")).withColumn("appended_at", own_time())
-    return booked_totals(arrived).select(*TOTALS_KEY, "messages", "total_emissions")
+def load_test_totals(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0) -> DataFrame:
+    """The stress test: publish the load runs to a topic, consume it, and show what they added to each total."""
+    folder = output_folder(spark, out, "load-test")
+    topic, totals = FolderTopic(spark, folder / "topic"), TotalsTable(spark, folder / "totals", COUNTED_TOTALS)
+    publish_load(read_table(spark, data_dir, "load_runs"), topic, folder / "journal", seed)
+    quarantine = AppendTable(spark, folder / "quarantine", REJECTED_MESSAGES)
+    keep_totals(topic.stream(), totals, quarantine, folder / "state", "event").awaitTermination()
+    return totals.read().select(*TOTALS_KEY, "messages", "total_emissions")
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,30 +34,6 @@ FROM ({REBUILD_TOTALS_FROM_TOPIC}) added
 LEFT JOIN (SELECT * FROM stored_totals WHERE isfinite(total_emissions)) kept USING (organization_id, month_key)
 """
 
-# The feed when all messages come in one micro-batch; each further batch ends with a flush of its own.
-TOTALS_FLUSH_STREAM = f"""
-WITH ticked AS (
-    SELECT *, time_bucket(INTERVAL 200 MILLISECOND, appended_at) AS tick FROM {VALID_MESSAGES}
-), numbered AS (
-    SELECT *,
-        (row_number() OVER (PARTITION BY partition_id, tick ORDER BY appended_at, message_offset) - 1) // 1000
-            AS flush
-    FROM ticked
-), flushed AS (
-    SELECT *, min(message_offset) OVER f AS first_offset,
-        CASE WHEN count(*) OVER f = 1000 THEN 'size' ELSE 'timer' END AS flushed_by,
-        CASE WHEN count(*) OVER f = 1000 THEN max(appended_at) OVER f
-            ELSE tick + INTERVAL 200 MILLISECOND END AS flushed_at
-    FROM numbered WINDOW f AS (PARTITION BY partition_id, tick, flush)
-), changes AS (
-    SELECT partition_id, first_offset, flushed_at, flushed_by, organization_id, month_key,
-        count(*) AS messages, sum(emission_value) AS added
-    FROM flushed GROUP BY ALL
-)
-SELECT *, (sum(messages) OVER w)::BIGINT AS total_messages, sum(added) OVER w AS total_emissions
-FROM changes WINDOW w AS (PARTITION BY organization_id, month_key ORDER BY flushed_at, partition_id, first_offset)
-"""
-
 TOPIC_TAP_STREAM = f"""
 SELECT partition_id, message_offset, payload
 FROM topic_messages LEFT JOIN (SELECT * FROM {SAVED_POSITIONS} WHERE consumer_group = 'tap') USING (partition_id)

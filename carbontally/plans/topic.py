@@ -9,7 +9,7 @@ from carbontally.functions.clock import month_key
 from carbontally.jobs import publish
 from carbontally.operators import messages, offsets, reconcile
 from carbontally.sources.dataset import read_table, read_tables
-from carbontally.sources.scratch import output_folder
+from carbontally.sources.scratch import output_folder, stored
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.versions import Versions
 
@@ -23,7 +23,7 @@ def decode_messages(spark: SparkSession, data_dir: str, out: str | None = None,
 
     With ``strict``, a bad message fails the query instead.
     """
-    decoded = _decoded(spark, data_dir, strict)
+    decoded = stored(messages.without_valid_payloads(_decoded(spark, data_dir, strict)))
     Versions(spark, output_folder(spark, out, "decode") / "quarantine").publish_rows(messages.rejected(decoded))
     month = F.when(F.col("reason") == messages.OK, month_key("appended_at")).alias("month_key")
     return decoded.select("partition_id", "message_offset", "reason", "organization_id", "emission_value", month)

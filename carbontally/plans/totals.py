@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from carbontally.jobs import totals as jobs
 from carbontally.operators import reconcile, totals
-from carbontally.sources.dataset import read_table, read_tables
-from carbontally.sources.portions import Portion
+from carbontally.sources.dataset import read_table, read_tables, table_path
 from carbontally.sources.scratch import output_folder
 from carbontally.sources.totals_table import TotalsTable
 
@@ -49,9 +48,12 @@ def org_month_range(
 ) -> DataFrame:
     """One organization's totals from a month on, read from its partition of the totals table.
 
-    The partitioned table is made from ``stored_totals`` if ``out`` does not hold one yet.
+    If the data folder's ``stored_totals`` is a partitioned table, it is read in place. Otherwise one is made from
+    it, unless ``out`` holds one already.
     """
-    table = _restored_table(spark, data_dir, out)
+    table = TotalsTable(spark, table_path(data_dir, "stored_totals"))
+    if not table.exists():
+        table = _restored_table(spark, data_dir, out)
     return table.read_organization(organization_id).where(F.col("month_key") >= first_month)
 
 
@@ -66,9 +68,10 @@ def partition_totals_table(
 def additive_upsert(
     spark: SparkSession, data_dir: str, out: str | None = None, copied_at: str = COPIED_AT
 ) -> DataFrame:
-    """Restore the totals, and add the raw readings that were recorded since they were copied."""
+    """Restore the totals, and add the raw readings that were recorded since they were copied, each once."""
     readings = read_table(spark, data_dir, "emissions").where(F.col("recorded_at") >= _time(copied_at))
-    return jobs.catch_up(_restored_table(spark, data_dir, out), readings, Portion("catch_up"))
+    folder = output_folder(spark, out, "totals")
+    return jobs.catch_up(_restored_table(spark, data_dir, str(folder)), readings, folder / "journal")
 
 
 def repair_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

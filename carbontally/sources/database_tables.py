@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.functions.numbers import is_finite
 from carbontally.operators.totals import finite_readings
 from carbontally.schemas import STORED_TOTALS
-from carbontally.sources.database import Database, Transaction, quoted, with_retries
+from carbontally.sources.database import TIME_AS_TEXT, Database, Transaction, quoted, with_retries
 from carbontally.sources.portions import Portion
 from carbontally.sources.raw_table import RAW_COLUMNS
 
@@ -20,34 +20,54 @@ EMISSION_COLUMNS = """
     "recorded_at" TIMESTAMP NOT NULL,
     "emission_value" DOUBLE PRECISION NOT NULL
 """
+# Part of a primary key, which databases limit to a few thousand bytes.
+_MONTH_KEY_WIDTH = 1000
+
+
+def staged_columns(columns: str) -> str:
+    """Column definitions with their times as text."""
+    return columns.replace(" TIMESTAMP", f" {TIME_AS_TEXT}")
+
+
+def staged_emission(database: Database) -> str:
+    """The :data:`EMISSION_COLUMNS` as they are selected from a staging table."""
+    return f'"emission_id", "organization_id", {database.as_time("recorded_at")}, "emission_value"'
 
 
 class StagedTable(ABC):
-    """A table, a staging table like it, and a table of the last portion that each writer applied.
+    """A table with two side tables: one for staging, and one of the last portion that each writer applied.
 
     Tasks write a portion to the staging table in parallel. One transaction then moves it on and records
     the portion, so a retry or a replay finds it either fully applied or not at all. The statements are
-    standard SQL. The tables are created if they do not exist.
+    standard SQL. The side tables are created if they do not exist, with the staged ``columns`` and an index
+    on ``key``; if the table is this library's ``own``, so is the table itself.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, columns: str, key: str):
+    def __init__(self, spark: SparkSession, database: Database, name: str, columns: str, key: str, own: bool = True):
         self.spark = spark
         self.database = database
         self.name = name
         self._table, self._staging, self._applied = (quoted(name + part) for part in ("", "_staging", "_applied"))
         with database.transaction(spark) as transaction:
+            if not own and not transaction.has_table(name):
+                raise LookupError(f"the database has no table {self._table}")
             if not transaction.has_table(f"{name}_applied"):
-                transaction.execute(f"CREATE TABLE {self._table} ({columns}, PRIMARY KEY ({key}))")
-                transaction.execute(f"CREATE TABLE {self._staging} ({columns})")
+                if own:
+                    transaction.execute(f"CREATE TABLE {self._table} ({columns}, PRIMARY KEY ({key}))")
+                transaction.execute(f"CREATE TABLE {self._staging} ({staged_columns(columns)})")
                 transaction.execute(f"CREATE INDEX {quoted(f'{name}_staging_key')} ON {self._staging} ({key})")
                 transaction.execute(
                     f'CREATE TABLE {self._applied} ("writer" VARCHAR(200) PRIMARY KEY, "portion" BIGINT NOT NULL)'
                 )
 
-    def has(self, portion: Portion) -> bool:
+    def last_portion(self, writer: str) -> Portion | None:
         with self.database.transaction(self.spark) as transaction:
-            last = transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', portion.writer)
-        return last is not None and last >= portion.number
+            number = transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer)
+        return None if number is None else Portion(writer, number)
+
+    def has(self, portion: Portion) -> bool:
+        last = self.last_portion(portion.writer)
+        return last is not None and last.number >= portion.number
 
     @abstractmethod
     def _merge_staged(self, transaction: Transaction) -> None:
@@ -76,9 +96,9 @@ class DatabaseTotals(StagedTable):
 
     # Some databases ignore trailing spaces when they compare text, so the month's length is part of the key.
     _KEY = '"organization_id", "month_key", "month_length"'
-    _COLUMNS = """
+    _COLUMNS = f"""
         "organization_id" BIGINT NOT NULL,
-        "month_key" VARCHAR(1000) NOT NULL,
+        "month_key" VARCHAR({_MONTH_KEY_WIDTH}) NOT NULL,
         "month_length" INTEGER NOT NULL,
         "total_emissions" DOUBLE PRECISION NOT NULL,
         "messages" BIGINT NOT NULL
@@ -87,9 +107,14 @@ class DatabaseTotals(StagedTable):
     def __init__(self, spark: SparkSession, database: Database, name: str = "monthly_totals"):
         super().__init__(spark, database, name, self._COLUMNS, self._KEY)
 
+    @staticmethod
+    def can_store() -> Column:
+        """Whether a database takes a stored total: it must be finite, and its month must fit in a key."""
+        return is_finite("total_emissions") & (F.octet_length("month_key") <= _MONTH_KEY_WIDTH)
+
     def start_from(self, totals: DataFrame) -> DatabaseTotals:
-        """Add a copy of the totals, once. Databases refuse NaN and infinite totals, so those are left out."""
-        finite = totals.where(is_finite("total_emissions"))
+        """Add a copy of the totals for which :meth:`can_store` holds, once."""
+        finite = totals.where(self.can_store())
         self.add(finite.withColumn("messages", F.lit(0).cast("long")), Portion("stored"))
         return self
 
@@ -121,6 +146,8 @@ class DatabaseTotals(StagedTable):
 class DatabaseRawTable(StagedTable):
     """Stands in for :class:`carbontally.sources.raw_table.RawTable`; each row also names its ``writer``."""
 
+    assigns_ids = False
+
     _COLUMNS = f'{EMISSION_COLUMNS}, "source_id" BIGINT, "writer" VARCHAR(200) NOT NULL'
 
     def __init__(self, spark: SparkSession, database: Database, name: str = "emissions"):
@@ -140,8 +167,12 @@ class DatabaseRawTable(StagedTable):
             return max(transaction.number(f'SELECT MAX("emission_id") FROM {self._table}') or 0, 0)
 
     def read(self, writer: str | None = None) -> DataFrame:
-        rows = self.database.read(self.spark, self.name, "emission_id")
+        untimed = [name for name in RAW_COLUMNS.names if name != "recorded_at"]
+        rows = self.database.read(self.spark, self.name, "emission_id", [*untimed, "writer"], ["recorded_at"])
         return (rows.where(F.col("writer") == writer) if writer else rows).select(*RAW_COLUMNS.names)
 
     def _merge_staged(self, transaction: Transaction) -> None:
-        transaction.execute(f"INSERT INTO {self._table} SELECT DISTINCT * FROM {self._staging}")
+        transaction.execute(
+            f'INSERT INTO {self._table} SELECT {staged_emission(self.database)}, "source_id", "writer" '
+            f"FROM (SELECT DISTINCT * FROM {self._staging}) s"
+        )

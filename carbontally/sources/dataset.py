@@ -49,9 +49,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table that is only added to, as a stream of its files."""
-    return stream_files(spark, table_path(data_dir, name), TABLES[name])
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], files_per_batch=files_per_batch)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -93,6 +93,16 @@ class SharedPath:
         system.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def working_child(self, label: str) -> Iterator[SharedPath]:
+        """Create a folder with an unused name in this one, and remove it after the block."""
+        child = (self / f"{label}-{uuid.uuid4().hex}").make_folder()
+        try:
+            yield child
+        finally:
+            system, path = child._hadoop()
+            system.delete(path, True)
+
     @contextmanager
     def new_child(self, name: str) -> Iterator[SharedPath]:
         """Yield a hidden path to write to, which becomes the child ``name`` if the block succeeds.

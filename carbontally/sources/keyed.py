@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbontally.schemas import LONG, schema
+from carbontally.session import fits_broadcast
 from carbontally.sources.files import SharedPath
 from carbontally.sources.portions import Portion, PortionFolder
 from carbontally.sources.readers import no_rows
@@ -19,6 +20,10 @@ _BASE = Portion("_base")
 _MANIFEST = "_manifest.json"
 
 
+class ConcurrentChangeError(RuntimeError):
+    """A table was changed between the read that new content was derived from and its replacement."""
+
+
 class KeyedTable:
     """One row per key, where a micro-batch costs its own size rather than the table's.
 
@@ -43,16 +48,17 @@ class KeyedTable:
         self.keys = list(keys)
         self.merges = list(merges)
         self.fold_after = fold_after
-        self.properties = self._state().properties
+        self.properties = self.state().properties
+        self._last_read: TableState | None = None
 
-    def _state(self) -> _State:
-        return _State(self.versions)
+    def state(self) -> TableState:
+        return TableState(self.versions)
 
     def exists(self) -> bool:
         return self.versions.current() is not None
 
     def last_portion(self, writer: str) -> Portion | None:
-        number = self._state().applied.get(writer)
+        number = self.state().applied.get(writer)
         return None if number is None else Portion(writer, number)
 
     def has(self, portion: Portion) -> bool:
@@ -61,43 +67,52 @@ class KeyedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now. ``where`` is applied to the files, before they are merged."""
-        state = self._state()
+        self._last_read = state = self.state()
         return self._live(self._merged(state.bases + state.changes, where))
 
     def add(self, changes: DataFrame, portion: Portion) -> bool:
         """Merge changes in, unless this portion is there already; return whether they were merged."""
         if self.has(portion):
             return False
-        version = PortionFolder(self.spark, self.versions.current() or self._publish(None, []))
-        version.write_once(portion, self._writer(changes.select(*self.columns.names)).parquet)
-        if len(self._state().changes) >= self.fold_after:
+        # If the table is replaced meanwhile, the changes land in a version that no longer counts.
+        while not self.has(portion):
+            version = PortionFolder(self.spark, self.versions.current() or self._publish(None, [], self.state()))
+            version.write_once(portion, self._writer(changes.select(*self.columns.names)).parquet)
+        if len(self.state().changes) >= self.fold_after:
             self.fold()
         return True
 
     def replace(
-        self, rows: DataFrame, portion: Portion | None = None, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        portion: Portion | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        based_on: TableState | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back, with any extra columns.
 
         ``portion`` is recorded as applied in the same step. ``check`` sees the written rows before anyone
-        else does, and raises to keep the table as it was.
+        else does, and raises to keep the table as it was. So does a change since the state ``based_on``, by
+        default that of this object's last :meth:`read`, because ``rows`` would silently undo it.
         """
-        return self._read_base(self._publish(rows, [], portion, check), rows)
+        version = self._publish(rows, [], based_on or self._last_read or self.state(), portion, check)
+        self._last_read = None
+        return self._read_base(version, rows)
 
     def fold(self) -> None:
         """Fold the changes, and the newest bases up to twice their size, into a new base."""
-        state = self._state()
+        state = self.state()
         kept, folded = list(state.bases), list(state.changes)
         size = sum(part.size() for part in folded)
         while kept and kept[-1].size() <= 2 * size:
             size += kept[-1].size()
             folded.append(kept.pop())
         rows = self._merged(folded)
-        self._publish(rows if kept else self._live(rows), kept)
+        self._publish(rows if kept else self._live(rows), kept, state)
 
     def unused_versions(self) -> list[SharedPath]:
         """The folders that the table no longer needs, and that can go once their readers have finished."""
-        state = self._state()
+        state = self.state()
         needed = {base.parent.name for base in state.bases}
         return [self.versions.path / name for name in self.versions.names()[:-1] if name not in needed]
 
@@ -117,23 +132,35 @@ class KeyedTable:
     def _merged(self, parts: list[SharedPath], where: Column | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.columns)
-        rows = self._scan(self.versions.path, parts, self.columns)
-        if where is not None:
-            rows = rows.where(where)
-        if len(parts) > 1:
-            rows = rows.groupBy(*self.keys).agg(*self.merges)
-        return rows.select(*self.columns.names)
+
+        def scan(some: list[SharedPath]) -> DataFrame:
+            rows = self._scan(self.versions.path, some, self.columns)
+            return (rows if where is None else rows.where(where)).select(*self.columns.names)
+
+        def merge(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self.keys).agg(*self.merges).select(*self.columns.names)
+
+        if len(parts) == 1:
+            return scan(parts)
+        oldest, newer = scan(parts[:1]), scan(parts[1:])
+        if fits_broadcast(oldest) or not fits_broadcast(newer):
+            return merge(scan(parts))
+        # Few keys have changed, so the bulk of the table is read past them without a shuffle.
+        changed = [oldest[key].eqNullSafe(newer[key]) for key in self.keys]
+        touched = merge(oldest.join(newer, changed, "left_semi").union(newer))
+        return oldest.join(newer, changed, "left_anti").union(touched)
 
     def _publish(
         self,
         base: DataFrame | None,
         older_bases: list[SharedPath],
+        based_on: TableState,
         portion: Portion | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> SharedPath:
         manifest = {
             "older_bases": [older.parent.name for older in older_bases],
-            "applied": self._state().applied | ({portion.writer: portion.number} if portion else {}),
+            "applied": based_on.applied | ({portion.writer: portion.number} if portion else {}),
             "properties": self.properties,
         }
 
@@ -143,6 +170,8 @@ class KeyedTable:
             if check:
                 check(self._read_base(draft, base))
             (draft / _MANIFEST).write_text(json.dumps(manifest))
+            if self.state().parts() != based_on.parts():
+                raise ConcurrentChangeError(f"{self.versions.path} was changed meanwhile; read it again and repeat")
 
         return self.versions.publish(write)
 
@@ -151,7 +180,7 @@ def _base_of(version: SharedPath) -> SharedPath:
     return PortionFolder(version.spark, version).folder_of(_BASE)
 
 
-class _State:
+class TableState:
     """What a table consists of at one moment."""
 
     def __init__(self, versions: Versions):
@@ -171,6 +200,9 @@ class _State:
                     self.changes.append(version.folder_of(portion))
                     self.applied[portion.writer] = portion.number
 
+    def parts(self) -> list[str]:
+        return [str(part) for part in self.bases + self.changes]
+
 
 def sums_of(columns: StructType, keys: Sequence[str]) -> list[Column]:
     """Merges that add a change to what its key has."""

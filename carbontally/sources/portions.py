@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from carbontally.schemas import TEXT, schema
 from carbontally.sources.files import SharedPath
 from carbontally.sources.readers import no_rows
 
@@ -104,35 +104,37 @@ class AppendTable(PortionFolder):
         """All rows, or those that one writer added."""
         return self.read_portions(*self.portions(writer))
 
-    def read_portions(self, *portions: Portion, labeled: bool = False) -> DataFrame:
-        """The rows of these portions; if ``labeled``, each with the name of its ``portion``."""
-        columns = schema(self.columns, portion=TEXT) if labeled else self.columns
+    def read_portions(self, *portions: Portion) -> DataFrame:
         if not portions:
-            return no_rows(self.spark, columns)
-        reader = self.spark.read.schema(columns).options(**{"basePath": str(self.path)} if labeled else {})
-        return reader.parquet(*[str(self.folder_of(portion)) for portion in portions])
+            return no_rows(self.spark, self.columns)
+        return self.spark.read.schema(self.columns).parquet(*[str(self.folder_of(portion)) for portion in portions])
 
 
-class DayIndex:
-    """Knows the days that each portion of a table has rows of, so that a batch opens only those near it.
+class DatedTable(AppendTable):
+    """Notes the days of each portion as it is written, so that a batch opens only the portions of its own days.
 
-    ``day`` gives a row's day as a number. Each portion is scanned for its days once per run.
+    ``day`` gives a row's day as a number. The notes are empty folders ``_days/<day>/<portion>``, made before the
+    portion is published; one whose portion never came does no harm.
     """
 
-    def __init__(self, table: AppendTable, day: Column):
-        self.table = table
+    def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType, day: Column):
+        super().__init__(spark, path, columns)
         self.day = day
-        self._days: dict[Portion, set[int]] = {}
+        self._notes = self.path / "_days"
+
+    def append(self, rows: DataFrame, portion: Portion) -> bool:
+        def write(draft: str) -> None:
+            rows.select(*self.columns.names).write.parquet(draft)
+            for day in distinct_days(self.spark.read.schema(self.columns).parquet(draft), self.day):
+                (self._notes / str(day) / str(portion)).make_folder()
+
+        self._notes.make_folder()
+        return self.write_once(portion, write)
 
     def rows_on(self, days: set[int]) -> DataFrame:
-        unknown = {portion: set() for portion in self.table.portions() if portion not in self._days}
-        if unknown:
-            rows = self.table.read_portions(*unknown, labeled=True)
-            for name, day in rows.select("portion", self.day).distinct().collect():
-                unknown[Portion.parse(name)].add(day)
-            self._days |= unknown
-        near = [portion for portion, own_days in self._days.items() if own_days & days]
-        return self.table.read_portions(*near).where(self.day.isin(sorted(days)))
+        names = {name for day in days for name in (self._notes / str(day)).children()}
+        near = filter(self.has, map(Portion.parse, sorted(names)))
+        return self.read_portions(*near).where(self.day.isin(sorted(days)))
 
 
 def distinct_days(rows: DataFrame, day: Column) -> set[int]:
@@ -140,7 +142,7 @@ def distinct_days(rows: DataFrame, day: Column) -> set[int]:
     return {row[0] for row in rows.select(day).distinct().collect()}
 
 
-class Journal(AppendTable):
+class Journal:
     """Records what a job decided about each ``key`` before any of its ``outputs`` is written.
 
     Several outputs cannot be written in one step. ``deliver`` derives them from a portion of the journal
@@ -158,29 +160,45 @@ class Journal(AppendTable):
         outputs: Sequence[Output],
         day: Column | None = None,
     ):
-        super().__init__(path.spark, path, columns)
+        self.table = AppendTable(path.spark, path, columns) if day is None else DatedTable(path.spark, path, columns, day)
         self.key = key
         self.writer = writer
         self.deliver = deliver
         self.outputs = outputs
-        self._index = None if day is None else DayIndex(self, day)
+
+    def read(self) -> DataFrame:
+        """All decisions so far."""
+        return self.table.read()
 
     def commit_new(self, rows: DataFrame, decide: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Finish an interrupted run, then record and deliver the decisions on the rows whose key is new."""
-        earlier = self.portions(self.writer)
+        """Finish an interrupted run, then record and deliver the decisions on the rows whose key is new.
+
+        The rows are computed once.
+        """
+        earlier = self.table.portions(self.writer)
         portion = Portion(self.writer, earlier[-1].number + 1 if earlier else 0)
-        require_unused(self.outputs, portion, self.path)
-        if earlier:
-            self._finish(earlier[-1])
-            known = self._index.rows_on(distinct_days(rows, self._index.day)) if self._index else self.read()
-            rows = rows.join(known, self.key, "left_anti")
-            if rows.isEmpty():
-                return
-        self.append(decide(rows), portion)
+        require_unused(self.outputs, portion, self.table.path)
+        with ExitStack() as cached:
+            if earlier:
+                self._finish(earlier[-1])
+                rows = self._unseen(rows, cached)
+                if rows.isEmpty():
+                    return
+            self.table.append(decide(rows), portion)
         self._finish(portion)
 
+    def _unseen(self, rows: DataFrame, cached: ExitStack) -> DataFrame:
+        def kept(frame: DataFrame) -> DataFrame:
+            cached.callback(frame.unpersist)
+            return frame.persist()
+
+        if not isinstance(self.table, DatedTable):
+            return kept(rows.join(self.table.read(), self.key, "left_anti"))
+        rows = kept(rows)
+        return rows.join(self.table.rows_on(distinct_days(rows, self.table.day)), self.key, "left_anti")
+
     def _finish(self, portion: Portion) -> None:
-        receipt = self.path / "_delivered" / str(portion)
+        receipt = self.table.path / "_delivered" / str(portion)
         if not receipt.exists():
-            self.deliver(self.read_portions(portion), portion)
+            self.deliver(self.table.read_portions(portion), portion)
             receipt.make_folder()

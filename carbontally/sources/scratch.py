@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +41,17 @@ def stored(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives Spark the rows' true size,
     on which it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    path = str(shared_root(spark).new_temporary_child("step") / "rows")
+    return _written(rows, shared_root(rows.sparkSession).new_temporary_child("step"))
+
+
+@contextmanager
+def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of a block, so that a stream does not leave a table behind for every batch."""
+    with shared_root(rows.sparkSession).working_child("step") as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    path = str(folder / "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -62,7 +62,7 @@ class TotalsTable(KeyedTable):
     def start_from(self, totals: DataFrame) -> TotalsTable:
         """Fill a new table from a copy of the totals; a table that exists is left as it is."""
         if not self.exists():
-            self.sized_for(totals).replace(totals.select(*STORED_TOTALS.names))
+            self.sized_for(totals).replace(totals.select(*STORED_TOTALS.names), based_on=self.state())
         return self
 
     def _bucket(self, organization_id: Column) -> Column:

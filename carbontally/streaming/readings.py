@@ -105,9 +105,9 @@ def keep_overrun_alerts(
     total, baseline = F.col("total_emissions"), F.col("baseline")
 
     def write(changed: DataFrame, portion: Portion) -> None:
-        # A batch touches a few calendar months, and only their baselines need to be shuffled.
+        # A batch touches a few calendar months, and only their baselines need to be read.
         months = [row.month_key for row in changed.select("month_key").distinct().collect()]
-        baselines = year_ago_baselines(stored_totals).where(F.col("month_key").isin(months))
+        baselines = year_ago_baselines(stored_totals, months)
         compared = changed.join(baselines, TOTALS_KEY).withColumn("ratio", total / baseline)
         alerts.apply(compared, portion, live=total - baseline > TOLERANCE)
 

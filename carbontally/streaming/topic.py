@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 from carbontally.functions.clock import DAY, epoch_micros
 from carbontally.functions.numbers import floor_div
 from carbontally.operators.messages import decode, from_ingest, minute_rates
-from carbontally.operators.offsets import from_positions, saved_positions
+from carbontally.operators.offsets import from_positions, group_positions
 from carbontally.operators.reconcile import WRITE_DELAY, with_match
 from carbontally.schemas import LONG, MESSAGE_KEY, READING_KEY, REAL, TIME, schema
 from carbontally.sources.files import SharedPath
 from carbontally.sources.keyed import LatestTable
-from carbontally.sources.portions import AppendTable, DayIndex, Portion, distinct_days
+from carbontally.sources.portions import AppendTable, DatedTable, Portion, distinct_days
 from carbontally.sources.versions import Versions
-from carbontally.streaming.batches import start_batches, trigger
+from carbontally.streaming.batches import start_batches
 
 _log = logging.getLogger(__name__)
 
 _RATES = schema(partition_id=LONG, minute_start=TIME, messages=LONG, invalid=LONG, payload_bytes=LONG)
 _STORED_READINGS = schema(organization_id=LONG, emission_value=REAL, micros=LONG)
 _UNSTORED = schema(partition_id=LONG, message_offset=LONG, organization_id=LONG, emission_value=REAL, micros=LONG)
-_ALL_ROWS = 2**31 - 2
 
 
 def tap(
@@ -40,32 +40,36 @@ def tap(
 
     The positions are saved at the first start. From then on the group's own checkpoint says where it is.
     """
-    spark = messages.sparkSession
-    starts = Versions(spark, SharedPath(spark, state) / f"{group}-start")
-    positions = saved_positions(commits.where(F.col("consumer_group") == group))
-    if not starts.current():
-        starts.publish_rows(positions)
-    positions = spark.read.schema(positions.schema).parquet(str(starts.current()))
+    pending = pending_messages(messages, commits, state, group)
 
     def write(batch: DataFrame, portion: Portion) -> None:
-        if log.append(from_positions(batch, positions), portion):
+        if log.append(batch, portion):
             _log.info("%s passed %d messages", portion, log.read_portions(portion).count())
 
-    return start_batches(messages, group, state, write, [log], interval, cache=False)
+    return start_batches(pending, group, state, write, [log], interval, cache=False)
+
+
+def pending_messages(messages: DataFrame, commits: DataFrame, state: str | SharedPath, group: str) -> DataFrame:
+    """The messages from the positions that the group had when it first started with this ``state``."""
+    starts = Versions(messages.sparkSession, SharedPath(messages.sparkSession, state) / f"{group}-start")
+    if not starts.current():
+        positions = json.dumps(list(group_positions(commits, group).items()))
+        starts.publish(lambda draft: (draft / "positions.json").write_text(positions))
+    return messages.where(from_positions(dict(json.loads((starts.current() / "positions.json").read_text()))))
 
 
 def print_messages(messages: DataFrame, state: str | SharedPath, interval: str | None = None) -> StreamingQuery:
-    """Print every message in full, to check a connection by eye; the progress counts them as ``printed``.
+    """Print every message in full as a line of JSON, to check a connection by eye.
 
-    The console is a single process, so use :func:`tap` for real volumes.
+    Lines are fetched one task's share at a time, so a large batch is slow but needs no more memory. The console
+    is a single process; use :func:`tap` for real volumes.
     """
-    return (
-        messages.observe("printed", F.count("*").alias("messages"))
-        .writeStream.format("console")
-        .options(truncate=False, numRows=_ALL_ROWS, checkpointLocation=f"{state}/console")
-        .trigger(**trigger(interval))
-        .start()
-    )
+
+    def write(batch: DataFrame, _: Portion) -> None:
+        for (line,) in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line)
+
+    return start_batches(messages, "console", state, write, [], interval, cache=False)
 
 
 def rate_table(spark: SparkSession, path: str | SharedPath) -> LatestTable:
@@ -103,16 +107,15 @@ def watch_dual_writes(
     kept in a table, of which a batch opens only the days that its messages can match.
     """
     spark, micros, is_message = messages.sparkSession, F.col("micros"), F.col("is_message")
-    seen = AppendTable(spark, SharedPath(spark, state) / "dual_writes-seen", _STORED_READINGS)
-    by_day = DayIndex(seen, floor_div(micros, DAY))
-    matching_days = F.explode(F.array(by_day.day, floor_div(micros + WRITE_DELAY, DAY)))
+    seen = DatedTable(spark, SharedPath(spark, state) / "dual_writes-seen", _STORED_READINGS, floor_div(micros, DAY))
+    matching_days = F.explode(F.array(seen.day, floor_div(micros + WRITE_DELAY, DAY)))
 
     def write(batch: DataFrame, portion: Portion) -> None:
         seen.append(batch.where(~is_message), portion)
         if unstored.has(portion):
             return
         new_messages, new_rows = batch.where(is_message).select(*_UNSTORED.names), seen.read_portions(portion)
-        later_rows = by_day.rows_on(distinct_days(new_messages, matching_days))
+        later_rows = seen.rows_on(distinct_days(new_messages, matching_days))
         changes = with_match(new_messages, micros, later_rows, MESSAGE_KEY).where(~F.col("matched"))
         if unstored.exists():
             first, last = (F.lit(end).cast("long") for end in new_rows.agg(F.min(micros), F.max(micros)).first())

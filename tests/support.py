@@ -47,7 +47,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def topic_lines(folder: Path) -> list[str]:
     """What a reader without Spark finds in a topic folder."""
-    return sorted(line for file in folder.glob("portion=*/*/part-*") for line in file.read_text().splitlines())
+    return sorted(line for file in folder.glob("portion=*/part-*") for line in file.read_text().splitlines())
 
 
 def plan_of(rows: DataFrame) -> str:

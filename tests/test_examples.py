@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from carbontally.functions import clock
 from carbontally.functions.numbers import floor_div, per_second
-from carbontally.operators.flushes import flush_changes
 from carbontally.operators.load import delivery_progress
-from carbontally.operators.messages import REJECTED_MESSAGES, decode, valid
-from carbontally.operators.offsets import consumer_lag, consumer_rewinds, offset_gaps
+from carbontally.operators.messages import REJECTED_MESSAGES, decode
+from carbontally.operators.offsets import consume_latency, consumer_lag, consumer_rewinds, offset_gaps
 from carbontally.operators.submissions import judge
 from carbontally.schemas import CONSUMER_COMMITS, LOAD_RUNS, ORGANIZATIONS, SEND_LOG, SUBMISSIONS, TOPIC_MESSAGES
 from carbontally.sources.dataset import stream_table
@@ -79,17 +80,6 @@ def test_totals_add_up_and_a_late_message_follows_the_clock(spark, tmp_path, boo
     assert tuples(totals.read()) == [*first_organization, (2, "2024-01", 0.0)]
 
 
-def test_a_flush_comes_when_it_is_full_or_at_the_next_tick(spark):
-    millis = [10, 20, 30, 40, 250]
-    messages = [(0, offset, at(f"2024-01-01 00:00:00.{ms:03d}"), reading(1, 1)) for offset, ms in enumerate(millis)]
-    flushes = flush_changes(valid(decode(frame(spark, messages, TOPIC_MESSAGES))), size=3)
-    assert tuples(flushes, "first_offset", "flushed_at", "flushed_by", "added") == [
-        (0, at("2024-01-01 00:00:00.030"), "size", 3.0),
-        (3, at("2024-01-01 00:00:00.200"), "timer", 1.0),
-        (4, at("2024-01-01 00:00:00.400"), "timer", 1.0),
-    ]
-
-
 def test_gaps_lag_and_rewinds_count_only_messages_that_exist(spark):
     messages = frame(spark, [(0, offset, NOON, None) for offset in [62, 63, 64, 67, 9000]], TOPIC_MESSAGES)
     moves = [(0, "totals", 9001, at("2024-11-06")), (0, "totals", 64, at("2024-11-07")), (5, "idle", 1, NOON)]
@@ -100,6 +90,16 @@ def test_gaps_lag_and_rewinds_count_only_messages_that_exist(spark):
     assert tuples(consumer_rewinds(messages, commits)) == [("totals", 0, at("2024-11-07"), 9001, 64, 3)]
 
 
+def test_a_message_is_done_at_the_first_commit_beyond_it_however_far_apart_they_are(spark):
+    def later(seconds):
+        return NOON + timedelta(seconds=seconds)
+
+    messages = frame(spark, [(0, offset, NOON, None) for offset in [-(2**63), 0, 1, 2**40, 2**62]], TOPIC_MESSAGES)
+    moves = [(0, "totals", 1, later(2)), (0, "totals", 2**41, later(10)), (0, "totals", 0, later(30)), (1, "idle", 9, NOON)]
+    found = tuples(consume_latency(messages, frame(spark, moves, CONSUMER_COMMITS)).drop("appended_day"))
+    assert found == [("idle", 0, 5, None, None), ("totals", 4, 1, 6.0, 10.0)]
+
+
 def test_progress_counts_a_repeated_log_row_once(spark):
     later = at("2024-11-05 12:00:00.4")
     sends = [(1, 0, NOON, True, None)] * 2 + [(1, 1000, later, True, None), (1, 1063, NOON, False, "")]

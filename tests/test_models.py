@@ -127,4 +127,18 @@ def test_planted_replays_and_load_traffic_are_found(spark):
 
 def test_few_stored_totals_are_flagged(spark, medium_dir):
     verdicts = dict(learning.anomalous_months(spark, medium_dir).groupBy("verdict").count().collect())
-    assert 0 < verdicts["doubled"] + verdicts["inflated"] < 0.05 * verdicts["normal"]
+    assert 0 < verdicts["doubled"] + verdicts["inflated"] < 0.05 * (verdicts["normal"] + verdicts["undecidable"])
+
+
+def test_damage_planted_in_the_given_totals_is_found_or_called_undecidable(spark, data_root):
+    draw = F.pmod(F.xxhash64("organization_id", "month_key"), F.lit(100))
+    factor = F.when(draw == 0, 2).when(draw == 1, 10).otherwise(1)
+    totals = read_table(spark, str(data_root / "sf0.1"), "stored_totals")
+    scored = anomalous_months(totals.withColumn("total_emissions", F.col("total_emissions") * factor))
+    rows = tuples(scored.where("verdict <> 'unscored' AND month_key < '2024-10'"), factor, "decidable", "verdict")
+
+    def share(verdicts, planted, only_decidable=False):
+        return fmean(verdict in verdicts for times, decidable, verdict in rows if times == planted and decidable >= only_decidable)
+
+    assert share(["doubled"], 2, only_decidable=True) > 0.5 and share(["normal"], 2) < 0.08
+    assert share(["inflated"], 10) > 0.7 and share(["doubled", "inflated"], 1) < 0.015

@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from carbontally.operators.series import year_ago_baselines
 from carbontally.plans import load, readings, register, series, topic, totals
+from carbontally.sources.dataset import read_tables
+from carbontally.sources.totals_table import TotalsTable
+from carbontally.streaming.topic import pending_messages
 from tests.support import plan_of
 
 # Each query with the most shuffles that it may take, and the columns that it must not read.
@@ -47,6 +51,24 @@ def test_the_topics_time_span_reaches_the_scan_of_the_raw_table(spark, small_dir
     assert "GreaterThanOrEqual(recorded_at" in filters and "LessThanOrEqual(recorded_at" in filters
 
 
+def test_a_years_baselines_and_saved_positions_reach_the_scans(spark, small_dir, tmp_path):
+    stored, messages, commits = read_tables(spark, small_dir, "stored_totals", "topic_messages", "consumer_commits")
+    (filters,) = scan_details(year_ago_baselines(stored, ["2024-11", "2025-01"]), "PushedFilters")
+    assert "In(month_key, [2023-11,2024-01])" in filters
+    (filters,) = scan_details(pending_messages(messages, commits, str(tmp_path), "tap"), "PushedFilters")
+    assert "GreaterThanOrEqual(message_offset" in filters
+
+
+def test_the_month_range_reads_a_partitioned_source_in_place(spark, small_dir, tmp_path):
+    TotalsTable(spark, str(tmp_path / "stored_totals.parquet")).start_from(*read_tables(spark, small_dir, "stored_totals"))
+    rows = totals.org_month_range(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows.count() > 0 and not (tmp_path / "out").exists()
+
+
+def test_decoded_messages_are_not_parsed_a_second_time(spark, small_dir):
+    assert "parseJson" not in plan_of(topic.decode_messages(spark, small_dir))
+
+
 def test_heavy_organizations_decodes_the_topic_once(spark, small_dir):
     rows = topic.heavy_organizations(spark, small_dir)
     rows.collect()

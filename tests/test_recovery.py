@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from carbontally.jobs.ingest import Ingest
 from carbontally.jobs.raw_table import import_lines
 from carbontally.jobs.totals import catch_up
-from carbontally.operators.flushes import FEED
 from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.plans import (
     ingestion,
@@ -36,17 +35,17 @@ from carbontally.schemas import TABLES
 from carbontally.sources.database import in_process_database
 from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_tables, stream_table
-from carbontally.sources.portions import AppendTable, LostPositionError, Portion
+from carbontally.sources.portions import AppendTable, LostPositionError
 from carbontally.sources.raw_table import RawTable
 from carbontally.sources.readers import stream_files
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
 from carbontally.streaming.batches import start_batches
 from carbontally.streaming.readings import keep_sessions, session_table
-from carbontally.streaming.totals import CLOCKS, FLUSHED_TOTALS, keep_totals, rebuild_totals
+from carbontally.streaming.totals import CLOCKS, FEED, FLUSHED_TOTALS, keep_totals, rebuild_totals
 from tests.awkward import NOON
 from tests.compare import assert_matches_sql, run_sql
-from tests.support import Stop, land, run_with_stops, stopping, topic_lines, tuples
+from tests.support import Stop, frame, land, run_with_stops, stopping, topic_lines, tuples
 
 
 class Feeder:
@@ -108,7 +107,7 @@ def test_totals_consumer_counts_and_quarantines_each_message_once(spark, awkward
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
     assert_matches_sql(feeder.run(spark, streams.monthly_totals_stream), streams_sql.MONTHLY_TOTALS_STREAM, awkward_dir)
     quarantined = AppendTable(spark, str(feeder.out / "quarantine"), REJECTED_MESSAGES).read()
-    invalid = f"SELECT {', '.join(REJECTED_MESSAGES.names)} FROM {DECODED} WHERE reason <> 'ok'"
+    invalid = f"SELECT {', '.join(TABLES['topic_messages'].names)}, reason, false AS beyond_limits FROM {DECODED} WHERE reason <> 'ok'"
     assert_matches_sql(quarantined, invalid, awkward_dir)
 
 
@@ -145,7 +144,7 @@ def test_ingest_and_import_into_a_database_equal_those_into_files(spark, small_d
         assert list(map(tuples, in_database)) == list(map(tuples, in_files))
 
 
-def test_feed_ends_with_each_total_and_never_flushes_too_many(spark, awkward_dir, tmp_path):
+def test_feed_ends_with_each_total_and_flushes_once_per_file(spark, awkward_dir, tmp_path):
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
     feed = feeder.run(spark, streams.totals_flush_stream)
     assert feed.columns == FEED.names
@@ -156,8 +155,7 @@ def test_feed_ends_with_each_total_and_never_flushes_too_many(spark, awkward_dir
     table = TotalsTable(spark, str(feeder.out / "totals"), FLUSHED_TOTALS).read().select(*newest.columns)
     for rows in (newest, table):
         assert_matches_sql(rows, streams_sql.REBUILD_TOTALS_FROM_TOPIC, awkward_dir)
-    flushes = feed.groupBy("partition_id", "first_offset", "flushed_by").sum("messages")
-    assert all((size == 1000) == (cause == "size") and size <= 1000 for _, _, cause, size in tuples(flushes))
+    assert tuples(feed.select("flush_no").distinct()) == [(0,), (1,)]
 
 
 def test_streamed_ingest_keeps_topic_and_raw_table_in_step(spark, awkward_dir, tmp_path):
@@ -227,10 +225,51 @@ def test_catching_up_in_portions_equals_catching_up_at_once(spark, small_dir, tm
     table = TotalsTable(spark, str(tmp_path)).start_from(stored)
     new = emissions.where(f"recorded_at >= TIMESTAMP_NTZ '{totals.COPIED_AT}'")
     for number in [0, 1, 1, 2, 0]:
-        catch_up(table, new.where(F.col("emission_id") % 3 == number), Portion("late", number))
+        catch_up(table, new.where(F.col("emission_id") % 3 == number), tmp_path / "_journal")
     assert_matches_sql(table.read(), f"SELECT * EXCLUDE (outcome) FROM ({totals_sql.ADDITIVE_UPSERT})", small_dir)
 
 
+def test_catching_up_again_adds_just_the_new_readings_and_writes_just_their_keys(spark, tmp_path):
+    land(tmp_path, "stored_totals", [(1, "2024-11", 1.0), (2, "2024-11", 2.0)])
+    land(tmp_path, "emissions", [(10, 1, NOON, 10.0), (11, 3, NOON, 30.0)])
+    totals.additive_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    before = set(tmp_path.glob("out/totals/**/*.parquet"))
+    land(tmp_path, "emissions", [(5, 2, NOON, 1e6), (12, 4, NOON, 0.0)])
+    found = tuples(totals.additive_upsert(spark, str(tmp_path), str(tmp_path / "out")).drop("month_key"))
+    assert found == [(1, 11.0, "kept"), (2, 1e6 + 2, "updated"), (3, 30.0, "kept"), (4, 0.0, "inserted")]
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("out/totals/**/*.parquet")) - before) == 2
+
+
+def test_a_restarted_ingest_opens_no_old_rows_of_other_days(spark, tmp_path):
+    def ingest(number, day):
+        job = Ingest(spark, tmp_path / "ingest", FolderTopic(spark, tmp_path / "topic"), RawTable(spark, tmp_path / "raw"))
+        body = '{"organizationId":1,"value":1}'
+        submissions = frame(spark, [(number, NOON + timedelta(days=day), body)] * 2, TABLES["submissions"])
+        job.run(submissions, frame(spark, [(1, "name", NOON)], TABLES["organizations"]))
+        return job.raw
+
+    ingest(1, 0)
+    # Deliberate damage, so that any attempt to read these files fails.
+    for file in tmp_path.glob("**/*.parquet"):
+        file.write_bytes(b"damaged")
+    ingest(2, 1)
+    raw = ingest(2, 1)
+    assert tuples(raw.read_portions(*raw.portions()[1:]), "emission_id", "source_id") == [(2, 2)]
+
+
+def test_a_second_rebuild_leaves_each_reject_once(spark, small_dir, tmp_path):
+    for _ in range(2):
+        streams.rebuild_totals_from_topic(spark, small_dir, str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("partition_id", "message_offset")
+    assert_matches_sql(quarantined, f"SELECT partition_id, message_offset FROM {DECODED} WHERE reason <> 'ok'", small_dir)
+
+
+def test_load_events_are_returned_as_published_whatever_the_later_seed(spark, small_dir, tmp_path):
+    load.publish_load_events(spark, small_dir, str(tmp_path), seed=1)
+    again = load.publish_load_events(spark, small_dir, str(tmp_path), seed=2)
+    assert [payload for (payload,) in tuples(again, "payload")] == topic_lines(tmp_path / "topic")
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [(totals.repair_totals, totals_sql.REPAIR_TOTALS), (totals.additive_upsert, totals_sql.ADDITIVE_UPSERT)],
@@ -242,7 +281,7 @@ def test_a_stop_before_publishing_leaves_the_totals_as_they_were(spark, small_di
         query(spark, small_dir, str(tmp_path))
     table = TotalsTable(spark, str(tmp_path / "totals"))
     assert_matches_sql(table.read(), totals_sql.PARTITION_TOTALS_TABLE, small_dir)
-    assert not list((tmp_path / "totals" / "_drafts").iterdir())
+    assert not list(tmp_path.glob("**/_drafts/*"))
     assert_matches_sql(query(spark, small_dir, str(tmp_path)), statement, small_dir)
 
 

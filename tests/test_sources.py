@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import time
+from datetime import datetime, timezone
 from unittest import mock
 
 import pytest
@@ -18,14 +20,14 @@ from carbontally.sources import scratch
 from carbontally.sources.database import Database, in_process_database, with_retries
 from carbontally.sources.database_tables import DatabaseTotals
 from carbontally.sources.dataset import read_table
-from carbontally.sources.keyed import LatestTable
-from carbontally.sources.portions import AppendTable, DayIndex, Portion
+from carbontally.sources.keyed import ConcurrentChangeError, LatestTable
+from carbontally.sources.portions import AppendTable, DatedTable, Portion
 from carbontally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_publishing_load
-from carbontally.streaming.totals import FLUSHED_TOTALS, keep_totals
+from carbontally.streaming.totals import FEED, FLUSHED_TOTALS, feed_flushes, keep_totals
 from tests.awkward import NOON
-from tests.support import at, frame, plan_of, tuples
+from tests.support import Stop, at, frame, plan_of, stopping, tuples
 
 NOTES = schema(key=LONG, note=TEXT)
 
@@ -97,13 +99,69 @@ def test_small_changes_are_folded_without_rewriting_a_large_base(spark, tmp_path
 
 
 def test_only_portions_with_rows_of_the_wanted_days_are_opened(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), NOTES)
-    index = DayIndex(table, F.col("key"))
     for number, days in enumerate([[1, 2], [], [3], [2, 9]]):
+        table = DatedTable(spark, str(tmp_path), NOTES, F.col("key"))
         table.append(frame(spark, [(day, str(number)) for day in days], NOTES), Portion("a", number))
-        rows = index.rows_on({2, 5})
+    with stopping(before_publishing=True), pytest.raises(Stop):
+        table.append(frame(spark, [(2, "lost")], NOTES), Portion("a", 4))
+    rows = table.rows_on({2, 5})
     assert tuples(rows) == [(2, "0"), (2, "3")] and len({file.split("/")[-2] for file in rows.inputFiles()}) == 2
-    assert tuples(index.rows_on(set())) == []
+    assert tuples(table.rows_on(set())) == []
+
+
+def test_a_replacement_that_missed_a_change_is_refused(spark, tmp_path):
+    table, consumer = TotalsTable(spark, str(tmp_path)), TotalsTable(spark, str(tmp_path))
+    table.start_from(frame(spark, [(1, "2024-01", 1.0)], STORED_TOTALS))
+    stale = table.read()
+    consumer.add(frame(spark, [(1, "2024-01", 10.0)], STORED_TOTALS), Portion("a"))
+    with pytest.raises(ConcurrentChangeError):
+        table.replace(stale)
+    assert tuples(table.replace(table.read())) == [(1, "2024-01", 11.0)] and table.has(Portion("a"))
+
+
+def test_a_change_that_is_overtaken_by_a_replacement_is_added_to_it(spark, tmp_path):
+    table, consumer = TotalsTable(spark, str(tmp_path)), TotalsTable(spark, str(tmp_path))
+    table.start_from(frame(spark, [(1, "2024-01", 1.0)], STORED_TOTALS))
+    writer, replacements = consumer._writer, [frame(spark, [(1, "2024-01", 2.0)], STORED_TOTALS)]
+
+    def overtaken(rows):
+        if replacements:
+            table.replace(replacements.pop())
+        return writer(rows)
+
+    with mock.patch.object(consumer, "_writer", overtaken):
+        consumer.add(frame(spark, [(1, "2024-01", 10.0)], STORED_TOTALS), Portion("a"))
+    assert tuples(table.read()) == [(1, "2024-01", 12.0)]
+
+
+def test_a_few_changes_are_merged_in_without_shuffling_the_table(spark, tmp_path):
+    table = TotalsTable(spark, str(tmp_path))
+    table.start_from(spark.range(50_000).selectExpr("id organization_id", "'2024-01' month_key", "sqrt(id) total_emissions"))
+    table.add(frame(spark, [(4, "2024-01", 1.0), (-1, "2024-01", 5.0)], STORED_TOTALS), Portion("a"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        rows = table.read()
+        assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti", plan_of(rows))
+        assert rows.count() == 50_001 and tuples(rows.where("organization_id IN (-1, 4, 9)"), "total_emissions") == [(3,), (3,), (5,)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_flush_makes_totals_visible_while_the_stream_runs(spark, tmp_path):
+    feed, totals = AppendTable(spark, str(tmp_path / "feed"), FEED), TotalsTable(spark, str(tmp_path / "totals"), FLUSHED_TOTALS)
+    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    query = feed_flushes(topic.stream(), feed, totals, quarantine, str(tmp_path / "state"))
+    try:
+        for number, who in enumerate([1, 2, 1]):
+            sent = datetime.now(timezone.utc).replace(tzinfo=None)
+            topic.publish(frame(spark, [(0, 0, NOON, f'{{"organizationId":{who},"value":5}}')], TOPIC_MESSAGES), Portion("a", number))
+            wait_until(lambda: feed.read().count() > number)
+            *_, (flushed_at, *newest) = tuples(feed.read(), "flushed_at", *STORED_TOTALS.names)
+            assert query.isActive and sent < flushed_at and tuple(newest) in tuples(totals.read(), *STORED_TOTALS.names)
+    finally:
+        query.stop()
+    assert tuples(feed.read(), "organization_id", "added", "total_emissions") == [(1, 5.0, 5.0), (1, 5.0, 10.0), (2, 5.0, 5.0)]
 
 
 def test_one_organization_is_read_from_one_bucket(spark, small_dir, tmp_path):
@@ -153,6 +211,7 @@ def test_kafka_settings_and_records(spark):
         "maxRecordsPerPartition": "2000000",
         "minPartitions": "64",
     }
+    assert topic.starting_at({1: 40}).read_options(1)["startingOffsets"] == '{"emissions": {"0": -2, "1": 40, "2": -2}}'
     assert topic.write_options()["topic"] == "emissions"
     records = spark.sql("VALUES (2, 7L, timestamp_seconds(60), binary('{}')) AS t(partition, offset, timestamp, value)")
     assert tuples(from_kafka_records(records)) == [(2, 7, at("1970-01-01 00:01"), "{}")]

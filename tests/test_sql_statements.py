@@ -42,6 +42,8 @@ def test_only_queries_without_a_fixed_result_lack_a_statement():
         "approx_active_organizations",
         "publish_load_events",
         "load_test_totals",
+        "totals_flush_stream",
+        "topic_round_trip",
         "forecast_monthly_totals",
         "cluster_reporting_habits",
         "anomalous_months",
