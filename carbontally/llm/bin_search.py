@@ -1,7 +1,8 @@
 """Pack one group of lengths into bins: best-fit decreasing, improved by a swap-based local search.
 
 The search raises the sum of squared fills. That sum grows whenever load goes from an emptier bin to a fuller one,
-so it rewards each step towards an empty bin, where the count of bins would reward only the last.
+so it rewards each step towards an empty bin, where the count of bins would reward only the last. When no exchange
+raises it, an emptier bin may trade one item for two of the same total, since small items are easier to place.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 
 _IDLE_PASSES = 2
+_NEIGHBOURHOOD = 600
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -33,13 +35,13 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 class _Search:
-    """The underfull bins, with every load that each could give up: nothing, one item or two."""
+    """The bins, with every load that each could give up: nothing, one item or two."""
 
     def __init__(self, bins: list[list[int]], lengths: list[int], capacity: int):
         self.bins, self.lengths, self.capacity = bins, lengths, capacity
         self.fills = np.array([sum(lengths[item] for item in items) for items in bins])
         self.offers: dict[int, dict[int, tuple[int, ...]]] = {}
-        self.owners = self.loads = np.zeros(0, np.int64)
+        self.owners = self.loads = self.sizes = np.zeros(0, np.int64)
         self._index(list(range(len(bins))))
 
     def _offers_of(self, items: list[int]) -> dict[int, tuple[int, ...]]:
@@ -53,23 +55,24 @@ class _Search:
     def _index(self, changed: list[int]) -> None:
         for number in changed:
             self.offers.pop(number, None)
-            if 0 < self.fills[number] < self.capacity:
+            if self.bins[number]:
                 self.offers[number] = self._offers_of(self.bins[number])
-        fresh = [(number, load) for number in changed for load in self.offers.get(number, ())]
-        owners, loads = np.array(fresh, np.int64).reshape(-1, 2).T
+        fresh = [(own, load, len(items)) for own in changed for load, items in self.offers.get(own, {}).items()]
         stays = ~np.isin(self.owners, changed, kind="sort")
-        self.owners, self.loads = np.append(self.owners[stays], owners), np.append(self.loads[stays], loads)
+        old = np.stack([self.owners, self.loads, self.sizes])[:, stays]
+        self.owners, self.loads, self.sizes = np.hstack([old, np.array(fresh, np.int64).reshape(-1, 3).T])
         self.limits = self.loads + self.capacity - self.fills[self.owners]
 
     def drain(self, donor: int) -> bool:
-        """Make the move or exchange out of ``donor`` that raises the sum of squares most, if any does."""
+        """Make the move or exchange out of ``donor`` that raises the sum of squares most, or else an even trade."""
         best_gain, best = 0, None
-        for given in self.offers.get(donor, ()):
-            fitting = np.flatnonzero((self.loads < given) & (given <= self.limits))
+        for given, items in self.offers.get(donor, {}).items():
+            fitting = np.flatnonzero((self.loads <= given) & (given <= self.limits))
             fitting = fitting[self.owners[fitting] != donor]
             if len(fitting):
-                moved = given - self.loads[fitting]
-                gains = moved * (self.fills[self.owners[fitting]] + moved - self.fills[donor])
+                moved, lead = given - self.loads[fitting], self.fills[self.owners[fitting]] - self.fills[donor]
+                splits = (moved == 0) & (lead > 0) & (self.sizes[fitting] > len(items))
+                gains = 2 * moved * (lead + moved) + splits
                 if gains.max() > best_gain:
                     best_gain, best = gains.max(), (given, fitting[gains.argmax()])
         if best is None:
@@ -85,9 +88,15 @@ class _Search:
         return True
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+def _fewest(bins: list[list[int]], lengths: list[int], capacity: int) -> int:
+    """A number of bins that no packing of these items can go below."""
+    sizes = [lengths[item] for items in bins for item in items]
+    return max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
+
+
+def _searched(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Drain the emptiest bins first, until no packing could have fewer or some passes have emptied none."""
-    fewest = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    fewest = _fewest(bins, lengths, capacity)
     if len(bins) <= fewest:
         return bins
     search = _Search([list(items) for items in bins], lengths, capacity)
@@ -95,7 +104,24 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
     while used > fewest and idle < _IDLE_PASSES:
         idle += 1
         for donor in sorted(search.offers, key=search.fills.__getitem__):
-            while used > fewest and search.drain(donor):
+            while used > fewest and search.fills[donor] < capacity and search.drain(donor):
                 if not search.bins[donor]:
                     used, idle = used - 1, 0
     return [items for items in search.bins if items]
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
+    """The same items in no more bins, and mostly in fewer.
+
+    A step looks at every bin in reach, so bins of all fills are dealt into neighbourhoods that are searched one by
+    one. A last search joins the emptiest bins that those leave.
+    """
+
+    def by_fill(some: list[list[int]]) -> list[list[int]]:
+        return sorted(some, key=lambda items: sum(lengths[item] for item in items))
+
+    if len(bins) <= _fewest(bins, lengths, capacity):
+        return bins
+    bins, count = by_fill(bins), -(-len(bins) // _NEIGHBOURHOOD)
+    bins = by_fill([items for first in range(count) for items in _searched(bins[first::count], lengths, capacity)])
+    return _searched(bins[:_NEIGHBOURHOOD], lengths, capacity) + bins[_NEIGHBOURHOOD:]
