@@ -41,10 +41,15 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str | SharedPath)
     digests = stored(keyed.select("doc_id", "digest", "row", n_bytes))
 
     known = spark.read.schema(CACHE_SCHEMA).parquet(folder)
-    misses = stored(digests.groupBy("digest").agg(F.min("row").alias("row")).join(known, "digest", "left_anti"))
+    rows = digests.groupBy("digest", "row").count()
+    firsts = rows.groupBy("digest").agg(F.min("row").alias("row"), F.min_by("count", "row").alias("count"))
+    misses = stored(firsts.join(known, "digest", "left_anti"))
     if not misses.isEmpty():
         wanted = misses.select(F.xxhash64("digest", "row").alias("wanted"))
         texts = keyed.join(broadcast_if_few(wanted), F.xxhash64("digest", "row") == F.col("wanted"), "left_semi")
+        if not misses.where(F.col("count") > 1).isEmpty():
+            # Copies that also share their id can only be told apart by a shuffle.
+            texts = texts.dropDuplicates(["digest"])
         counted = texts.select("digest", per_text(partial(_count, tokenizer), "bigint").alias("n_tokens"))
         counted.write.mode("append").parquet(folder)
 
