@@ -44,6 +44,8 @@ def smallest_reachable(links: DataFrame, links_per_task: int = 200_000) -> DataF
     ties = contracted.toDF("doc_id", "left").join(groups.toDF("doc_id", "right"), "doc_id")
     names = connected_components(ties.select("left", "right").distinct())
     smallest = stored(names.groupBy("component").agg(F.min("node").alias("smallest")))
-    renamed = stored(lookup(names, smallest, ["component"], "inner", ["node"]).select(F.col("node").alias("group"), "smallest"))
+    renamed = stored(
+        lookup(names, smallest, ["component"], "inner", ["node"]).select(F.col("node").alias("group"), "smallest")
+    )
     final = lookup(groups, renamed, ["group"], "left", ["doc_id"])
     return stored(final.select("doc_id", F.coalesce("smallest", "group").alias("group")))

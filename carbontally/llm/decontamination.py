@@ -33,7 +33,7 @@ _PASSAGE = "first_word bigint, words array<bigint>, seeds array<bigint>"
 
 @dataclass(frozen=True)
 class _HashFilter:
-    """A Bloom filter of at most 32 MiB with two bits in one cell per hash. What it lets through wrongly, a join drops."""
+    """A Bloom filter of at most 32 MiB, with two bits of one cell per hash. A join drops its false hits."""
 
     cells: Broadcast
 
@@ -70,7 +70,8 @@ def _count_words(wanted: _HashFilter, batches: Iterator[pa.RecordBatch]) -> Iter
             words = Words.terms(texts)
             chosen = wanted.passes(words.vocabulary_hashes)
             times = np.bincount(words.codes, minlength=len(chosen))
-            hashes = pa.concat_arrays([pa.array(words.vocabulary_hashes[chosen].view(np.int64)), pa.nulls(1, pa.int64())])
+            found = pa.array(words.vocabulary_hashes[chosen].view(np.int64))
+            hashes = pa.concat_arrays([found, pa.nulls(1, pa.int64())])
             yield pa.record_batch([hashes, np.append(times[chosen], len(words.codes))], ["word", "times"])
 
 
@@ -81,7 +82,8 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, max_chance: float) -> DataFra
     since an item that leaked a million times would look commonplace.
     """
     places = items.select("item", F.posexplode("item_words").alias("place", "word"))
-    counts = docs.select("text").mapInArrow(partial(_count_words, _HashFilter.of(places.select("word"))), "word bigint, times bigint")
+    wanted = _HashFilter.of(places.select("word"))
+    counts = docs.select("text").mapInArrow(partial(_count_words, wanted), "word bigint, times bigint")
     counts = stored(counts.groupBy("word").agg(F.sum("times").alias("times")))
     corpus_words = counts.where(F.col("word").isNull()).agg(F.sum("times")).first()[0] or 0
 
@@ -112,7 +114,11 @@ def _passages(wanted: _HashFilter, texts: pa.Array) -> pa.ListArray:
         text_start, text_end = words.bounds[owners[first] : owners[first] + 2]
         low = max(starts[first] - _MARGIN_WORDS, text_start)
         high = min(starts[end - 1] + _SEED_WORDS + _MARGIN_WORDS, text_end)
-        passage = {"first_word": low - text_start, "words": words.hashes[low:high].view(np.int64), "seeds": hashes[first:end]}
+        passage = {
+            "first_word": low - text_start,
+            "words": words.hashes[low:high].view(np.int64),
+            "seeds": hashes[first:end],
+        }
         found[owners[first]].append(passage)
     longs = pa.list_(pa.int64())
     return pa.array(found, pa.list_(pa.struct({"first_word": pa.int64(), "words": longs, "seeds": longs})))
@@ -147,7 +153,11 @@ def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, verbatim_words: int = 13, max_chance: float = 1e-7
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_similarity: float = 0.5,
+    verbatim_words: int = 13,
+    max_chance: float = 1e-7,
 ) -> DataFrame:
     """One row per passage and test item that it holds.
 
@@ -189,16 +199,17 @@ def find_leaks(
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row of ``docs``: ``contaminated``, its ``n_items``, and the ``similarity`` and ``item_id`` of the closest.
+    """For each row of ``docs``: ``contaminated``, ``n_items``, and the closest one's ``similarity`` and ``item_id``.
 
     Of equally close items the smallest id is named. A clean document has 0 items, similarity 0 and no item.
     """
-    closest = F.min_by("item_id", F.struct(-F.col("similarity"), "item_id"))
     found = leaks.groupBy("doc_id").agg(
-        F.size(F.collect_set("item_id")).alias("n_items"), F.max("similarity").alias("similarity"), closest.alias("item_id")
+        F.size(F.collect_set("item_id")).alias("n_items"),
+        F.max("similarity").alias("similarity"),
+        F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
     )
-    flagged = docs.select("doc_id").join(found, "doc_id", "left").withColumn("contaminated", F.col("n_items").isNotNull())
-    return flagged.select("doc_id", "contaminated", "n_items", "similarity", "item_id").fillna(0, ["n_items", "similarity"])
+    rows = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items", "similarity"])
+    return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity", "item_id")
 
 
 def keep_uncontaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:

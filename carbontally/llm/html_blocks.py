@@ -22,7 +22,9 @@ _BLOCK = set(
     " tfoot th thead tr ul".split()
 )
 _CLOSED_BY_SIBLING = set("dd dt li td th".split())
-_HIDDEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_HIDDEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CHROME = set("aside dialog footer form header menu nav".split())
 _CHROME_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 # Words in a class or id by which sites mark what surrounds an article.
@@ -42,7 +44,8 @@ def _named_as_chrome(names: str) -> bool:
 
 
 def _zone(tag: str, attributes: dict[str, str | None], around: int) -> int:
-    if around == HIDDEN or tag in _HIDDEN or "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""):
+    is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
+    if around == HIDDEN or tag in _HIDDEN or is_hidden:
         return HIDDEN
     role = attributes.get("role")
     if tag == "main" or role == "main":

@@ -109,14 +109,17 @@ def _candidate_spans(votes: DataFrame) -> DataFrame:
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Rows are told apart by id and text, so null and repeated ids need no care."""
-    return docs.select("doc_id", "text", F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("key"))
+    key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    return docs.select("doc_id", "text", key.alias("key"))
 
 
 def _verified_spans(docs: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
     table, gram_sizes = _template_table(docs.sparkSession, templates)
     candidates = stored(_candidate_spans(_votes(docs, table, gram_sizes)))
     # A text is split once and meets all its spans in one row, which is no longer than the text.
-    per_text = candidates.groupBy("key").agg(F.collect_list(F.struct("template", "first_word", "end_word")).alias("spans"))
+    per_text = candidates.groupBy("key").agg(
+        F.collect_list(F.struct("template", "first_word", "end_word")).alias("spans")
+    )
     suspects = docs.join(broadcast_if_few(candidates.select("key")), "key", "left_semi").dropDuplicates(["key"])
     split = suspects.join(per_text, "key").select("key", "doc_id", "spans", words_of(F.col("text")).alias("text_words"))
 
@@ -124,17 +127,20 @@ def _verified_spans(docs: DataFrame, templates: Sequence[Template], min_score: f
         size = F.greatest(span["end_word"] - span["first_word"], F.lit(0))
         return span.withField("found", F.slice("text_words", span["first_word"] + 1, size))
 
-    spans = split.select("key", "doc_id", F.inline_outer(F.transform("spans", with_words))).join(F.broadcast(table), "template")
+    spans = split.select("key", "doc_id", F.inline_outer(F.transform("spans", with_words)))
     symbols = F.transform("found", lambda word: F.get("symbols", F.array_position("vocabulary", word).cast("int") - 1))
     distance = F.levenshtein(F.array_join(symbols, "", "?"), "spelled")
-    scored = spans.withColumn("score", 1 - distance / F.greatest(F.size("found"), "length"))
-    return scored.where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(min_score)).select(
-        "key", "doc_id", "label", "base", "first_word", (F.col("first_word") + F.size("found")).alias("end_word"), "score"
+    return (
+        spans.join(F.broadcast(table), "template")
+        .withColumn("score", 1 - distance / F.greatest(F.size("found"), "length"))
+        .where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(min_score))
+        .withColumn("end_word", F.col("first_word") + F.size("found"))
+        .select("key", "doc_id", "label", "base", "first_word", "end_word", "score")
     )
 
 
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.7) -> DataFrame:
-    """One row per place where a template stands: ``doc_id``, ``label``, ``base``, ``first_word``, ``end_word``, ``score``.
+    """Each place where a template stands: ``doc_id``, ``label``, ``base``, ``first_word``, ``end_word``, ``score``.
 
     The score is one less the share of words that differ. Base phrases and templates of fewer than eight words must
     match exactly. Null and empty texts have no spans, and rows that are repeated give theirs once.

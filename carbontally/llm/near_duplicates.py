@@ -35,7 +35,8 @@ def near_duplicate_groups(
     """
     docs = docs.select("doc_id", "text")
     sketch = per_text(
-        partial(fingerprints, shingle_words, bands, band_rows), "n_shingles bigint, digest binary, buckets array<bigint>"
+        partial(fingerprints, shingle_words, bands, band_rows),
+        "n_shingles bigint, digest binary, buckets array<bigint>",
     )
     prints = stored(docs.select("doc_id", sketch.alias("print")).select("doc_id", "print.*"))
     linkable = prints.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -45,7 +46,8 @@ def near_duplicate_groups(
     members = stored(_bucket_members(originals))
     company = _side(members.groupBy("doc_id").agg(F.sum("size").alias("company")))
     listed = per_text(partial(sets_with_parities, shingle_words), "shingles array<bigint>, parity array<bigint>")
-    sets = stored(docs.join(company, "doc_id", "left_semi").select("doc_id", listed.alias("set")).select("doc_id", "set.*"))
+    candidates = docs.join(company, "doc_id", "left_semi")
+    sets = stored(candidates.select("doc_id", listed.alias("set")).select("doc_id", "set.*"))
 
     links = _confirmed(_star_edges(members, company), sets, percent)
     groups = smallest_reachable(links.union(copies.select("doc_id", "first_id")))
@@ -99,7 +101,8 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     others = sets.toDF("other_id", "other_shingles").join(edges, "other_id", "left_semi")
     pairs = sets.join(edges, "doc_id").join(others, "other_id")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    return pairs.where(_enough(shared, F.size("shingles"), F.size("other_shingles"), percent)).select("doc_id", "other_id")
+    linked = _enough(shared, F.size("shingles"), F.size("other_shingles"), percent)
+    return pairs.where(linked).select("doc_id", "other_id")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -122,7 +125,9 @@ def _hopeful_members(members: DataFrame, sets: DataFrame, groups: DataFrame, per
     suspects = sets.join(_side(unsettled.select("doc_id", "group").distinct()), "doc_id")
     shingles = suspects.select("doc_id", "group", F.explode("shingles").alias("shingle"))
     foreign = _in_several_groups(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("foreign"))
-    return stored(unsettled.join(_side(foreign), "doc_id").where(100 * F.col("foreign") >= percent * F.col("n_shingles")))
+    return stored(
+        unsettled.join(_side(foreign), "doc_id").where(100 * F.col("foreign") >= percent * F.col("n_shingles"))
+    )
 
 
 def _edges_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -160,7 +165,7 @@ def _edges_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``groups`` keeps, unchanged. Of rows that share an id, that with the greatest text stays."""
+    """The rows of ``docs`` that ``groups`` keeps, unchanged. Of rows with one id, the greatest text stays."""
     verdicts = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     special = stored(verdicts.where(F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("rows") > 1))))
     single = without_ids(docs, special.select("doc_id"))

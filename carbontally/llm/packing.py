@@ -23,7 +23,9 @@ from carbontally.sources.scratch import stored
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
-def _cut(tokenizer: Tokenizer, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    tokenizer: Tokenizer, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in slices(batch["text"]):
             ids, bounds = tokenizer.encode(texts, end_id)

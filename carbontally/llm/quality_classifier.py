@@ -109,7 +109,8 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, rating: str = "quality", max
     for members in np.array_split(np.arange(len(ranks)), -(-len(ranks) // _BATCH_ROWS)):
         lists = sample["features"].take(members).combine_chunks()
         columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-        batches.append((SparseRows(len(members), lists.value_parent_indices().to_numpy(), columns, values), ranks[members]))
+        features = SparseRows(len(members), lists.value_parent_indices().to_numpy(), columns, values)
+        batches.append((features, ranks[members]))
     point = _fit(batches, np.bincount(ranks))
     return GradeModel(tuple(grades.tolist()), tuple(_thresholds(point).tolist()), point[:_WIDTH])
 

@@ -86,7 +86,8 @@ def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -
     """Each document's size in bytes and tokens. Without ``cache``, a new and empty one is used."""
     folder = output_folder(spark, cache, "token-counts")
     counts = count_tokens(read_corpus_table(spark, data_dir), Tokenizer.load(COUNTING_TOKENIZER), folder)
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "cached")
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "cached")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

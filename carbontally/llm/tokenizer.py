@@ -42,7 +42,9 @@ _WORD_SPLIT = {
 _MARKS = "!#$%&*,.:;?"
 _SPACES = " \t\n\r\x0b\x0c"
 _LAST_BYTES_OF_SPACES = {chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()} | {0x8E}
-_BEFORE_CUT = bytes((byte not in _LAST_BYTES_OF_SPACES) + 2 * (chr(byte) in string.ascii_letters) for byte in range(256))
+_BEFORE_CUT = bytes(
+    (byte not in _LAST_BYTES_OF_SPACES) + 2 * (chr(byte) in string.ascii_letters) for byte in range(256)
+)
 _AFTER_CUT = bytes((chr(byte) in _SPACES) + 2 * (chr(byte) in _MARKS) for byte in range(256))
 
 
@@ -73,7 +75,7 @@ class Tokenizer:
 
     @property
     def family(self) -> str:
-        """``words`` or ``bytes`` for the two kinds of file whose texts may be encoded piece by piece, else ``other``."""
+        """``words`` or ``bytes`` for the two kinds of file that may encode a text piece by piece, else ``other``."""
         if self.library != "tokenizers":
             return "other"
         spec = json.loads(self.content)

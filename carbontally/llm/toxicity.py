@@ -127,9 +127,11 @@ def fit_toxicity(
     entries = sample.select("doc_id", "label", F.inline("terms"))
     terms = _telling_terms(entries, float(rate), max_terms, max_entries)
     chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"term": terms.astype(np.int32)})))
-    found = entries.join(chosen, "term").drop("label").toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    found = entries.join(chosen, "term").drop("label").toArrow()
+    found = found.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     rows = np.searchsorted(known["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    features = _features(len(truth), rows, np.searchsorted(terms, found["term"].to_numpy()), found["density"].to_numpy())
+    places = np.searchsorted(terms, found["term"].to_numpy())
+    features = _features(len(truth), rows, places, found["density"].to_numpy())
     return _fit(terms, features, truth, np.log(rate / (1 - rate)), rank)
 
 

@@ -14,7 +14,7 @@ import xxhash
 from carbontally.llm.runtime import text_bytes, texts_from
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_TYPOGRAPHIC_MARKS = "¡¿«»„“”‘’…–—· "
+_TYPOGRAPHIC_MARKS = "¡¿«»„“”‘’…–—·\u00a0"
 _TO_TERMS = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
