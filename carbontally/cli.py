@@ -262,7 +262,11 @@ def _parser() -> ArgumentParser:
         "tables that a database already has",
         "Each is given as NAME or NAME(COLUMN,...). Without columns, an application's usual ones are taken.",
     )
-    for kind, columns in [("register", "id, name, created"), ("raw", "id, organization, time, value"), ("totals", "organization, month, total")]:
+    for kind, columns in [
+        ("register", "id, name, created"),
+        ("raw", "id, organization, time, value"),
+        ("totals", "organization, month, total"),
+    ]:
         existing.add_argument(f"--{kind}-table", type=TableNames.parse, metavar="TABLE", help=f"columns: {columns}")
     commands = parser.add_subparsers(required=True, metavar="command")
 

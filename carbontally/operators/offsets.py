@@ -217,7 +217,8 @@ def _done_intervals(commits: DataFrame) -> DataFrame:
     keys, point = [_GROUP, _PARTITION], F.col("point")
     committed = commits.select(*keys, F.col("next_offset").alias("point"), epoch_micros("committed_at").alias("at"))
     beginnings = commits.select(*keys, F.lit(-(2**63)).alias("point"))
-    points = beginnings.unionByName(committed, allowMissingColumns=True).groupBy(*keys, point).agg(F.min("at").alias("at"))
+    points = beginnings.unionByName(committed, allowMissingColumns=True)
+    points = points.groupBy(*keys, point).agg(F.min("at").alias("at"))
     downward = running(points, keys, [F.bitwise_not(point)], done=min_before("at"), next_point=previous("point"))
     half_length = F.shiftright("next_point", 1) - F.shiftright(point, 1)
     sized = downward.where(F.col("done").isNotNull()).withColumn("bits", 4 * (F.length(F.hex(half_length)) - 1))

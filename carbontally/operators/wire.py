@@ -85,7 +85,8 @@ def _with_document(rows: DataFrame, column: str) -> DataFrame:
         return F.try_parse_json(F.concat(F.lit("["), inner, F.lit(","), seal.cast("string"), F.lit("]")))
 
     shortened = F.when(F.length(text) > _LONG_NUMBER, F.array_join(F.transform(_tokens(text), _shortened), ""))
-    parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), F.coalesce(sealed(text), sealed(shortened))))
+    document = F.coalesce(sealed(text), sealed(shortened))
+    parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), document))
     reached_end = F.try_variant_get("_document", "$[1]", "long") == seal
     return parsed.withColumn("_document", F.when(text.isNotNull() & reached_end, F.col("_document")))
 

@@ -160,7 +160,8 @@ class Journal:
         outputs: Sequence[Output],
         day: Column | None = None,
     ):
-        self.table = AppendTable(path.spark, path, columns) if day is None else DatedTable(path.spark, path, columns, day)
+        spark = path.spark
+        self.table = AppendTable(spark, path, columns) if day is None else DatedTable(spark, path, columns, day)
         self.key = key
         self.writer = writer
         self.deliver = deliver

@@ -95,7 +95,12 @@ def test_a_message_is_done_at_the_first_commit_beyond_it_however_far_apart_they_
         return NOON + timedelta(seconds=seconds)
 
     messages = frame(spark, [(0, offset, NOON, None) for offset in [-(2**63), 0, 1, 2**40, 2**62]], TOPIC_MESSAGES)
-    moves = [(0, "totals", 1, later(2)), (0, "totals", 2**41, later(10)), (0, "totals", 0, later(30)), (1, "idle", 9, NOON)]
+    moves = [
+        (0, "totals", 1, later(2)),
+        (0, "totals", 2**41, later(10)),
+        (0, "totals", 0, later(30)),
+        (1, "idle", 9, NOON),
+    ]
     found = tuples(consume_latency(messages, frame(spark, moves, CONSUMER_COMMITS)).drop("appended_day"))
     assert found == [("idle", 0, 5, None, None), ("totals", 4, 1, 6.0, 10.0)]
 

@@ -138,7 +138,11 @@ def test_damage_planted_in_the_given_totals_is_found_or_called_undecidable(spark
     rows = tuples(scored.where("verdict <> 'unscored' AND month_key < '2024-10'"), factor, "decidable", "verdict")
 
     def share(verdicts, planted, only_decidable=False):
-        return fmean(verdict in verdicts for times, decidable, verdict in rows if times == planted and decidable >= only_decidable)
+        return fmean(
+            verdict in verdicts
+            for times, decidable, verdict in rows
+            if times == planted and decidable >= only_decidable
+        )
 
     assert share(["doubled"], 2, only_decidable=True) > 0.5 and share(["normal"], 2) < 0.08
     assert share(["inflated"], 10) > 0.7 and share(["doubled", "inflated"], 1) < 0.015

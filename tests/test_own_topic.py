@@ -40,7 +40,11 @@ def test_later_submissions_continue_the_offsets_and_no_message_moves(spark, smal
     submissions = pq.read_table(f"{small_dir}/submissions.parquet")
     land(tmp_path, "organizations", pq.read_table(f"{small_dir}/organizations.parquet"))
     land(tmp_path, "submissions", submissions[:400])
-    arguments, placed = (spark, str(tmp_path), str(tmp_path / "out")), ["submission_id", "partition_id", "message_offset"]
+    arguments, placed = (spark, str(tmp_path), str(tmp_path / "out")), [
+        "submission_id",
+        "partition_id",
+        "message_offset",
+    ]
     first = tuples(ingestion.topic_round_trip(*arguments), *placed)
     land(tmp_path, "submissions", submissions[300:])
     # Ingest makes five writes and the consumer four.
@@ -53,8 +57,12 @@ def test_later_submissions_continue_the_offsets_and_no_message_moves(spark, smal
     assert set(first) < set(tuples(found, *placed))
     positions = tuples(found, "partition_id", "message_offset", "next_offset")
     sizes = Counter(partition for partition, _, _ in positions)
-    assert positions == [(partition, offset, sizes[partition]) for partition in range(3) for offset in range(sizes[partition])]
-    assert max(sizes.values()) - min(sizes.values()) <= 1 and len(topic_lines(tmp_path / "out" / "topic")) == len(positions)
+    assert positions == [
+        (partition, offset, sizes[partition]) for partition in range(3) for offset in range(sizes[partition])
+    ]
+    assert max(sizes.values()) - min(sizes.values()) <= 1 and len(
+        topic_lines(tmp_path / "out" / "topic")
+    ) == len(positions)
 
     totals = f"SELECT {', '.join(STORED_TOTALS.names)} FROM ({ingestion_sql.SUBMISSIONS_TO_REPORT})"
     assert_matches_sql(TotalsTable(spark, tmp_path / "out" / "totals").read(), totals, small_dir)

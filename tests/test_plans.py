@@ -60,7 +60,9 @@ def test_a_years_baselines_and_saved_positions_reach_the_scans(spark, small_dir,
 
 
 def test_the_month_range_reads_a_partitioned_source_in_place(spark, small_dir, tmp_path):
-    TotalsTable(spark, str(tmp_path / "stored_totals.parquet")).start_from(*read_tables(spark, small_dir, "stored_totals"))
+    TotalsTable(spark, str(tmp_path / "stored_totals.parquet")).start_from(
+        *read_tables(spark, small_dir, "stored_totals")
+    )
     rows = totals.org_month_range(spark, str(tmp_path), str(tmp_path / "out"))
     assert rows.count() > 0 and not (tmp_path / "out").exists()
 

@@ -107,7 +107,8 @@ def test_totals_consumer_counts_and_quarantines_each_message_once(spark, awkward
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
     assert_matches_sql(feeder.run(spark, streams.monthly_totals_stream), streams_sql.MONTHLY_TOTALS_STREAM, awkward_dir)
     quarantined = AppendTable(spark, str(feeder.out / "quarantine"), REJECTED_MESSAGES).read()
-    invalid = f"SELECT {', '.join(TABLES['topic_messages'].names)}, reason, false AS beyond_limits FROM {DECODED} WHERE reason <> 'ok'"
+    columns = ", ".join(TABLES["topic_messages"].names)
+    invalid = f"SELECT {columns}, reason, false AS beyond_limits FROM {DECODED} WHERE reason <> 'ok'"
     assert_matches_sql(quarantined, invalid, awkward_dir)
 
 
@@ -242,7 +243,9 @@ def test_catching_up_again_adds_just_the_new_readings_and_writes_just_their_keys
 
 def test_a_restarted_ingest_opens_no_old_rows_of_other_days(spark, tmp_path):
     def ingest(number, day):
-        job = Ingest(spark, tmp_path / "ingest", FolderTopic(spark, tmp_path / "topic"), RawTable(spark, tmp_path / "raw"))
+        job = Ingest(
+            spark, tmp_path / "ingest", FolderTopic(spark, tmp_path / "topic"), RawTable(spark, tmp_path / "raw")
+        )
         body = '{"organizationId":1,"value":1}'
         submissions = frame(spark, [(number, NOON + timedelta(days=day), body)] * 2, TABLES["submissions"])
         job.run(submissions, frame(spark, [(1, "name", NOON)], TABLES["organizations"]))
@@ -261,7 +264,9 @@ def test_a_second_rebuild_leaves_each_reject_once(spark, small_dir, tmp_path):
     for _ in range(2):
         streams.rebuild_totals_from_topic(spark, small_dir, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).select("partition_id", "message_offset")
-    assert_matches_sql(quarantined, f"SELECT partition_id, message_offset FROM {DECODED} WHERE reason <> 'ok'", small_dir)
+    assert_matches_sql(
+        quarantined, f"SELECT partition_id, message_offset FROM {DECODED} WHERE reason <> 'ok'", small_dir
+    )
 
 
 def test_load_events_are_returned_as_published_whatever_the_later_seed(spark, small_dir, tmp_path):

@@ -120,7 +120,13 @@ def test_cohorts_count_silent_members_and_each_active_one_once(spark, organizati
 
 
 def test_stored_totals_are_compared_in_the_months_that_the_raw_table_has(spark):
-    stored = [(1, "2024-01", 10.0005), (2, "2024-01", 12.0), (3, "2024-01", 8.0), (4, "2024-01", 0.0), (1, "2020-01", 5.0)]
+    stored = [
+        (1, "2024-01", 10.0005),
+        (2, "2024-01", 12.0),
+        (3, "2024-01", 8.0),
+        (4, "2024-01", 0.0),
+        (1, "2020-01", 5.0),
+    ]
     raw = [(who, who, at("2024-01-05"), 10.0) for who in (1, 2, 3, 5)] + [(9, 1, at("2024-01-20"), 99.0)]
     copied_at = F.lit("2024-01-20").cast("timestamp_ntz")
     found = totals_against_raw(frame(spark, stored, STORED_TOTALS), frame(spark, raw, EMISSIONS), copied_at)
@@ -136,8 +142,15 @@ def test_stored_totals_are_compared_in_the_months_that_the_raw_table_has(spark):
 def test_topic_and_raw_table_must_agree_in_count_as_well_as_sum(spark):
     payloads = [f'{{"organizationId":{who},"value":{value}}}' for who, value in [(1, 5), (2, 5), (2, 0), (3, 1)]]
     payloads.append('{"organizationId":1,"value":5,"timestamp":null}')
-    messages = [(0, offset, at("2024-01-10"), text) for offset, text in enumerate(payloads)] + [(0, 9, at("2024-01-12"), None)]
-    raw = [(1, 1, at("2024-01-10"), 5.0), (2, 2, at("2024-01-11"), 5.0), (3, 4, at("2024-01-12"), 2.0), (4, 3, at("2024-01-09"), 1.0)]
+    messages = [
+        (0, offset, at("2024-01-10"), text) for offset, text in enumerate(payloads)
+    ] + [(0, 9, at("2024-01-12"), None)]
+    raw = [
+        (1, 1, at("2024-01-10"), 5.0),
+        (2, 2, at("2024-01-11"), 5.0),
+        (3, 4, at("2024-01-12"), 2.0),
+        (4, 3, at("2024-01-09"), 1.0),
+    ]
     found = topic_against_raw(frame(spark, messages, TOPIC_MESSAGES), frame(spark, raw, EMISSIONS))
     assert tuples(found.drop("month_key")) == [
         (1, 1, 5, 1, 5, "equal"),

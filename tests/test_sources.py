@@ -136,32 +136,43 @@ def test_a_change_that_is_overtaken_by_a_replacement_is_added_to_it(spark, tmp_p
 
 def test_a_few_changes_are_merged_in_without_shuffling_the_table(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path))
-    table.start_from(spark.range(50_000).selectExpr("id organization_id", "'2024-01' month_key", "sqrt(id) total_emissions"))
+    table.start_from(
+        spark.range(50_000).selectExpr("id organization_id", "'2024-01' month_key", "sqrt(id) total_emissions")
+    )
     table.add(frame(spark, [(4, "2024-01", 1.0), (-1, "2024-01", 5.0)], STORED_TOTALS), Portion("a"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
     try:
         rows = table.read()
         assert re.search(r"Union\n.*BroadcastHashJoin.*LeftAnti", plan_of(rows))
-        assert rows.count() == 50_001 and tuples(rows.where("organization_id IN (-1, 4, 9)"), "total_emissions") == [(3,), (3,), (5,)]
+        assert rows.count() == 50_001 and tuples(
+            rows.where("organization_id IN (-1, 4, 9)"), "total_emissions"
+        ) == [(3,), (3,), (5,)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_a_flush_makes_totals_visible_while_the_stream_runs(spark, tmp_path):
-    feed, totals = AppendTable(spark, str(tmp_path / "feed"), FEED), TotalsTable(spark, str(tmp_path / "totals"), FLUSHED_TOTALS)
+    feed, totals = AppendTable(spark, str(tmp_path / "feed"), FEED), TotalsTable(
+        spark, str(tmp_path / "totals"), FLUSHED_TOTALS
+    )
     quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     query = feed_flushes(topic.stream(), feed, totals, quarantine, str(tmp_path / "state"))
     try:
         for number, who in enumerate([1, 2, 1]):
             sent = datetime.now(timezone.utc).replace(tzinfo=None)
-            topic.publish(frame(spark, [(0, 0, NOON, f'{{"organizationId":{who},"value":5}}')], TOPIC_MESSAGES), Portion("a", number))
+            topic.publish(
+                frame(spark, [(0, 0, NOON, f'{{"organizationId":{who},"value":5}}')], TOPIC_MESSAGES),
+                Portion("a", number),
+            )
             wait_until(lambda: feed.read().count() > number)
             *_, (flushed_at, *newest) = tuples(feed.read(), "flushed_at", *STORED_TOTALS.names)
             assert query.isActive and sent < flushed_at and tuple(newest) in tuples(totals.read(), *STORED_TOTALS.names)
     finally:
         query.stop()
-    assert tuples(feed.read(), "organization_id", "added", "total_emissions") == [(1, 5.0, 5.0), (1, 5.0, 10.0), (2, 5.0, 5.0)]
+    assert tuples(
+        feed.read(), "organization_id", "added", "total_emissions"
+    ) == [(1, 5.0, 5.0), (1, 5.0, 10.0), (2, 5.0, 5.0)]
 
 
 def test_one_organization_is_read_from_one_bucket(spark, small_dir, tmp_path):
