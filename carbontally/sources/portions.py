@@ -132,6 +132,8 @@ class DatedTable(AppendTable):
         return self.write_once(portion, write)
 
     def rows_on(self, days: set[int]) -> DataFrame:
+        if not self._notes.exists() and self.portions():
+            raise LostPositionError(f"{self._notes} is missing; copy a table together with its empty folders")
         names = {name for day in days for name in (self._notes / str(day)).children()}
         near = filter(self.has, map(Portion.parse, sorted(names)))
         return self.read_portions(*near).where(self.day.isin(sorted(days)))

@@ -21,7 +21,7 @@ from carbontally.sources.database import Database, in_process_database, with_ret
 from carbontally.sources.database_tables import DatabaseTotals
 from carbontally.sources.dataset import read_table
 from carbontally.sources.keyed import ConcurrentChangeError, LatestTable
-from carbontally.sources.portions import AppendTable, DatedTable, Portion
+from carbontally.sources.portions import AppendTable, DatedTable, LostPositionError, Portion
 from carbontally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_publishing_load
@@ -109,6 +109,12 @@ def test_only_portions_with_rows_of_the_wanted_days_are_opened(spark, tmp_path):
     assert tuples(table.rows_on(set())) == []
 
 
+def test_portions_without_their_notes_of_days_are_not_taken_for_empty(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), NOTES).append(frame(spark, [(1, "a")], NOTES), Portion("a"))
+    with pytest.raises(LostPositionError):
+        DatedTable(spark, str(tmp_path), NOTES, F.col("key")).rows_on({1})
+
+
 def test_a_replacement_that_missed_a_change_is_refused(spark, tmp_path):
     table, consumer = TotalsTable(spark, str(tmp_path)), TotalsTable(spark, str(tmp_path))
     table.start_from(frame(spark, [(1, "2024-01", 1.0)], STORED_TOTALS))
