@@ -99,20 +99,21 @@ def _extract_host(min_run: int, pages: pa.Table) -> pa.Table:
     )
 
 
-def extract_main_text(pages: DataFrame, min_run: int = 6, shard_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_run: int = 6, shard_pages: int = 400, shard_bytes: int = 8 << 20
+) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_blocks`` and ``n_repeated_blocks`` for each row of ``pages``.
 
     The text is the kept blocks in page order, one per line. A repeat counts from ``min_run`` tokens on. A host
-    with more than ``shard_bytes`` of HTML is dealt by hash into shards of that size; each is a fair sample of its
-    pages and so shows the same templates. Null or empty HTML gives an empty text. A page whose URL is null or has
-    no host is a host of its own. Repeated rows all come back, and count as one page.
+    with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt by hash into shards of that size; each is
+    a fair sample of its pages and so shows the same templates. Null or empty HTML gives an empty text. A page whose
+    URL is null or has no host is a host of its own. Repeated rows all come back, and count as one page.
     """
     named = F.nullif(F.lower(F.regexp_extract("url", r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^:/?#]*)", 1)), F.lit(""))
     host = F.when(named.isNotNull(), F.xxhash64(named)).otherwise(F.xxhash64("page_id", "url", "html"))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    # A page weighs something even if it is empty.
-    weight = F.coalesce(F.octet_length("html"), F.lit(0)) + 256
-    large = pages.groupBy("host").agg(F.ceil(F.sum(weight) / shard_bytes).alias("shards")).where(F.col("shards") > 1)
+    load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    large = pages.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
     sized = lookup(pages, stored(large), ["host"], "left", ["page_id", "url"])
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
     blocks = per_text(block_lists, BLOCKS_SCHEMA, "html")
