@@ -68,9 +68,9 @@ def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 20_000) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    The search sees only lengths, about ``group_size`` at a time, and leaves less than one sequence's worth of room
-    per group when it reaches its bound. Other columns, such as ``ids``, are carried along; ones with the names of the
-    new columns are replaced. Equal lengths are placed in the order of their ids. No pieces give no rows.
+    The search sees only lengths, about ``group_size`` at a time, and stops once a group has less room left than one
+    sequence. Other columns, such as ``ids``, are carried along; ones with the names of the new columns are replaced.
+    Equal lengths are placed in the order of their ids. No pieces give no rows.
     """
     ship_package(pieces.sparkSession)
     pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
@@ -82,7 +82,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 20_00
         .groupBy("_group")
         .applyInArrow(lambda rows: _pack_group(capacity, rows), "_row bigint, sequence_id bigint, offset bigint")
     )
-    return pieces.join(broadcast_if_few(stored(places)), "_row").drop("_row")
+    # Only pieces that carry their ids are worth sparing a shuffle.
+    places = broadcast_if_few(stored(places)) if "ids" in pieces.columns else stored(places)
+    return pieces.join(places, "_row").drop("_row")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
