@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.llm.runtime import ship_package
+from carbontally.llm.runtime import prepare_workers
 from carbontally.operators.graphs import connected_components
 from carbontally.operators.joins import lookup
 from carbontally.sources.scratch import stored
@@ -32,7 +32,7 @@ def smallest_reachable(links: DataFrame, links_per_task: int = 200_000) -> DataF
     too, and each share is contracted in memory. A document that is in several shares ties their groups together,
     and those ties are followed by Spark joins.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     links = stored(links.select(*[F.col(name).cast("long") for name in links.columns]).toDF("left", "right"))
     shares = max(1, -(-links.count() // links_per_task))
     dealt = links.withColumn("share", F.pmod(F.xxhash64("left", "right"), F.lit(shares))).groupBy("share")

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbontally.llm.runtime import list_of, per_text, ship_package, slices, struct_of, without_ids
+from carbontally.llm.runtime import list_of, per_text, prepare_workers, slices, struct_of, without_ids
 from carbontally.llm.words import Words
 from carbontally.operators.joins import lookup
 from carbontally.sources.scratch import stored
@@ -167,7 +167,7 @@ def find_leaks(
     Case and punctuation do not matter. Null texts, items of fewer than four words and documents without an id
     match nothing. Rows with the same id are all searched. Neither table has to fit in memory.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     parsed = per_text(_item_words, "item_words array<bigint>, seeds array<bigint>")
     items = benchmark.select("item_id", "text").distinct().select("item_id", parsed.alias("parsed"))
     items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "parsed.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.bin_search import best_fit_decreasing, improve
-from carbontally.llm.runtime import broadcast_if_few, ship_package, slices, texts_from
+from carbontally.llm.runtime import broadcast_if_few, prepare_workers, slices, texts_from
 from carbontally.llm.tokenizer import Tokenizer
 from carbontally.llm.words import bounds_of
 from carbontally.sources.scratch import stored
@@ -44,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = 4096, end_
     ``start`` counts the document's ids before the piece. A null or empty text is the end id alone, and rows with
     repeated or null ids give pieces like any other.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(partial(_cut, tokenizer, capacity, end_id), PIECE_SCHEMA)
 
@@ -72,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 20_00
     sequence. Other columns, such as ``ids``, are carried along; ones with the names of the new columns are replaced.
     Equal lengths are placed in the order of their ids. No pieces give no rows.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group_size))
     # Rows without an id of their own are spread by their place in the stored table.

@@ -19,11 +19,18 @@ from carbontally.sources.scratch import shared_root
 SLICE_BYTES = 4 << 20
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this package, installed or not, and send them texts a slice at a time.
+
+    By default Spark fills batches of tens of megabytes, of which the JVM and the worker each hold several copies.
+    A limit that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, SLICE_BYTES)
     context = spark.sparkContext
     if context in _shipped:
         return
@@ -66,7 +73,7 @@ def texts_from(data: np.ndarray | bytes, bounds: np.ndarray, kind: pa.DataType =
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:
     """A column of one value per text. ``function`` gets a few megabytes at a time, which bounds its memory."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in slices(texts)])

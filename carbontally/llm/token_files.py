@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbontally.llm.runtime import broadcast_if_few, list_of, ship_package, slices
+from carbontally.llm.runtime import broadcast_if_few, list_of, prepare_workers, slices
 from carbontally.llm.tokenizer import Tokenizer
 from carbontally.sources.files import SharedPath
 
@@ -47,7 +47,7 @@ def write_token_files(
     Every row is written: null ids come first, and rows with the same id are in the order of their texts' hashes.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = SharedPath(spark, folder)
     order = [F.col("doc_id"), F.xxhash64("text")]
     shards = (

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 import string
+from array import array
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from importlib.metadata import version
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from carbontally.llm.runtime import list_of, text_bytes, texts_from
 from carbontally.llm.words import bounds_of
 
-_REMEMBERED_PIECES = 1_500_000
-_ENCODED_AT_ONCE = 5_000
+_REMEMBERED_PIECES = 1_000_000
+_ENCODED_AT_ONCE = 1_000
 
 # The normalizer and the split pattern of lower-casing word-level BPE files.
 _WORD_NORMALIZERS = [
@@ -141,10 +142,12 @@ class _Encoder:
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
-        starts = range(0, len(strings), _ENCODED_AT_ONCE)
-        lists = [ids for start in starts for ids in self._library(strings[start : start + _ENCODED_AT_ONCE])]
-        bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
-        return list_of(np.fromiter(chain.from_iterable(lists), np.int32, bounds[-1]), bounds)
+        ids, lengths = array("i"), array("q")
+        for start in range(0, len(strings), _ENCODED_AT_ONCE):
+            lists = self._library(strings[start : start + _ENCODED_AT_ONCE])
+            ids.extend(chain.from_iterable(lists))
+            lengths.extend(map(len, lists))
+        return list_of(np.array(ids, np.int32), bounds_of(np.array(lengths, np.int64)))
 
     def _recall(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Lists of ids, and which of them is that of each of the distinct ``pieces``."""
