@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carbontally.session import broadcast_limit
 from carbontally.sources.scratch import shared_root
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 BROADCAST_ROWS = 1_000_000
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -54,6 +54,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
     firsts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist()]
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield first, texts[first:end]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker lives on between tasks, and would keep its highest mark."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

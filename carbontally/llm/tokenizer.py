@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carbontally.llm.runtime import list_of, text_bytes, texts_from
+from carbontally.llm.runtime import list_of, release_memory, text_bytes, texts_from
 from carbontally.llm.words import bounds_of
 
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECES = 800_000
 _ENCODED_AT_ONCE = 1_000
 
 # The normalizer and the split pattern of lower-casing word-level BPE files.
@@ -79,7 +79,8 @@ class Tokenizer:
         """``words`` or ``bytes`` for the two kinds of file that may encode a text piece by piece, else ``other``."""
         if self.library != "tokenizers":
             return "other"
-        spec = json.loads(self.content)
+        # The vocabulary is most of the file, and is dropped as soon as it is parsed.
+        spec = json.loads(self.content, object_hook=lambda part: {} if len(part) > 100 else part)
         plain_specials = all(
             token["content"].startswith("<")
             and not set(token["content"]) & set(_MARKS + _SPACES)
@@ -138,6 +139,7 @@ class _Encoder:
         loaded = tokenizers.Tokenizer.from_buffer(self._tokenizer.content)
         loaded.no_truncation()
         loaded.no_padding()
+        release_memory()
         return lambda texts: [found.ids for found in loaded.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
