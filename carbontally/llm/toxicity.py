@@ -20,8 +20,8 @@ from carbontally.llm.words import Words, counted, hash_strings, places_in
 from carbontally.sources.scratch import stored
 
 _TERM_BITS = 30
-_STEM_LETTERS = 5
-_LEAST_EVIDENCE = 12.0
+_STEM_LETTERS = range(3, 8)
+_LEAST_EVIDENCE = 6.0
 _STEPS = 200
 
 
@@ -55,16 +55,19 @@ class ToxicityModel:
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct terms, with the root of their number per hundred words, at most 1.
 
-    A long word also counts as its stem, so that what is learned from one inflection carries over to the others.
+    A word also counts as each of its stems, its first three to seven letters, so that what is learned from one
+    inflection carries over to the others in any language.
     """
     words = Words.terms(texts)
-    stems = hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
-    is_long = (stems != words.vocabulary_hashes)[words.codes]
+    letters = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
 
-    def keys_of(hashes: np.ndarray) -> np.ndarray:
-        return words.owners << _TERM_BITS | (hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int64)[words.codes]
+    def keys_of(strings: pa.Array) -> np.ndarray:
+        encoded = strings.dictionary_encode()
+        hashes = (hash_strings(encoded.dictionary) >> np.uint64(64 - _TERM_BITS)).astype(np.int64)
+        return words.owners << _TERM_BITS | hashes[encoded.indices.to_numpy()][words.codes]
 
-    keys, times = counted(np.concatenate([keys_of(words.vocabulary_hashes), keys_of(stems)[is_long]]))
+    stems = [keys_of(pc.utf8_slice_codeunits(words.vocabulary, 0, size))[letters > size] for size in _STEM_LETTERS]
+    keys, times = counted(np.concatenate([keys_of(words.vocabulary), *stems]))
     rows = keys >> _TERM_BITS
     return rows, keys & ((1 << _TERM_BITS) - 1), np.sqrt(np.minimum(100 * times / words.counts[rows], 1))
 
@@ -83,9 +86,16 @@ def _features(height: int, rows: np.ndarray, places: np.ndarray, densities: np.n
 def _telling_terms(entries: DataFrame, rate: float, max_terms: int, max_entries: int) -> np.ndarray:
     """The terms whose share of toxic texts is furthest above the base rate, by a likelihood-ratio test.
 
-    Terms that are harmful only in company pass too, since the company raises their share.
+    A text counts fully if it has the term once in a hundred words, and less if it is rarer there: a long text holds
+    almost any term once. Terms that are harmful only in company pass too, since the company raises their share.
     """
-    counts = entries.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
+    # Exact sums, so that the choice does not depend on the order in which tasks finish.
+    weight = (F.col("density") * F.col("density")).cast("decimal(7,6)")
+    counts = entries.groupBy("term").agg(
+        F.count("*").alias("entries"),
+        F.sum(weight).cast("double").alias("texts"),
+        F.sum(weight * F.col("label").cast("byte")).cast("double").alias("toxic"),
+    )
     texts, toxic = F.col("texts"), F.col("toxic")
 
     def surprise(seen: Column, share: float) -> Column:
@@ -98,7 +108,7 @@ def _telling_terms(entries: DataFrame, rate: float, max_terms: int, max_entries:
         .limit(max_terms)
         .toArrow()
     )
-    fitting = np.cumsum(best["texts"].to_numpy()) <= max_entries
+    fitting = np.cumsum(best["entries"].to_numpy()) <= max_entries
     return np.sort(best["term"].to_numpy()[fitting]).astype(np.int64)
 
 

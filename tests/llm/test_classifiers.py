@@ -65,6 +65,19 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
     assert fmean(predicted for toxic, predicted in judged if not toxic) < 0.01
 
 
+def test_a_few_labels_teach_inflections_that_were_never_seen(spark):
+    """Every insult has an ending of its own, on a stem of three letters or of seven."""
+
+    def insulting(number):
+        stem = ("zzq", "bagrumb")[number % 20 // 10]
+        return " ".join(f"{stem}{number}n{place}" for place in range(3))
+
+    rows = [(number, f"{prose(150, number)} {'' if number % 10 else insulting(number)}") for number in range(300)]
+    docs, truth = documents(spark, rows), [(number, int(number % 10 == 0)) for number in range(300)]
+    scores = score_toxicity(docs.where("doc_id >= 100"), fit_toxicity(docs, labels_of(spark, truth[:100], "toxic")))
+    assert tuples(scores, "doc_id", "predicted") == truth[100:]
+
+
 def test_toxicity_reads_to_the_end_and_scores_odd_rows(spark):
     rows = [(number, f"{prose(40, number)} {'Grub!' * (number % 4 == 0)}") for number in range(400)]
     given = [(number, int(number % 4 == 0)) for number in range(400)] + [(None, 1), (1, None), (2, 7), (4, 1), (999, 1)]
