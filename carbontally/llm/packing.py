@@ -75,8 +75,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 20_00
     prepare_workers(pieces.sparkSession)
     pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group_size))
-    # Rows without an id of their own are spread by their place in the stored table.
-    group = F.pmod(F.xxhash64(F.coalesce("doc_id", "_row"), "piece"), F.lit(groups))
+    # Dealt by their place in the stored table, since any number of rows may share an id or have none.
+    group = F.pmod(F.xxhash64("_row"), F.lit(groups))
     places = (
         pieces.select("doc_id", "piece", "length", "_row", group.alias("_group"))
         .groupBy("_group")

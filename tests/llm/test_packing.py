@@ -78,5 +78,12 @@ def test_sequences_hold_the_ids_of_odd_and_repeated_rows_in_many_groups(spark, n
     assert sorted(np.frombuffer(b"".join(row.ids for row in sequences.values()), "<u4")) == expected
 
 
+def test_rows_that_share_an_id_are_spread_over_the_groups(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 2 = 0, 7, id) AS doc_id", "0 AS piece", "id % 30 + 1 AS length")
+    placed = pack_pieces(pieces, capacity=32, group_size=300)
+    sizes = tuples(placed.selectExpr("shiftright(sequence_id, 32) AS group").groupBy("group").count(), "count")
+    assert sum(size for (size,) in sizes) == 3000 and max(sizes) < (400,)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_pieces(cut_pieces(documents(spark, []), Tokenizer.load(WORD_FILE)))) == []
