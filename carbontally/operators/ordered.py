@@ -7,9 +7,10 @@ carries one summary row per chunk forward. Where the cuts fall changes the balan
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from pyspark.sql.types import DataType
 
 from carbontally.functions.numbers import as_column
 from carbontally.session import shuffle_width
+from carbontally.sources.scratch import checkpointed
 
 _SAMPLE_ONE_IN = 100
 _CHUNKS_PER_TASK = 4
 _SAMPLED_ROWS_PER_CHUNK = 16
 _UNCUT = -1
+# The low bits of Spark's increasing ids count the rows of a partition.
+_PLACE_IN_PARTITION = (1 << 33) - 1
 
 
 @dataclass(frozen=True)
@@ -194,10 +198,19 @@ def _with_chunk(rows: DataFrame, sort_key: Column, is_cut: Column, search: list[
     return rows.withColumn("_chunk", F.explode(F.array("_chunk"))).drop("_key")
 
 
-def numbered_backwards(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in descending ``order``."""
-    numbered = running(rows, [], order, place=row_number(), places=group_sum(F.lit(1)))
-    return numbered.select(*rows.columns, (F.col("places") - F.col("place") + 1).alias(name))
+def sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """All rows in ``order``, numbered from 1, for the price of the sort's one shuffle.
+
+    The sorted partitions are checkpointed, which fixes where each begins. A row's number is its place in its
+    partition plus the sizes of the partitions before, and only those sizes are collected.
+    """
+    ordered = checkpointed(rows.orderBy(*order))
+    partition = F.spark_partition_id()
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offset = F.get(F.from_json(F.lit(json.dumps(list(before))), "array<bigint>"), partition)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    return ordered.withColumn(name, offset + place + 1)
 
 
 def greatest_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

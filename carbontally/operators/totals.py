@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carbontally.functions.clock import month_key, month_start
 from carbontally.functions.numbers import finite_sum, is_finite
 from carbontally.operators.joins import lookup
-from carbontally.operators.ordered import numbered_backwards
+from carbontally.operators.ordered import sorted_and_numbered
 from carbontally.schemas import STORED_TOTALS, TOTALS_KEY
 
 
@@ -56,13 +56,12 @@ def replace_months(totals: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def in_report_order(totals: DataFrame) -> DataFrame:
     """Sort newest month first and then by organization, and number the rows in ``row_no``."""
-    numbered = numbered_backwards(totals, ["month_key", F.bitwise_not("organization_id")], "row_no")
-    return numbered.orderBy("row_no")
+    return sorted_and_numbered(totals, [F.desc("month_key"), "organization_id"], "row_no")
 
 
 def month_ranks(totals: DataFrame) -> DataFrame:
     """Each distinct ``month_key`` with its ``month_rank``, 1 for the newest."""
-    return numbered_backwards(totals.select("month_key").distinct(), ["month_key"], "month_rank")
+    return sorted_and_numbered(totals.select("month_key").distinct(), [F.desc("month_key")], "month_rank")
 
 
 def orphan_totals(totals: DataFrame, organizations: DataFrame) -> DataFrame:

@@ -44,6 +44,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return _written(rows, shared_root(rows.sparkSession).new_temporary_child("step"))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`stored`, for rows whose partitions must be read back one for one and in their order."""
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(root))
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
     """The same for the length of a block, so that a stream does not leave a table behind for every batch."""
