@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carbontally.llm.fitting import SparseRows, descend, labelled_sample, sigmoid
 from carbontally.llm.runtime import list_of, per_text, struct_of
-from carbontally.llm.words import Words, counted, hash_strings, places_in
+from carbontally.llm.words import Words, counted, hash_strings
 from carbontally.sources.scratch import stored
 
 _TERM_BITS = 30
@@ -41,10 +41,8 @@ class ToxicityModel:
         return self.bias + features.times(self.weights) + 0.5 * pairs, sums
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        rows, terms, densities = _hashed_terms(texts)
-        places = places_in(self.terms, terms)
-        known = places >= 0
-        features = _features(len(texts), rows[known], places[known], densities[known])
+        rows, terms, densities = _hashed_terms(texts, self.terms)
+        features = _features(len(texts), rows, np.searchsorted(self.terms, terms), densities)
         return pa.array(sigmoid(self.logits(features)[0]), pa.float64())
 
     def score(self, text: Column | str = "text") -> Column:
@@ -52,22 +50,28 @@ class ToxicityModel:
         return per_text(self._score, "double", text)
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms, with the root of their number per hundred words, at most 1.
+def _hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct terms, or its ``wanted`` ones, with the root of their number per hundred words, at most 1.
 
     A word also counts as each of its stems, its first three to seven letters, so that what is learned from one
     inflection carries over to the others in any language.
     """
     words = Words.terms(texts)
-    letters = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
+    letters = pc.utf8_length(words.vocabulary).to_numpy()
 
-    def keys_of(strings: pa.Array) -> np.ndarray:
+    def keys_of(strings: pa.Array, shortest: int) -> np.ndarray:
+        """Text and term for each word of at least ``shortest`` letters, given the term of each vocabulary entry."""
         encoded = strings.dictionary_encode()
-        hashes = (hash_strings(encoded.dictionary) >> np.uint64(64 - _TERM_BITS)).astype(np.int64)
-        return words.owners << _TERM_BITS | hashes[encoded.indices.to_numpy()][words.codes]
-
-    stems = [keys_of(pc.utf8_slice_codeunits(words.vocabulary, 0, size))[letters > size] for size in _STEM_LETTERS]
-    keys, times = counted(np.concatenate([keys_of(words.vocabulary), *stems]))
+        entries = encoded.indices.to_numpy()
+        terms = (hash_strings(encoded.dictionary) >> np.uint64(64 - _TERM_BITS)).astype(np.int64)
+        chosen = letters >= shortest
+        if wanted is not None:
+            chosen &= pc.is_in(pa.array(terms), pa.array(wanted)).to_numpy(zero_copy_only=False)[entries]
+        found = np.flatnonzero(chosen[words.codes])
+        return words.owners[found] << _TERM_BITS | terms[entries[words.codes[found]]]
+
+    stems = [keys_of(pc.utf8_slice_codeunits(words.vocabulary, 0, size), size + 1) for size in _STEM_LETTERS]
+    keys, times = counted(np.concatenate([keys_of(words.vocabulary, 1), *stems]))
     rows = keys >> _TERM_BITS
     return rows, keys & ((1 << _TERM_BITS) - 1), np.sqrt(np.minimum(100 * times / words.counts[rows], 1))
 
@@ -89,12 +93,12 @@ def _telling_terms(entries: DataFrame, rate: float, max_terms: int, max_entries:
     A text counts fully if it has the term once in a hundred words, and less if it is rarer there: a long text holds
     almost any term once. Terms that are harmful only in company pass too, since the company raises their share.
     """
-    # Exact sums, so that the choice does not depend on the order in which tasks finish.
-    weight = (F.col("density") * F.col("density")).cast("decimal(7,6)")
+    # Whole millionths, so that the sums do not depend on the order in which tasks finish.
+    weight = (F.col("density") * F.col("density") * 1e6).cast("long")
     counts = entries.groupBy("term").agg(
         F.count("*").alias("entries"),
-        F.sum(weight).cast("double").alias("texts"),
-        F.sum(weight * F.col("label").cast("byte")).cast("double").alias("toxic"),
+        (F.sum(weight) / 1e6).alias("texts"),
+        (F.sum(weight * F.col("label")) / 1e6).alias("toxic"),
     )
     texts, toxic = F.col("texts"), F.col("toxic")
 

@@ -67,14 +67,6 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts], np.diff(firsts, append=len(ordered))
 
 
-def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value in a sorted array, or -1."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[places] == values, places, -1)
-
-
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a window of ``width`` that begins at one of ``starts``."""
     mask = np.zeros(size, bool)
