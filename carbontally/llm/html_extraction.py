@@ -4,12 +4,17 @@ The pages of a host become one stream of tokens, words and block markup alike. I
 that begin with the same long substring are neighbours, so one pass tells on how many distinct pages each such
 substring stands. Blocks that widely repeated substrings cover are boilerplate, and the unique runs are kept.
 
+A large host has one suffix array per shard. Its substrings are therefore also counted by their hashes over the whole
+host, and each shard is told the counts of those that it shares with another.
+
 Repetition cannot see an advert that changes, a reader's comment or anything on a host with one page. So the markup
 is heard too: of what is left, only the blocks in the page's best zone stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,15 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.llm.html_blocks import ARTICLE, BLOCKS_SCHEMA, CHROME, PLAIN, block_lists
-from carbontally.llm.runtime import list_of, per_text
-from carbontally.llm.words import Words, bounds_of, covered, hash_strings, run_starts, sums_between
+from carbontally.llm.runtime import list_of, per_text, slices
+from carbontally.llm.words import Words, bounds_of, counted, covered, hash_strings, run_starts, sums_between
 from carbontally.operators.joins import lookup
 from carbontally.sources.scratch import stored
 
 _COVERED_SHARE = 0.9
 # Per zone, on how many distinct pages, and on what share of them, a substring must stand to be boilerplate.
 # Articles quote each other and are republished, so inside one it takes far more.
-_EVIDENCE = {CHROME: (2, 0.0), PLAIN: (3, 0.1), ARTICLE: (5, 0.9)}
+_EVIDENCE = {CHROME: (2, 0.0), PLAIN: (3, 0.0), ARTICLE: (5, 0.9)}
+# Stands for a run that every page has, so that its count is the number of distinct pages.
+_ANY_PAGE = 0
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,25 +66,101 @@ def _pages_with_substring(tokens: np.ndarray, pages: np.ndarray, voters: np.ndar
     return support
 
 
-def _extract_host(min_run: int, pages: pa.Table) -> pa.Table:
-    lists = pages["blocks"].combine_chunks()
-    markup, texts, zones = lists.flatten().flatten()
-    zones, owners = zones.to_numpy(), lists.value_parent_indices().to_numpy()
-    bounds = np.searchsorted(owners, np.arange(len(lists) + 1))
-    best_zone = np.full(len(lists), PLAIN)
-    np.maximum.at(best_zone, owners, zones)
-    main = zones == best_zone[owners]
+class _Pages:
+    """The blocks of some pages end to end, and their stream of tokens."""
+
+    def __init__(self, lists: pa.ListArray):
+        markup, self.texts, zones = lists.flatten().flatten()
+        self.zones, self.owners = zones.to_numpy(), lists.value_parent_indices().to_numpy()
+        self.bounds = np.searchsorted(self.owners, np.arange(len(lists) + 1))
+        self.best_zone = np.full(len(lists), PLAIN)
+        np.maximum.at(self.best_zone, self.owners, self.zones)
+        self.main = self.zones == self.best_zone[self.owners]
+        # Pages with the same main text count once, so that copies do not make an article look like a template.
+        self.contents = np.zeros(len(lists), np.uint64)
+        np.add.at(self.contents, self.owners[self.main], hash_strings(self.texts.filter(self.main)))
+        self.stream = Words.split(pc.binary_join_element_wise("\x01", markup, " ", self.texts, " \x02", ""))
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, the page and the hash of every run of ``length`` tokens within one page."""
+        tokens = Words(self.stream.vocabulary, self.stream.codes, self.stream.bounds[self.bounds])
+        starts, hashes = tokens.windows(length)
+        return starts, tokens.owners[starts], hashes.view(np.int64)
+
+
+def _flat(rows: pa.Table, column: str) -> np.ndarray:
+    return rows[column].combine_chunks().flatten().to_numpy().astype(np.int64, copy=False)
+
+
+def _deal_runs(min_run: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pages' runs, dealt by hash into as many buckets as their host has shards.
+
+    A row is one bucket's share of a batch. It lists the runs page after page, and each of those pages once.
+    """
+    for batch in batches:
+        for first, html in slices(batch["html"]):
+            part = batch.slice(first, len(html))
+            hosts, shards, widths = (part[name].to_numpy() for name in ("host", "shard", "shards"))
+            pages = _Pages(block_lists(html))
+            _, owners, runs = pages.runs(min_run)
+            owners, runs = np.append(owners, np.arange(len(html))), np.append(runs, np.full(len(html), _ANY_PAGE))
+            buckets = runs % widths[owners]
+            keys = np.unique(hosts, return_inverse=True)[1][owners] << 31 | buckets
+            order = np.argsort(keys, kind="stable")
+            owners, opens = owners[order], run_starts(keys[order])
+            rows, parts = np.flatnonzero(opens), np.flatnonzero(opens | run_starts(owners))
+            part_bounds = np.append(np.searchsorted(parts, rows), len(parts))
+            yield pa.record_batch(
+                {
+                    "host": hosts[owners[rows]],
+                    "bucket": buckets[order[rows]],
+                    "runs": list_of(runs[order], np.append(rows, len(runs))),
+                    "lengths": list_of(np.diff(parts, append=len(runs)).astype(np.int32), part_bounds),
+                    "contents": list_of(pages.contents.view(np.int64)[owners[parts]], part_bounds),
+                    "shards": list_of(shards[owners[parts]].astype(np.int32), part_bounds),
+                }
+            )
+
+
+def _count_bucket(rows: pa.Table) -> pa.Table:
+    """For each shard, the repeated runs that it shares with another, and on how many distinct pages they stand."""
+    lengths = _flat(rows, "lengths")
+    runs, codes = np.unique(_flat(rows, "runs"), return_inverse=True)
+    voters = np.repeat(np.unique(_flat(rows, "contents"), return_inverse=True)[1], lengths)
+    support = np.bincount(counted(codes << 31 | voters)[0] >> 31)
+    shards, codes = np.divmod(counted(np.repeat(_flat(rows, "shards"), lengths) << 31 | codes)[0], 1 << 31)
+    shared = ((np.bincount(codes) > 1) & (support > 1))[codes]
+    shards, sizes = counted(shards[shared])
+    return pa.table(
+        {
+            "host": np.full(len(shards), rows["host"][0].as_py(), np.int64),
+            "shard": shards,
+            "runs": list_of(runs[codes[shared]], bounds_of(sizes)),
+            "support": list_of(support[codes[shared]], bounds_of(sizes)),
+        }
+    )
 
-    # Pages with the same main text count once, so that copies do not make an article look like a template.
-    contents = np.zeros(len(lists), np.uint64)
-    np.add.at(contents, owners[main], hash_strings(texts.filter(main)))
-    distinct, voters = np.unique(contents, return_inverse=True)
 
-    stream = Words.split(pc.binary_join_element_wise("\x01", markup, " ", texts, " \x02", ""))
-    support = _pages_with_substring(stream.codes, owners[stream.owners], voters, min_run)
+def _host_support(pages: _Pages, shared: pa.Table, min_run: int) -> tuple[np.ndarray, int]:
+    """For each token, on how many distinct pages of the host the run from it stands, and how many the host has."""
+    distinct, voters = np.unique(pages.contents, return_inverse=True)
+    support = _pages_with_substring(pages.stream.codes, pages.owners[pages.stream.owners], voters, min_run)
+    if not len(shared):
+        return support, len(distinct)
+    known, counts = _flat(shared, "runs"), _flat(shared, "support")
+    starts, _, runs = pages.runs(min_run)
+    places = pc.index_in(pa.array(runs), pa.array(known)).fill_null(-1).to_numpy()
+    support[starts[places >= 0]] = counts[places[places >= 0]]
+    return support, counts[known == _ANY_PAGE].max(initial=len(distinct))
+
+
+def _extract_shard(min_run: int, rows: pa.Table, shared: pa.Table) -> pa.Table:
+    pages = _Pages(rows["blocks"].combine_chunks())
+    stream, zones, owners, bounds, main = pages.stream, pages.zones, pages.owners, pages.bounds, pages.main
+    support, n_pages = _host_support(pages, shared, min_run)
     repeated = np.zeros(len(zones), bool)
     for zone, (least_pages, least_share) in _EVIDENCE.items():
-        starts = np.flatnonzero(support >= max(least_pages, least_share * len(distinct)))
+        starts = np.flatnonzero(support >= max(least_pages, least_share * n_pages))
         cover = covered(starts, min_run, len(support))
         cover[stream.bounds[:-1]] = cover[stream.bounds[1:] - 1] = False
         mostly = sums_between(cover, stream.bounds) >= _COVERED_SHARE * (stream.counts - 2)
@@ -85,14 +168,14 @@ def _extract_host(min_run: int, pages: pa.Table) -> pa.Table:
 
     # A marked article that is mostly repeats is a near copy, and stays whole.
     lost, size = (sums_between(stream.counts * chosen, bounds) for chosen in (main & repeated, main))
-    repeated &= ~(main & ((best_zone == ARTICLE) & (2 * lost > size))[owners])
+    repeated &= ~(main & ((pages.best_zone == ARTICLE) & (2 * lost > size))[owners])
 
     kept = main & ~repeated
     return pa.table(
         {
-            "page_id": pages["page_id"],
-            "url": pages["url"],
-            "text": pc.binary_join(list_of(texts.filter(kept), bounds_of(kept)[bounds]), "\n"),
+            "page_id": rows["page_id"],
+            "url": rows["url"],
+            "text": pc.binary_join(list_of(pages.texts.filter(kept), bounds_of(kept)[bounds]), "\n"),
             "n_blocks": np.diff(bounds),
             "n_repeated_blocks": sums_between(repeated, bounds),
         }
@@ -105,9 +188,9 @@ def extract_main_text(
     """``page_id``, ``url``, ``text``, ``n_blocks`` and ``n_repeated_blocks`` for each row of ``pages``.
 
     The text is the kept blocks in page order, one per line. A repeat counts from ``min_run`` tokens on. A host
-    with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt by hash into shards of that size; each is
-    a fair sample of its pages and so shows the same templates. Null or empty HTML gives an empty text. A page whose
-    URL is null or has no host is a host of its own. Repeated rows all come back, and count as one page.
+    with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt by hash into shards of that size. Repeats
+    are counted over all of them, so the result does not depend on the shards. Null or empty HTML gives an empty text.
+    A page whose URL is null or has no host is a host of its own. Repeated rows all come back, and count as one page.
     """
     named = F.nullif(F.lower(F.regexp_extract("url", r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^:/?#]*)", 1)), F.lit(""))
     host = F.when(named.isNotNull(), F.xxhash64(named)).otherwise(F.xxhash64("page_id", "url", "html"))
@@ -115,13 +198,25 @@ def extract_main_text(
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     large = pages.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
     sized = lookup(pages, stored(large), ["host"], "left", ["page_id", "url"])
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
+    sized = sized.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))))
     blocks = per_text(block_lists, BLOCKS_SCHEMA, "html")
+    shared = stored(
+        sized.where(F.col("shards").isNotNull())
+        .select("host", "shard", "shards", "html")
+        .mapInArrow(
+            lambda batches: _deal_runs(min_run, batches),
+            "host bigint, bucket bigint, runs array<bigint>,"
+            " lengths array<int>, contents array<bigint>, shards array<int>",
+        )
+        .groupBy("host", "bucket")
+        .applyInArrow(_count_bucket, "host bigint, shard bigint, runs array<bigint>, support array<bigint>")
+    )
     return (
-        sized.select("page_id", "url", "host", shard.alias("shard"), blocks.alias("blocks"))
+        sized.select("page_id", "url", "host", "shard", blocks.alias("blocks"))
         .groupBy("host", "shard")
+        .cogroup(shared.groupBy("host", "shard"))
         .applyInArrow(
-            lambda rows: _extract_host(min_run, rows),
+            lambda rows, counts: _extract_shard(min_run, rows, counts),
             "page_id bigint, url string, text string, n_blocks bigint, n_repeated_blocks bigint",
         )
     )

@@ -51,6 +51,33 @@ def test_a_template_without_any_markup_is_found_by_its_repeats(spark, no_broadca
     assert found[-1][1].startswith("Welcome to our site")
 
 
+@pytest.mark.parametrize("shard_pages", [400, 4])
+def test_a_large_host_loses_a_notice_that_stands_on_three_distinct_pages(spark, shard_pages):
+    notice, quoted = prose(20, "notice"), prose(20, "quoted")
+    bodies = [[prose(30, number), *[quoted] * (number in (3, 4))] for number in range(100)]
+    bodies += [bodies[3]] * 20
+    rows = [
+        (number, f"//a.example/{number}", "<p>" + "<p>".join([*body, *[notice] * (number < 3)]))
+        for number, body in enumerate(bodies)
+    ]
+    assert extracted(spark, rows, shard_pages=shard_pages) == list(enumerate(map("\n".join, bodies)))
+
+
+def test_the_shards_do_not_decide_what_an_article_loses(spark):
+    plea, quoted = prose(10, "plea"), prose(10, "quoted")
+    bodies = [[prose(60, number), *[quoted] * (number < 89)] for number in range(100)]
+    rows = [
+        (number, "//a.example", "<article><p>" + "<p>".join([*body, *[plea] * (number >= 10)]))
+        for number, body in enumerate(bodies)
+    ]
+    assert extracted(spark, rows, shard_pages=8) == list(enumerate(map("\n".join, bodies)))
+
+
+def test_odd_rows_in_shards_of_one_page(spark):
+    rows = [(1, "//a", None), (2, "//a", ""), (3, "//a", "<p>short"), (4, "//b", None), (5, "//b", None)]
+    assert extracted(spark, rows, shard_pages=1) == [(1, ""), (2, ""), (3, "short"), (4, ""), (5, "")]
+
+
 def test_articles_lose_only_what_nearly_every_page_of_their_host_has(spark):
     quoted, plea = prose(40, "quoted"), "Please share this story with your friends"
     bodies = [[prose(60, number), *[quoted] * (number % 2)] for number in range(20)]
