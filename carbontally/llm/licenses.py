@@ -2,8 +2,8 @@
 
 Every rolling word k-gram of a text is joined, by its hash, to the places where templates have it. A match votes for
 the diagonal ``place in text - place in template``. A copy puts all its votes on one diagonal, and each inserted or
-deleted word moves the rest to a neighbouring one, so neighbours are merged. The spans that enough votes point to are
-then compared with their templates word by word.
+deleted word moves the rest to a neighbouring one, so neighbours are merged, as far apart as the least score allows.
+The spans that enough votes point to are then compared with their templates word by word.
 """
 
 from __future__ import annotations
@@ -89,22 +89,34 @@ def _votes(docs: DataFrame, templates: DataFrame, gram_sizes: list[int]) -> Data
     return grams.join(F.broadcast(index), "gram")
 
 
-def _candidate_spans(votes: DataFrame) -> DataFrame:
-    """Where each template would start and end in the text, for the bands of diagonals that have enough votes."""
+def _candidate_spans(votes: DataFrame, min_score: float) -> DataFrame:
+    """Where each template would start and end in the text, for the bands of diagonals that have enough votes.
+
+    A band bridges the longest insertion that can still reach ``min_score``. So wide a band may also take in a stray
+    vote or the next copy, so its parts, which are close neighbours, are candidates too.
+    """
     match = ["key", "template", "exact", "k", "length"]
     diagonals = votes.groupBy(*match, (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("place").alias("first_vote"), F.max("place").alias("last_vote")
     )
     along = Window.partitionBy("key", "template").orderBy("diagonal")
-    near = F.col("diagonal") - F.lag("diagonal").over(along) <= F.when(F.col("exact"), 0).otherwise(_NEIGHBOURS)
-    banded = diagonals.withColumn("opens", F.when(near, 0).otherwise(1)).withColumn("band", F.sum("opens").over(along))
-    spans = banded.groupBy(*match, "band").agg(
+    gap = F.col("diagonal") - F.lag("diagonal").over(along)
+    near = ~F.col("exact") & (gap <= _NEIGHBOURS)
+    bridged = ~F.col("exact") & (1 - gap / (F.col("length") + gap) >= min_score)
+    opened = diagonals.withColumns(
+        {"part": F.when(near, 0).otherwise(1), "band": F.when(near | bridged, 0).otherwise(1)}
+    )
+    banded = opened.withColumns({name: F.sum(name).over(along) for name in ("part", "band")})
+    twice = banded.withColumn("whole", F.explode(F.array(F.lit(False), F.lit(True))))
+    spans = twice.groupBy(*match, "band", "whole", F.when(~F.col("whole"), F.col("part")).alias("only_part")).agg(
         F.sum("votes").alias("votes"),
+        (F.min("part") < F.max("part")).alias("has_parts"),
         F.greatest(F.min_by("diagonal", "first_vote"), F.lit(0)).alias("first_word"),
         (F.max_by("diagonal", "last_vote") + F.col("length")).alias("end_word"),
     )
     needed = (F.col("length") - F.col("k") + 1) * F.when(F.col("exact"), 1.0).otherwise(_LEAST_VOTE_SHARE)
-    return spans.where(F.col("votes") >= needed).select("key", "template", "first_word", "end_word")
+    wanted = (F.col("votes") >= needed) & (F.col("has_parts") | ~F.col("whole"))
+    return spans.where(wanted).select("key", "template", "band", "whole", "first_word", "end_word")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -115,10 +127,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _verified_spans(docs: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
     table, gram_sizes = _template_table(docs.sparkSession, templates)
-    candidates = stored(_candidate_spans(_votes(docs, table, gram_sizes)))
+    candidates = stored(_candidate_spans(_votes(docs, table, gram_sizes), min_score))
     # A text is split once and meets all its spans in one row, which is no longer than the text.
     per_text = candidates.groupBy("key").agg(
-        F.collect_list(F.struct("template", "first_word", "end_word")).alias("spans")
+        F.collect_list(F.struct("template", "band", "whole", "first_word", "end_word")).alias("spans")
     )
     suspects = docs.join(broadcast_if_few(candidates.select("key")), "key", "left_semi").dropDuplicates(["key"])
     split = suspects.join(per_text, "key").select("key", "doc_id", "spans", words_of(F.col("text")).alias("text_words"))
@@ -130,10 +142,14 @@ def _verified_spans(docs: DataFrame, templates: Sequence[Template], min_score: f
     spans = split.select("key", "doc_id", F.inline_outer(F.transform("spans", with_words)))
     symbols = F.transform("found", lambda word: F.get("symbols", F.array_position("vocabulary", word).cast("int") - 1))
     distance = F.levenshtein(F.array_join(symbols, "", "?"), "spelled")
+    # A band is reported whole only if that scores better than each of its parts.
+    best = F.max_by("whole", F.struct("score", ~F.col("whole"))).over(Window.partitionBy("key", "template", "band"))
     return (
         spans.join(F.broadcast(table), "template")
         .withColumn("score", 1 - distance / F.greatest(F.size("found"), "length"))
         .where(F.col("score") >= F.when(F.col("exact"), 1.0).otherwise(min_score))
+        .withColumn("as_whole", best)
+        .where(F.col("whole") == F.col("as_whole"))
         .withColumn("end_word", F.col("first_word") + F.size("found"))
         .select("key", "doc_id", "label", "base", "first_word", "end_word", "score")
     )

@@ -54,6 +54,26 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(spark, no_broad
     ]
 
 
+def test_a_notice_is_found_across_any_gap_that_the_score_allows(spark):
+    size = len(GRANT_WORDS)
+    copies = [[*GRANT_WORDS[:14], *["filler"] * gap, *GRANT_WORDS[14:]] for gap in (5, 12, 13)]
+    copies += [GRANT_WORDS[:10] + GRANT_WORDS[18:], GRANT_WORDS + GRANT_WORDS[-9:], GRANT_WORDS * 2]
+    docs = documents(
+        spark, [(number, " ".join([prose(50, 1), *copy, prose(50, 2)])) for number, copy in enumerate(copies)]
+    )
+    found = tuples(license_spans(docs).drop("label", "base"))
+    assert found == [
+        (0, 50, 55 + size, pytest.approx(size / (size + 5))),
+        (1, 50, 62 + size, pytest.approx(size / (size + 12))),
+        (3, 50, 42 + size, pytest.approx(1 - 8 / size)),
+        (4, 50, 50 + size, 1.0),
+        (5, 50, 50 + size, 1.0),
+        (5, 50 + size, 50 + 2 * size, 1.0),
+    ]
+    lenient = tuples(license_spans(docs.where("doc_id IN (2, 5)"), min_score=0.45).drop("label", "base"))
+    assert lenient == [(2, 50, 63 + size, pytest.approx(size / (size + 13))), *found[-2:]]
+
+
 def test_odd_rows_and_own_templates(spark):
     notice = "Under CC BY-SA. All rights reserved"
     docs = documents(spark, [(None, notice), (1, notice), (1, notice), (1, "copyleft"), (2, None)])
