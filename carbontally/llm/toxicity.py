@@ -6,6 +6,9 @@ adds the product of their vectors, so an insult and the mention of a group can w
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +26,7 @@ _TERM_BITS = 30
 _STEM_LETTERS = range(3, 8)
 _LEAST_EVIDENCE = 6.0
 _STEPS = 200
+_PART_ENTRIES = 250_000
 
 
 @dataclass(frozen=True)
@@ -87,11 +91,12 @@ def _features(height: int, rows: np.ndarray, places: np.ndarray, densities: np.n
     return SparseRows(height, np.tile(rows, 2), columns, np.concatenate([np.ones(len(rows)), densities]))
 
 
-def _telling_terms(entries: DataFrame, rate: float, max_terms: int, max_entries: int) -> np.ndarray:
+def _telling_terms(entries: DataFrame, rate: float, max_terms: int) -> tuple[np.ndarray, int]:
     """The terms whose share of toxic texts is furthest above the base rate, by a likelihood-ratio test.
 
     A text counts fully if it has the term once in a hundred words, and less if it is rarer there: a long text holds
     almost any term once. Terms that are harmful only in company pass too, since the company raises their share.
+    The second result is the number of entries that the chosen terms have.
     """
     # Whole millionths, so that the sums do not depend on the order in which tasks finish.
     weight = (F.col("density") * F.col("density") * 1e6).cast("long")
@@ -112,8 +117,57 @@ def _telling_terms(entries: DataFrame, rate: float, max_terms: int, max_entries:
         .limit(max_terms)
         .toArrow()
     )
-    fitting = np.cumsum(best["entries"].to_numpy()) <= max_entries
-    return np.sort(best["term"].to_numpy()[fitting]).astype(np.int64)
+    return np.sort(best["term"].to_numpy()).astype(np.int64), int(best["entries"].to_numpy().sum())
+
+
+def _examples(terms: np.ndarray, found: pa.Table) -> tuple[SparseRows, np.ndarray]:
+    """Features and labels, from one row without a term for each document and one row for each of its terms."""
+    found = found.sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    known, found = found.filter(found["term"].is_null()), found.filter(found["term"].is_valid())
+    rows = np.searchsorted(known["doc_id"].to_numpy(), found["doc_id"].to_numpy())
+    places = np.searchsorted(terms, found["term"].to_numpy())
+    return _features(len(known), rows, places, found["density"].to_numpy()), known["label"].to_numpy()
+
+
+def _loss_gradient(model: ToxicityModel, features: SparseRows, truth: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss of these rows, by bias, weights and factors."""
+    width = len(model.weights)
+    logits, sums = model.logits(features)
+    errors = sigmoid(logits) - truth
+    own = features.squared().transposed_times(errors, width)
+    of_factors = [
+        features.transposed_times(errors * total, width) - own * factor for total, factor in zip(sums, model.factors)
+    ]
+    return np.concatenate([[errors.sum()], features.transposed_times(errors, width), *of_factors])
+
+
+@contextmanager
+def _summed_gradient(
+    terms: np.ndarray, found: DataFrame, n_parts: int
+) -> Iterator[Callable[[ToxicityModel], np.ndarray]]:
+    """:func:`_loss_gradient` over documents that stay on the executors, dealt into ``n_parts``."""
+
+    def packed(rows: pa.Table) -> pa.Table:
+        return pa.table({"part": rows["part"][:1], "examples": [pickle.dumps(_examples(terms, rows))]})
+
+    parts = (
+        found.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)))
+        .groupBy("part")
+        .applyInArrow(packed, "part bigint, examples binary")
+        .repartition(min(n_parts, found.sparkSession.sparkContext.defaultParallelism))
+        .rdd.map(lambda row: (row["part"], pickle.loads(row["examples"])))
+        .cache()
+    )
+
+    def gradient(model: ToxicityModel) -> np.ndarray:
+        # Added in the order of the parts, so that the sum does not depend on which task had which.
+        slopes = parts.mapValues(lambda examples: _loss_gradient(model, *examples)).collectAsMap()
+        return sum(slopes[part] for part in sorted(slopes))
+
+    try:
+        yield gradient
+    finally:
+        parts.unpersist()
 
 
 def fit_toxicity(
@@ -128,45 +182,39 @@ def fit_toxicity(
     """Learn from the documents whose ``label`` in ``labels`` is 0 or 1; other and null labels are ignored.
 
     Spark counts the terms of a sample of at most ``max_rows`` documents and gives parameters to the ``max_terms``
-    most telling ones. At most ``max_entries`` occurrences of them are collected for the fit. ``rank`` is the
-    length of the vectors; 0 gives a linear model. Without any labels, every text scores 0.1.
+    most telling ones. Up to ``max_entries`` occurrences of them are collected for the fit; with more, the executors
+    sum the gradients of the same fit. ``rank`` is the length of the vectors; 0 gives a linear model. Without any
+    labels, every text scores 0.1.
     """
     sample = labelled_sample(docs, labels.where(F.col(label).cast("int").isin(0, 1)), label, max_rows)
     listed = per_text(_term_lists, "array<struct<term: int, density: float>>")
     sample = stored(sample.select("doc_id", "label", listed.alias("terms")))
-    known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
-    truth = known["label"].to_numpy()
+    truth = sample.select("label").toArrow()["label"].to_numpy()
     rate = (truth.sum() + 0.1) / (len(truth) + 1)
+    bias = np.log(rate / (1 - rate))
 
     entries = sample.select("doc_id", "label", F.inline("terms"))
-    terms = _telling_terms(entries, float(rate), max_terms, max_entries)
+    terms, n_entries = _telling_terms(entries, float(rate), max_terms)
     chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"term": terms.astype(np.int32)})))
-    found = entries.join(chosen, "term").drop("label").toArrow()
-    found = found.sort_by([("doc_id", "ascending"), ("term", "ascending")])
-    rows = np.searchsorted(known["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    places = np.searchsorted(terms, found["term"].to_numpy())
-    features = _features(len(truth), rows, places, found["density"].to_numpy())
-    return _fit(terms, features, truth, np.log(rate / (1 - rate)), rank)
+    found = entries.join(chosen, "term").unionByName(sample.select("doc_id", "label"), allowMissingColumns=True)
+    if n_entries <= max_entries:
+        examples = _examples(terms, found.toArrow())
+        return _fit(terms, lambda model: _loss_gradient(model, *examples), bias, rank)
+    with _summed_gradient(terms, found, max(2, -(-n_entries // _PART_ENTRIES))) as loss_gradient:
+        return _fit(terms, loss_gradient, bias, rank)
 
 
-def _fit(terms: np.ndarray, features: SparseRows, truth: np.ndarray, bias: float, rank: int) -> ToxicityModel:
+def _fit(
+    terms: np.ndarray, loss_gradient: Callable[[ToxicityModel], np.ndarray], bias: float, rank: int
+) -> ToxicityModel:
     """Minimize the log loss. Parameters pay by their size, so that long clean texts gather no noise."""
     width = 2 * len(terms)
-    squared = features.squared()
 
     def unpacked(point: np.ndarray) -> ToxicityModel:
         return ToxicityModel(terms, point[0], point[1 : 1 + width], point[1 + width :].reshape(rank, width))
 
     def gradient(point: np.ndarray, _: int) -> np.ndarray:
-        model = unpacked(point)
-        logits, sums = model.logits(features)
-        errors = sigmoid(logits) - truth
-        own = squared.transposed_times(errors, width)
-        of_factors = [
-            features.transposed_times(errors * total, width) + (1 - own) * factor
-            for total, factor in zip(sums, model.factors)
-        ]
-        return np.concatenate([[errors.sum()], features.transposed_times(errors, width), *of_factors])
+        return loss_gradient(unpacked(point)) + by_kind(0, 0, 1) * point
 
     def by_kind(of_bias: float, of_weights: float, of_factors: float) -> np.ndarray:
         return np.repeat([of_bias, of_weights, of_factors], [1, width, rank * width])

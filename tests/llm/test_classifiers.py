@@ -78,6 +78,18 @@ def test_a_few_labels_teach_inflections_that_were_never_seen(spark):
     assert tuples(scores, "doc_id", "predicted") == truth[100:]
 
 
+def test_a_rare_insult_keeps_its_weight_when_the_entries_are_too_many_to_collect(spark):
+    insults = {number: "grub" for number in range(0, 400, 4)} | {number: "snik" for number in range(1, 400, 40)}
+    docs = documents(spark, [(number, f"{prose(20, number)} {insults.get(number, '')}") for number in range(400)])
+    labels = labels_of(spark, [(number, int(number in insults)) for number in range(400)], "toxic")
+    summed, collected = fit_toxicity(docs, labels, max_entries=200), fit_toxicity(docs, labels)
+    assert summed.terms.tolist() == collected.terms.tolist()
+    assert summed.weights == pytest.approx(collected.weights, abs=1e-4)
+    assert summed.factors == pytest.approx(collected.factors, abs=1e-4)
+    unseen = documents(spark, [(0, prose(20, "new")), (1, f"{prose(20, 'new')} snik")])
+    assert tuples(score_toxicity(unseen, summed), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_toxicity_reads_to_the_end_and_scores_odd_rows(spark):
     rows = [(number, f"{prose(40, number)} {'Grub!' * (number % 4 == 0)}") for number in range(400)]
     given = [(number, int(number % 4 == 0)) for number in range(400)] + [(None, 1), (1, None), (2, 7), (4, 1), (999, 1)]
