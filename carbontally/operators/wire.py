@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.functions.coercion import JSON_NUMBER
-from carbontally.functions.numbers import as_column
+from carbontally.functions.json_scan import top_level_members
 
 # The keys that producers and consumers agree on.
 ORGANIZATION_KEY = "organizationId"
@@ -20,16 +22,8 @@ _USUAL_FORM = (
     rf'(?:, ?"{TIME_KEY}": ?"[0-9TZ:.-]*")?\}}\z'
 )
 _OPENS_OBJECT = r"\A[ \t\n\r]*\{"
-
-# Spark's JSON parser gives up on a number or a depth of about 1,000, a key of 50,000 characters and a string of
-# 20 million. Numbers and keys are replaced well before that; the other two limits remain.
-_LONG_NUMBER = 500
-_LONG_KEY = 10_000
-_MOST_LEVELS = 999
-_MOST_CHARACTERS = 20_000_000
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Splits any text without loss. A key comes with its colon.
-_TOKEN = rf"(?s){_STRING}(?:[ \t\n\r]*+:)?|[-+.\w]++|."
+# No shorter text can reach one of the limits of Spark's JSON parser.
+_LONG_TEXT = 500
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -42,53 +36,33 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def _shortened(token: Column) -> Column:
-    """A token, or a short one that means the same: a number as a double, and a key as its digest."""
-    number = F.regexp_replace(token.try_cast("double").cast("string"), "Infinity", "1e999")
-    key = F.try_parse_json(token).try_cast("string")
-    return (
-        F.when(F.length(token) <= _LONG_NUMBER, token)
-        .when(token.rlike(rf"\A{JSON_NUMBER}\z"), number)
-        .when(token.endswith(":") & (F.length(key) > _LONG_KEY), F.format_string('"sha256-%s":', F.sha2(key, 256)))
-        .otherwise(token)
-    )
-
-
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def beyond_limits(text: Column | str) -> Column:
-    """Whether a text is nested too deeply or too long for the parser, so that it was rejected unread."""
-
-    def deeper(state: Column, token: Column) -> Column:
-        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        return F.struct(depth.alias("depth"), F.greatest(depth, state["deepest"]).alias("deepest"))
-
-    text, start = as_column(text), F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
-    too_deep = F.aggregate(_tokens(text), start, deeper)["deepest"] > _MOST_LEVELS
-    return F.when(F.length(text) > _MOST_LEVELS, (F.length(text) > _MOST_CHARACTERS) | too_deep).otherwise(False)
+@cache
+def _scanned(column: str) -> Column:
+    """The scan's expression takes hundreds of calls to build, so each micro-batch reuses it."""
+    return top_level_members(F.col(column))
 
 
 def _with_document(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``_usual`` and, for the other texts, ``_document``: an array that starts with their object, if any.
+    """Read each text in the cheapest of three ways that can decide on it.
 
-    ``try_parse_json`` ignores whatever follows the first value. So the text is parsed inside an array,
-    followed by its own hash, and counts only if the parser got as far as that hash. A long text that fails
-    is parsed again with its oversized numbers and keys shortened.
+    ``_usual`` tells whether it has the usual form. Otherwise ``_document`` is an array that starts with its object.
+    ``try_parse_json`` ignores whatever follows the first value, so the text is parsed inside an array, followed by
+    its own hash, and counts only if the parser got as far as that hash. A long text may have failed only because of
+    the parser's limits, and is scanned for its ``_members``.
     """
     rows = rows.withColumn("_usual", F.coalesce(F.col(column).rlike(_USUAL_FORM), F.lit(False)))
     text = F.when(~F.col("_usual"), F.col(column))
     seal = F.xxhash64(text)
-
-    def sealed(inner: Column) -> Column:
-        return F.try_parse_json(F.concat(F.lit("["), inner, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    shortened = F.when(F.length(text) > _LONG_NUMBER, F.array_join(F.transform(_tokens(text), _shortened), ""))
-    document = F.coalesce(sealed(text), sealed(shortened))
-    parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), document))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    parsed = rows.withColumn("_document", F.when(text.rlike(_OPENS_OBJECT), sealed))
     reached_end = F.try_variant_get("_document", "$[1]", "long") == seal
-    return parsed.withColumn("_document", F.when(text.isNotNull() & reached_end, F.col("_document")))
+    refused = F.col("_document").isNull() & (F.octet_length(text) > _LONG_TEXT)
+    return parsed.withColumns(
+        {
+            "_document": F.when(text.isNotNull() & reached_end, F.col("_document")),
+            "_members": F.when(refused, _scanned(column)),
+        }
+    )
 
 
 def _json_type(value: Column) -> Column:
@@ -111,29 +85,36 @@ def with_wire_fields(rows: DataFrame, column: str) -> DataFrame:
     def parsed(key: str, kind: str) -> Column:
         return F.try_variant_get("_document", f"$[0].{key}", kind)
 
+    def scanned(key: str) -> Column:
+        return F.get("_members", F.array_position("_members.key", key).cast("int") - 1)
+
+    def text_of(key: str) -> Column:
+        return F.coalesce(parsed(key, "string"), scanned(key)["text"])
+
     def field_text(key: str, place: int) -> Column:
         through_field = F.substring_index(F.substring_index(text, "}", 1), ",", place)
-        return F.when(usual, F.ltrim(F.substring_index(through_field, ":", -1))).otherwise(parsed(key, "string"))
+        return F.when(usual, F.ltrim(F.substring_index(through_field, ":", -1))).otherwise(text_of(key))
 
     def is_number(key: str) -> Column:
-        return usual | _json_type(parsed(key, "variant")).eqNullSafe("number")
+        return usual | F.coalesce(_json_type(parsed(key, "variant")), scanned(key)["type"]).eqNullSafe("number")
 
     ends_in_time = text.endswith('"}')
     last_string = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+    names_time = parsed(TIME_KEY, "variant").isNotNull() | scanned(TIME_KEY).isNotNull()
     return (
         _with_document(rows, column)
         .withColumns(
             {
-                "is_object": usual | F.col("_document").isNotNull(),
+                "is_object": usual | F.col("_document").isNotNull() | F.col("_members").isNotNull(),
                 "organization_text": field_text(ORGANIZATION_KEY, 1),
                 "organization_is_number": is_number(ORGANIZATION_KEY),
                 "value_text": field_text(VALUE_KEY, 2),
                 "value_is_number": is_number(VALUE_KEY),
-                "has_time": F.when(usual, ends_in_time).otherwise(parsed(TIME_KEY, "variant").isNotNull()),
-                "time_text": F.when(usual & ends_in_time, last_string).otherwise(parsed(TIME_KEY, "string")),
+                "has_time": F.when(usual, ends_in_time).otherwise(names_time),
+                "time_text": F.when(usual & ends_in_time, last_string).otherwise(text_of(TIME_KEY)),
             }
         )
-        .drop("_usual", "_document")
+        .drop("_usual", "_document", "_members")
     )
 
 
@@ -141,15 +122,17 @@ def with_shape(rows: DataFrame, column: str) -> DataFrame:
     """Add ``shape``: a text's sorted top-level keys with their types, or ``invalid``."""
     text, usual = F.col(column), F.col("_usual")
     entries = F.map_entries(F.try_variant_get("_document", "$[0]", "map<string,variant>"))
-    typed = F.transform(entries, lambda entry: F.array(entry["key"], _json_type(entry["value"])))
+    typed = F.coalesce(
+        F.transform(entries, lambda entry: F.array(entry["key"], _json_type(entry["value"]))),
+        F.transform("_members", lambda member: F.array(member["key"], member["type"])),
+    )
     pairs = F.transform(F.sort_array(typed), lambda key_and_type: F.array_join(key_and_type, ":"))
     shape = (
         F.when(usual & text.endswith('"}'), f"{{{ORGANIZATION_KEY}:number,{TIME_KEY}:string,{VALUE_KEY}:number}}")
         .when(usual, f"{{{ORGANIZATION_KEY}:number,{VALUE_KEY}:number}}")
-        .when(F.col("_document").isNull(), "invalid")
-        .otherwise(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")))
+        .otherwise(F.coalesce(F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}")), F.lit("invalid")))
     )
-    return _with_document(rows, column).withColumn("shape", shape).drop("_usual", "_document")
+    return _with_document(rows, column).withColumn("shape", shape).drop("_usual", "_document", "_members")
 
 
 def _with_plain_decimal(rows: DataFrame, value: Column) -> DataFrame:

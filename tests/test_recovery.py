@@ -108,7 +108,7 @@ def test_totals_consumer_counts_and_quarantines_each_message_once(spark, awkward
     assert_matches_sql(feeder.run(spark, streams.monthly_totals_stream), streams_sql.MONTHLY_TOTALS_STREAM, awkward_dir)
     quarantined = AppendTable(spark, str(feeder.out / "quarantine"), REJECTED_MESSAGES).read()
     columns = ", ".join(TABLES["topic_messages"].names)
-    invalid = f"SELECT {columns}, reason, false AS beyond_limits FROM {DECODED} WHERE reason <> 'ok'"
+    invalid = f"SELECT {columns}, reason FROM {DECODED} WHERE reason <> 'ok'"
     assert_matches_sql(quarantined, invalid, awkward_dir)
 
 
