@@ -35,9 +35,9 @@ def drain(
     spark = topic.spark
     claims = AppendTable(spark, commits.path / "_claims", CONSUMER_COMMITS)
     while True:
-        saved = commits.portions(group)
-        portion = Portion(group, saved[-1].number + 1 if saved else 0)
-        starts = group_positions(commits.read_portions(*saved[-1:]), group)
+        saved = commits.last_portions().get(group)
+        portion = Portion(group, saved.number + 1 if saved else 0)
+        starts = group_positions(commits.read_portions(saved), group) if saved else {}
         if not claims.has(portion):
             require_unused([totals], portion, commits.path)
             ends = topic.end_offsets()

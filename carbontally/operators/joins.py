@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from carbontally.session import fits_broadcast, shuffle_width
 
 _SAMPLE_ONE_IN = 100
 _LEAST_SAMPLED_ROWS = 8
+# The Bloom filter has 2**21 cells of 64 bits, and a key sets four bits of one cell.
+_FILTER_CELL_BITS = 21
+_BITS_PER_KEY = 4
 
 
 def lookup(
@@ -55,6 +59,22 @@ def flag_present(
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among the ``wanted`` ones, and a few others, found without shuffling ``rows``.
+
+    The wanted keys become a Bloom filter, whose used cells are broadcast: at most two million pairs of numbers,
+    however many keys there are. It lets one in 3,000 other rows pass at four million keys and one in 30 at sixteen
+    million, so follow it with an exact join.
+    """
+    digest = F.xxhash64(key)
+    cell = F.shiftrightunsigned(digest, 64 - _FILTER_CELL_BITS)
+    places = (F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), passes, "left_semi")
+
+
 def report_grid(lines: DataFrame, headings: DataFrame, heading_key: str) -> DataFrame:
     """The frame of a report that has a row for each line under each heading, such as each consumer group.
 

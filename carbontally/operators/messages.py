@@ -19,12 +19,11 @@ from carbontally.functions.coercion import strict_double, strict_int32
 from carbontally.operators.ordered import first_per_group, previous, running
 from carbontally.operators.totals import aggregate_by_month
 from carbontally.operators.wire import computed_once, with_shape, with_wire_fields
-from carbontally.schemas import TEXT, TOPIC_MESSAGES, schema
+from carbontally.schemas import REJECTED_MESSAGES
 from carbontally.sources.scratch import stored
 
 OK = "ok"
 REFUSED = "refused"
-REJECTED_MESSAGES = schema(TOPIC_MESSAGES, reason=TEXT)
 
 
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.schemas import ORGANIZATIONS, TABLES
 from carbontally.sources.files import SharedPath
+from carbontally.sources.portions import AppendTable
 from carbontally.sources.readers import read_files, stream_files
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.sources.versions import Versions
@@ -41,7 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return read_register(spark, path)
     if name == "stored_totals" and Versions(spark, path).current():
         return TotalsTable(spark, path).read()
-    return read_files(spark, path, TABLES[name])
+    appended = AppendTable(spark, path, TABLES[name])
+    return appended.read() if appended.ranges() else read_files(spark, path, TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

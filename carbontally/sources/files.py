@@ -45,6 +45,11 @@ class SharedPath:
         system, path = self._hadoop()
         return system.isFile(path)
 
+    def resolved(self) -> str:
+        """The full address of this path, which must exist, on the file system behind any mount table."""
+        system, path = self._hadoop()
+        return system.resolvePath(path).toString()
+
     def size(self) -> int:
         """The bytes in this file or below this folder."""
         system, path = self._hadoop()

@@ -2,27 +2,35 @@
 
 Parquet has no transactions, so a portion is written as a hidden draft that one rename publishes. A stopped
 job then leaves nothing half-written, and a repeated write finds its name taken and is skipped. A table
-takes any number of readers but one writer at a time.
+takes any number of readers, and one job at a time under each writer's name.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carbontally.schemas import TEXT, schema
 from carbontally.sources.files import SharedPath
 from carbontally.sources.readers import no_rows
+from carbontally.sources.writers import write_observed
 
 _PREFIX = "portion="
+_RANGES = "_ranges"
+# The numbers of portions that a merged range can have, and the most bytes that are worth merging.
+_RANGE_WIDTHS = [10**power for power in range(1, 10)]
+_LARGEST_RANGE = 2**30
+_BYTES_PER_FILE = 128 * 2**20
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Portion:
     """Names one write: the job that makes it, and its batch number, which counts up from 0."""
 
@@ -42,6 +50,33 @@ class Portion:
         return cls(writer, int(number))
 
 
+@dataclass(frozen=True)
+class PortionRange:
+    """One writer's portions from ``first`` to ``last``. Ranges are ten, a hundred or more wide, and nest."""
+
+    writer: str
+    first: int
+    last: int
+
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.first:010d}-{self.last:010d}"
+
+    @classmethod
+    def parse(cls, name: str) -> PortionRange:
+        writer, first, last = name.rsplit("-", 2)
+        return cls(writer, int(first), int(last))
+
+    @classmethod
+    def around(cls, portion: Portion) -> Iterator[PortionRange]:
+        """The ranges that could hold a portion, widest first."""
+        for width in reversed(_RANGE_WIDTHS):
+            first = portion.number - portion.number % width
+            yield cls(portion.writer, first, first + width - 1)
+
+    def portions(self) -> list[Portion]:
+        return [Portion(self.writer, number) for number in range(self.first, self.last + 1)]
+
+
 class Output(Protocol):
     """Something that jobs write portions to."""
 
@@ -90,24 +125,98 @@ class PortionFolder:
 
 
 class AppendTable(PortionFolder):
-    """Rows in portions, a layout that any Parquet reader understands."""
+    """Rows in portions, a layout that any Parquet reader understands.
+
+    A stream would leave a reader thousands of tiny folders. So each complete run of ten, a hundred or more small
+    portions is also merged into one folder under ``_ranges``, which this class reads in their place. The folder's
+    name tells which portions it holds, so a replay is still skipped. Other readers do not see it, and go on reading
+    the portions themselves.
+    """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType):
         super().__init__(spark, path)
         self.columns = columns
+        self._ranges = self.path / _RANGES
+
+    def ranges(self) -> set[PortionRange]:
+        return {PortionRange.parse(name) for name in self._ranges.children() if name != "_drafts"}
+
+    def portions(self, writer: str | None = None) -> list[Portion]:
+        """All portions, or one writer's, in order, including those that only a range still holds."""
+        merged = (span.portions() for span in self.ranges() if writer in (None, span.writer))
+        return sorted(set(super().portions(writer)).union(*merged))
+
+    def last_portions(self) -> dict[str, Portion]:
+        """Each writer's newest portion, which always has a folder of its own."""
+        names = {name.rpartition("-")[0]: name for name in self.path.children(_PREFIX)}
+        return {writer: Portion.parse(name) for writer, name in names.items()}
+
+    def has(self, portion: Portion) -> bool:
+        return super().has(portion) or not self.ranges().isdisjoint(PortionRange.around(portion))
 
     def append(self, rows: DataFrame, portion: Portion) -> bool:
         """Add the rows unless this portion is there already; return whether they were added."""
-        return self.write_once(portion, rows.select(*self.columns.names).write.parquet)
+        added = self.write_once(portion, lambda draft: self._write(rows.select(*self.columns.names), draft, portion))
+        self._merge_up_to(portion)
+        return added
+
+    def _write(self, rows: DataFrame, draft: str, portion: Portion) -> None:
+        rows.write.parquet(draft)
 
     def read(self, writer: str | None = None) -> DataFrame:
         """All rows, or those that one writer added."""
         return self.read_portions(*self.portions(writer))
 
     def read_portions(self, *portions: Portion) -> DataFrame:
+        """The rows of these portions, from as few folders as possible."""
         if not portions:
             return no_rows(self.spark, self.columns)
-        return self.spark.read.schema(self.columns).parquet(*[str(self.folder_of(portion)) for portion in portions])
+        holders, wanted = self._holders(portions), set(portions)
+        rows = self._scan(holders)
+        spans = [holder for holder in holders if isinstance(holder, PortionRange)]
+        if unwanted := [f"'{portion}'" for span in spans for portion in span.portions() if portion not in wanted]:
+            rows = rows.where(f"_portion IS NULL OR _portion NOT IN ({', '.join(unwanted)})")
+        return rows.select(*self.columns.names)
+
+    def unused_folders(self) -> list[SharedPath]:
+        """What wider ranges have replaced. It can go once this class is the table's only reader."""
+        portions = self.portions()
+        needed = {*self._holders(portions), *self.last_portions().values()}
+        present = [*super().portions(), *sorted(self.ranges(), key=str)]
+        return [self._folder(holder) for holder in present if holder not in needed]
+
+    def _holders(self, portions: Iterable[Portion]) -> list[Portion | PortionRange]:
+        """For each portion the widest range that holds it, or else the portion itself, without repeats."""
+        ranges, holders = self.ranges(), []
+        for portion in sorted(portions):
+            span = holders[-1] if holders else None
+            if not (isinstance(span, PortionRange) and span.writer == portion.writer and portion.number <= span.last):
+                holders.append(next((span for span in PortionRange.around(portion) if span in ranges), portion))
+        return holders
+
+    def _folder(self, holder: Portion | PortionRange) -> SharedPath:
+        return self.folder_of(holder) if isinstance(holder, Portion) else self._ranges / str(holder)
+
+    def _scan(self, holders: Iterable[Portion | PortionRange]) -> DataFrame:
+        """Rows from a range name their ``_portion``."""
+        folders = [str(self._folder(holder)) for holder in holders]
+        return self.spark.read.schema(schema(self.columns, _portion=TEXT)).parquet(*folders)
+
+    def _merge_up_to(self, portion: Portion) -> None:
+        """Merge the widest range that this portion completes and that is still small."""
+        for span in (span for span in PortionRange.around(portion) if span.last == portion.number):
+            if span in self.ranges():
+                return
+            if not set(span.portions()) <= set(self.portions(span.writer)):
+                continue
+            holders = self._holders(span.portions())
+            size = sum(self._folder(holder).size() for holder in holders)
+            if len(holders) > 1 and size <= _LARGEST_RANGE:
+                folder_name = F.regexp_extract(F.url_decode("_metadata.file_path"), f"/{_PREFIX}([^/]+)/[^/]+$", 1)
+                rows = self._scan(holders).withColumn("_portion", F.coalesce("_portion", folder_name))
+                with self._ranges.new_child(str(span)) as draft:
+                    rows.coalesce(size // _BYTES_PER_FILE + 1).write.parquet(str(draft))
+                return
 
 
 class DatedTable(AppendTable):
@@ -122,21 +231,18 @@ class DatedTable(AppendTable):
         self.day = day
         self._notes = self.path / "_days"
 
-    def append(self, rows: DataFrame, portion: Portion) -> bool:
-        def write(draft: str) -> None:
-            rows.select(*self.columns.names).write.parquet(draft)
-            for day in distinct_days(self.spark.read.schema(self.columns).parquet(draft), self.day):
-                (self._notes / str(day) / str(portion)).make_folder()
-
+    def _write(self, rows: DataFrame, draft: str, portion: Portion) -> None:
         self._notes.make_folder()
-        return self.write_once(portion, write)
+        seen = write_observed(rows, lambda observed: observed.write.parquet(draft), days=F.collect_set(self.day))
+        for day in seen["days"]:
+            (self._notes / str(day) / str(portion)).make_folder()
 
     def rows_on(self, days: set[int]) -> DataFrame:
-        if not self._notes.exists() and self.portions():
+        written = set(self.portions())
+        if written and not self._notes.exists():
             raise LostPositionError(f"{self._notes} is missing; copy a table together with its empty folders")
-        names = {name for day in days for name in (self._notes / str(day)).children()}
-        near = filter(self.has, map(Portion.parse, sorted(names)))
-        return self.read_portions(*near).where(self.day.isin(sorted(days)))
+        noted = {Portion.parse(name) for day in days for name in (self._notes / str(day)).children()}
+        return self.read_portions(*noted & written).where(self.day.isin(sorted(days)))
 
 
 def distinct_days(rows: DataFrame, day: Column) -> set[int]:
@@ -178,12 +284,12 @@ class Journal:
 
         The rows are computed once.
         """
-        earlier = self.table.portions(self.writer)
-        portion = Portion(self.writer, earlier[-1].number + 1 if earlier else 0)
+        last = self.table.last_portions().get(self.writer)
+        portion = Portion(self.writer, last.number + 1 if last else 0)
         require_unused(self.outputs, portion, self.table.path)
         with ExitStack() as cached:
-            if earlier:
-                self._finish(earlier[-1])
+            if last:
+                self._finish(last)
                 rows = self._unseen(rows, cached)
                 if rows.isEmpty():
                     return

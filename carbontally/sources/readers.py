@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from carbontally.session import shuffle_width
 from carbontally.sources.files import SharedPath
+from carbontally.sources.row_ranges import RowRanges
 
 _BATCH_BYTES_PER_TASK = 128 * 2**20
 
@@ -44,3 +45,19 @@ def stream_files(
     else:
         reader = reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BATCH_BYTES_PER_TASK)
     return reader.load(path).select(*schema.names)
+
+
+def stream_rows(
+    spark: SparkSession, path: str | SharedPath, schema: StructType, rows_per_batch: int, log: str | SharedPath
+) -> DataFrame:
+    """Follow a folder of Parquet files, or one file, in micro-batches of at most ``rows_per_batch`` rows.
+
+    ``log`` is a folder in which the stream notes the files that it has found, and belongs with its checkpoint. The
+    stream needs a processing-time trigger, since with ``availableNow`` Spark would end it after its first batch.
+    """
+    if rows_per_batch < 1:
+        raise ValueError("a batch must be allowed at least one row")
+    spark.dataSource.register(RowRanges)
+    options = {"rows": rows_per_batch, "log": SharedPath(spark, log).make_folder().resolved()}
+    reader = spark.readStream.format(RowRanges.name()).schema(schema).options(**options)
+    return reader.load(SharedPath(spark, path).resolved())

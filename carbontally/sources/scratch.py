@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from carbontally.sources.files import SharedPath
+from carbontally.sources.writers import write_observed
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_steps: ContextVar[ExitStack | None] = ContextVar("steps", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -39,9 +45,29 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a temporary shared table, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the rows' true size,
-    on which it decides whether to broadcast them.
+    on which it decides whether to broadcast them. The table lasts until the :func:`working_steps` around the call
+    end, or else the application.
     """
-    return _written(rows, shared_root(rows.sparkSession).new_temporary_child("step"))
+    return stored_and_measured(rows)[0]
+
+
+def stored_and_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The :func:`stored` rows, and the aggregates ``metrics`` over them, which are taken while they are written."""
+    return _written(rows, _step_folder(rows.sparkSession, _steps.get()), metrics)
+
+
+@contextmanager
+def working_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are stored in this block when it ends. Yields a ``stored`` for what must outlive it."""
+    outer = _steps.get()
+    with ExitStack() as steps:
+        steps.callback(_steps.reset, _steps.set(steps))
+        yield lambda rows: _written(rows, _step_folder(rows.sparkSession, outer), {})[0]
+
+
+def _step_folder(spark: SparkSession, steps: ExitStack | None) -> SharedPath:
+    root = shared_root(spark)
+    return steps.enter_context(root.working_child("step")) if steps else root.new_temporary_child("step")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -57,10 +83,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
     """The same for the length of a block, so that a stream does not leave a table behind for every batch."""
     with shared_root(rows.sparkSession).working_child("step") as folder:
-        yield _written(rows, folder)
+        yield _written(rows, folder, {})[0]
 
 
-def _written(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    path = str(folder / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _written(rows: DataFrame, folder: SharedPath, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    spark, path, measured = rows.sparkSession, str(folder / "rows"), {}
+    with _freeing_shuffles(spark):
+        if metrics:
+            measured = write_observed(rows, lambda observed: observed.write.parquet(path), **metrics)
+        else:
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), measured
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
+    with ExitStack() as restore:
+        if spark.conf.get(_FREE_SHUFFLES, None) is None:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            restore.callback(spark.conf.unset, _FREE_SHUFFLES)
+        yield

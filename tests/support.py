@@ -54,6 +54,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all tasks so far have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(False).head().totalShuffleWrite()
+
+
 class Stop(Exception):
     """Stands for the loss of the whole application."""
 
