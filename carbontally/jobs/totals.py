@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbontally.operators.constraints import require_keyed_and_filled, require_same_rows
+from carbontally.operators.id_sets import ID_BITMAPS, id_bitmaps, not_among
 from carbontally.operators.joins import lookup
 from carbontally.operators.messages import REFUSED, admit_only, booked_totals, decode, without_valid_payloads
 from carbontally.operators.totals import (
-    add_to_totals,
     aggregate_by_month,
     finite_readings,
     month_ranks,
     monthly_totals,
     replace_months,
+    with_outcomes,
 )
-from carbontally.schemas import EMISSIONS, READING_KEY, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY
+from carbontally.schemas import EMISSIONS, FLAG, READING_KEY, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY, schema
 from carbontally.sources.files import SharedPath
-from carbontally.sources.portions import Journal, Portion
-from carbontally.sources.readers import no_rows
-from carbontally.sources.scratch import stored
+from carbontally.sources.portions import AppendTable, Portion, require_unused
+from carbontally.sources.scratch import stored, working_steps
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.sources.versions import Versions
 
+_CATCH_UP = "catch_up"
+# A row is either a sum to add, and whether the table had its key then, or a bitmap of the readings in those sums.
+_CAUGHT_UP = schema(schema(STORED_TOTALS, was_stored=FLAG), **{field.name: field.dataType for field in ID_BITMAPS})
+
 
 def migrate(totals: DataFrame, table: TotalsTable) -> DataFrame:
     """Make ``totals`` the content of a partitioned table, and return it as read back.
@@ -43,22 +46,36 @@ def migrate(totals: DataFrame, table: TotalsTable) -> DataFrame:
 
 
 def catch_up(table: TotalsTable, readings: DataFrame, journal_path: str | SharedPath) -> DataFrame:
-    """Add the raw readings that no earlier run has added, and return all totals with their ``outcome`` in this run.
+    """Add the raw readings that no earlier run has added, and return all totals with their ``outcome``.
 
-    The journal lists the readings by id, so one that was loaded late with a low id or an old time is still
-    added, once. Only the keys that change are written.
+    Each run first notes its sums in the journal, together with bitmaps of the ids that went into them, and the table
+    then takes those sums once. So a reading that was loaded late, with a low id or an old time, is still added once,
+    and the journal keeps about one bit of it. The outcome comes from the whole journal, and is the same for a run that
+    was resumed or repeated as for an unbroken one. Only the keys that change are written.
     """
-    before = table.read()
-    added = [no_rows(table.spark, STORED_TOTALS)]
-
-    def deliver(new_readings: DataFrame, portion: Portion) -> None:
-        sums = monthly_totals(new_readings).select(*STORED_TOTALS.names)
-        if table.add(sums, portion):
-            added.append(sums)
-
-    journal = Journal(SharedPath(table.spark, journal_path), EMISSIONS, "emission_id", "catch_up", deliver, [table])
-    journal.commit_new(finite_readings(readings))
-    return add_to_totals(before, reduce(DataFrame.union, added))
+    journal = AppendTable(table.spark, journal_path, _CAUGHT_UP)
+    is_sum = F.col("id_bucket").isNull()
+
+    def deliver(portion: Portion) -> None:
+        table.add(journal.read_portions(portion).where(is_sum), portion)
+
+    last = journal.last_portions().get(_CATCH_UP)
+    portion = Portion(_CATCH_UP, last.number + 1 if last else 0)
+    require_unused([table], portion, journal.path)
+    new = finite_readings(readings).select(*EMISSIONS.names)
+    with working_steps():
+        if not new.inputFiles():
+            # Sums and ids must come from the same rows, and a source other than files may change between two reads.
+            new = stored(new)
+        if last:
+            deliver(last)
+            new = stored(not_among(new, "emission_id", journal.read().where(~is_sum).select(*ID_BITMAPS.names)))
+        if not new.isEmpty():
+            keys = table.read().select(*TOTALS_KEY, F.lit(True).alias("was_stored"))
+            sums = monthly_totals(new).join(keys, TOTALS_KEY, "left").fillna(False, ["was_stored"])
+            journal.append(sums.unionByName(id_bitmaps(new, "emission_id"), allowMissingColumns=True), portion)
+            deliver(portion)
+    return with_outcomes(table.read(), journal.read().where(is_sum))
 
 
 def repair(table: TotalsTable, emissions: DataFrame) -> DataFrame:

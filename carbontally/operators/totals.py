@@ -36,13 +36,14 @@ def monthly_totals(emissions: DataFrame) -> DataFrame:
     )
 
 
-def add_to_totals(totals: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add to the totals that exist and insert the others; ``outcome`` says what happened to each row."""
-    sides = totals.select(*STORED_TOTALS.names, F.lit(True).alias("is_old")).unionByName(
-        additions.select(*STORED_TOTALS.names, F.lit(False).alias("is_old"))
-    )
-    outcome = F.when(F.bool_and("is_old"), "kept").when(F.bool_or("is_old"), "updated").otherwise("inserted")
-    return sides.groupBy(*TOTALS_KEY).agg(F.sum("total_emissions").alias("total_emissions"), outcome.alias("outcome"))
+def with_outcomes(totals: DataFrame, additions: DataFrame) -> DataFrame:
+    """Say what the ``additions`` did to each total: it was ``kept``, ``updated``, or ``inserted`` by one of them.
+
+    Each addition tells whether its key ``was_stored`` before it.
+    """
+    changed = additions.groupBy(*TOTALS_KEY).agg(F.bool_and("was_stored").alias("was_stored"))
+    outcome = F.when(F.col("was_stored"), "updated").when(~F.col("was_stored"), "inserted").otherwise("kept")
+    return totals.join(changed, TOTALS_KEY, "left").select(*STORED_TOTALS.names, outcome.alias("outcome"))
 
 
 def replace_months(totals: DataFrame, replacements: DataFrame) -> DataFrame:
