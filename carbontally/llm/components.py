@@ -13,16 +13,21 @@ from carbontally.operators.joins import lookup
 from carbontally.sources.scratch import stored
 
 
+def hook_together(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's root once these links are added to a forest in which every node points at its root.
+
+    Hooks the greater root of each link under the smaller, and halves the paths, until every link lies in one tree.
+    """
+    while (roots[left] != roots[right]).any():
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _contract(links: pa.Table) -> pa.Table:
-    """Hook the greater root of each link under the smaller, and halve the paths, until every link lies in one tree."""
     nodes, ends = np.unique(np.concatenate([links["left"], links["right"]]), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while (parent[left] != parent[right]).any():
-        np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    return pa.table({"doc_id": nodes, "group": nodes[parent]})
+    return pa.table({"doc_id": nodes, "group": nodes[hook_together(np.arange(len(nodes)), *ends.reshape(2, -1))]})
 
 
 def smallest_reachable(links: DataFrame, links_per_task: int = 200_000) -> DataFrame:

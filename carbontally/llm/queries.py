@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carbontally.llm import quality_rules
 from carbontally.llm.decontamination import find_leaks, flag_leaks
+from carbontally.llm.embedding_duplicates import embedding_duplicate_groups
 from carbontally.llm.html_extraction import extract_main_text
 from carbontally.llm.licenses import scan_licenses
 from carbontally.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +20,9 @@ from carbontally.llm.token_counts import count_tokens
 from carbontally.llm.token_files import read_token_files, write_token_files
 from carbontally.llm.tokenizer import Tokenizer
 from carbontally.llm.toxicity import fit_toxicity, score_toxicity
+from carbontally.llm.vector_codes import fit_codebooks
+from carbontally.llm.vectors import is_sound
+from carbontally.operators.joins import lookup
 from carbontally.sources.dataset import table_path
 from carbontally.sources.scratch import output_folder, stored
 
@@ -29,7 +33,7 @@ GOOD_GRADE = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -118,3 +122,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(read_corpus_table(spark, data_dir))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.9, and whether it is the one that stays."""
+    return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound embedding's four-byte code and its error, with the error of its label and a hash of the codebooks."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    # Inside a struct, null labels are equal in a join.
+    columns = ["vec_id", F.struct("label").alias("label"), codebooks.encode().alias("encoded")]
+    codes = stored(embeddings.where(is_sound("embedding")).select(*columns).select("vec_id", "label", "encoded.*"))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    labels = stored(codes.groupBy("label").agg(total.alias("label_error")))
+    return lookup(codes, labels, ["label"], "inner", ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
