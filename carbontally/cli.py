@@ -17,8 +17,9 @@ from carbontally import schemas
 from carbontally.jobs import flow, register
 from carbontally.jobs.drain import TOTALS_GROUP, drain
 from carbontally.jobs.ingest import Ingest
+from carbontally.jobs.raw_table import extract_from_database
+from carbontally.jobs.replay import replay
 from carbontally.operators.load import DEFAULT_ORGANIZATIONS, SENDS_PER_BATCH
-from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.operators.offsets import group_positions
 from carbontally.plans import ingestion, learning, load, raw_table, readings, series, streams, topic, totals
 from carbontally.plans import register as register_plans
@@ -28,14 +29,16 @@ from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_register, register_views
 from carbontally.sources.existing_tables import ExistingRawTable, ExistingRegister, ExistingTotals, TableNames
 from carbontally.sources.portions import AppendTable
+from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.raw_table import RawTable
-from carbontally.sources.readers import no_rows, read_files, stream_files
+from carbontally.sources.readers import no_rows, read_files, stream_files, stream_rows
 from carbontally.sources.scratch import output_folder
 from carbontally.sources.topics import PARTITIONS, FolderTopic, KafkaTopic
 from carbontally.sources.totals_table import TotalsTable
+from carbontally.streaming.batches import run_until_idle
 from carbontally.streaming.ingest import keep_ingesting, keep_publishing_load
 from carbontally.streaming.topic import pending_messages, print_messages, tap
-from carbontally.streaming.totals import CLOCKS, keep_totals, rebuild_totals
+from carbontally.streaming.totals import CLOCKS, FLUSH_INTERVAL, keep_totals, rebuild_totals
 
 _TOPIC_HELP = "a topic folder, or kafka://host:port/name"
 _REGISTER_HELP = "Parquet files, the target of the seed command, or a JDBC URL"
@@ -67,6 +70,16 @@ def _messages(spark: SparkSession, args: Namespace, positions: dict[int, int] |
     return (source.starting_at(positions, args.partitions) if positions else source).stream(spark, args.batch_size)
 
 
+def _counted_messages(spark: SparkSession, args: Namespace, log: str) -> DataFrame:
+    """The source in batches of at most ``--flush-messages``."""
+    if args.archive:
+        return stream_rows(spark, args.archive, schemas.TOPIC_MESSAGES, args.flush_messages, log)
+    source = _topic(spark, args.topic)
+    if isinstance(source, FolderTopic):
+        return source.stream_messages(args.flush_messages, log)
+    return source.stream(spark, args.flush_messages)
+
+
 def _database(address: str, args: Namespace) -> Database | None:
     """The database that an address names, or None if it is a path."""
     if not address.startswith("jdbc:"):
@@ -88,8 +101,8 @@ def _totals_table(spark: SparkSession, address: str, args: Namespace) -> TotalsT
     return ExistingTotals(spark, database, args.totals_table) if args.totals_table else DatabaseTotals(spark, database)
 
 
-def _quarantine(spark: SparkSession, args: Namespace) -> AppendTable:
-    return AppendTable(spark, args.quarantine or f"{args.state}/quarantine", REJECTED_MESSAGES)
+def _quarantine(spark: SparkSession, args: Namespace) -> Quarantine:
+    return Quarantine(spark, args.quarantine or f"{args.state}/quarantine")
 
 
 def _print_or_save(rows: DataFrame, args: Namespace) -> None:
@@ -142,14 +155,39 @@ def run_consume(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("--start-from fills a new totals table and cannot be used with --totals-table")
     if args.start_from:
         table.start_from(read_files(spark, args.start_from, schemas.STORED_TOTALS))
-    options = {"clock": args.clock, "admitted": args.admit, "strict": args.strict, "interval": args.interval}
-    keep_totals(_messages(spark, args), table, _quarantine(spark, args), args.state, **options).awaitTermination()
+    name, quarantine = args.writer or table.consumer, _quarantine(spark, args)
+    options = {"clock": args.clock, "admitted": args.admit, "strict": args.strict, "partitions": args.partitions}
+    if args.flush_messages:
+        messages = _counted_messages(spark, args, f"{args.state}/{name}-files")
+        interval = args.interval or FLUSH_INTERVAL
+    else:
+        messages, interval = _messages(spark, args), args.interval
+    query = keep_totals(messages, table, quarantine, args.state, name=name, interval=interval, **options)
+    if args.flush_messages and not args.interval:
+        run_until_idle(query)
+    else:
+        query.awaitTermination()
+
+
+def run_replay(spark: SparkSession, args: Namespace) -> None:
+    """Book the quarantined messages of organizations that have been admitted since."""
+    quarantine = Quarantine(spark, args.quarantine, args.writer)
+    booked = replay(quarantine, _organizations(spark, args), _totals_table(spark, args.target, args), args.clock)
+    print(f"booked {booked} messages")
+
+
+def run_extract(spark: SparkSession, args: Namespace) -> None:
+    """Copy the raw table out of a database that stays in use, up to its highest id at the start."""
+    database = _database(args.source, args)
+    if not database:
+        raise SystemExit("--source must be a JDBC URL")
+    print(f"copied {extract_from_database(spark, database, args.target, args.table, args.only_new).count()} rows")
 
 
 def run_drain(spark: SparkSession, args: Namespace) -> None:
     """Add a topic folder's messages to the totals from a group's saved positions on, and save the new positions."""
     commits = AppendTable(spark, args.commits, schemas.CONSUMER_COMMITS)
-    quarantine = AppendTable(spark, args.quarantine, REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, args.quarantine)
     drain(FolderTopic(spark, args.topic), _totals_table(spark, args.target, args), quarantine, commits, args.group)
 
 
@@ -294,6 +332,22 @@ def _parser() -> ArgumentParser:
     consume.add_argument("--start-from", help="stored totals to start a new table with")
     consume.add_argument("--admit", type=int, nargs="+", help="quarantine the messages of all other organizations")
     consume.add_argument("--strict", action="store_true", help="fail on an invalid message")
+    consume.add_argument("--flush-messages", type=int, help="commit after at most this many messages, even mid-file")
+    consume.add_argument("--writer", help="this consumer's name, if several share a database table")
+    consume.add_argument("--partitions", help="its share of the topic: a list such as 0,2, or 1/2 for 1 modulo 2")
+
+    release = command(run_replay)
+    release.add_argument("--quarantine", required=True, help="the consumer's quarantine")
+    release.add_argument("--organizations", required=True, help=f"those to admit: {_REGISTER_HELP}")
+    release.add_argument("--target", required=True, help=_TOTALS_HELP)
+    release.add_argument("--clock", choices=list(CLOCKS), default="appended", help="which time picks the month")
+    release.add_argument("--writer", default="replay", help="a name of its own for each quarantine of one table")
+
+    extract = command(run_extract)
+    extract.add_argument("--source", required=True, help="a JDBC URL")
+    extract.add_argument("--table", default="emissions")
+    extract.add_argument("--target", required=True, help="where versions of the copy are published")
+    extract.add_argument("--only-new", action="store_true", help="copy only the rows above the last version's")
 
     positioned = command(run_drain)
     positioned.add_argument("--topic", required=True, help="a topic folder")

@@ -39,7 +39,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _heights(tokens: Column) -> Column:
     """The number of open brackets before each token, summed over stretches that double in length."""
     count = F.size(tokens)
-    moves = F.transform(tokens, lambda token: F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0))
+    moves = F.transform(tokens, lambda token: F.when(token.isin(*"[{"), 1).when(token.isin(*"]}"), -1).otherwise(0))
 
     def shifted(values: Column, by: Column) -> Column:
         return F.slice(F.concat(F.array_repeat(F.lit(0), by), values), 1, count)

@@ -74,6 +74,16 @@ def group_positions(commits: DataFrame, group: str) -> dict[int, int]:
     return dict(saved_positions(commits.where(F.col(_GROUP) == group)).select(*_POSITION).collect())
 
 
+def in_partitions(share: str) -> Column:
+    """Whether a message is in a share of the topic: ``0,2`` lists partitions, and ``1/2`` is 1 modulo 2."""
+    remainder, slash, modulus = share.partition("/")
+    if not slash:
+        return F.col("partition_id").isin([int(number) for number in share.split(",")])
+    if not 0 <= int(remainder) < int(modulus):
+        raise ValueError(f"no partition is in the share {share}")
+    return F.pmod("partition_id", F.lit(int(modulus))) == int(remainder)
+
+
 def from_positions(positions: Mapping[int, int]) -> Column:
     """Whether a message is at or past its partition's position, if that has one.
 

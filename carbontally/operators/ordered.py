@@ -87,6 +87,11 @@ def running_max(value: Column | str) -> Fold:
     return _prefix_fold(F.max, F.greatest, value)
 
 
+def running_xor(value: Column | str) -> Fold:
+    """The bitwise XOR up to and including the row. Values must not be null."""
+    return _prefix_fold(F.bit_xor, lambda inside, carry: F.coalesce(inside.bitwiseXOR(carry), inside), value)
+
+
 def row_number() -> Fold:
     """The row's place in its group, from 1, as a bigint."""
     return running_sum(F.lit(1))

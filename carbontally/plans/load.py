@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbontally.jobs.publish import publish_load
 from carbontally.operators import load
-from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.schemas import TOTALS_KEY
 from carbontally.sources.dataset import read_table, read_tables
-from carbontally.sources.portions import AppendTable
+from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.scratch import output_folder
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
@@ -28,7 +27,7 @@ def load_test_totals(spark: SparkSession, data_dir: str, out: str | None = None,
     folder = output_folder(spark, out, "load-test")
     topic, totals = FolderTopic(spark, folder / "topic"), TotalsTable(spark, folder / "totals", COUNTED_TOTALS)
     publish_load(read_table(spark, data_dir, "load_runs"), topic, folder / "journal", seed)
-    quarantine = AppendTable(spark, folder / "quarantine", REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, folder / "quarantine")
     keep_totals(topic.stream(), totals, quarantine, folder / "state", "event").awaitTermination()
     return totals.read().select(*TOTALS_KEY, "messages", "total_emissions")
 

@@ -34,6 +34,24 @@ FROM ({REBUILD_TOTALS_FROM_TOPIC}) added
 LEFT JOIN (SELECT * FROM stored_totals WHERE isfinite(total_emissions)) kept USING (organization_id, month_key)
 """
 
+PARALLEL_TOTALS_WRITERS = f"""
+SELECT organization_id, month_key, sum(total_emissions) AS total_emissions
+FROM (
+    SELECT organization_id, month_key, total_emissions FROM {SERIES}
+    UNION ALL SELECT organization_id, month_key, emission_value FROM {VALID_MESSAGES}
+) GROUP BY ALL
+"""
+
+REPLAY_QUARANTINE = f"""
+SELECT organization_id, month_key, outcome, CASE WHEN outcome <> 'held' THEN total_emissions END AS total_emissions,
+    CASE WHEN outcome = 'held' THEN messages ELSE 0 END AS held_messages
+FROM (
+    SELECT *, CASE WHEN organization_id IN (1, 2, 3) THEN 'direct'
+        WHEN organization_id IN (SELECT organization_id FROM organizations) THEN 'replayed' ELSE 'held' END AS outcome
+    FROM ({REBUILD_TOTALS_FROM_TOPIC})
+)
+"""
+
 TOPIC_TAP_STREAM = f"""
 SELECT partition_id, message_offset, payload
 FROM topic_messages LEFT JOIN (SELECT * FROM {SAVED_POSITIONS} WHERE consumer_group = 'tap') USING (partition_id)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import secrets
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbontally.functions.numbers import is_finite
@@ -20,8 +21,12 @@ EMISSION_COLUMNS = """
     "recorded_at" TIMESTAMP NOT NULL,
     "emission_value" DOUBLE PRECISION NOT NULL
 """
-# Part of a primary key, which databases limit to a few thousand bytes.
-_MONTH_KEY_WIDTH = 1000
+# The characters of a month key that go in an ordinary text column, and how wide that must be for any script.
+_MONTH_KEY_CHARACTERS = 250
+_MONTH_KEY_WIDTH = 4 * _MONTH_KEY_CHARACTERS
+_STAGE_COLUMNS = '"staged_by" VARCHAR(200) NOT NULL, "portion" BIGINT NOT NULL, "attempt" BIGINT NOT NULL'
+# No writer can have this name. Its row is the lock that writers take in turn.
+_TURNSTILE = "*"
 
 
 def staged_columns(columns: str) -> str:
@@ -35,12 +40,15 @@ def staged_emission(database: Database) -> str:
 
 
 class StagedTable(ABC):
-    """A table with two side tables: one for staging, and one of the last portion that each writer applied.
+    """A table that any number of writers add portions to, each exactly once. The statements are standard SQL.
 
-    Tasks write a portion to the staging table in parallel. One transaction then moves it on and records
-    the portion, so a retry or a replay finds it either fully applied or not at all. The statements are
-    standard SQL. The side tables are created if they do not exist, with the staged ``columns`` and an index
-    on ``key``; if the table is this library's ``own``, so is the table itself.
+    Tasks write a portion to a staging table in parallel, marked with its writer, its number and a random attempt, so
+    that no other writer and no straggler of a failed attempt mixes with it. One transaction then advances the
+    writer's row in a table of applied portions by compare-and-set, and only if that succeeds moves the staged rows
+    on. A retry, a replay or a second copy of the same writer therefore finds a portion fully applied or not at all.
+
+    The side tables are created if they do not exist, with the staged ``columns`` and an index that includes
+    ``key``; if the table is this library's ``own``, so is the table itself.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, columns: str, key: str, own: bool = True):
@@ -48,17 +56,24 @@ class StagedTable(ABC):
         self.database = database
         self.name = name
         self._table, self._staging, self._applied = (quoted(name + part) for part in ("", "_staging", "_applied"))
-        with database.transaction(spark) as transaction:
-            if not own and not transaction.has_table(name):
+        # Of writers that start together, one creates the tables and the others find them on a retry.
+        with_retries(lambda: self._set_up(columns, key, own))
+
+    def _set_up(self, columns: str, key: str, own: bool) -> None:
+        with self.database.transaction(self.spark) as transaction:
+            if not own and not transaction.has_table(self.name):
                 raise LookupError(f"the database has no table {self._table}")
-            if not transaction.has_table(f"{name}_applied"):
-                if own:
-                    transaction.execute(f"CREATE TABLE {self._table} ({columns}, PRIMARY KEY ({key}))")
-                transaction.execute(f"CREATE TABLE {self._staging} ({staged_columns(columns)})")
-                transaction.execute(f"CREATE INDEX {quoted(f'{name}_staging_key')} ON {self._staging} ({key})")
-                transaction.execute(
-                    f'CREATE TABLE {self._applied} ("writer" VARCHAR(200) PRIMARY KEY, "portion" BIGINT NOT NULL)'
-                )
+            if transaction.has_table(f"{self.name}_applied"):
+                return
+            if own:
+                transaction.execute(f"CREATE TABLE {self._table} ({columns}, PRIMARY KEY ({key}))")
+            transaction.execute(f"CREATE TABLE {self._staging} ({_STAGE_COLUMNS}, {staged_columns(columns)})")
+            index = quoted(f"{self.name}_staging_key")
+            transaction.execute(f'CREATE INDEX {index} ON {self._staging} ("staged_by", "portion", "attempt", {key})')
+            transaction.execute(
+                f'CREATE TABLE {self._applied} ("writer" VARCHAR(200) PRIMARY KEY, "portion" BIGINT NOT NULL)'
+            )
+            transaction.execute(f"INSERT INTO {self._applied} VALUES (?, 0)", _TURNSTILE)
 
     def last_portion(self, writer: str) -> Portion | None:
         with self.database.transaction(self.spark) as transaction:
@@ -70,77 +85,107 @@ class StagedTable(ABC):
         return last is not None and last.number >= portion.number
 
     @abstractmethod
-    def _merge_staged(self, transaction: Transaction) -> None:
-        """Apply the staged rows. A retried task may have staged some twice, and those must count once."""
+    def _merge_staged(self, transaction: Transaction, staged: str) -> None:
+        """Apply the rows that ``SELECT ... FROM {staged}`` gives, whose alias is ``s`` and whose ``WHERE`` is open.
 
-    def _apply(self, rows: DataFrame, portion: Portion) -> bool:
-        def attempt() -> bool:
-            if self.has(portion):
-                return False
-            with self.database.transaction(self.spark) as transaction:
-                transaction.execute(f"TRUNCATE TABLE {self._staging}")
-            self.database.append(rows, f"{self.name}_staging")
-            with self.database.transaction(self.spark) as transaction:
-                self._merge_staged(transaction)
-                transaction.execute(f'DELETE FROM {self._applied} WHERE "writer" = ?', portion.writer)
-                transaction.execute(f"INSERT INTO {self._applied} VALUES (?, ?)", portion.writer, portion.number)
-            return True
+        A retried task may have staged some twice, and those must count once.
+        """
 
-        return with_retries(attempt)
+    def _apply(self, rows: DataFrame, portion: Portion) -> bool:
+        return with_retries(lambda: not self.has(portion) and self._attempt(rows, portion))
+
+    def _attempt(self, rows: DataFrame, portion: Portion) -> bool:
+        marks = {"staged_by": portion.writer, "portion": portion.number, "attempt": secrets.randbits(63)}
+        marked = rows.withColumns({name: F.lit(mark) for name, mark in marks.items()})
+        self.database.append(marked, f"{self.name}_staging")
+        # A writer's name has no character that would need escaping.
+        own = " AND ".join(f"s.{quoted(name)} = {mark!r}" for name, mark in marks.items())
+        with self.database.transaction(self.spark) as transaction:
+            # Merges take turns, since two that lock the same totals in different orders would deadlock.
+            transaction.execute(f'UPDATE {self._applied} SET "portion" = "portion" + 1 WHERE "writer" = ?', _TURNSTILE)
+            is_first = self._advance(transaction, portion)
+            if is_first:
+                self._merge_staged(transaction, f"{self._staging} s WHERE {own}")
+            transaction.execute(
+                f'DELETE FROM {self._staging} WHERE "staged_by" = ? AND "portion" <= ?', portion.writer, portion.number
+            )
+        return is_first
+
+    def _advance(self, transaction: Transaction, portion: Portion) -> bool:
+        """Make this the writer's last portion if an earlier one, or none, is; return whether it was."""
+        writer, number = portion.writer, portion.number
+        if transaction.number(f'SELECT "portion" FROM {self._applied} WHERE "writer" = ?', writer) is None:
+            return transaction.execute(f"INSERT INTO {self._applied} VALUES (?, ?)", writer, number) == 1
+        compare_and_set = f'UPDATE {self._applied} SET "portion" = ? WHERE "writer" = ? AND "portion" < ?'
+        return transaction.execute(compare_and_set, number, writer, number) == 1
 
 
 class DatabaseTotals(StagedTable):
-    """Totals per organization and month, with the number of ``messages`` that were added to each."""
+    """Totals per organization and month, with the number of ``messages`` that were added to each.
+
+    Months are keyed by their SHA-256, since databases limit the length of a key and some ignore trailing spaces
+    when they compare text. The text itself is kept too; what goes beyond 250 characters is in ``month_key_rest``.
+    """
 
     consumer = "totals"
 
-    # Some databases ignore trailing spaces when they compare text, so the month's length is part of the key.
-    _KEY = '"organization_id", "month_key", "month_length"'
-    _COLUMNS = f"""
-        "organization_id" BIGINT NOT NULL,
-        "month_key" VARCHAR({_MONTH_KEY_WIDTH}) NOT NULL,
-        "month_length" INTEGER NOT NULL,
-        "total_emissions" DOUBLE PRECISION NOT NULL,
-        "messages" BIGINT NOT NULL
-    """
+    _KEY = '"organization_id", "month_digest"'
 
     def __init__(self, spark: SparkSession, database: Database, name: str = "monthly_totals"):
-        super().__init__(spark, database, name, self._COLUMNS, self._KEY)
-
-    @staticmethod
-    def can_store() -> Column:
-        """Whether a database takes a stored total: it must be finite, and its month must fit in a key."""
-        return is_finite("total_emissions") & (F.octet_length("month_key") <= _MONTH_KEY_WIDTH)
+        columns = f"""
+            "organization_id" BIGINT NOT NULL,
+            "month_digest" CHAR(64) NOT NULL,
+            "month_key" VARCHAR({_MONTH_KEY_WIDTH}) NOT NULL,
+            "month_key_rest" {database.long_text},
+            "total_emissions" DOUBLE PRECISION NOT NULL,
+            "messages" BIGINT NOT NULL
+        """
+        super().__init__(spark, database, name, columns, self._KEY)
 
     def start_from(self, totals: DataFrame) -> DatabaseTotals:
-        """Add a copy of the totals for which :meth:`can_store` holds, once."""
-        finite = totals.where(self.can_store())
+        """Add a copy of the finite totals, once."""
+        finite = totals.where(is_finite("total_emissions"))
         self.add(finite.withColumn("messages", F.lit(0).cast("long")), Portion("stored"))
         return self
 
     def add(self, additions: DataFrame, portion: Portion) -> bool:
         """Add ``total_emissions`` and ``messages`` per key, with retries; return whether this call did."""
-        rows = additions.select(*STORED_TOTALS.names, "messages", F.length("month_key").alias("month_length"))
-        return self._apply(rows, portion)
+        month = {
+            "month_digest": F.sha2("month_key", 256),
+            "month_key": F.substring("month_key", 1, _MONTH_KEY_CHARACTERS),
+            "month_key_rest": F.nullif(F.substr("month_key", F.lit(_MONTH_KEY_CHARACTERS + 1)), F.lit("")),
+        }
+        return self._apply(additions.select(*STORED_TOTALS.names, "messages").withColumns(month), portion)
 
     def read(self) -> DataFrame:
-        return self.database.read(self.spark, self.name, "organization_id").select(*STORED_TOTALS.names, "messages")
+        rows = self.database.read(self.spark, self.name, "organization_id")
+        whole = rows.withColumn("month_key", F.concat_ws("", "month_key", "month_key_rest"))
+        return whole.select(*STORED_TOTALS.names, "messages")
 
-    def _merge_staged(self, transaction: Transaction) -> None:
+    def _merge_staged(self, transaction: Transaction, staged: str) -> None:
         same_key = " AND ".join(f"s.{column} = t.{column}" for column in self._KEY.split(", "))
+        absent = f"NOT EXISTS (SELECT 1 FROM {self._table} t WHERE {same_key})"
 
         def plus_staged(column: str) -> str:
-            return f'"{column}" = "{column}" + (SELECT MAX(s."{column}") FROM {self._staging} s WHERE {same_key})'
+            return f'"{column}" = "{column}" + (SELECT MAX(s."{column}") FROM {staged} AND {same_key})'
 
         transaction.execute(
             f"UPDATE {self._table} t SET {plus_staged('total_emissions')}, {plus_staged('messages')} "
-            f"WHERE EXISTS (SELECT 1 FROM {self._staging} s WHERE {same_key})"
+            f"WHERE EXISTS (SELECT 1 FROM {staged} AND {same_key})"
         )
         transaction.execute(
-            f'INSERT INTO {self._table} SELECT {self._KEY}, MAX("total_emissions"), MAX("messages") '
-            f"FROM {self._staging} s WHERE NOT EXISTS (SELECT 1 FROM {self._table} t WHERE {same_key}) "
-            f"GROUP BY {self._KEY}"
+            f'INSERT INTO {self._table} ({self._KEY}, "month_key", "total_emissions", "messages") '
+            f'SELECT {self._KEY}, "month_key", MAX("total_emissions"), MAX("messages") FROM {staged} AND {absent} '
+            f'GROUP BY {self._KEY}, "month_key"'
         )
+        # Long texts cannot be grouped everywhere, so they follow on their own.
+        long = f'{staged} AND s."month_key_rest" IS NOT NULL'
+        if transaction.number(f"SELECT COUNT(*) FROM {long}"):
+            transaction.execute(
+                f'UPDATE {self._table} t SET "month_key_rest" = '
+                f'(SELECT s."month_key_rest" FROM {long} AND {same_key} FETCH FIRST 1 ROW ONLY) '
+                f"WHERE EXISTS (SELECT 1 FROM {long} AND {same_key})"
+            )
 
 
 class DatabaseRawTable(StagedTable):
@@ -171,8 +216,8 @@ class DatabaseRawTable(StagedTable):
         rows = self.database.read(self.spark, self.name, "emission_id", [*untimed, "writer"], ["recorded_at"])
         return (rows.where(F.col("writer") == writer) if writer else rows).select(*RAW_COLUMNS.names)
 
-    def _merge_staged(self, transaction: Transaction) -> None:
+    def _merge_staged(self, transaction: Transaction, staged: str) -> None:
         transaction.execute(
             f'INSERT INTO {self._table} SELECT {staged_emission(self.database)}, "source_id", "writer" '
-            f"FROM (SELECT DISTINCT * FROM {self._staging}) s"
+            f"FROM (SELECT DISTINCT * FROM {staged}) once"
         )

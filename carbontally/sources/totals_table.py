@@ -16,6 +16,7 @@ _BYTES_PER_BUCKET = 2**30
 _FEWEST_BUCKETS = 8
 _MOST_BUCKETS = 1024
 _BUCKET = "organization_bucket"
+_MOST_LISTED_KEYS = 10_000
 
 
 class TotalsTable(KeyedTable):
@@ -83,3 +84,18 @@ class TotalsTable(KeyedTable):
         """One organization's totals, read from its bucket alone."""
         wanted = F.lit(organization_id)
         return self.read((F.col(_BUCKET) == self._bucket(wanted)) & (F.col("organization_id") == wanted))
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The totals of the organizations and months that ``keys`` names, to be joined to it.
+
+        Up to 10,000 keys become filters of the scan, which then opens only their buckets and pages. More would
+        touch most pages anyway, and the whole table is read.
+        """
+        listed = keys.select(*TOTALS_KEY, self._bucket(F.col("organization_id"))).take(_MOST_LISTED_KEYS + 1)
+        if len(listed) > _MOST_LISTED_KEYS:
+            return self.read()
+        if not listed:
+            return self.read(F.lit(False))
+        organizations, months, buckets = (sorted(set(values)) for values in zip(*listed))
+        named = F.expr(f"organization_id IN ({', '.join(map(str, organizations))})")
+        return self.read(F.col(_BUCKET).isin(buckets) & F.col("month_key").isin(months) & named)

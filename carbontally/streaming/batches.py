@@ -16,6 +16,16 @@ def trigger(interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
+def run_until_idle(*queries: StreamingQuery) -> None:
+    """Wait until running streams have read all that is there, and stop them, also if one fails."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def start_batches(
     stream: DataFrame,
     name: str,

@@ -76,7 +76,7 @@ def test_raw_rows_and_totals_can_go_to_a_database(spark, small_dir, tmp_path):
 
 
 def test_every_command_explains_itself(capsys):
-    for command in ["seed", "ingest", "consume", "drain", "rebuild", "totals", "tap", "load", "flow", "query", "sql"]:
+    for command in "seed ingest consume replay extract drain rebuild totals tap load flow query sql".split():
         with pytest.raises(SystemExit, match="0"):
             run(f"{command} --help")
         assert f"usage: carbontally {command}" in capsys.readouterr().out

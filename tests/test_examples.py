@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from carbontally.functions import clock
 from carbontally.functions.numbers import floor_div, per_second
 from carbontally.operators.load import delivery_progress
-from carbontally.operators.messages import REJECTED_MESSAGES, decode
+from carbontally.operators.messages import decode
 from carbontally.operators.offsets import consume_latency, consumer_lag, consumer_rewinds, offset_gaps
 from carbontally.operators.submissions import judge
 from carbontally.schemas import CONSUMER_COMMITS, LOAD_RUNS, ORGANIZATIONS, SEND_LOG, SUBMISSIONS, TOPIC_MESSAGES
 from carbontally.sources.dataset import stream_table
-from carbontally.sources.portions import AppendTable
+from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.totals import keep_totals
 from tests.awkward import NOON, SKIPPED
@@ -72,7 +72,7 @@ def test_totals_add_up_and_a_late_message_follows_the_clock(spark, tmp_path, boo
         ("2024-02-01", [reading(1, 7, "2024-01-31T23:59:59.000Z")]),
     ]
     totals = TotalsTable(spark, str(tmp_path / "totals"))
-    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     for partition, (day, payloads) in enumerate(batches):
         land(tmp_path, "topic_messages", [(partition, offset, at(day), text) for offset, text in enumerate(payloads)])
         messages = stream_table(spark, str(tmp_path), "topic_messages")

@@ -12,13 +12,13 @@ from carbontally.cli import main
 from carbontally.jobs.drain import drain
 from carbontally.jobs.ingest import Ingest
 from carbontally.jobs.publish import republish_missing
-from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.operators.reconcile import topic_against_raw, unpublished_readings
 from carbontally.plans import ingestion, ingestion_sql
 from carbontally.plans.common_sql import JUDGED_SUBMISSIONS
 from carbontally.schemas import CONSUMER_COMMITS, STORED_TOTALS, TOPIC_MESSAGES
 from carbontally.sources.dataset import read_tables
 from carbontally.sources.portions import AppendTable, LostPositionError, Portion
+from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.raw_table import RawTable
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import TotalsTable
@@ -87,7 +87,7 @@ def test_exactly_the_rows_that_were_held_back_are_republished(spark, small_dir,
 
 def test_a_stopped_drain_keeps_its_range_although_more_has_arrived(spark, tmp_path):
     topic, totals = FolderTopic(spark, tmp_path / "topic"), TotalsTable(spark, tmp_path / "totals")
-    quarantine = AppendTable(spark, tmp_path / "quarantine", REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, tmp_path / "quarantine")
     commits = AppendTable(spark, tmp_path / "commits", CONSUMER_COMMITS)
     drain(topic, totals, quarantine, commits)
     topic.publish(readings(spark, [1, "null"]), Portion("a", 0))

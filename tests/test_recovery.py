@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from carbontally.jobs.ingest import Ingest
 from carbontally.jobs.raw_table import import_lines
 from carbontally.jobs.totals import catch_up
-from carbontally.operators.messages import REJECTED_MESSAGES
 from carbontally.plans import (
     ingestion,
     ingestion_sql,
@@ -35,7 +34,8 @@ from carbontally.schemas import TABLES
 from carbontally.sources.database import in_process_database
 from carbontally.sources.database_tables import DatabaseRawTable, DatabaseTotals
 from carbontally.sources.dataset import read_tables, stream_table
-from carbontally.sources.portions import AppendTable, LostPositionError
+from carbontally.sources.portions import LostPositionError
+from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.raw_table import RawTable
 from carbontally.sources.readers import stream_files
 from carbontally.sources.topics import FolderTopic
@@ -106,7 +106,7 @@ def test_sessions_stay_right_over_many_batches_and_folds(spark, small_dir, tmp_p
 def test_totals_consumer_counts_and_quarantines_each_message_once(spark, awkward_dir, tmp_path):
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
     assert_matches_sql(feeder.run(spark, streams.monthly_totals_stream), streams_sql.MONTHLY_TOTALS_STREAM, awkward_dir)
-    quarantined = AppendTable(spark, str(feeder.out / "quarantine"), REJECTED_MESSAGES).read()
+    quarantined = Quarantine(spark, str(feeder.out / "quarantine")).read()
     columns = ", ".join(TABLES["topic_messages"].names)
     invalid = f"SELECT {columns}, reason FROM {DECODED} WHERE reason <> 'ok'"
     assert_matches_sql(quarantined, invalid, awkward_dir)
@@ -216,9 +216,9 @@ def test_publishing_again_adds_no_message(spark, small_dir, tmp_path, query):
     assert query(spark, small_dir, str(tmp_path)).count() == len(topic_lines(tmp_path / "topic")) == sent > 0
 
 
-def test_catching_up_twice_adds_once(spark, small_dir, tmp_path):
+def test_a_resumed_catch_up_adds_once_and_has_the_outcomes_of_an_unbroken_one(spark, small_dir, tmp_path):
     again = run_with_stops(lambda: totals.additive_upsert(spark, small_dir, str(tmp_path)))
-    assert_matches_sql(again, f"SELECT * REPLACE ('kept' AS outcome) FROM ({totals_sql.ADDITIVE_UPSERT})", small_dir)
+    assert_matches_sql(again, totals_sql.ADDITIVE_UPSERT, small_dir)
 
 
 def test_catching_up_in_portions_equals_catching_up_at_once(spark, small_dir, tmp_path):
@@ -237,7 +237,7 @@ def test_catching_up_again_adds_just_the_new_readings_and_writes_just_their_keys
     before = set(tmp_path.glob("out/totals/**/*.parquet"))
     land(tmp_path, "emissions", [(5, 2, NOON, 1e6), (12, 4, NOON, 0.0)])
     found = tuples(totals.additive_upsert(spark, str(tmp_path), str(tmp_path / "out")).drop("month_key"))
-    assert found == [(1, 11.0, "kept"), (2, 1e6 + 2, "updated"), (3, 30.0, "kept"), (4, 0.0, "inserted")]
+    assert found == [(1, 11.0, "updated"), (2, 1e6 + 2, "updated"), (3, 30.0, "inserted"), (4, 0.0, "inserted")]
     assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("out/totals/**/*.parquet")) - before) == 2
 
 
@@ -318,7 +318,7 @@ def test_the_consumer_goes_on_from_the_end_of_a_rebuild(spark, tmp_path):
     def run(job, value, state="state"):
         land(tmp_path, "topic_messages", [(0, value, NOON, f'{{"organizationId":1,"value":{value}}}')])
         table = TotalsTable(spark, str(tmp_path / "totals"))
-        quarantine = AppendTable(spark, str(tmp_path / state / "quarantine"), REJECTED_MESSAGES)
+        quarantine = Quarantine(spark, str(tmp_path / state / "quarantine"))
         started = job(stream_table(spark, str(tmp_path), "topic_messages"), table, quarantine, str(tmp_path / state))
         if job is keep_totals:
             started.awaitTermination()
@@ -347,7 +347,7 @@ def test_seeding_again_inserts_nothing(spark, small_dir, tmp_path):
 
 def test_a_consumer_that_lost_its_checkpoint_refuses_to_count_again(spark, small_dir, tmp_path):
     table = TotalsTable(spark, str(tmp_path / "totals"))
-    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     messages = stream_table(spark, small_dir, "topic_messages")
     keep_totals(messages, table, quarantine, str(tmp_path / "state")).awaitTermination()
     with pytest.raises(LostPositionError):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carbontally.jobs.raw_table import extract_from_database, load_into_database
 from carbontally.operators.constraints import ConstraintError
-from carbontally.operators.messages import REJECTED_MESSAGES, decode
+from carbontally.operators.messages import decode
 from carbontally.schemas import EMISSIONS, LONG, STORED_TOTALS, TEXT, TOPIC_MESSAGES, schema
 from carbontally.sources import scratch
 from carbontally.sources.database import Database, in_process_database, with_retries
@@ -22,6 +22,7 @@ from carbontally.sources.database_tables import DatabaseTotals
 from carbontally.sources.dataset import read_table
 from carbontally.sources.keyed import ConcurrentChangeError, LatestTable
 from carbontally.sources.portions import AppendTable, DatedTable, LostPositionError, Portion
+from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.ingest import keep_publishing_load
@@ -161,7 +162,7 @@ def test_a_flush_makes_totals_visible_while_the_stream_runs(spark, tmp_path):
     feed, totals = AppendTable(spark, str(tmp_path / "feed"), FEED), TotalsTable(
         spark, str(tmp_path / "totals"), FLUSHED_TOTALS
     )
-    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     query = feed_flushes(topic.stream(), feed, totals, quarantine, str(tmp_path / "state"))
     try:
@@ -192,7 +193,7 @@ def test_one_organization_is_read_from_one_bucket(spark, small_dir, tmp_path):
 
 def test_a_running_consumer_follows_a_topic_that_starts_empty(spark, tmp_path):
     topic, totals = FolderTopic(spark, str(tmp_path / "topic")), TotalsTable(spark, str(tmp_path / "totals"))
-    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), REJECTED_MESSAGES)
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     assert tuples(topic.read()) == []
     query = keep_totals(topic.stream(), totals, quarantine, str(tmp_path), admitted=[1], interval="200 milliseconds")
     try:
@@ -272,8 +273,8 @@ def test_rows_that_a_retried_task_inserts_twice_count_once(spark, database, no_p
 def test_a_failed_merge_is_rolled_back_and_retried(spark, database, no_pauses):
     merge, failures = DatabaseTotals._merge_staged, iter([True, True, False])
 
-    def failing(self, transaction):
-        merge(self, transaction)
+    def failing(self, transaction, staged):
+        merge(self, transaction, staged)
         if next(failures):
             transaction.execute("DROP TABLE missing")
 
