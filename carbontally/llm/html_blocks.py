@@ -1,4 +1,4 @@
-"""A page as its visible blocks of text, each with what the markup says about it."""
+"""A page as its visible blocks of text, and the regions that its markup claims them for."""
 
 from __future__ import annotations
 
@@ -6,57 +6,87 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-import pyarrow as pa
-
-# Zones, in the order in which they are preferred as the main text. Hidden text is never a block.
-HIDDEN, CHROME, PLAIN, MAIN, ARTICLE = range(-1, 4)
-
-BLOCKS_SCHEMA = "array<struct<markup: string, text: string, zone: int>>"
-_BLOCKS_TYPE = pa.list_(pa.struct({"markup": pa.string(), "text": pa.string(), "zone": pa.int32()}))
+# Kinds of region. LAYOUT usually surrounds the main text, but may as well be wrapped around it; ASIDE hardly ever is.
+PAGE, MAIN, ARTICLE, LAYOUT, ASIDE = range(5)
+_HIDDEN_REGION = -1
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCK = set(
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCK = HEADINGS | set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure"
-    " footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td"
-    " tfoot th thead tr ul".split()
+    " footer form header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr"
+    " ul".split()
 )
 _CLOSED_BY_SIBLING = set("dd dt li td th".split())
 _HIDDEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_CHROME = set("aside dialog footer form header menu nav".split())
-_CHROME_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+_TAG_KINDS = dict.fromkeys("aside dialog footer menu nav".split(), ASIDE) | dict.fromkeys(["form", "header"], LAYOUT)
+_ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 # Words in a class or id by which sites mark what surrounds an article.
-_CHROME_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
-    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share"
-    " sharing sidebar social sponsor sponsored subscribe widget".split()
+_ASIDE_NAMES = set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies modal"
+    " newsletter notice pagination popup promo related replies sponsor sponsored subscribe".split()
 )
-_QUALIFIERS = {"category", "has", "no", "tag", "with"}
+_LAYOUT_NAMES = set(
+    "banner footer header masthead menu nav navbar navigation share sharing sidebar social widget".split()
+)
+# Words that make such a name describe a state of the page, as in "has-sidebar" and "comments-open".
+_QUALIFIERS = set("category closed disabled enabled free has no open tag with without".split())
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Block(NamedTuple):
+    markup: str
+    """The tag and the classes of the element that it is the text of, joined by dots."""
+    text: str
+    region: int
+    is_links: bool
+
+
+class Region(NamedTuple):
+    markup: str
+    kind: int
+    parent: int
+
+
+class Page(NamedTuple):
+    """Region 0 is the whole page, and every other comes after its parent."""
+
+    blocks: list[Block]
+    regions: list[Region]
+
+
 @lru_cache(maxsize=4096)
-def _named_as_chrome(names: str) -> bool:
+def _named_kind(names: str) -> int | None:
     parts = [re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) for name in names.split()]
-    return any(words and words[0] not in _QUALIFIERS and {words[0], words[-1]} & _CHROME_NAMES for words in parts)
+    ends = {word for words in parts if words and _QUALIFIERS.isdisjoint(words) for word in (words[0], words[-1])}
+    return ASIDE if ends & _ASIDE_NAMES else LAYOUT if ends & _LAYOUT_NAMES else None
 
 
-def _zone(tag: str, attributes: dict[str, str | None], around: int) -> int:
-    is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
-    if around == HIDDEN or tag in _HIDDEN or is_hidden:
-        return HIDDEN
+def _kinds(tag: str, attributes: dict[str, str | None]) -> list[int]:
+    """The regions that an element opens, outermost first."""
     role = attributes.get("role")
     if tag == "main" or role == "main":
-        return max(around, MAIN)
+        return [MAIN]
     # A heading's id is made from its words, and a body's classes describe the layout.
     names = "" if tag in ("html", "body") else attributes.get("class") or ""
     if tag in ("div", "section", "ul", "ol", "p", "span", "table", "td"):
         names += " " + (attributes.get("id") or "")
-    if around == CHROME or tag in _CHROME or role in _CHROME_ROLES or _named_as_chrome(names):
-        return CHROME
-    return ARTICLE if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody" else around
+    named = _named_kind(names)
+    mark = ASIDE if role in _ASIDE_ROLES or named == ASIDE else _TAG_KINDS.get(tag, None if tag in HEADINGS else named)
+    is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
+    return [mark] * (mark is not None) + [ARTICLE] * is_article
+
+
+class _Element(NamedTuple):
+    tag: str
+    markup: str
+    region: int
+    heading_region: int
+    """Where a heading in it belongs. The header of a post, unlike that of the page, gives it to what is around it."""
 
 
 class _BlockReader(HTMLParser):
@@ -64,60 +94,65 @@ class _BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[str, str, int]] = []
-        self._open: list[tuple[str, int, str]] = [("", PLAIN, "")]
+        self.page = Page([], [Region("", PAGE, 0)])
+        self._open = [_Element("", "", 0, 0)]
         self._depths: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
-        self._markup, self._zone = "", PLAIN
+        self._markup, self._region = "", 0
 
     def _close(self, tag: str) -> None:
         while self._depths[tag]:
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._depths[closed] -= 1
             if closed == tag:
                 return
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            is_menu = self._zone in (PLAIN, MAIN) and self._link_chars > 0.8 * len(text)
-            self.blocks.append((self._markup, text, CHROME if is_menu else self._zone))
+            self.page.blocks.append(Block(self._markup, text, self._region, self._link_chars > 0.8 * len(text)))
         self._texts, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
             self.end_block()
             self._close("p")
-            if tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag:
+            if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
                 self._close(tag)
         if tag == "br" and self._texts:
             self._texts.append(" ")
         if tag not in _VOID:
-            _, around, markup = self._open[-1]
-            attributes = dict(attrs)
-            if tag == "h1" and around == CHROME and len(self._open) > 2 and self._open[-2][1] == ARTICLE:
-                # An article's own header holds its title.
-                around = ARTICLE
-            if tag in _BLOCK:
-                markup = ".".join([tag, *(attributes.get("class") or "").split()])
-            self._open.append((tag, _zone(tag, attributes, around), markup))
+            self._open.append(self._element(tag, dict(attrs), self._open[-1]))
             self._depths[tag] += 1
 
+    def _element(self, tag: str, attributes: dict[str, str | None], around: _Element) -> _Element:
+        is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
+        if around.region == _HIDDEN_REGION or tag in _HIDDEN or is_hidden:
+            return _Element(tag, "", _HIDDEN_REGION, _HIDDEN_REGION)
+        markup = ".".join([tag, *(attributes.get("class") or "").split()])
+        region, kinds = around.heading_region if tag in HEADINGS else around.region, _kinds(tag, attributes)
+        for kind in kinds:
+            self.page.regions.append(Region(markup, kind, region))
+            region = len(self.page.regions) - 1
+        is_inner_header = kinds == [LAYOUT] and "header" in markup.lower() and around.tag not in ("", "html", "body")
+        heading_region = around.heading_region if is_inner_header or not kinds else region
+        return _Element(tag, markup if tag in _BLOCK else around.markup, region, heading_region)
+
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK:
             self.end_block()
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        _, zone, markup = self._open[-1]
-        if zone == HIDDEN or not (self._texts or data.strip()):
+        _, markup, region, _ = self._open[-1]
+        if region == _HIDDEN_REGION or not (self._texts or data.strip()):
             return
-        if self._texts and zone != self._zone:
-            # Of a block in two zones, such as a sentence with an advert inside it, the better part stays.
-            if zone < self._zone or not data.strip():
+        if self._texts and region != self._region:
+            # Of a block in two regions, such as a sentence with an advert inside it, the outer part stays.
+            if region > self._region or not data.strip():
                 return
             self._texts, self._link_chars = [], 0
-        self._markup, self._zone = markup, zone
+        self._markup, self._region = markup, region
         self._texts.append(data)
         if self._depths["a"]:
             self._link_chars += len(data.strip())
@@ -127,15 +162,11 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int]]:
-    """Markup, text and zone of each block, with character references decoded and white space collapsed."""
+def read_page(html: str) -> Page:
+    """The blocks have their character references decoded and their white space collapsed."""
     reader = _BlockReader()
     # Python refuses to convert numbers of thousands of digits.
     reader.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html) if "&#" in html else html)
     reader.close()
     reader.end_block()
-    return reader.blocks
-
-
-def block_lists(pages: pa.Array) -> pa.ListArray:
-    return pa.array([page_blocks(html) for html in pages.to_pylist()], _BLOCKS_TYPE)
+    return reader.page

@@ -2,37 +2,57 @@
 
 The pages of a host become one stream of tokens, words and block markup alike. In its suffix array, the suffixes
 that begin with the same long substring are neighbours, so one pass tells on how many distinct pages each such
-substring stands. Blocks that widely repeated substrings cover are boilerplate, and the unique runs are kept.
+substring stands. Blocks that repeated substrings cover are boilerplate, and the unique runs are kept.
 
-A large host has one suffix array per shard. Its substrings are therefore also counted by their hashes over the whole
-host, and each shard is told the counts of those that it shares with another.
-
-Repetition cannot see an advert that changes, a reader's comment or anything on a host with one page. So the markup
-is heard too: of what is left, only the blocks in the page's best zone stay.
+Pages are parsed once and stored in compressed shards, each of which gets a suffix array. A large host has several,
+so each of them also sends the hashes of its distinct substrings, with their counts, to be summed over the host, and is
+told the sums of those that it shares. That is done in waves, whose shuffle files are freed in between.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from carbontally.llm.html_blocks import ARTICLE, BLOCKS_SCHEMA, CHROME, PLAIN, block_lists
-from carbontally.llm.runtime import list_of, per_text, slices
-from carbontally.llm.words import Words, bounds_of, counted, covered, hash_strings, run_starts, sums_between
-from carbontally.operators.joins import lookup
+from carbontally.llm.html_blocks import Page, read_page
+from carbontally.llm.html_choice import LEAST_PAGES, main_blocks
+from carbontally.llm.runtime import list_of, look_up, prepare_workers, release_memory
+from carbontally.llm.words import Words, bounds_of, chained, counted, mix, run_starts, sums_between
+from carbontally.schemas import LONG, TEXT, schema
 from carbontally.sources.scratch import stored
 
-_COVERED_SHARE = 0.9
-# Per zone, on how many distinct pages, and on what share of them, a substring must stand to be boilerplate.
-# Articles quote each other and are republished, so inside one it takes far more.
-_EVIDENCE = {CHROME: (2, 0.0), PLAIN: (3, 0.0), ARTICLE: (5, 0.9)}
+# A block may have one word in this many that repeats do not cover.
+_UNCOVERED_ONE_IN = 10
 # Stands for a run that every page has, so that its count is the number of distinct pages.
-_ANY_PAGE = 0
+_ANY_PAGE = np.uint64(0)
+# A bucket has about as many runs as a shard, however large the host, so 48 bits of a hash tell them apart. The other
+# 16 bits of a word carry the count.
+_COUNT_BITS = np.uint64(16)
+_REMEMBERED_COPIES = 100_000
+_RESULT = schema(page_id=LONG, url=TEXT, text=TEXT, n_blocks=LONG, n_repeated_blocks=LONG)
+
+
+class _Entry(NamedTuple):
+    """A page in a shard."""
+
+    page_id: int | None
+    url: str | None
+    host: int
+    host_shards: int
+    votes: bool
+    """Of pages with the same main text only one does, so that copies do not make an article look like a template."""
+    page: bytes
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,169 +74,218 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(differs)
 
 
-def _pages_with_substring(tokens: np.ndarray, pages: np.ndarray, voters: np.ndarray, length: int) -> np.ndarray:
-    """For each position, how many distinct ``voters`` have the ``length`` tokens that start there within one page."""
-    order, differs = suffix_array(tokens, length)
-    intervals = np.cumsum(differs) - 1
-    ends = order + length - 1
-    whole = (ends < len(tokens)) & (pages[np.minimum(ends, len(tokens) - 1)] == pages[order])
-    votes = np.sort(intervals[whole] << 31 | voters[pages[order[whole]]])
-    support = np.zeros(len(tokens), np.int64)
-    support[order[whole]] = np.bincount(votes[run_starts(votes)] >> 31, minlength=len(tokens))[intervals[whole]]
-    return support
-
-
-class _Pages:
-    """The blocks of some pages end to end, and their stream of tokens."""
-
-    def __init__(self, lists: pa.ListArray):
-        markup, self.texts, zones = lists.flatten().flatten()
-        self.zones, self.owners = zones.to_numpy(), lists.value_parent_indices().to_numpy()
-        self.bounds = np.searchsorted(self.owners, np.arange(len(lists) + 1))
-        self.best_zone = np.full(len(lists), PLAIN)
-        np.maximum.at(self.best_zone, self.owners, self.zones)
-        self.main = self.zones == self.best_zone[self.owners]
-        # Pages with the same main text count once, so that copies do not make an article look like a template.
-        self.contents = np.zeros(len(lists), np.uint64)
-        np.add.at(self.contents, self.owners[self.main], hash_strings(self.texts.filter(self.main)))
-        self.stream = Words.split(pc.binary_join_element_wise("\x01", markup, " ", self.texts, " \x02", ""))
-
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, the page and the hash of every run of ``length`` tokens within one page."""
-        tokens = Words(self.stream.vocabulary, self.stream.codes, self.stream.bounds[self.bounds])
-        starts, hashes = tokens.windows(length)
-        return starts, tokens.owners[starts], hashes.view(np.int64)
-
+class _HostPages:
+    """The pages that one shard has of one host: their blocks end to end, and their stream of tokens."""
+
+    def __init__(self, entries: list[_Entry]):
+        self.entries, self.host, self.host_shards = entries, entries[0].host, entries[0].host_shards
+        self.pages: list[Page] = [pickle.loads(entry.page) for entry in entries]
+        self.votes = np.array([entry.votes for entry in entries])
+        self.block_bounds = bounds_of([len(page.blocks) for page in self.pages])
+        marked = [f"\x01{block.markup} {block.text} \x02" for page in self.pages for block in page.blocks]
+        self.blocks = Words.split(pa.array(marked, pa.string()))
+        self.tokens = Words(self.blocks.vocabulary, self.blocks.codes, self.blocks.bounds[self.block_bounds])
+
+    def support(self, length: int) -> np.ndarray:
+        """For each position, how many of these voting pages have the ``length`` tokens that start there."""
+        owners = self.tokens.owners
+        order, differs = suffix_array(self.tokens.codes, length)
+        whole = order + length <= self.tokens.bounds[owners[order] + 1]
+        order, intervals = order[whole], (np.cumsum(differs) - 1)[whole]
+        ballots = counted((intervals << 31 | owners[order])[self.votes[owners[order]]])[0]
+        support = np.zeros(len(owners), np.int64)
+        support[order] = np.bincount(ballots >> 31, minlength=len(owners))[intervals]
+        return support
+
+    def runs(self, length: int, waves: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The starts of all runs of ``length`` tokens, and the page, bucket and key of each.
+
+        The last three go on with :data:`_ANY_PAGE` for each page. A bucket's remainder by ``waves`` is its wave.
+        """
+        starts, hashes = self.tokens.windows(length)
+        hashes = np.append(hashes, np.full(len(self.pages), _ANY_PAGE))
+        buckets = mix(hashes) % np.uint64(-(-self.host_shards // waves) * waves)
+        owners = np.append(self.tokens.owners[starts], np.arange(len(self.pages)))
+        return starts, owners, buckets, hashes >> _COUNT_BITS
+
+    def block_supports(self, support: np.ndarray, length: int) -> np.ndarray:
+        """For each block, the greatest support whose runs still cover nearly all its words."""
+        covering, bounds = support.copy(), self.blocks.bounds
+        for step in range(1, length):
+            np.maximum(covering[step:], support[:-step], out=covering[step:])
+        covering[bounds[:-1]] = covering[bounds[1:] - 1] = 0
+        # Within each block its two markup tokens now sort first, and then its words from the least covered on.
+        span = covering.max(initial=0) + 1
+        ordered = np.sort(self.blocks.owners * span + covering)
+        return ordered[bounds[:-1] + 2 + (self.blocks.counts - 2) // _UNCOVERED_ONE_IN] % span
+
+
+def _hosts_of(shard: bytes) -> Iterator[list[_Entry]]:
+    by_host: dict[int, list[_Entry]] = {}
+    for entry in pickle.loads(zstandard.decompress(shard)):
+        by_host.setdefault(entry.host, []).append(entry)
+    yield from by_host.values()
+    release_memory()
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the HTML by the compressed ``page`` and the hash of its ``content``, which is null for a known copy."""
+    compress, seen = zstandard.ZstdCompressor().compress, set()
+    for batch in batches:
+        pages, contents = [], []
+        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            page = read_page(html.as_py() or "")
+            text = "\n".join(page.blocks[place].text for place in main_blocks(page))
+            content = xxhash.xxh3_64_intdigest(f"{host} {text}") >> 1
+            contents.append(None if content in seen else content)
+            pages.append(compress(pickle.dumps(page)))
+            seen = seen if len(seen) < _REMEMBERED_COPIES else set()
+            seen.add(content)
+        parsed = batch.drop_columns("html").append_column("content", pa.array(contents, pa.int64()))
+        yield parsed.append_column("page", pa.array(pages, pa.binary()))
+
+
+def _cut_shards(shard_pages: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack pages, which come sorted by host and content, into shards. A host that needs only one is never cut."""
+
+    def packed() -> pa.RecordBatch:
+        pages = zstandard.compress(pickle.dumps(entries))
+        return pa.record_batch({"has_large_host": [any(entry.host_shards > 1 for entry in entries)], "pages": [pages]})
+
+    decompress, entries, size, last_content = zstandard.ZstdDecompressor().decompress, [], 0, None
+    for batch in batches:
+        for row in batch.to_pylist():
+            content, page = row.pop("content"), decompress(row.pop("page"))
+            is_full = len(entries) >= shard_pages or size >= shard_bytes
+            if is_full and (row["host_shards"] > 1 or row["host"] != entries[-1].host):
+                yield packed()
+                entries, size = [], 0
+            entries.append(_Entry(**row, votes=content not in (None, last_content), page=page))
+            size, last_content = size + len(page), content
+    if entries:
+        yield packed()
+
+
+def _to_planes(words: np.ndarray) -> bytes:
+    """Sorted 64-bit words with all their first bytes first, and so on, which a shuffle compresses far better."""
+    return words.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
+def _counted_runs(pages: _HostPages, min_run: int, wave: int, waves: int) -> tuple[np.ndarray, list[bytes]]:
+    """The buckets of a wave, each with its distinct runs and their counts. Runs that only copies have count 0."""
+    _, owners, buckets, keys = pages.runs(min_run, waves)
+    sent = np.flatnonzero(buckets % np.uint64(waves) == wave)
+    sent = sent[np.argsort(keys[sent] << _COUNT_BITS | owners[sent].astype(np.uint64))]
+    sent = sent[np.argsort(buckets[sent].astype(np.min_scalar_type(pages.host_shards + waves)), kind="stable")]
+    owners, buckets, keys = owners[sent], buckets[sent], keys[sent]
+    opens = run_starts(keys) | run_starts(buckets)
+    is_vote = (opens | run_starts(owners)) & pages.votes[owners]
+    votes = sums_between(is_vote, np.append(np.flatnonzero(opens), len(keys)))
+    used, sizes = counted(buckets[opens].astype(np.int64))
+    words = keys[opens] << _COUNT_BITS | votes.astype(np.uint64)
+    return used, [_to_planes(part) for part in np.split(words, np.cumsum(sizes))[:-1]]
+
+
+def _deal_runs(min_run: int, wave: int, waves: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shard of a large host and each of its buckets in this wave."""
+    for batch in batches:
+        for shard, packed in zip(batch["shard"].to_pylist(), batch["pages"]):
+            for pages in (_HostPages(entries) for entries in _hosts_of(packed.as_py()) if entries[0].host_shards > 1):
+                buckets, runs = _counted_runs(pages, min_run, wave, waves)
+                names = {"host": np.full(len(runs), pages.host), "bucket": buckets, "shard": np.full(len(runs), shard)}
+                yield pa.record_batch(names | {"runs": pa.array(runs, pa.binary())})
 
-def _flat(rows: pa.Table, column: str) -> np.ndarray:
-    return rows[column].combine_chunks().flatten().to_numpy().astype(np.int64, copy=False)
 
+def _run_names(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return chained(mix(buckets.astype(np.uint64)), keys).view(np.int64)
 
-def _deal_runs(min_run: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pages' runs, dealt by hash into as many buckets as their host has shards.
 
-    A row is one bucket's share of a batch. It lists the runs page after page, and each of those pages once.
-    """
-    for batch in batches:
-        for first, html in slices(batch["html"]):
-            part = batch.slice(first, len(html))
-            hosts, shards, widths = (part[name].to_numpy() for name in ("host", "shard", "shards"))
-            pages = _Pages(block_lists(html))
-            _, owners, runs = pages.runs(min_run)
-            owners, runs = np.append(owners, np.arange(len(html))), np.append(runs, np.full(len(html), _ANY_PAGE))
-            buckets = runs % widths[owners]
-            keys = np.unique(hosts, return_inverse=True)[1][owners] << 31 | buckets
-            order = np.argsort(keys, kind="stable")
-            owners, opens = owners[order], run_starts(keys[order])
-            rows, parts = np.flatnonzero(opens), np.flatnonzero(opens | run_starts(owners))
-            part_bounds = np.append(np.searchsorted(parts, rows), len(parts))
-            yield pa.record_batch(
-                {
-                    "host": hosts[owners[rows]],
-                    "bucket": buckets[order[rows]],
-                    "runs": list_of(runs[order], np.append(rows, len(runs))),
-                    "lengths": list_of(np.diff(parts, append=len(runs)).astype(np.int32), part_bounds),
-                    "contents": list_of(pages.contents.view(np.int64)[owners[parts]], part_bounds),
-                    "shards": list_of(shards[owners[parts]].astype(np.int32), part_bounds),
-                }
-            )
-
-
-def _count_bucket(rows: pa.Table) -> pa.Table:
-    """For each shard, the repeated runs that it shares with another, and on how many distinct pages they stand."""
-    lengths = _flat(rows, "lengths")
-    runs, codes = np.unique(_flat(rows, "runs"), return_inverse=True)
-    voters = np.repeat(np.unique(_flat(rows, "contents"), return_inverse=True)[1], lengths)
-    support = np.bincount(counted(codes << 31 | voters)[0] >> 31)
-    shards, codes = np.divmod(counted(np.repeat(_flat(rows, "shards"), lengths) << 31 | codes)[0], 1 << 31)
-    shared = ((np.bincount(codes) > 1) & (support > 1))[codes]
-    shards, sizes = counted(shards[shared])
-    return pa.table(
-        {
-            "host": np.full(len(shards), rows["host"][0].as_py(), np.int64),
-            "shard": shards,
-            "runs": list_of(runs[codes[shared]], bounds_of(sizes)),
-            "support": list_of(support[codes[shared]], bounds_of(sizes)),
-        }
-    )
+def _sum_bucket(rows: pa.Table) -> pa.Table:
+    """For each shard, its runs that are repeated and stand in other shards too, with their counts over the host."""
+    lists = [_from_planes(planes) for planes in rows["runs"].to_pylist()]
+    words, bounds = np.concatenate(lists), bounds_of([len(part) for part in lists])
+    keys, counts = words >> _COUNT_BITS, (words & np.uint64(2**_COUNT_BITS - 1)).astype(np.int64)
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    sums = np.bincount(codes, counts).astype(np.int64)[codes]
+    told = (sums > counts) & ((sums >= LEAST_PAGES) | (keys == _ANY_PAGE))
+    names, bounds = _run_names(rows["bucket"].to_numpy()[:1], keys[told]), bounds_of(told)[bounds]
+    answers = rows.select(["host", "shard"]).append_column("runs", list_of(names, bounds))
+    return answers.append_column("support", list_of(sums[told], bounds)).filter(np.diff(bounds) > 0)
 
 
-def _host_support(pages: _Pages, shared: pa.Table, min_run: int) -> tuple[np.ndarray, int]:
+def _host_support(pages: _HostPages, shared: pa.Table, min_run: int, waves: int) -> tuple[np.ndarray, int]:
     """For each token, on how many distinct pages of the host the run from it stands, and how many the host has."""
-    distinct, voters = np.unique(pages.contents, return_inverse=True)
-    support = _pages_with_substring(pages.stream.codes, pages.owners[pages.stream.owners], voters, min_run)
-    if not len(shared):
-        return support, len(distinct)
-    known, counts = _flat(shared, "runs"), _flat(shared, "support")
-    starts, _, runs = pages.runs(min_run)
-    places = pc.index_in(pa.array(runs), pa.array(known)).fill_null(-1).to_numpy()
-    support[starts[places >= 0]] = counts[places[places >= 0]]
-    return support, counts[known == _ANY_PAGE].max(initial=len(distinct))
-
-
-def _extract_shard(min_run: int, rows: pa.Table, shared: pa.Table) -> pa.Table:
-    pages = _Pages(rows["blocks"].combine_chunks())
-    stream, zones, owners, bounds, main = pages.stream, pages.zones, pages.owners, pages.bounds, pages.main
-    support, n_pages = _host_support(pages, shared, min_run)
-    repeated = np.zeros(len(zones), bool)
-    for zone, (least_pages, least_share) in _EVIDENCE.items():
-        starts = np.flatnonzero(support >= max(least_pages, least_share * n_pages))
-        cover = covered(starts, min_run, len(support))
-        cover[stream.bounds[:-1]] = cover[stream.bounds[1:] - 1] = False
-        mostly = sums_between(cover, stream.bounds) >= _COVERED_SHARE * (stream.counts - 2)
-        repeated = np.where(zones >= zone, mostly, repeated)
-
-    # A marked article that is mostly repeats is a near copy, and stays whole.
-    lost, size = (sums_between(stream.counts * chosen, bounds) for chosen in (main & repeated, main))
-    repeated &= ~(main & ((pages.best_zone == ARTICLE) & (2 * lost > size))[owners])
-
-    kept = main & ~repeated
-    return pa.table(
-        {
-            "page_id": rows["page_id"],
-            "url": rows["url"],
-            "text": pc.binary_join(list_of(pages.texts.filter(kept), bounds_of(kept)[bounds]), "\n"),
-            "n_blocks": np.diff(bounds),
-            "n_repeated_blocks": sums_between(repeated, bounds),
-        }
-    )
+    support, n_pages = pages.support(min_run), int(pages.votes.sum())
+    if pages.host_shards == 1:
+        return support, n_pages
+    shared = shared.filter(pc.field("host") == pages.host)
+    starts, _, buckets, keys = pages.runs(min_run, waves)
+    places = pc.index_in(pa.array(_run_names(buckets, keys)), pc.list_flatten(shared["runs"]))
+    sums = pc.list_flatten(shared["support"]).take(places).fill_null(0).to_numpy()
+    support[starts] = np.maximum(support[starts], sums[: len(starts)])
+    return support, max(n_pages, int(sums[-1]))
+
+
+def _extract_shard(min_run: int, waves: int, shard: pa.Table, shared: pa.Table) -> pa.Table:
+    rows = []
+    for pages in map(_HostPages, _hosts_of(shard["pages"][0].as_py())):
+        support, host_pages = _host_support(pages, shared, min_run, waves)
+        supports = pages.block_supports(support, min_run).tolist()
+        for entry, page, first in zip(pages.entries, pages.pages, pages.block_bounds):
+            own = supports[first : first + len(page.blocks)]
+            kept = main_blocks(page, own, host_pages)
+            n_repeated = len({place for place, count in enumerate(own) if count >= LEAST_PAGES}.difference(kept))
+            text = "\n".join(page.blocks[place].text for place in kept)
+            rows.append((entry.page_id, entry.url, text, len(own), n_repeated))
+    return pa.table([list(column) for column in zip(*rows)], schema=to_arrow_schema(_RESULT))
 
 
 def extract_main_text(
-    pages: DataFrame, min_run: int = 6, shard_pages: int = 400, shard_bytes: int = 8 << 20
+    pages: DataFrame, min_run: int = 6, shard_pages: int = 400, shard_bytes: int = 8 << 20, waves: int = 2
 ) -> DataFrame:
-    """``page_id``, ``url``, ``text``, ``n_blocks`` and ``n_repeated_blocks`` for each row of ``pages``.
+    """``page_id``, ``url``, ``text``, ``n_blocks`` and ``n_repeated_blocks`` (removed as such) for each row.
 
     The text is the kept blocks in page order, one per line. A repeat counts from ``min_run`` tokens on. A host
     with more than ``shard_pages`` pages or ``shard_bytes`` of HTML is dealt by hash into shards of that size. Repeats
-    are counted over all of them, so the result does not depend on the shards. Null or empty HTML gives an empty text.
-    A page whose URL is null or has no host is a host of its own. Repeated rows all come back, and count as one page.
+    are counted over all of them, so the result depends neither on the shards nor on the ``waves``; more of those take
+    less disk and more time. Null or empty HTML gives an empty text. A page whose URL is null or has no host is a host
+    of its own. Repeated rows all come back, and count as one page. Other columns are ignored, whatever their names,
+    and an empty table gives an empty result.
     """
+    if not 0 < 2 * shard_pages < 2 ** int(_COUNT_BITS):
+        raise ValueError("a shard takes from 1 to 32,767 pages")
+    prepare_workers(pages.sparkSession)
     named = F.nullif(F.lower(F.regexp_extract("url", r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^:/?#]*)", 1)), F.lit(""))
     host = F.when(named.isNotNull(), F.xxhash64(named)).otherwise(F.xxhash64("page_id", "url", "html"))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large = pages.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
-    sized = lookup(pages, stored(large), ["host"], "left", ["page_id", "url"])
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))))
-    blocks = per_text(block_lists, BLOCKS_SCHEMA, "html")
-    shared = stored(
-        sized.where(F.col("shards").isNotNull())
-        .select("host", "shard", "shards", "html")
-        .mapInArrow(
-            lambda batches: _deal_runs(min_run, batches),
-            "host bigint, bucket bigint, runs array<bigint>,"
-            " lengths array<int>, contents array<bigint>, shards array<int>",
-        )
-        .groupBy("host", "bucket")
-        .applyInArrow(_count_bucket, "host bigint, shard bigint, runs array<bigint>, support array<bigint>")
+    large = pages.groupBy("host").agg(F.ceil(load).alias("host_shards")).where(F.col("host_shards") > 1)
+    sized = look_up(pages, large, ["host"], "left", ["page_id", "url"]).fillna(1, ["host_shards"])
+    parsed = sized.select("page_id", "url", "host", "host_shards", "html").mapInArrow(
+        _parse, "page_id bigint, url string, host bigint, host_shards bigint, content bigint, page binary"
     )
-    return (
-        sized.select("page_id", "url", "host", "shard", blocks.alias("blocks"))
-        .groupBy("host", "shard")
-        .cogroup(shared.groupBy("host", "shard"))
-        .applyInArrow(
-            lambda rows, counts: _extract_shard(min_run, rows, counts),
-            "page_id bigint, url string, text string, n_blocks bigint, n_repeated_blocks bigint",
-        )
+    # Copies meet in one shard to elect their voter, except for those that their task has already seen to be copies.
+    share = F.pmod(F.coalesce("content", F.xxhash64("page_id", "url", F.spark_partition_id())), "host_shards")
+    shards = stored(
+        parsed.withColumn("share", share)
+        .repartition("host", "share")
+        .drop("share")
+        .sortWithinPartitions("host", "content", "page_id", "url")
+        .mapInArrow(partial(_cut_shards, shard_pages, shard_bytes), "has_large_host boolean, pages binary")
+        .withColumn("shard", F.monotonically_increasing_id())
     )
+
+    def summed(wave: int) -> DataFrame:
+        dealt = shards.where("has_large_host").mapInArrow(
+            partial(_deal_runs, min_run, wave, waves), "host bigint, bucket bigint, shard bigint, runs binary"
+        )
+        answers = "host bigint, shard bigint, runs array<bigint>, support array<bigint>"
+        return stored(dealt.groupBy("host", "bucket").applyInArrow(_sum_bucket, answers))
+
+    shared = reduce(DataFrame.union, map(summed, range(waves)))
+    both = shards.groupBy("shard").cogroup(shared.groupBy("shard"))
+    return both.applyInArrow(lambda shard, sums: _extract_shard(min_run, waves, shard, sums), _RESULT)

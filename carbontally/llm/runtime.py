@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbontally.operators.joins import lookup
 from carbontally.session import broadcast_limit
-from carbontally.sources.scratch import shared_root
+from carbontally.sources.scratch import shared_root, stored_and_measured
 
 SLICE_BYTES = 2 << 20
 BROADCAST_ROWS = 1_000_000
@@ -102,8 +103,19 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
     Beyond :data:`BROADCAST_ROWS`, or with broadcasts switched off, the join shuffles both sides.
     """
-    allowed = broadcast_limit(keys.sparkSession) >= 0
-    return F.broadcast(keys) if allowed and keys.count() <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if _are_few(keys.sparkSession, keys.count()) else keys
+
+
+def _are_few(spark: SparkSession, rows: int) -> bool:
+    return broadcast_limit(spark) >= 0 and rows <= BROADCAST_ROWS
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Store a ``table`` of a fixed width and join it: by a broadcast if it has few rows, else with hot keys salted."""
+    table, found = stored_and_measured(table, rows=F.count("*"))
+    if _are_few(rows.sparkSession, found["rows"]):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how, spread_by)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

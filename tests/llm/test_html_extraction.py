@@ -5,13 +5,15 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from carbontally.llm import queries
-from carbontally.llm.html_blocks import CHROME, page_blocks
+from carbontally.llm.html_blocks import read_page
+from carbontally.llm.html_choice import main_blocks
 from carbontally.llm.html_extraction import extract_main_text, suffix_array
 from tests.llm.corpus import prose
 from tests.support import tuples
@@ -128,8 +130,9 @@ def test_damaged_markup_never_raises():
         "\x00",
     ]
     for _ in range(3000):
-        page_blocks("".join(dice.choices(parts, k=12)))
-    assert page_blocks("<div>" * 50_000 + "<a>deep</a>") == [("div", "deep", CHROME)]
+        main_blocks(read_page("".join(dice.choices(parts, k=12))))
+    assert read_page("<div>" * 50_000 + "<a>deep</a>").blocks == [("div", "deep", 0, True)]
+    assert main_blocks(read_page("<form><article>" * 20_000 + "deep")) == [0]
 
 
 def test_odd_rows(spark):
@@ -145,14 +148,108 @@ def test_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
-def test_the_given_pages_give_their_articles(spark, data_root):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        blocks = (
-            " ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in re.split("</?(?:p|h1)>", inside)
-        )
-        return "\n".join(filter(None, blocks))
+LAYOUTS = [
+    '<article class="post comments-open"><h1>{title}</h1><p>{story}</article>',
+    '<article class="post sponsored"><h2>{title}</h2><p>{story}</article><footer>{other}</footer>',
+    '<div class="wrap sidebar-right"><article><h1>{title}</h1><p>{story}</article><div class="sidebar">{other}</div>',
+    '<p>{other}<div class="sidebar"><article><h2>{title}</h2><p>{story}</article></div>',
+    '<h1>{title}</h1><div class="sidebar-left"><p>{story}</div>',
+    "<body><form><nav>{other}</nav><article><h1>{title}</h1><p>{story}</article></form>",
+    "<main><h1>{title}</h1><p>{story}</main><article><p>{other}</article>",
+    "<main><h2>{title}</h2><p>{story}<article><p>{other}</article></main>",
+    "<main><h1>{title}</h1><article><p>{story}</article></main>",
+    '<article><h2 class="section-header">{title}</h2><p>{story}</article>',
+    "<body><header><h1>Site</h1></header><div><header><h1>{title}</h1><p>{other}</header><p>{story}</div>",
+    '<div class="page-widget"><h1>{title}</h1></div><div class="page-widget"><p>{story}</div>',
+    '<div><h2>{title}</h2><p>{story}</div><div id="comments"><article><p>{other} {story} {story}</article></div>',
+    "<nav><a>Home</a><main><h1>{title}</h1><p>{story}",
+]
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 12])
+def test_no_wrapper_takes_the_main_text_with_it(spark, pages_per_host):
+    rows, expected = [], []
+    for number in range(pages_per_host * len(LAYOUTS)):
+        texts = {"title": prose(5, -number), "story": prose(80, number), "other": prose(12, f"other {number}")}
+        rows.append((number, f"//{number % len(LAYOUTS)}.example", LAYOUTS[number % len(LAYOUTS)].format(**texts)))
+        expected.append((number, f"{texts['title']}\n{texts['story']}"))
+    assert extracted(spark, rows) == expected
+
+
+def test_editions_of_a_story_keep_it_in_any_markup_and_still_lose_the_template(spark):
+    rows, expected = [], []
+    for tag in ("main", "div", "article"):
+        for number in range(303):
+            body = [prose(60, "story"), f"edition {number}"] if number < 3 else [prose(60, number)]
+            page = f"<{tag}><p>{'<p>'.join(body)}<p>{prose(20, 'plea')}</{tag}><div>{prose(150, 'small print')}"
+            expected.append((len(rows), "\n".join(body)))
+            rows.append((len(rows), f"//{tag}.example", page))
+    assert extracted(spark, rows) == expected
+
+
+@pytest.mark.parametrize(("shard_pages", "waves"), [(400, 2), (7, 3)])
+def test_a_naive_search_for_repeats_removes_the_same_blocks(spark, shard_pages, waves):
+    dice, pool = random.Random(4), [prose(30, f"pool {number}").split() for number in range(40)]
+
+    def borrowed():
+        start, words = dice.randrange(20), dice.choice(pool)
+        return " ".join(words[start : start + dice.randint(2, 14)] + [f"x{dice.random()}"] * dice.randint(0, 1))
+
+    bodies = [[borrowed(), borrowed(), prose(90, number), borrowed()] for number in range(240)]
+    streams = [[token for text in body for token in ("<", *text.split(), ">")] for body in bodies]
+    pages_with = defaultdict(set)
+    for number, stream in enumerate(streams):
+        for start in range(len(stream) - 5):
+            pages_with[number % 2, *stream[start : start + 6]].add(number)
+
+    def unique_blocks(number):
+        stream, first = streams[number], 1
+        repeats = [start for start in range(len(stream)) if len(pages_with[number % 2, *stream[start : start + 6]]) > 2]
+        cover = {start + step for start in repeats for step in range(6)}
+        for text in bodies[number]:
+            size = len(text.split())
+            if len(cover.intersection(range(first, first + size))) < 0.9 * size:
+                yield text
+            first += size + 2
+
+    rows = [(number, f"//{number % 2}.example", "<p>" + "<p>".join(body)) for number, body in enumerate(bodies)]
+    expected = [(number, "\n".join(unique_blocks(number))) for number in range(len(bodies))]
+    assert extracted(spark, rows, shard_pages=shard_pages, waves=waves) == expected
+    assert sum(text.count("\n") < 3 for _, text in expected) > 20
+
+
+def article(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in re.split("</?(?:p|h1)>", inside))
+    return "\n".join(filter(None, blocks))
+
 
+def test_the_given_pages_give_their_articles(spark, data_root):
     pages = pq.read_table(data_root / "sf0.1" / "pages.parquet").sort_by("page_id").to_pylist()
     expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]
     assert tuples(queries.page_texts(spark, str(data_root / "sf0.1")), "page_id", "url", "text", "n_chars") == expected
+
+
+def test_repeats_alone_clean_the_given_pages_once_all_telling_markup_is_gone(spark, data_root):
+    pages = pq.read_table(data_root / "sf0.1" / "pages.parquet").sort_by("page_id").to_pylist()
+    rows, around, hosts = [], [], defaultdict(set)
+    for page in pages:
+        bare = re.sub(r"<(/?)(?:nav|article|footer|div|h1|ul|li)\b[^>]*>", r"<\1div>", page["html"])
+        rows.append((page["page_id"], page["url"], re.sub(r"</?a\b[^>]*>", "", bare)))
+        # The menu, the advert and the footer, each as its lines, unless it is shorter than a repeat must be.
+        pieces = re.findall("(?s)<nav>.*</nav>|<div.*</div>|<footer>.*</footer>", page["html"])
+        lines = [tuple(block.text for block in read_page(piece).blocks) for piece in pieces]
+        around.append({(page["url"].split("/")[2], texts) for texts in lines if len(" ".join(texts).split()) > 3})
+        for piece in around[-1]:
+            hosts[piece].add(article(page["html"]))
+    stories = [set(article(page["html"]).split("\n")) for page in pages]
+    quoted = {line for line, count in Counter(line for story in stories for line in story).items() if count > 2}
+    removed = left = lost = 0
+    for wanted, pieces, (_, text) in zip(stories, around, extracted(spark, rows)):
+        repeated = {line for piece in pieces if len(hosts[piece]) > 2 for line in piece[1]} - wanted
+        removed += len(repeated.difference(text.split("\n")))
+        left += len(repeated.intersection(text.split("\n")))
+        # Without an <article>, a line that several stories quote cannot be told from a template.
+        lost += len(wanted.difference(text.split("\n"), quoted))
+    print(f"removed {removed} repeated blocks, left {left}, lost {lost} of {sum(map(len, stories))} lines")
+    assert left < removed / 500 and lost < sum(map(len, stories)) / 1000
