@@ -1,34 +1,49 @@
 """Find test items in a training corpus, also where they were edited or partly reworded.
 
-Rare word trigrams of the items are seeds. A scan cuts out the passages in which seeds gather, a join on the seeds
-tells which items each passage may hold, and a Smith-Waterman alignment of the words scores each such pair.
+Rare word trigrams of the items, also ones with gaps, are seeds. A scan cuts out the passages in which seeds gather, a
+join on the seeds tells which items each passage may hold, and a Smith-Waterman alignment of the words scores each
+such pair. What many items have in common, such as an instruction, gives no seeds and hardly any score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbontally.llm.runtime import list_of, per_text, prepare_workers, slices, struct_of, without_ids
-from carbontally.llm.words import Words
+from carbontally.llm.runtime import list_of, per_text, prepare_workers, slices, struct_of, text_bytes, without_ids
+from carbontally.llm.words import Words, mix
 from carbontally.operators.joins import lookup
-from carbontally.sources.scratch import stored
+from carbontally.sources.scratch import stored, stored_and_measured, working_steps
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
-_SEED_WORDS = 3
+# The weight of a word that only one item has at its place.
+_FULL_WEIGHT = 64
+# The words that a seed takes, counted from its first. Its hash does not tell the shape, so a seed with a gap also
+# meets one without, across an inserted or a deleted word.
+_SHAPES = [(0, 1, 2), (0, 1, 3), (0, 2, 4)]
+# An item of up to three words is one seed, and a longer one must be hit twice.
+_SHORT_ITEM = 3
 _LEAST_SEEDS = 2
+_MOST_ITEMS_PER_SEED = 8
+_SHARED_PHRASE_WORDS = 5
+_LEAST_MATCHED_WORDS = 8
 _MARGIN_WORDS = 48
-# Added to the corpus's size, so that in a tiny corpus every word is rare.
+# Added to the corpus's size, so that in a tiny corpus every trigram is rare. One or two words must prove it.
 _PRIOR_WORDS = 1_000_000
 _MOST_FILTER_CELLS = 1 << 22
-_PASSAGE = "first_word bigint, words array<bigint>, seeds array<bigint>"
+# Scripts that are written without spaces, of which each character counts as half a word, and their punctuation.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3003}\x{3008}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+_PASSAGE = "first_word bigint, words array<bigint>, seeds array<bigint>, places array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -54,20 +69,75 @@ class _HashFilter:
         return ((cell >> (hashes & 63)) & (cell >> ((hashes >> 6) & 63)) & 1).astype(bool)
 
 
-def _item_words(texts: pa.Array) -> pa.StructArray:
-    words = Words.terms(texts)
-    starts, seeds = words.windows(_SEED_WORDS)
-    return struct_of(
-        item_words=list_of(words.hashes.view(np.int64), words.bounds),
-        seeds=list_of(seeds.view(np.int64), np.searchsorted(starts, words.bounds)),
+def _terms(texts: pa.Array) -> Words:
+    """Words without case or punctuation, where each character of an unspaced script stands alone."""
+    data = text_bytes(texts)[0]
+    # These first bytes of UTF-8 sequences cover all such scripts, and leave out general punctuation.
+    if ((data >= 0xE0) & (data != 0xE2)).any():
+        texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return Words.terms(texts)
+
+
+def _whole_seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of at most :data:`_SHORT_ITEM` words, each with a seed that only a text of just those words has."""
+    short = np.flatnonzero((words.counts > 0) & (words.counts <= _SHORT_ITEM))
+    seeds = np.zeros(len(short), np.uint64)
+    for step in range(_SHORT_ITEM):
+        longer = words.counts[short] > step
+        seeds[longer] = mix(seeds[longer] + words.hashes[words.bounds[short[longer]] + step])
+    return short, mix(seeds)
+
+
+def _parse_items(texts: pa.Array) -> pa.ListArray:
+    """For each word its hash, its size, the phrase that starts there and the seed of each shape; 0 stands for none."""
+    words = _terms(texts)
+
+    def per_word(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        spread = np.zeros(len(words.codes), np.int64)
+        spread[starts] = hashes.view(np.int64)
+        return spread
+
+    seeds = [per_word(*words.shaped(shape)) for shape in _SHAPES]
+    for length in range(1, _SHORT_ITEM):
+        seeds[0] += per_word(*words.windows(length)) * (words.counts[words.owners] == length)
+    short, whole = _whole_seeds(words)
+    is_character = pc.match_substring_regex(words.vocabulary, _UNSPACED).to_numpy(zero_copy_only=False)
+    entries = struct_of(
+        word=words.hashes.view(np.int64),
+        size=np.where(is_character, 0.5, 1.0)[words.codes],
+        phrase=per_word(*words.windows(_SHARED_PHRASE_WORDS)),
+        seeds=list_of(np.column_stack(seeds).ravel(), np.arange(len(words.codes) + 1) * len(seeds)),
+        whole=per_word(words.bounds[short], whole),
     )
+    return list_of(entries, words.bounds)
+
+
+def _with_sharing(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``items``, the number of distinct items that have the row's ``key``; 1 if that is 0."""
+    counts = rows.where(F.col(key) != 0).select(key, "item").distinct().groupBy(key).agg(F.count("*").alias("items"))
+    shared = stored(counts.where(F.col("items") > 1))
+    return lookup(rows, shared, [key], "left", ["item", "place"]).fillna(1, ["items"])
+
+
+def _weighted_items(places: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``item_words`` and their ``weights``.
+
+    A word in a phrase that n items have weighs an n-th, relative to the item's least shared word.
+    """
+    phrases_over = Window.partitionBy("item").orderBy("place").rowsBetween(1 - _SHARED_PHRASE_WORDS, 0)
+    sharing = _with_sharing(places, "phrase").withColumn("items", F.max("items").over(phrases_over))
+    weight = F.floor(_FULL_WEIGHT * F.col("size") * F.min("items").over(Window.partitionBy("item")) / F.col("items"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("words")
+    items = sharing.withColumn("weight", weight).groupBy("item").agg(in_order)
+    return items.select("item", F.col("words.word").alias("item_words"), F.col("words.weight").alias("weights"))
 
 
 def _count_words(wanted: _HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the wanted words occur in each slice, and under a null word the number of all its words."""
     for batch in batches:
         for _, texts in slices(batch["text"]):
-            words = Words.terms(texts)
+            words = _terms(texts)
             chosen = wanted.passes(words.vocabulary_hashes)
             times = np.bincount(words.codes, minlength=len(chosen))
             found = pa.array(words.vocabulary_hashes[chosen].view(np.int64))
@@ -75,69 +145,118 @@ def _count_words(wanted: _HashFilter, batches: Iterator[pa.RecordBatch]) -> Iter
             yield pa.record_batch([hashes, np.append(times[chosen], len(words.codes))], ["word", "times"])
 
 
-def _rare_seeds(docs: DataFrame, items: DataFrame, max_chance: float) -> DataFrame:
-    """Each ``item``'s rare seeds: those whose words would seldom meet by chance, and in any case its rarer half.
+def _rare_seeds(docs: DataFrame, places: DataFrame, max_chance: float) -> DataFrame:
+    """Each ``item``'s rare seeds, with their ``place`` in it and its ``length``.
 
+    A seed must be rare among the items: few others have it, unless that holds for none of the item's seeds. Of those,
+    an item keeps the ones whose words would seldom meet by chance, and, unless it is short, in any case its rarer half.
     Chance comes from the words' frequencies in the whole corpus. The count of the trigram itself would not do,
     since an item that leaked a million times would look commonplace.
     """
-    places = items.select("item", F.posexplode("item_words").alias("place", "word"))
     wanted = _HashFilter.of(places.select("word"))
     counts = docs.select("text").mapInArrow(partial(_count_words, wanted), "word bigint, times bigint")
-    counts = stored(counts.groupBy("word").agg(F.sum("times").alias("times")))
-    corpus_words = counts.where(F.col("word").isNull()).agg(F.sum("times")).first()[0] or 0
-
-    in_item = Window.partitionBy("item").orderBy("place")
-    share = (F.coalesce("times", F.lit(0)) + 1) / (corpus_words + _PRIOR_WORDS)
-    chances = places.join(counts, "word", "left").select(
-        "item", "place", F.product(share).over(in_item.rowsBetween(0, _SEED_WORDS - 1)).alias("chance")
-    )
-    seeds = items.select("item", F.posexplode("seeds").alias("place", "seed")).join(chances, ["item", "place"])
-    by_rarity = Window.partitionBy("item").orderBy("chance", "place")
+    all_words = F.sum(F.when(F.col("word").isNull(), F.col("times")))
+    counts, corpus = stored_and_measured(counts.groupBy("word").agg(F.sum("times").alias("times")), words=all_words)
+
+    of_item = Window.partitionBy("item")
+    prior = F.when(F.col("length") >= _SHORT_ITEM, _PRIOR_WORDS).otherwise(1)
+    share = (F.coalesce("times", F.lit(0)) + 1) / (prior.cast("long") + (corpus["words"] or 0))
+    ahead = [F.coalesce(F.lead(share, step).over(of_item.orderBy("place")), F.lit(1.0)) for step in range(5)]
+    chances = F.array(*[reduce(mul, (ahead[step] for step in shape)) for shape in _SHAPES])
+    judged = lookup(places, counts, ["word"], "left", ["item", "place"]).withColumn("chances", chances)
+    seeds = judged.select("item", "place", "length", F.inline(F.arrays_zip("seeds", "chances")).alias("seed", "chance"))
+    seeds = _with_sharing(stored(seeds.where(F.col("seed") != 0)), "seed")
+    most_items = F.greatest(F.min("items").over(of_item), F.lit(_MOST_ITEMS_PER_SEED))
+    seeds = seeds.withColumn("is_own", F.col("items") <= most_items).where("is_own")
+
+    by_rarity = of_item.orderBy("chance", "place", "seed")
     rarer_half = (F.percent_rank().over(by_rarity) <= 0.5) | (F.row_number().over(by_rarity) <= _LEAST_SEEDS)
-    rare = seeds.withColumn("rare", (F.col("chance") <= max_chance) | rarer_half).where("rare")
-    return stored(rare.select("seed", "item").distinct())
+    is_rare = (F.col("chance") <= max_chance) | (rarer_half & (F.col("length") > _SHORT_ITEM))
+    rare = seeds.withColumn("is_rare", is_rare).where("is_rare").select("seed", "item", "length", "place")
+    whole = places.where(F.col("whole") != 0).select("whole", "item", "length", "place")
+    return rare.union(whole).groupBy("seed", "item", "length").agg(F.min("place").alias("place"))
 
 
-def _passages(wanted: _HashFilter, texts: pa.Array) -> pa.ListArray:
+def _passages(
+    wanted: _HashFilter, sufficient: _HashFilter, shapes: Sequence[Sequence[int]], texts: pa.Array
+) -> pa.ListArray:
     """The stretches in which seeds follow each other closely, with a margin into which an alignment can reach."""
-    words = Words.terms(texts)
-    starts, hashes = words.windows(_SEED_WORDS)
-    hit = wanted.passes(hashes)
-    starts, hashes = starts[hit], hashes[hit].view(np.int64)
+    words, hits = _terms(texts), []
+    short, whole = _whole_seeds(words)
+    for starts, hashes in [*map(words.shaped, shapes), (words.bounds[short], whole)]:
+        hit = wanted.passes(hashes)
+        hits.append((starts[hit], hashes[hit]))
+    starts, hashes = map(np.concatenate, zip(*hits))
+    order = np.argsort(starts)
+    starts, hashes = starts[order], hashes[order].view(np.int64)
     owners = words.owners[starts]
     apart = (np.diff(starts) > _MARGIN_WORDS) | (np.diff(owners) > 0)
     edges = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(starts)]])
+    worth = np.diff(np.append(0, np.cumsum(np.where(sufficient.passes(hashes), _LEAST_SEEDS, 1)))[edges])
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    for cluster in np.flatnonzero(np.diff(edges) >= _LEAST_SEEDS):
+    for cluster in np.flatnonzero(worth >= _LEAST_SEEDS):
         first, end = edges[cluster : cluster + 2]
         text_start, text_end = words.bounds[owners[first] : owners[first] + 2]
-        low = max(starts[first] - _MARGIN_WORDS, text_start)
-        high = min(starts[end - 1] + _SEED_WORDS + _MARGIN_WORDS, text_end)
+        low, high = max(starts[first] - _MARGIN_WORDS, text_start), min(starts[end - 1] + _MARGIN_WORDS, text_end)
         passage = {
             "first_word": low - text_start,
             "words": words.hashes[low:high].view(np.int64),
             "seeds": hashes[first:end],
+            "places": starts[first:end] - low,
         }
         found[owners[first]].append(passage)
     longs = pa.list_(pa.int64())
-    return pa.array(found, pa.list_(pa.struct({"first_word": pa.int64(), "words": longs, "seeds": longs})))
+    columns = {"first_word": pa.int64(), "words": longs, "seeds": longs, "places": longs}
+    return pa.array(found, pa.list_(pa.struct(columns)))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int, int]:
+def _candidates(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``doc_id``, ``item``, and the ``words`` from ``first_word`` on in which enough of the item's seeds stand."""
+    is_short = F.col("length") <= _SHORT_ITEM
+    seeds, found = stored_and_measured(seeds, lengths=F.collect_set(F.when(is_short, F.col("length"))))
+    shapes = sorted({*_SHAPES, *(tuple(range(length)) for length in found["lengths"])})
+    filters = _HashFilter.of(seeds.select("seed")), _HashFilter.of(seeds.where(is_short).select("seed"))
+    cut = per_text(partial(_passages, *filters, shapes), f"array<struct<{_PASSAGE}>>")
+    passages = docs.where(F.col("doc_id").isNotNull()).select("doc_id", cut.alias("passages"))
+    passages = passages.select("doc_id", F.inline("passages"))
+    passages = stored(passages.withColumn("passage", F.monotonically_increasing_id()))
+
+    met = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "found_at"))
+    item_start = F.col("found_at") - F.col("place")
+    pairs = (
+        lookup(met, seeds, ["seed"], "inner", ["passage", "found_at"])
+        .groupBy("passage", "item", "length")
+        .agg(F.count("*").alias("hits"), F.min(item_start).alias("earliest"), F.max(item_start).alias("latest"))
+        .where((F.col("hits") >= _LEAST_SEEDS) | is_short)
+    )
+    # One passage may be a whole leaked test set, so each item gets only the part where its seeds put it.
+    low = F.greatest(F.col("earliest") - _MARGIN_WORDS, F.lit(0))
+    size = F.col("latest") + F.col("length") + _MARGIN_WORDS - low
+    words = F.slice("words", low.cast("int") + 1, size.cast("int")).alias("words")
+    first_word = (F.col("first_word") + low).alias("first_word")
+    return pairs.join(passages, "passage").select("doc_id", "item", first_word, words)
+
+
+def align(item: np.ndarray, passage: np.ndarray, weights: np.ndarray | None = None) -> tuple[int, int, int, int]:
     """The best local alignment's score, its equal words, and where in the passage it starts and ends.
 
+    A word of the item gains or costs in proportion to its whole-number weight, and an inserted one to their mean.
     Only one row of the table is held. A cell is one integer whose digits are score, equal words and start, so a
     maximum carries all three, and a running maximum resolves the gaps along the row.
     """
+    weights = np.ones(len(item), np.int64) if weights is None else weights
+    start, misaligned = divmod(passage.tobytes().find(item.tobytes()), item.itemsize)
+    if not misaligned:
+        # Nothing beats a verbatim copy.
+        return _MATCH * int(weights.sum()), len(item), start, start + len(item)
     fresh = np.arange(len(passage) + 1)
     match_unit = len(fresh)
-    score_unit = match_unit * (len(item) + 1)
-    ramp = fresh * (-_GAP * score_unit)
+    score_unit = match_unit * (min(len(item), len(passage)) + 1)
+    ramp = fresh * (-_GAP * score_unit * max(round(weights.mean()), 1))
     row, best, end = fresh, 0, 0
-    for word in item:
-        step = np.where(passage == word, _MATCH * score_unit + match_unit, _MISMATCH * score_unit)
-        cells = np.maximum(fresh, row + _GAP * score_unit)
+    for word, unit in zip(item.tolist(), (weights * score_unit).tolist()):
+        step = np.where(passage == word, _MATCH * unit + match_unit, _MISMATCH * unit)
+        cells = np.maximum(fresh, row + _GAP * unit)
         cells[1:] = np.maximum(cells[1:], row[:-1] + step)
         row = np.maximum.accumulate(cells + ramp) - ramp
         place = int(row.argmax())
@@ -146,8 +265,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int, int]:
     return best // score_unit, best % score_unit // match_unit, best % match_unit, end
 
 
-def _align_pairs(items: pa.Array, passages: pa.Array) -> pa.Array:
-    found = [align(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in zip(items, passages)]
+def _align_pairs(items: pa.Array, passages: pa.Array, weights: pa.Array) -> pa.Array:
+    found = [align(*(column.values.to_numpy() for column in pair)) for pair in zip(items, passages, weights)]
     score, matched, start, end = np.array(found, np.int64).reshape(-1, 4).T
     return struct_of(score=score, matched=matched, start=start, end=end)
 
@@ -163,39 +282,40 @@ def find_leaks(
 
     The columns are ``doc_id``, ``item_id``, the span's ``first_word`` and ``end_word``, its ``matched_words``, and
     ``similarity``, the alignment's score as a share of a verbatim copy's. A passage holds an item if eight words or
-    the whole item match, and it reaches ``min_similarity`` or scores like ``verbatim_words`` copied words.
-    Case and punctuation do not matter. Null texts, items of fewer than four words and documents without an id
-    match nothing. Rows with the same id are all searched. Neither table has to fit in memory.
+    the whole item match, and it reaches ``min_similarity`` or scores like ``verbatim_words`` copied words. An item of
+    up to three words is found where it is a whole text, and inside texts unless its words are likelier than
+    ``max_chance`` to meet anyway. Case and punctuation do not matter. Null texts, items without a word and documents
+    without an id match nothing, and an empty table gives no rows. Rows with the same id are all searched, and other
+    columns are ignored, whatever their names. Neither table has to fit in memory.
     """
     prepare_workers(docs.sparkSession)
-    parsed = per_text(_item_words, "item_words array<bigint>, seeds array<bigint>")
-    items = benchmark.select("item_id", "text").distinct().select("item_id", parsed.alias("parsed"))
-    items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "parsed.*")
-    items = stored(items.where(F.size("seeds") >= _LEAST_SEEDS))
-    seeds = _rare_seeds(docs, items, max_chance)
-
-    cut = per_text(partial(_passages, _HashFilter.of(seeds.select("seed"))), f"array<struct<{_PASSAGE}>>")
-    passages = docs.where(F.col("doc_id").isNotNull()).select("doc_id", cut.alias("passages"))
-    passages = passages.select("doc_id", F.inline("passages"))
-    passages = stored(passages.withColumn("passage", F.monotonically_increasing_id()))
-
-    hits = lookup(passages.select("passage", F.explode("seeds").alias("seed")), seeds, ["seed"], "inner", ["passage"])
-    pairs = hits.groupBy("passage", "item").count().where(F.col("count") >= _LEAST_SEEDS)
-    pairs = pairs.join(passages.drop("seeds"), "passage").join(items.drop("seeds"), "item")
-    aligned = F.arrow_udf(_align_pairs, "score bigint, matched bigint, start bigint, end bigint").asNondeterministic()
-    pairs = pairs.withColumn("best", aligned("item_words", "words"))
-
-    item_length = F.size("item_words")
-    similarity = F.col("best.score") / (_MATCH * item_length)
-    strong = (similarity >= min_similarity) | (F.col("best.score") >= _MATCH * verbatim_words)
-    return pairs.where(strong & (F.col("best.matched") >= F.least(item_length, F.lit(8)))).select(
-        "doc_id",
-        "item_id",
-        (F.col("first_word") + F.col("best.start")).alias("first_word"),
-        (F.col("first_word") + F.col("best.end")).alias("end_word"),
-        F.col("best.matched").alias("matched_words"),
-        similarity.alias("similarity"),
-    )
+    per_word = "word: bigint, size: double, phrase: bigint, seeds: array<bigint>, whole: bigint"
+    parsed = benchmark.select("item_id", per_text(_parse_items, f"array<struct<{per_word}>>").alias("words"))
+    with working_steps() as keep:
+        parsed = stored(parsed.withColumn("item", F.xxhash64("words.word")))
+        distinct = parsed.dropDuplicates(["item"]).withColumn("length", F.size("words"))
+        places = distinct.select("item", "length", F.posexplode("words").alias("place", "entry"))
+        places = stored(places.select("item", "length", "place", "entry.*"))
+
+        pairs = stored(_candidates(docs, _rare_seeds(docs, places, max_chance)))
+        pairs = lookup(pairs, stored(_weighted_items(places)), ["item"], "inner", ["doc_id", "first_word"])
+        aligned = F.arrow_udf(_align_pairs, "score bigint, matched bigint, start bigint, end bigint")
+        pairs = pairs.withColumn("best", aligned.asNondeterministic()("item_words", "words", "weights"))
+
+        score, matched = F.col("best.score") / _MATCH, F.col("best.matched")
+        similarity = score / F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+        is_strong = (similarity >= min_similarity) | (score >= _FULL_WEIGHT * verbatim_words)
+        leaks = pairs.where(is_strong & (matched >= F.least(F.size("weights"), F.lit(_LEAST_MATCHED_WORDS)))).select(
+            "doc_id",
+            "item",
+            (F.col("first_word") + F.col("best.start")).alias("first_word"),
+            (F.col("first_word") + F.col("best.end")).alias("end_word"),
+            matched.alias("matched_words"),
+            similarity.alias("similarity"),
+        )
+        names = stored(parsed.select("item", "item_id").distinct())
+        named = lookup(stored(leaks), names, ["item"], "inner", ["doc_id", "first_word"])
+        return keep(named.select("doc_id", "item_id", *leaks.columns[2:]))
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -133,9 +134,14 @@ class Words:
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and the hash of every run of ``width`` words that lies within one text."""
+        return self.shaped(range(width))
+
+    def shaped(self, steps: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the words that are ``steps`` after each start, in ascending order from 0."""
+        width = steps[-1] + 1
         runs = max(len(self.codes) - width + 1, 0)
         hashes = self.hashes[:runs]
-        for step in range(1, width):
+        for step in steps[1:]:
             hashes = chained(hashes, self.hashes[step : step + runs])
         starts = np.flatnonzero(self.owners[:runs] == self.owners[width - 1 : width - 1 + runs])
         return starts, mix(hashes[starts])
