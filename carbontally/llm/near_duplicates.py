@@ -2,23 +2,24 @@
 
 1. Texts with the same set are linked at once, and only the first goes on.
 2. Each bucket is a star: its members are compared with its centre only, so pairs grow in step with documents.
-3. A star misses members that resemble each other but not the centre. Buckets that still hold several groups are
-   therefore finished exactly, for the few members that have enough in common with other groups to be linked.
+3. A star misses members that resemble each other but not the centre. The members of buckets that still hold several
+   groups are therefore finished exactly, by a join on their rarest shingles, in which bands play no part.
 
-Only the banding is left to chance. With the defaults it misses a pair at the threshold 5 times in a million.
+No two documents have their sets compared twice. Only the banding is left to chance: with the defaults it misses a
+pair at the threshold 5 times in a million.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.llm.components import smallest_reachable
-from carbontally.llm.runtime import broadcast_if_few, per_text, without_ids
+from carbontally.llm.runtime import broadcast_if_few, look_up, per_text, without_ids
 from carbontally.llm.sketches import PARITY_WORDS, fingerprints, sets_with_parities
-from carbontally.sources.scratch import stored
+from carbontally.sources.scratch import stored, working_steps
 
 _MEMBERS_PER_TASK = 500
 
@@ -31,51 +32,53 @@ def near_duplicate_groups(
     Documents are linked if their sets of word shingles have a Jaccard similarity of ``percent`` or more. The
     component is the smallest id that links lead to, and that document is kept. A null or wordless text is linked
     with nothing. Rows that share an id are one document, linked if any of its texts is. A row without an id has no
-    component and is kept.
+    component and is kept. Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
     sketch = per_text(
         partial(fingerprints, shingle_words, bands, band_rows),
         "n_shingles bigint, digest binary, buckets array<bigint>",
     )
-    prints = stored(docs.select("doc_id", sketch.alias("print")).select("doc_id", "print.*"))
-    linkable = prints.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-
-    copies = stored(_exact_copies(linkable))
-    originals = linkable.join(broadcast_if_few(copies.select("doc_id", "digest")), ["doc_id", "digest"], "left_anti")
-    members = stored(_bucket_members(originals))
-    company = _side(members.groupBy("doc_id").agg(F.sum("size").alias("company")))
     listed = per_text(partial(sets_with_parities, shingle_words), "shingles array<bigint>, parity array<bigint>")
-    candidates = docs.join(company, "doc_id", "left_semi")
-    sets = stored(candidates.select("doc_id", listed.alias("set")).select("doc_id", "set.*"))
+    with working_steps() as keep:
+        prints = stored(docs.select("doc_id", sketch.alias("print")).select("doc_id", "print.*"))
+        linkable = prints.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+
+        copies = stored(_exact_copies(linkable))
+        known = broadcast_if_few(copies.select("doc_id", "digest"))
+        members = stored(_bucket_members(linkable.join(known, ["doc_id", "digest"], "left_anti")))
+        company = _side(members.groupBy("doc_id").agg(F.sum("size").alias("company")))
+        candidates = docs.join(company, "doc_id", "left_semi")
+        sets = stored(candidates.select("doc_id", listed.alias("set")).select("doc_id", "set.*"))
 
-    links = _confirmed(_star_edges(members, company), sets, percent)
-    groups = smallest_reachable(links.union(copies.select("doc_id", "first_id")))
-    missed = stored(_confirmed(_edges_between_groups(members, sets, groups, percent), sets, percent))
-    if not missed.isEmpty():
-        groups = smallest_reachable(groups.union(missed))
+        stars = stored(_star_edges(members, company))
+        groups = smallest_reachable(_confirmed(stars, sets, percent).union(copies.select("doc_id", "first_id")))
+        rest = stored(_without(_edges_between_groups(members, sets, groups, percent), stars))
+        if not rest.isEmpty():
+            groups = smallest_reachable(groups.union(_confirmed(rest, sets, percent)))
 
-    rows = _with_group(prints.select("doc_id", "n_shingles"), groups).withColumnRenamed("group", "component_id")
-    return rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+        rows = _with_group(prints.select("doc_id", "n_shingles"), groups).withColumnRenamed("group", "component_id")
+        return keep(rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def _side(rows: DataFrame) -> DataFrame:
-    """An aggregate as the side of a join. Stored first, it is broadcast if small, and else Spark can split hot keys."""
+    """An aggregate as the side of a join on document ids, stored and, if it is small, broadcast."""
     return broadcast_if_few(stored(rows))
 
 
 def _exact_copies(prints: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose ``digest`` an earlier document, ``first_id``, has too."""
     ends = prints.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    firsts = _side(ends.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    return prints.select("doc_id", "digest").join(firsts, "digest").where(F.col("doc_id") > F.col("first_id"))
+    firsts = ends.where(F.col("first_id") < F.col("last_id")).drop("last_id")
+    copies = look_up(prints.select("doc_id", "digest"), firsts, ["digest"], "inner", ["doc_id"])
+    return copies.where(F.col("doc_id") > F.col("first_id"))
 
 
 def _bucket_members(prints: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``size``."""
-    places = prints.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    places = prints.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = places.groupBy("bucket").agg(F.count("*").alias("size"))
-    return places.join(_side(sizes.where(F.col("size") > 1)), "bucket")
+    return look_up(places, sizes.where(F.col("size") > 1), ["bucket"], "inner", ["doc_id"])
 
 
 def _star_edges(members: DataFrame, company: DataFrame) -> DataFrame:
@@ -86,20 +89,39 @@ def _star_edges(members: DataFrame, company: DataFrame) -> DataFrame:
     """
     rank = F.struct("company", F.bitwise_not("doc_id"))
     centres = members.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", rank).alias("other_id"))
-    edges = members.join(_side(centres), "bucket").where(F.col("doc_id") != F.col("other_id"))
+    edges = look_up(members, centres, ["bucket"], "inner", ["doc_id"]).where(F.col("doc_id") != F.col("other_id"))
     return edges.select("doc_id", "other_id").distinct()
 
 
+def _without(edges: DataFrame, compared: DataFrame) -> DataFrame:
+    """The distinct edges that are not among those already ``compared``, in either direction."""
+    ends = [F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id").alias("other_id")]
+    return edges.select(*ends).distinct().join(compared.select(*ends), ["doc_id", "other_id"], "left_anti")
+
+
 def _enough(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether two sets that have ``shared`` shingles in common are linked."""
     return (100 + percent) * shared >= percent * (size.cast("long") + other_size)
 
 
+def _shares(members: Column) -> Column:
+    return F.ceil(members / _MEMBERS_PER_TASK).alias("shares")
+
+
+def _every_share() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+
+
+def _own_share() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "shares").alias("share")
+
+
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The edges between ``doc_id`` and ``other_id`` that are links."""
-    edges, sets = _side(edges), sets.select("doc_id", "shingles")
-    others = sets.toDF("other_id", "other_shingles").join(edges, "other_id", "left_semi")
-    pairs = sets.join(edges, "doc_id").join(others, "other_id")
+    """The stored edges between ``doc_id`` and ``other_id`` that are links. A large star is split over tasks."""
+    sets, stars = sets.select("doc_id", "shingles"), edges.groupBy("other_id").agg(_shares(F.count("*")))
+    edges = _side(look_up(edges, stars, ["other_id"], "inner", ["doc_id"]).select("doc_id", "other_id", _own_share()))
+    centres = sets.toDF("other_id", "other_shingles").join(_side(edges.drop("doc_id").distinct()), "other_id")
+    pairs = sets.join(edges, "doc_id").join(centres, ["other_id", "share"])
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     linked = _enough(shared, F.size("shingles"), F.size("other_shingles"), percent)
     return pairs.where(linked).select("doc_id", "other_id")
@@ -110,58 +132,84 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_few(groups), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
 
 
-def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    ends = rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("several"))
-    return rows.join(_side(ends.where("several").select(key)), key, "left_semi")
+def _prefixes(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """For the members of buckets with several groups, each ``token`` that can be the rarest they share with a link.
+
+    Only shingles that occur in several groups can be shared across them. Those that stand in just the same documents,
+    like the shingles of a common passage, are one token. ``rest`` counts a document's shingles from that token on, in
+    order of rarity, and so is the most that it can share with a document that has none of the rarer ones.
+    """
+    several = (F.min("group") < F.max("group")).alias("several")
+    grouped = _with_group(members.select("bucket", "doc_id"), groups)
+    mixed = grouped.groupBy("bucket").agg(several).where("several").select("bucket")
+    suspects = look_up(grouped, mixed, ["bucket"], "left_semi", ["doc_id"]).select("doc_id", "group").distinct()
+    # Rows that share an id may have different sets, which a hash tells apart.
+    shingles = sets.join(_side(suspects), "doc_id").select(
+        "doc_id", "group", _set_name(), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    token = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("doc_id"))).alias("token")
+    tokens = shingles.groupBy("shingle").agg(several, F.count("*").alias("docs"), token)
+    foreign = look_up(shingles, tokens.where("several").drop("several"), ["shingle"], "inner", ["doc_id"])
+    commonest_first = Window.partitionBy("doc_id", "set").orderBy(F.desc("docs"), F.desc("token"))
+    counted = foreign.groupBy("doc_id", "set", "group", "size", "docs", "token").count()
+    ranked = counted.withColumn("rest", F.sum("count").over(commonest_first)).drop("docs", "count")
+    return stored(ranked.where(100 * F.col("rest") >= percent * F.col("size").cast("long")))
+
+
+def _set_name() -> Column:
+    return F.hash("parity").alias("set")
 
 
-def _hopeful_members(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """The members of buckets with several groups that may have a link to another group.
+def _meetings(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Documents with the ``other_`` documents that share a token of their prefixes (Xiao and others, 2008).
 
-    A document cannot share more with one of another group than its ``foreign`` shingles, those that occur in any
-    other group. That rules out nearly all, such as pages that only share a passage.
+    The smaller of two linked sets shares more of itself, so its prefix is shorter, and the larger one's must leave
+    enough for the smallest set that has the token. Two members of a token's largest group never meet, so a huge
+    cluster costs only its size for each outsider. A frequent token is split over tasks.
     """
-    unsettled = _in_several_groups(_with_group(members.drop("size"), groups), "bucket")
-    suspects = sets.join(_side(unsettled.select("doc_id", "group").distinct()), "doc_id")
-    shingles = suspects.select("doc_id", "group", F.explode("shingles").alias("shingle"))
-    foreign = _in_several_groups(shingles, "shingle").groupBy("doc_id").agg(F.count("*").alias("foreign"))
-    return stored(
-        unsettled.join(_side(foreign), "doc_id").where(100 * F.col("foreign") >= percent * F.col("n_shingles"))
+    size, rest = F.col("size"), F.col("rest")
+    can_be_smaller = _enough(rest, size, size, percent)
+    per_group = prefixes.groupBy("token", "group").agg(
+        F.count("*").alias("members"), F.min(F.when(can_be_smaller, size)).alias("smallest")
+    )
+    tokens = per_group.groupBy("token").agg(
+        F.count("*").alias("groups"),
+        F.max_by("group", F.struct("members", "group")).alias("largest_group"),
+        F.min("smallest").alias("smallest"),
+        _shares(F.sum("members")),
     )
+    hopeful = look_up(prefixes, tokens.where(F.col("groups") > 1), ["token"], "inner", ["doc_id"])
+    hopeful = hopeful.where((size >= F.col("smallest")) & _enough(rest, size, F.col("smallest"), percent))
+    hopeful = stored(hopeful.join(sets.select("doc_id", _set_name(), "parity").distinct(), ["doc_id", "set"]))
+
+    # Each side names the kind of the larger document, and an insider is the smaller one only for outsiders.
+    is_insider = F.col("group") == F.col("largest_group")
+    partners = F.when(is_insider, F.lit([False])).otherwise(F.lit([False, True]))
+    compared = [F.col(name).alias(f"other_{name}") for name in ("doc_id", "group", "size", "rest", "parity")]
+    smaller = hopeful.where(can_be_smaller).withColumn("is_insider", F.explode(partners))
+    larger = hopeful.select("*", _own_share(), is_insider.alias("is_insider"))
+    keys = ["token", "is_insider"]
+    return larger.join(smaller.select(*keys, _every_share(), *compared), [*keys, "share"])
 
 
 def _edges_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Edges that include every link within a bucket between two groups.
 
-    Each hopeful member outside its bucket's largest group is the centre of one more star, from which sizes and
-    parity bitmaps cut the edges that cannot be links. This costs a few instructions per outsider and member, which
-    adds up only in a large family that lies right at the threshold. A large bucket is split over tasks.
+    Of the documents that meet, positions and parity bitmaps rule out nearly all that are not linked, at a few
+    instructions each and before any row is made of them.
     """
-    hopeful, size = _hopeful_members(members, sets, groups, percent), F.col("n_shingles")
-    per_group = hopeful.groupBy("bucket", "group").agg(F.count("*").alias("members"), F.min(size).alias("smallest"))
-    buckets = per_group.groupBy("bucket").agg(
-        F.max_by("group", F.struct("members", "group")).alias("largest_group"),
-        F.min("smallest").alias("smallest"),
-        F.ceil(F.sum("members") / _MEMBERS_PER_TASK).alias("shares"),
-    )
-    hopeful = hopeful.join(_side(buckets), "bucket").where(_enough(F.col("foreign"), size, F.col("smallest"), percent))
-    hopeful = stored(hopeful.join(sets.select("doc_id", "parity"), "doc_id"))
-
-    compared = ["group", "n_shingles", "foreign", "parity"]
-    outsiders = hopeful.where(F.col("group") != F.col("largest_group")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
-        F.col("doc_id").alias("other_id"),
-        *[F.col(name).alias(f"other_{name}") for name in compared],
-    )
-    pairs = hopeful.withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares")).join(outsiders, ["bucket", "share"])
-    other_size = F.col("other_n_shingles")
+    size, other_size = F.col("size"), F.col("other_size")
     differing = sum(
         F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("other_parity")[word])) for word in range(PARITY_WORDS)
     )
-    at_most = F.least("foreign", "other_foreign", size, other_size, F.shiftright(size + other_size - differing, 1))
-    once = (F.col("group") == F.col("largest_group")) | (F.col("group") < F.col("other_group"))
-    return pairs.where(once & _enough(at_most, size, other_size, percent)).select("doc_id", "other_id").distinct()
+    is_larger = (size > other_size) | ((size == other_size) & (F.col("doc_id") > F.col("other_doc_id")))
+    hopeful = _meetings(_prefixes(members, sets, groups, percent), sets, percent).where(
+        is_larger
+        & (F.col("group") != F.col("other_group"))
+        & _enough(F.least("rest", "other_rest"), size, other_size, percent)
+        & _enough(F.shiftright(size.cast("long") + other_size - differing, 1), size, other_size, percent)
+    )
+    return hopeful.select("doc_id", F.col("other_doc_id").alias("other_id"))
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -71,6 +72,43 @@ def test_candidates_grow_with_documents_not_with_pairs(spark):
     assert sum(compared) < 5 * len(texts)
 
 
+def templated_family(size: int) -> list[str]:
+    """Texts with six edits each to one template, of which most pairs fall just short of a link."""
+    dice, family = random.Random(7), []
+    for number in range(size):
+        member = words(200, "template")
+        for place in dice.sample(range(200), 6):
+            member[place] = f"new{number}x{place}"
+        family.append(" ".join(member))
+    return family
+
+
+def test_a_family_near_the_threshold_has_few_pairs_meet_and_none_compared_twice(spark):
+    texts, compared, met = templated_family(600), [], []
+    confirmed, meetings = near_duplicates._confirmed, near_duplicates._meetings
+
+    def comparing(edges, *rest):
+        compared.extend(map(frozenset, tuples(edges)))
+        return confirmed(edges, *rest)
+
+    def meeting(*tables):
+        pairs = meetings(*tables)
+        met.append(pairs.count())
+        return pairs
+
+    with mock.patch.multiple(near_duplicates, _confirmed=comparing, _meetings=meeting):
+        groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert len(set(compared)) == len(compared) < 10 * len(texts) and met[0] < len(texts) ** 2 / 2
+
+    sets = [set(zip(*[text.split()[step:] for step in range(5)])) for text in texts]
+    components = list(range(len(texts)))
+    for one, other in combinations(components, 2):
+        if 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other]):
+            low, high = sorted([components[one], components[other]])
+            components = [low if component == high else component for component in components]
+    assert tuples(groups, "doc_id", "component_id") == list(enumerate(components))
+
+
 @pytest.mark.parametrize("links_per_task", [300, 10_000])
 def test_components_do_not_depend_on_how_the_links_are_dealt(spark, links_per_task):
     path = random.Random(1).sample(range(-200, 300), 500)
