@@ -120,20 +120,23 @@ def _thresholds(point: np.ndarray) -> np.ndarray:
     return np.cumsum([point[_WIDTH], *np.exp(point[_WIDTH + 1 :])])
 
 
+def _loss_gradient(point: np.ndarray, features: SparseRows, ranks: np.ndarray) -> np.ndarray:
+    """The gradient of the negative log likelihood of rows whose grades have these ``ranks``."""
+    edges, position = np.array([-np.inf, *_thresholds(point), np.inf]), features.times(point[:_WIDTH])
+    upper, lower = sigmoid(edges[ranks + 1] - position), sigmoid(edges[ranks] - position)
+    likelihood = np.maximum(upper - lower, 1e-12)
+    by_edge = np.bincount(ranks, lower * (1 - lower) / likelihood, len(edges))
+    by_edge -= np.bincount(ranks + 1, upper * (1 - upper) / likelihood, len(edges))
+    by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * [1, *np.exp(point[_WIDTH + 1 :])]
+    return np.concatenate([features.transposed_times(1 - upper - lower, _WIDTH), by_gap])
+
+
 def _fit(batches: list[tuple[SparseRows, np.ndarray]], sizes: np.ndarray) -> np.ndarray:
     # There are many words and few shapes, so words are held closer to zero.
-    ridge = np.repeat([0.5, 0.02], [_WORD_BUCKETS, _WIDTH - _WORD_BUCKETS]) / len(batches)
+    ridge = np.repeat([0.5, 0.02, 0], [_WORD_BUCKETS, _WIDTH - _WORD_BUCKETS, len(sizes) - 1]) / len(batches)
 
     def gradient(point: np.ndarray, step: int) -> np.ndarray:
-        features, ranks = batches[step % len(batches)]
-        weights, edges = point[:_WIDTH], np.array([-np.inf, *_thresholds(point), np.inf])
-        position = features.times(weights)
-        upper, lower = sigmoid(edges[ranks + 1] - position), sigmoid(edges[ranks] - position)
-        likelihood = np.maximum(upper - lower, 1e-12)
-        by_edge = np.bincount(ranks, lower * (1 - lower) / likelihood, len(edges))
-        by_edge -= np.bincount(ranks + 1, upper * (1 - upper) / likelihood, len(edges))
-        by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * [1, *np.exp(point[_WIDTH + 1 :])]
-        return np.concatenate([features.transposed_times(1 - upper - lower, _WIDTH) + ridge * weights, by_gap])
+        return _loss_gradient(point, *batches[step % len(batches)]) + ridge * point
 
     below = np.cumsum(sizes)[:-1] / sizes.sum()
     marginal = np.log(below / (1 - below))

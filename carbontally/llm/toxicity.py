@@ -2,6 +2,11 @@
 
 A linear model can only add up evidence. Here each term also has a short vector, and every pair of terms in a text
 adds the product of their vectors, so an insult and the mention of a group can weigh more together than apart.
+
+Terms are hashed into 2**30 buckets, each with a weight and a vector. Nearly all of those stay zero and are not
+stored: the fit works on an active set, and every term of the labelled texts is tested for whether it should join.
+A term joins if it leans toxic on its own, or if the loss has a significant slope along its weight or its vector. That
+is how the name of a group gets in, which is as common in clean texts as in toxic ones.
 """
 
 from __future__ import annotations
@@ -10,6 +15,8 @@ import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +26,21 @@ from pyspark.sql import functions as F
 
 from carbontally.llm.fitting import SparseRows, descend, labelled_sample, sigmoid
 from carbontally.llm.runtime import list_of, per_text, struct_of
-from carbontally.llm.words import Words, counted, hash_strings
-from carbontally.sources.scratch import stored
+from carbontally.llm.words import Words, counted, hash_strings, mix
+from carbontally.sources.scratch import stored_and_measured, working_steps
 
 _TERM_BITS = 30
 _STEM_LETTERS = range(3, 8)
 _LEAST_EVIDENCE = 6.0
+# The square of a slope in its standard errors from which a term joins, and the directions in which its vector is tried.
+_LEAST_SURPRISE = 25.0
+_PROBES = 4
+_SETTLED_ERROR = 0.005
+_MOST_FITS = 4
+_GRADIENT_UNIT = 2.0**-30
 _STEPS = 200
 _PART_ENTRIES = 250_000
+_SUMS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -91,17 +105,15 @@ def _features(height: int, rows: np.ndarray, places: np.ndarray, densities: np.n
     return SparseRows(height, np.tile(rows, 2), columns, np.concatenate([np.ones(len(rows)), densities]))
 
 
-def _telling_terms(entries: DataFrame, rate: float, max_terms: int) -> tuple[np.ndarray, int]:
-    """The terms whose share of toxic texts is furthest above the base rate, by a likelihood-ratio test.
+def _leaning_terms(entries: DataFrame, rate: float) -> np.ndarray:
+    """All terms whose share of toxic texts is above the base rate, by a likelihood-ratio test.
 
     A text counts fully if it has the term once in a hundred words, and less if it is rarer there: a long text holds
-    almost any term once. Terms that are harmful only in company pass too, since the company raises their share.
-    The second result is the number of entries that the chosen terms have.
+    almost any term once.
     """
     # Whole millionths, so that the sums do not depend on the order in which tasks finish.
     weight = (F.col("density") * F.col("density") * 1e6).cast("long")
     counts = entries.groupBy("term").agg(
-        F.count("*").alias("entries"),
         (F.sum(weight) / 1e6).alias("texts"),
         (F.sum(weight * F.col("label")) / 1e6).alias("toxic"),
     )
@@ -110,14 +122,53 @@ def _telling_terms(entries: DataFrame, rate: float, max_terms: int) -> tuple[np.
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / (texts * share))).otherwise(0)
 
-    best = (
-        counts.withColumn("evidence", surprise(toxic, rate) + surprise(texts - toxic, 1 - rate))
-        .where((toxic > texts * rate) & (F.col("evidence") >= _LEAST_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
-    return np.sort(best["term"].to_numpy()).astype(np.int64), int(best["entries"].to_numpy().sum())
+    evidence = surprise(toxic, rate) + surprise(texts - toxic, 1 - rate)
+    return _collected_terms(counts.where((toxic > texts * rate) & (evidence >= _LEAST_EVIDENCE)))
+
+
+def _collected_terms(rows: DataFrame) -> np.ndarray:
+    return np.sort(rows.select("term").toArrow()["term"].to_numpy()).astype(np.int64)
+
+
+def _slopes(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every term outside the model, the slopes of the loss and their variances, summed over each batch.
+
+    The first slope is along the term's weight. The slope along its vector depends on the vectors of the terms beside
+    it, for which random signs stand in: once scaled by their weights, to find the partners of known insults, and once
+    alike for all terms, to find pairs of which neither tells anything alone.
+    """
+    for batch in batches:
+        terms, densities = (field.to_numpy() for field in batch["terms"].flatten().flatten())
+        rows, is_active = batch["terms"].value_parent_indices().to_numpy(), np.isin(terms, model.terms)
+        places = np.searchsorted(model.terms, terms[is_active])
+        scores = sigmoid(model.logits(_features(len(batch), rows[is_active], places, densities[is_active]))[0])
+        errors = scores - batch["label"].to_numpy()
+        # The larger of the expected and the seen variance, so that a few surprising texts prove nothing.
+        variances = np.maximum(scores * (1 - scores), errors**2)
+        weights = np.zeros(len(terms))
+        weights[is_active] = model.weights.reshape(-1, 2).sum(axis=1)[places]
+
+        tried = np.flatnonzero(~is_active & (np.abs(errors) > _SETTLED_ERROR)[rows])
+        distinct, codes = np.unique(terms[tried], return_inverse=True)
+        coins, companies = mix(terms.astype(np.uint64)), [1.0]
+        for probe in range(2 * _PROBES):
+            parts = np.where(coins >> np.uint64(probe) & np.uint64(1), 1, -1) * (weights if probe % 2 else densities)
+            companies.append(np.bincount(rows, parts)[rows[tried]] - parts[tried])
+        sums = {"term": distinct}
+        for number, company in enumerate(companies):
+            direction = densities[tried] * company
+            sums[f"slope{number}"] = np.bincount(codes, errors[rows[tried]] * direction).astype(np.float32)
+            sums[f"variance{number}"] = np.bincount(codes, variances[rows[tried]] * direction**2).astype(np.float32)
+        yield pa.record_batch(sums)
+
+
+def _joining_terms(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """The terms that a score test finds missing from the model."""
+    pairs = [(f"slope{number}", f"variance{number}") for number in range(1 + 2 * _PROBES)]
+    columns = ", ".join(["term int", *(f"{name} float" for pair in pairs for name in pair)])
+    surprise = F.greatest(*[F.try_divide(F.sum(slope) ** 2, F.sum(variance)) for slope, variance in pairs])
+    tested = sample.mapInArrow(partial(_slopes, model), columns).groupBy("term").agg(surprise.alias("surprise"))
+    return _collected_terms(tested.where(F.col("surprise") >= _LEAST_SURPRISE))
 
 
 def _examples(terms: np.ndarray, found: pa.Table) -> tuple[SparseRows, np.ndarray]:
@@ -155,14 +206,14 @@ def _summed_gradient(
         .groupBy("part")
         .applyInArrow(packed, "part bigint, examples binary")
         .repartition(min(n_parts, found.sparkSession.sparkContext.defaultParallelism))
-        .rdd.map(lambda row: (row["part"], pickle.loads(row["examples"])))
+        .rdd.map(lambda row: pickle.loads(row["examples"]))
         .cache()
     )
 
     def gradient(model: ToxicityModel) -> np.ndarray:
-        # Added in the order of the parts, so that the sum does not depend on which task had which.
-        slopes = parts.mapValues(lambda examples: _loss_gradient(model, *examples)).collectAsMap()
-        return sum(slopes[part] for part in sorted(slopes))
+        # In whole units, so that the executors can add them up in any order.
+        slopes = parts.map(lambda part: np.rint(_loss_gradient(model, *part) / _GRADIENT_UNIT).astype(np.int64))
+        return (slopes.treeReduce if parts.getNumPartitions() > _SUMS_AT_ONCE else slopes.reduce)(add) * _GRADIENT_UNIT
 
     try:
         yield gradient
@@ -175,32 +226,42 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 40_000,
-    max_terms: int = 4096,
     max_entries: int = 1_000_000,
     rank: int = 4,
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` in ``labels`` is 0 or 1; other and null labels are ignored.
 
-    Spark counts the terms of a sample of at most ``max_rows`` documents and gives parameters to the ``max_terms``
-    most telling ones. Up to ``max_entries`` occurrences of them are collected for the fit; with more, the executors
-    sum the gradients of the same fit. ``rank`` is the length of the vectors; 0 gives a linear model. Without any
-    labels, every text scores 0.1.
+    Spark tests all terms of a sample of at most ``max_rows`` documents, and there is no limit to how many join the
+    model. The fit is repeated, up to three times, as long as any do. Up to ``max_entries`` occurrences of the model's
+    terms are collected for it; with more, the executors sum the gradients of the same fit. ``rank`` is the length of
+    the vectors; 0 gives a linear model. Without any labels, every text scores 0.1.
     """
     sample = labelled_sample(docs, labels.where(F.col(label).cast("int").isin(0, 1)), label, max_rows)
-    listed = per_text(_term_lists, "array<struct<term: int, density: float>>")
-    sample = stored(sample.select("doc_id", "label", listed.alias("terms")))
-    truth = sample.select("label").toArrow()["label"].to_numpy()
-    rate = (truth.sum() + 0.1) / (len(truth) + 1)
-    bias = np.log(rate / (1 - rate))
-
-    entries = sample.select("doc_id", "label", F.inline("terms"))
-    terms, n_entries = _telling_terms(entries, float(rate), max_terms)
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"term": terms.astype(np.int32)})))
-    found = entries.join(chosen, "term").unionByName(sample.select("doc_id", "label"), allowMissingColumns=True)
-    if n_entries <= max_entries:
+    listed = per_text(_term_lists, "array<struct<term: int, density: float>>").alias("terms")
+    with working_steps():
+        sample, seen = stored_and_measured(
+            sample.select("doc_id", "label", listed), texts=F.count("*"), toxic=F.count_if(F.col("label") == 1)
+        )
+        rate = (seen["toxic"] + 0.1) / (seen["texts"] + 1)
+        fit = partial(_fit_terms, sample, np.log(rate / (1 - rate)), rank, max_entries)
+        model = fit(_leaning_terms(sample.select("label", F.inline("terms")), rate))
+        for _ in range(_MOST_FITS - 1):
+            joining = _joining_terms(sample, model)
+            if not len(joining):
+                break
+            model = fit(np.union1d(model.terms, joining))
+        return model
+
+
+def _fit_terms(sample: DataFrame, bias: float, rank: int, max_entries: int, terms: np.ndarray) -> ToxicityModel:
+    chosen = F.broadcast(sample.sparkSession.createDataFrame(pa.table({"term": terms.astype(np.int32)})))
+    entries = sample.select("doc_id", "label", F.inline("terms")).join(chosen, "term")
+    rows = entries.unionByName(sample.select("doc_id", "label"), allowMissingColumns=True)
+    found, seen = stored_and_measured(rows, entries=F.count("term"))
+    if seen["entries"] <= max_entries:
         examples = _examples(terms, found.toArrow())
         return _fit(terms, lambda model: _loss_gradient(model, *examples), bias, rank)
-    with _summed_gradient(terms, found, max(2, -(-n_entries // _PART_ENTRIES))) as loss_gradient:
+    with _summed_gradient(terms, found, max(2, -(-seen["entries"] // _PART_ENTRIES))) as loss_gradient:
         return _fit(terms, loss_gradient, bias, rank)
 
 

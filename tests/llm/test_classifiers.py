@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 from statistics import correlation, fmean
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from carbontally.llm import queries
+from carbontally.llm import quality_classifier, queries, toxicity
 from carbontally.llm.fitting import SparseRows, labelled_sample
-from carbontally.llm.quality_classifier import fit_grades, grade_documents, keep_graded
+from carbontally.llm.quality_classifier import GradeModel, fit_grades, grade_documents, keep_graded
 from carbontally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import tuples
@@ -34,6 +38,97 @@ def test_the_fast_form_equals_the_sum_over_all_pairs():
     assert logits == pytest.approx([0.3 + model.weights[columns] @ values + pairs, 0.3])
 
 
+def random_rows(dice, height, width):
+    rows, columns = np.nonzero(dice.random((height, width)) < 0.6)
+    return SparseRows(height, rows, columns, dice.random(len(rows)))
+
+
+def finite_differences(loss, point, places):
+    steps = (1e-6 * (np.arange(len(point)) == place) for place in places)
+    return [(loss(point + step) - loss(point - step)) / 2e-6 for step in steps]
+
+
+def test_the_toxicity_gradient_is_the_slope_of_the_log_loss():
+    dice = np.random.default_rng(2)
+    features, truth, point = random_rows(dice, 9, 6), dice.integers(0, 2, 9), dice.normal(size=19) / 2
+
+    def model(point):
+        return ToxicityModel(np.arange(3), point[0], point[1:7], point[7:].reshape(2, 6))
+
+    def loss(point):
+        return np.logaddexp(0, model(point).logits(features)[0] * (1 - 2 * truth)).sum()
+
+    slopes = toxicity._loss_gradient(model(point), features, truth)
+    assert slopes == pytest.approx(finite_differences(loss, point, range(19)), abs=1e-6)
+
+
+def test_the_grade_gradient_is_the_slope_of_the_log_likelihood():
+    dice, width = np.random.default_rng(3), quality_classifier._WIDTH
+    features, ranks, point = random_rows(dice, 12, 5), np.arange(12) % 4, dice.normal(size=width + 3) / 2
+
+    def loss(point):
+        edges = np.array([-np.inf, *np.cumsum([point[width], *np.exp(point[width + 1 :])]), np.inf])
+        at_most = 1 / (1 + np.exp(features.times(point)[:, None] - edges))
+        return -np.log(np.diff(at_most)[np.arange(12), ranks]).sum()
+
+    places = [*range(5), *range(width, width + 3)]
+    slopes = quality_classifier._loss_gradient(point, features, ranks)[places]
+    assert slopes == pytest.approx(finite_differences(loss, point, places), abs=1e-6)
+
+
+def test_toxicity_scores_equal_a_plain_sum_over_terms_and_pairs_and_a_tie_is_toxic(spark):
+    def terms(text):
+        found = re.findall("[a-z]+", text.lower())
+        stems = [word[:size] for word in found for size in range(3, 8) if len(word) > size]
+        counts = Counter(xxhash.xxh3_64_intdigest(term) >> 34 for term in found + stems)
+        return {term: math.sqrt(min(100 * times / len(found), 1)) for term, times in counts.items()}
+
+    dice, texts = np.random.default_rng(4), ["", "Grub, grub!", prose(12, 1), f"{prose(400, 1)} GRUBBY"]
+    known = sorted(terms(f"grub {prose(8, 1)}"))
+    model = ToxicityModel(np.array(known), 0.0, *(dice.normal(size=(*rank, 2 * len(known))) / 9 for rank in [(), (2,)]))
+    found = tuples(score_toxicity(documents(spark, enumerate(texts)), model, threshold=0.5))
+    for text, (_, score, _) in zip(texts, found):
+        present = {known.index(term): density for term, density in terms(text).items() if term in known}
+        entries = [entry for place, density in present.items() for entry in [(2 * place, 1), (2 * place + 1, density)]]
+        pairs = sum(model.factors[:, i] @ model.factors[:, j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-pairs - sum(model.weights[i] * x for i, x in entries))))
+    assert found[0] == (0, 0.5, 1)
+
+
+def test_grades_equal_a_plain_sum_over_words_and_shapes_and_a_tie_is_kept(spark):
+    weights = np.random.default_rng(5).normal(size=quality_classifier._WIDTH)
+    shapes = {"Paris,": "Aa,", "WIN!!!": "A!", "é12": "a0", "so": "a"}
+    text = "Paris, WIN!!! é12 so so Paris, WIN!!! é12 so".split()
+    counts = Counter(xxhash.xxh3_64_intdigest(word) % 4096 for word in text)
+    counts += Counter(4096 + xxhash.xxh3_64_intdigest(shapes[word]) % 512 for word in text)
+    # One word echoes the one before it, and eight lie in a repeated run of four.
+    position = sum(weights[place] * math.sqrt(times / 9) for place, times in [*counts.items(), (-2, 1), (-1, 8)])
+    tails = [1 / (1 + math.exp(threshold - position)) for threshold in (0.0, 1.5)]
+    docs = documents(spark, enumerate([" ".join(text), ""]))
+    graded, tied = tuples(grade_documents(docs, GradeModel((1, 2, 5), (0.0, 1.5), weights), min_grade=2))
+    assert graded[1:3] == pytest.approx((1 + tails[0] + 3 * tails[1], tails[0])) and tied[2:] == (0.5, True)
+
+
+@pytest.mark.parametrize(
+    "kinds",
+    [
+        # The group is named in half of the toxic texts and half of the clean ones.
+        [("grub elves", 1), ("blort", 1), ("grub", 0), ("elves", 0), ("elves", 0), ("", 0)],
+        # No word at all is more common in toxic texts than in clean ones.
+        [("grub elves", 1), ("snik orcs", 1), ("grub orcs", 0), ("snik elves", 0)],
+    ],
+    ids=["neutral_group", "all_neutral"],
+)
+def test_a_word_that_tells_nothing_alone_gets_a_vector(spark, kinds):
+    truth = [(number, kinds[number % len(kinds)][1]) for number in range(6600)]
+    docs = documents(spark, [(number, f"{prose(20, number)} {kinds[number % len(kinds)][0]}") for number, _ in truth])
+    model = fit_toxicity(docs, labels_of(spark, truth[:6000], "toxic"))
+    place = model.terms.tolist().index(xxhash.xxh3_64_intdigest("elves") >> 34)
+    assert np.abs(model.factors[:, 2 * place]).max() > 0.05
+    found = tuples(score_toxicity(docs.where("doc_id >= 6000"), model), "doc_id", "predicted")
+    assert fmean(one == other for one, other in zip(found, truth[6000:])) > 0.99
+
+
 def test_pairs_of_terms_are_learned_that_no_sum_of_weights_can_tell(spark):
     """Each insult is aimed at one group, and is harmless beside the others."""
     dice, rows, truth = random.Random(3), [], {}
