@@ -29,6 +29,9 @@ _LEAST_EDITABLE_WORDS = 8
 _MOST_TEMPLATE_WORDS = 500_000
 # Each distinct word of a template is spelled as one character from here on, so that Spark's edit distance counts words.
 _FIRST_SYMBOL = 0x100
+# Every row casts one vote with this gram, for no template, which carries its number of words out of the same scan.
+_ROLL_CALL = 0
+_MATCH = ["key", "template", "exact", "k", "length"]
 
 
 def words_of(text: Column) -> Column:
@@ -75,30 +78,33 @@ def _places(last: Column) -> Column:
     return F.explode_outer(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).alias("place")
 
 
-def _votes(docs: DataFrame, templates: DataFrame, gram_sizes: list[int]) -> DataFrame:
+def _diagonals(docs: DataFrame, templates: DataFrame, gram_sizes: list[int]) -> DataFrame:
+    """The ``votes`` for each diagonal of a text and a template. Without a template they count the text's rows."""
     index = templates.select("*", _places(F.col("length") - F.col("k"))).select(
         F.coalesce(*[F.when(F.col("k") == k, _gram(k)) for k in gram_sizes]).alias("gram"),
         F.col("place").alias("template_place"),
         *["template", "exact", "k", "length"],
     )
+    roll_call = F.when(F.col("place") == 0, F.lit(_ROLL_CALL).cast("long"))
     grams = (
-        docs.select("key", words_of(F.col("text")).alias("words"))
-        .select("key", "words", _places(F.size("words") - gram_sizes[0]))
-        .select("key", "place", F.explode(F.array(*map(_gram, gram_sizes))).alias("gram"))
+        docs.select("key", "doc_id", words_of(F.col("text")).alias("words"))
+        .select("*", F.size("words").cast("long").alias("n_words"), _places(F.size("words") - gram_sizes[0]))
+        .withColumn("gram", F.explode(F.array(*map(_gram, gram_sizes), roll_call)))
+    )
+    called = docs.sparkSession.range(_ROLL_CALL, _ROLL_CALL + 1).toDF("gram")
+    votes = grams.join(F.broadcast(index.unionByName(called, allowMissingColumns=True)), "gram")
+    diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
+    return votes.groupBy(*_MATCH, "doc_id", "n_words", diagonal).agg(
+        F.count("*").alias("votes"), F.min("place").alias("first_vote"), F.max("place").alias("last_vote")
     )
-    return grams.join(F.broadcast(index), "gram")
 
 
-def _candidate_spans(votes: DataFrame, min_score: float) -> DataFrame:
+def _candidate_spans(diagonals: DataFrame, min_score: float) -> DataFrame:
     """Where each template would start and end in the text, for the bands of diagonals that have enough votes.
 
     A band bridges the longest insertion that can still reach ``min_score``. So wide a band may also take in a stray
     vote or the next copy, so its parts, which are close neighbours, are candidates too.
     """
-    match = ["key", "template", "exact", "k", "length"]
-    diagonals = votes.groupBy(*match, (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("first_vote"), F.max("place").alias("last_vote")
-    )
     along = Window.partitionBy("key", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(along)
     near = ~F.col("exact") & (gap <= _NEIGHBOURS)
@@ -108,7 +114,7 @@ def _candidate_spans(votes: DataFrame, min_score: float) -> DataFrame:
     )
     banded = opened.withColumns({name: F.sum(name).over(along) for name in ("part", "band")})
     twice = banded.withColumn("whole", F.explode(F.array(F.lit(False), F.lit(True))))
-    spans = twice.groupBy(*match, "band", "whole", F.when(~F.col("whole"), F.col("part")).alias("only_part")).agg(
+    spans = twice.groupBy(*_MATCH, "band", "whole", F.when(~F.col("whole"), F.col("part")).alias("only_part")).agg(
         F.sum("votes").alias("votes"),
         (F.min("part") < F.max("part")).alias("has_parts"),
         F.greatest(F.min_by("diagonal", "first_vote"), F.lit(0)).alias("first_word"),
@@ -125,9 +131,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", key.alias("key"))
 
 
-def _verified_spans(docs: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
-    table, gram_sizes = _template_table(docs.sparkSession, templates)
-    candidates = stored(_candidate_spans(_votes(docs, table, gram_sizes), min_score))
+def _scan(docs: DataFrame, templates: Sequence[Template], min_score: float) -> tuple[DataFrame, DataFrame]:
+    """The spans, and ``key``, ``doc_id`` and ``n_words`` for each row."""
+    docs, (table, gram_sizes) = _keyed(docs), _template_table(docs.sparkSession, templates)
+    diagonals, is_roll_call = stored(_diagonals(docs, table, gram_sizes)), F.col("template").isNull()
+    rows = diagonals.where(is_roll_call).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("votes").cast("int"))))
+    candidates = stored(_candidate_spans(diagonals.where(~is_roll_call), min_score))
+    return _verified_spans(docs, table, candidates, min_score), rows.select("key", "doc_id", "n_words")
+
+
+def _verified_spans(docs: DataFrame, table: DataFrame, candidates: DataFrame, min_score: float) -> DataFrame:
     # A text is split once and meets all its spans in one row, which is no longer than the text.
     per_text = candidates.groupBy("key").agg(
         F.collect_list(F.struct("template", "band", "whole", "first_word", "end_word")).alias("spans")
@@ -161,7 +174,7 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     The score is one less the share of words that differ. Base phrases and templates of fewer than eight words must
     match exactly. Null and empty texts have no spans, and rows that are repeated give theirs once.
     """
-    return _verified_spans(_keyed(docs), templates, min_score).drop("key")
+    return _scan(docs, templates, min_score)[0].drop("key")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.7) -> DataFrame:
@@ -169,9 +182,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     ``n_base`` counts the places of base phrases, and ``first_word`` and ``last_word`` are their smallest and largest
     start, else null. ``base_labels`` and ``labels`` are sorted and comma-joined, and ``score`` is the best span's.
-    A null or empty text has no words, no labels and a score of 0.
+    A null or empty text has no words, no labels and a score of 0. Other columns are ignored, whatever their names,
+    and an empty table gives an empty result.
     """
-    docs = _keyed(docs)
+    spans, sizes = _scan(docs, templates, min_score)
 
     def of_base(column: str) -> Column:
         return F.when(F.col("base"), F.col(column))
@@ -179,7 +193,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     def joined(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
-    found = _verified_spans(docs, templates, min_score).groupBy("key").agg(
+    found = spans.groupBy("key").agg(
         F.count_if("base").alias("n_base"),
         F.min(of_base("first_word")).alias("first_word"),
         F.max(of_base("first_word")).alias("last_word"),
@@ -187,6 +201,5 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         joined(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    sizes = docs.select("key", "doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
-    blank = {"n_words": 0, "n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
+    blank = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
     return sizes.join(found, "key", "left").drop("key").fillna(blank)
