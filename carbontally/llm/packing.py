@@ -73,18 +73,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 20_00
     Equal lengths are placed in the order of their ids. No pieces give no rows.
     """
     prepare_workers(pieces.sparkSession)
-    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    # A name that is longer than any of the caller's.
+    row = "row".rjust(max(map(len, pieces.columns)) + 1, "_")
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
     groups = max(1, -(-pieces.count() // group_size))
     # Dealt by their place in the stored table, since any number of rows may share an id or have none.
-    group = F.pmod(F.xxhash64("_row"), F.lit(groups))
+    group = F.pmod(F.xxhash64(row), F.lit(groups))
     places = (
-        pieces.select("doc_id", "piece", "length", "_row", group.alias("_group"))
+        pieces.select("doc_id", "piece", "length", F.col(row).alias("_row"), group.alias("_group"))
         .groupBy("_group")
         .applyInArrow(lambda rows: _pack_group(capacity, rows), "_row bigint, sequence_id bigint, offset bigint")
     )
     # Only pieces that carry their ids are worth sparing a shuffle.
     places = broadcast_if_few(stored(places)) if "ids" in pieces.columns else stored(places)
-    return pieces.join(places, "_row").drop("_row")
+    return pieces.join(places.withColumnRenamed("_row", row), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str | SharedPath)
 
     Only digests are compared with the cache. Of each content that it lacks, one document is read again, encoded
     and appended. A null or empty text has no bytes and no tokens; repeated and null ids are counted like any other.
+    Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = str((SharedPath(spark, cache) / f"tokenizer={tokenizer.version}").make_folder())
@@ -56,6 +57,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str | SharedPath)
     counts = (
         spark.read.schema(CACHE_SCHEMA)
         .parquet(folder)
+        .join(digests.select("digest").distinct(), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.min("n_tokens").alias("n_tokens"))
         .join(misses.select("digest", F.lit(False).alias("cached")), "digest", "left")

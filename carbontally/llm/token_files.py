@@ -45,6 +45,7 @@ def write_token_files(
 
     Texts are sorted before they are encoded, so ids are never shuffled. A null or empty text is the end id alone.
     Every row is written: null ids come first, and rows with the same id are in the order of their texts' hashes.
+    Other columns are not written, whatever their names, and an empty table gives a folder that reads back empty.
     """
     spark = docs.sparkSession
     prepare_workers(spark)

@@ -6,6 +6,8 @@ extra columns included, and an empty table passes through all five. What happens
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from carbontally.llm.quality_classifier import fit_grades, keep_graded
 from carbontally.llm.quality_rules import keep_passing
 from carbontally.llm.queries import GOOD_GRADE, TRAINING_TOKENIZER, read_corpus_table
 from carbontally.llm.tokenizer import Tokenizer
-from carbontally.sources.scratch import stored
+from carbontally.sources.scratch import temporarily_stored, working_steps
 
 
 def drop_poorly_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its token ids and its place in a sequence. A null text is one end id."""
+    """One row per piece of every row, with its token ids and its place in a sequence.
+
+    A null text is one end id. Of the documents' columns only ``doc_id`` goes on.
+    """
     pieces = cut_pieces(docs, Tokenizer.load(TRAINING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -58,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    A stage's input and working tables are removed once its result is written, so at most two copies exist at a time.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with ExitStack() as copies:
+        for _, stage in filters:
+            with copies.pop_all(), working_steps():
+                docs = copies.enter_context(temporarily_stored(stage(spark, docs, sf_dir)))
+        with working_steps() as keep:
+            return keep(last_stage(spark, docs, sf_dir))

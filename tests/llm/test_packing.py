@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carbontally.llm import queries
 from carbontally.llm.bin_search import best_fit_decreasing, improve
@@ -87,3 +88,26 @@ def test_rows_that_share_an_id_are_spread_over_the_groups(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert tuples(pack_pieces(cut_pieces(documents(spark, []), Tokenizer.load(WORD_FILE)))) == []
+
+
+def fewest_bins(lengths, capacity):
+    """The optimum, from the fewest bins and the emptiest last one for every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        without = ((best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1)
+        best.append(min((n, fill + more) if fill + more <= capacity else (n + 1, more) for (n, fill), more in without))
+    return best[-1][0]
+
+
+def test_small_inputs_are_nearly_always_packed_into_the_fewest_bins():
+    dice = random.Random(6)
+    cases = [[dice.randint(15, 55) for _ in range(10)] for _ in range(300)]
+    excess = [np.subtract(packed(lengths, 100), fewest_bins(lengths, 100)) for lengths in cases]
+    by_best_fit, by_search = np.sum(excess, axis=0)
+    assert np.min(excess) == 0 and np.max(excess) <= 1 and by_search <= by_best_fit / 3
+
+
+def test_a_callers_columns_survive_packing_whatever_their_names(spark):
+    extras = dict.fromkeys(["_row", "_group", "____row"], F.lit("mine"))
+    pieces = spark.range(5).selectExpr("id doc_id", "0 piece", "id + 1 length").withColumns(extras)
+    assert tuples(pack_pieces(pieces, 8).drop("sequence_id", "offset")) == tuples(pieces)
