@@ -24,6 +24,7 @@ _HIDDEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _TAG_KINDS = dict.fromkeys("aside dialog footer menu nav".split(), ASIDE) | dict.fromkeys(["form", "header"], LAYOUT)
+_TELLING = {*_TAG_KINDS, *HEADINGS, "article", "main"}
 _ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 # Words in a class or id by which sites mark what surrounds an article.
 _ASIDE_NAMES = set(
@@ -126,9 +127,11 @@ class _BlockReader(HTMLParser):
             self._depths[tag] += 1
 
     def _element(self, tag: str, attributes: dict[str, str | None], around: _Element) -> _Element:
-        is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or "")
+        is_hidden = attributes and ("hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""))
         if around.region == _HIDDEN_REGION or tag in _HIDDEN or is_hidden:
             return _Element(tag, "", _HIDDEN_REGION, _HIDDEN_REGION)
+        if not attributes and tag not in _TELLING:
+            return _Element(tag, tag if tag in _BLOCK else around.markup, around.region, around.heading_region)
         markup = ".".join([tag, *(attributes.get("class") or "").split()])
         region, kinds = around.heading_region if tag in HEADINGS else around.region, _kinds(tag, attributes)
         for kind in kinds:
@@ -157,6 +160,10 @@ class _BlockReader(HTMLParser):
         if self._depths["a"]:
             self._link_chars += len(data.strip())
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are of no use here, and counting them takes a tenth of the time."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
         return self.parse_bogus_comment(i, report)

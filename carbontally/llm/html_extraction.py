@@ -11,6 +11,7 @@ told the sums of those that it shares. That is done in waves, whose shuffle file
 
 from __future__ import annotations
 
+import json
 import pickle
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -25,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from carbontally.llm.html_blocks import Page, read_page
+from carbontally.llm.html_blocks import Block, Page, Region, read_page
 from carbontally.llm.html_choice import LEAST_PAGES, main_blocks
-from carbontally.llm.runtime import list_of, look_up, prepare_workers, release_memory
+from carbontally.llm.runtime import list_of, look_up, prepare_workers, release_memory, texts_from
 from carbontally.llm.words import Words, bounds_of, chained, counted, mix, run_starts, sums_between
 from carbontally.schemas import LONG, TEXT, schema
 from carbontally.sources.scratch import stored
@@ -52,7 +53,21 @@ class _Entry(NamedTuple):
     host_shards: int
     votes: bool
     """Of pages with the same main text only one does, so that copies do not make an article look like a template."""
-    page: bytes
+    lines: bytes
+    layout: bytes
+
+
+def _flattened(page: Page) -> tuple[bytes, bytes]:
+    """A page's tokens, with a line for each block between two markup tokens, and the rest that is known of it."""
+    lines = "".join([f"\x01{block.markup} {block.text} \x02\n" for block in page.blocks])
+    return lines.encode(), json.dumps([[block[2:] for block in page.blocks], page.regions], separators=",:").encode()
+
+
+def _restored(entry: _Entry) -> Page:
+    places, regions = json.loads(entry.layout)
+    lines = entry.lines.decode().split("\n")
+    blocks = [Block(*line[1:-2].split(" ", 1), *place) for line, place in zip(lines, places)]
+    return Page(blocks, [Region(*region) for region in regions])
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,15 +90,15 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 
 class _HostPages:
-    """The pages that one shard has of one host: their blocks end to end, and their stream of tokens."""
+    """The pages that one shard has of one host, as one stream of tokens."""
 
     def __init__(self, entries: list[_Entry]):
         self.entries, self.host, self.host_shards = entries, entries[0].host, entries[0].host_shards
-        self.pages: list[Page] = [pickle.loads(entry.page) for entry in entries]
         self.votes = np.array([entry.votes for entry in entries])
-        self.block_bounds = bounds_of([len(page.blocks) for page in self.pages])
-        marked = [f"\x01{block.markup} {block.text} \x02" for page in self.pages for block in page.blocks]
-        self.blocks = Words.split(pa.array(marked, pa.string()))
+        self.block_bounds = bounds_of([entry.lines.count(b"\n") for entry in entries])
+        stream = b"".join([entry.lines for entry in entries])
+        line_ends = np.flatnonzero(np.frombuffer(stream, np.uint8) == ord("\n")) + 1
+        self.blocks = Words.split(pc.ascii_rtrim(texts_from(stream, np.append(0, line_ends)), "\n"))
         self.tokens = Words(self.blocks.vocabulary, self.blocks.codes, self.blocks.bounds[self.block_bounds])
 
     def support(self, length: int) -> np.ndarray:
@@ -103,9 +118,9 @@ class _HostPages:
         The last three go on with :data:`_ANY_PAGE` for each page. A bucket's remainder by ``waves`` is its wave.
         """
         starts, hashes = self.tokens.windows(length)
-        hashes = np.append(hashes, np.full(len(self.pages), _ANY_PAGE))
+        hashes = np.append(hashes, np.full(len(self.entries), _ANY_PAGE))
         buckets = mix(hashes) % np.uint64(-(-self.host_shards // waves) * waves)
-        owners = np.append(self.tokens.owners[starts], np.arange(len(self.pages)))
+        owners = np.append(self.tokens.owners[starts], np.arange(len(self.entries)))
         return starts, owners, buckets, hashes >> _COUNT_BITS
 
     def block_supports(self, support: np.ndarray, length: int) -> np.ndarray:
@@ -138,7 +153,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = "\n".join(page.blocks[place].text for place in main_blocks(page))
             content = xxhash.xxh3_64_intdigest(f"{host} {text}") >> 1
             contents.append(None if content in seen else content)
-            pages.append(compress(pickle.dumps(page)))
+            pages.append(compress(b"".join(_flattened(page))))
             seen = seen if len(seen) < _REMEMBERED_COPIES else set()
             seen.add(content)
         parsed = batch.drop_columns("html").append_column("content", pa.array(contents, pa.int64()))
@@ -160,7 +175,8 @@ def _cut_shards(shard_pages: int, shard_bytes: int, batches: Iterator[pa.RecordB
             if is_full and (row["host_shards"] > 1 or row["host"] != entries[-1].host):
                 yield packed()
                 entries, size = [], 0
-            entries.append(_Entry(**row, votes=content not in (None, last_content), page=page))
+            votes, lines_end = content not in (None, last_content), page.rfind(b"\n") + 1
+            entries.append(_Entry(**row, votes=votes, lines=page[:lines_end], layout=page[lines_end:]))
             size, last_content = size + len(page), content
     if entries:
         yield packed()
@@ -235,7 +251,7 @@ def _extract_shard(min_run: int, waves: int, shard: pa.Table, shared: pa.Table)
     for pages in map(_HostPages, _hosts_of(shard["pages"][0].as_py())):
         support, host_pages = _host_support(pages, shared, min_run, waves)
         supports = pages.block_supports(support, min_run).tolist()
-        for entry, page, first in zip(pages.entries, pages.pages, pages.block_bounds):
+        for entry, page, first in zip(pages.entries, map(_restored, pages.entries), pages.block_bounds):
             own = supports[first : first + len(page.blocks)]
             kept = main_blocks(page, own, host_pages)
             n_repeated = len({place for place, count in enumerate(own) if count >= LEAST_PAGES}.difference(kept))
