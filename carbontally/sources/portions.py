@@ -11,6 +11,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ _RANGES = "_ranges"
 _RANGE_WIDTHS = [10**power for power in range(1, 10)]
 _LARGEST_RANGE = 2**30
 _BYTES_PER_FILE = 128 * 2**20
+_STRETCH_DAYS = 32
 
 
 @dataclass(frozen=True, order=True)
@@ -223,7 +225,8 @@ class DatedTable(AppendTable):
     """Notes the days of each portion as it is written, so that a batch opens only the portions of its own days.
 
     ``day`` gives a row's day as a number. The notes are empty folders ``_days/<day>/<portion>``, made before the
-    portion is published; one whose portion never came does no harm.
+    portion is published; one whose portion never came does no harm. A bulk load has most days of a stretch of 32,
+    and leaves one note for that stretch instead.
     """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType, day: Column):
@@ -234,17 +237,24 @@ class DatedTable(AppendTable):
     def _write(self, rows: DataFrame, draft: str, portion: Portion) -> None:
         self._notes.make_folder()
         seen = write_observed(rows, lambda observed: observed.write.parquet(draft), days=F.collect_set(self.day))
-        for day in seen["days"]:
-            (self._notes / str(day) / str(portion)).make_folder()
+        for stretch, days in groupby(sorted(seen["days"]), _stretch_of):
+            days = [str(day) for day in days]
+            for name in [stretch] if 2 * len(days) > _STRETCH_DAYS else days:
+                (self._notes / name / str(portion)).make_folder()
 
     def rows_on(self, days: set[int]) -> DataFrame:
         written = set(self.portions())
         if written and not self._notes.exists():
             raise LostPositionError(f"{self._notes} is missing; copy a table together with its empty folders")
-        noted = {Portion.parse(name) for day in days for name in (self._notes / str(day)).children()}
+        folders = (self._notes / name for name in {*map(str, days), *map(_stretch_of, days)})
+        noted = {Portion.parse(name) for folder in folders for name in folder.children()}
         return self.read_portions(*noted & written).where(self.day.isin(sorted(days)))
 
 
+def _stretch_of(day: int) -> str:
+    return f"from{day - day % _STRETCH_DAYS}"
+
+
 def distinct_days(rows: DataFrame, day: Column) -> set[int]:
     """The days that the rows have, which the calendar keeps few."""
     return {row[0] for row in rows.select(day).distinct().collect()}

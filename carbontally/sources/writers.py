@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -41,5 +42,8 @@ def write_tallied(rows: DataFrame, checked: str, write: Callable[[DataFrame], No
         sizes=F.histogram_numeric("_task", F.lit(_MOST_TASKS)),
         checksum=F.sum(F.shiftright(F.xxhash64(checked), 64 - _CHECKSUM_BITS)),
     )
-    sizes = {task: int(size) for task, size in seen["sizes"] or []}
-    return Tally(tuple(sizes.get(task, 0) for task in range(max(sizes, default=-1) + 1)), seen["checksum"] or 0)
+    sizes = Counter()
+    # Rows that Spark holds on the driver all count as task 0, in as many bins as tasks wrote them.
+    for task, size in seen["sizes"] or []:
+        sizes[task] += int(size)
+    return Tally(tuple(sizes[task] for task in range(max(sizes, default=-1) + 1)), seen["checksum"] or 0)

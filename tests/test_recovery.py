@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -145,9 +146,10 @@ def test_ingest_and_import_into_a_database_equal_those_into_files(spark, small_d
         assert list(map(tuples, in_database)) == list(map(tuples, in_files))
 
 
-def test_feed_ends_with_each_total_and_flushes_once_per_file(spark, awkward_dir, tmp_path):
+def test_feed_ends_with_each_total_and_flushes_by_count(spark, awkward_dir, tmp_path):
     feeder = Feeder(awkward_dir, tmp_path, "topic_messages")
-    feed = feeder.run(spark, streams.totals_flush_stream)
+    quarter = pq.read_metadata(f"{awkward_dir}/topic_messages.parquet").num_rows // 4 + 1
+    feed = feeder.run(spark, partial(streams.totals_flush_stream, flush_messages=quarter))
     assert feed.columns == FEED.names
     newest = feed.groupBy("organization_id", "month_key").agg(
         F.max("total_messages").alias("messages"),
@@ -156,7 +158,7 @@ def test_feed_ends_with_each_total_and_flushes_once_per_file(spark, awkward_dir,
     table = TotalsTable(spark, str(feeder.out / "totals"), FLUSHED_TOTALS).read().select(*newest.columns)
     for rows in (newest, table):
         assert_matches_sql(rows, streams_sql.REBUILD_TOTALS_FROM_TOPIC, awkward_dir)
-    assert tuples(feed.select("flush_no").distinct()) == [(0,), (1,)]
+    assert tuples(feed.select("flush_no").distinct()) == [(0,), (1,), (2,), (3,)]
 
 
 def test_streamed_ingest_keeps_topic_and_raw_table_in_step(spark, awkward_dir, tmp_path):
