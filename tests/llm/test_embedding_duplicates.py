@@ -17,7 +17,8 @@ def mixture(seed, clusters, size, length, spreads):
     dice = np.random.default_rng(seed)
     centres = np.repeat(directions(dice.normal(size=(clusters, length))), size, axis=0)
     spread = np.repeat(dice.choice(spreads, clusters), size)[:, None] / np.sqrt(length)
-    return dice.permutation((centres + spread * dice.normal(size=centres.shape)) * dice.uniform(0.1, 9, (len(centres), 1)))
+    scales = dice.uniform(0.1, 9, (len(centres), 1))
+    return dice.permutation((centres + spread * dice.normal(size=centres.shape)) * scales)
 
 
 SHAPES = {

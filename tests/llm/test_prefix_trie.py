@@ -17,7 +17,7 @@ from tests.llm.corpus import prose
 from tests.support import tuples
 
 COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split()
-TURNS = [("user", "hello there"), ("user", " a\tb\nc "), ("assistant", "hello there"), ("", ""), ("use", "rhello there")]
+TURNS = [("user", "hi there"), ("user", " a\tb\nc "), ("assistant", "hi there"), ("", ""), ("use", "rhi there")]
 
 
 def plain_trie(conversations):
@@ -60,7 +60,7 @@ def test_the_sparse_table_agrees_with_a_scan(size):
     table = SparseTable(values)
     assert table.minimum(first, last).tolist() == [values[low : high + 1].min() for low, high in zip(first, last)]
     lower = [np.flatnonzero(values < bar) for bar in least]
-    assert table.run_end(first, least).tolist() == [at[at >= start].min(initial=size) for at, start in zip(lower, first)]
+    assert table.run_end(first, least).tolist() == [at[at >= low].min(initial=size) for at, low in zip(lower, first)]
     assert table.run_start(last, least).tolist() == [at[at < end].max(initial=-1) + 1 for at, end in zip(lower, last)]
 
 

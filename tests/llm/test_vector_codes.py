@@ -52,7 +52,8 @@ def encoded(rows, codebooks):
 @pytest.mark.parametrize(("size", "width", "spread"), [(1, 3, 9), (9, 1, 4), (256, 2, 3), (256, 16, 500), (5, 0, 1)])
 def test_the_walk_finds_the_nearest_entry_with_ties_to_the_lower_index(size, width, spread):
     dice = np.random.default_rng(size)
-    entries, points = 2 * dice.integers(-spread, spread, (size, width)), dice.integers(-3 * spread, 3 * spread, (3000, width))
+    entries = 2 * dice.integers(-spread, spread, (size, width))
+    points = dice.integers(-3 * spread, 3 * spread, (3000, width))
     assert np.array_equal(Orchard(entries).nearest(points), full_search(points, entries))
 
 
@@ -79,7 +80,8 @@ def test_the_given_and_odd_embeddings_get_the_codes_of_a_full_search(spark, data
     for row, error in zip(rows, errors):
         by_label[row["label"]] += error
     assert tuples(queries.vector_codes(spark, folder)) == [
-        (row["vec_id"], code.hex(), error, by_label[row["label"]], digest) for row, code, error in zip(rows, codes, errors)
+        (row["vec_id"], code.hex(), error, by_label[row["label"]], digest)
+        for row, code, error in zip(rows, codes, errors)
     ]
 
 
