@@ -2,8 +2,8 @@
 
 1. Texts with the same set are linked at once, and only the first goes on.
 2. Each bucket is a star: its members are compared with its centre only, so pairs grow in step with documents.
-3. A star misses members that resemble each other but not the centre. The members of buckets that still hold several
-   groups are therefore finished exactly, by a join on their rarest shingles, in which bands play no part.
+3. A star misses members that resemble each other but not the centre. Where those are still in several groups, they
+   are therefore finished exactly, by a join on their rarest shingles, in which bands play no part.
 
 No two documents have their sets compared twice. Only the banding is left to chance: with the defaults it misses a
 pair at the threshold 5 times in a million.
@@ -51,9 +51,13 @@ def near_duplicate_groups(
         candidates = docs.join(company, "doc_id", "left_semi")
         sets = stored(candidates.select("doc_id", listed.alias("set")).select("doc_id", "set.*"))
 
-        stars = stored(_star_edges(members, company))
+        rays = stored(_star_edges(members, company))
+        stars = stored(rays.drop("bucket").distinct())
         groups = smallest_reachable(_confirmed(stars, sets, percent).union(copies.select("doc_id", "first_id")))
-        rest = stored(_without(_edges_between_groups(members, sets, groups, percent), stars))
+        # A centre has been compared with its whole bucket, so only the other members can have missed a link.
+        centres = rays.select("bucket", F.col("other_id").alias("doc_id")).distinct()
+        others = look_up(members, centres, ["bucket", "doc_id"], "left_anti", ["doc_id"])
+        rest = stored(_without(_edges_between_groups(others, sets, groups, percent), stars))
         if not rest.isEmpty():
             groups = smallest_reachable(groups.union(_confirmed(rest, sets, percent)))
 
@@ -90,7 +94,7 @@ def _star_edges(members: DataFrame, company: DataFrame) -> DataFrame:
     rank = F.struct("company", F.bitwise_not("doc_id"))
     centres = members.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", rank).alias("other_id"))
     edges = look_up(members, centres, ["bucket"], "inner", ["doc_id"]).where(F.col("doc_id") != F.col("other_id"))
-    return edges.select("doc_id", "other_id").distinct()
+    return edges.select("bucket", "doc_id", "other_id")
 
 
 def _without(edges: DataFrame, compared: DataFrame) -> DataFrame:
