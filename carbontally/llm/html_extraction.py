@@ -15,6 +15,7 @@ import json
 import pickle
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -182,13 +183,18 @@ def _cut_shards(shard_pages: int, shard_bytes: int, batches: Iterator[pa.RecordB
         yield packed()
 
 
-def _to_planes(words: np.ndarray) -> bytes:
-    """Sorted 64-bit words with all their first bytes first, and so on, which a shuffle compresses far better."""
-    return words.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed_runs(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between sorted keys, with their counts. Like bytes go together, and the leading ones compress away."""
+    words = np.diff(keys, prepend=np.uint64(0)) << _COUNT_BITS | counts.astype(np.uint64)
+    planes = words.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
-def _from_planes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+def _unpacked_runs(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    words = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.cumsum(words >> _COUNT_BITS), (words & np.uint64(2**_COUNT_BITS - 1)).astype(np.int64)
 
 
 def _counted_runs(pages: _HostPages, min_run: int, wave: int, waves: int) -> tuple[np.ndarray, list[bytes]]:
@@ -202,8 +208,8 @@ def _counted_runs(pages: _HostPages, min_run: int, wave: int, waves: int) -> tup
     is_vote = (opens | run_starts(owners)) & pages.votes[owners]
     votes = sums_between(is_vote, np.append(np.flatnonzero(opens), len(keys)))
     used, sizes = counted(buckets[opens].astype(np.int64))
-    words = keys[opens] << _COUNT_BITS | votes.astype(np.uint64)
-    return used, [_to_planes(part) for part in np.split(words, np.cumsum(sizes))[:-1]]
+    keys, bounds = keys[opens], bounds_of(sizes)
+    return used, [_packed_runs(keys[start:end], votes[start:end]) for start, end in pairwise(bounds)]
 
 
 def _deal_runs(min_run: int, wave: int, waves: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +228,8 @@ def _run_names(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _sum_bucket(rows: pa.Table) -> pa.Table:
     """For each shard, its runs that are repeated and stand in other shards too, with their counts over the host."""
-    lists = [_from_planes(planes) for planes in rows["runs"].to_pylist()]
-    words, bounds = np.concatenate(lists), bounds_of([len(part) for part in lists])
-    keys, counts = words >> _COUNT_BITS, (words & np.uint64(2**_COUNT_BITS - 1)).astype(np.int64)
+    keys, counts = zip(*map(_unpacked_runs, rows["runs"].to_pylist()))
+    bounds, keys, counts = bounds_of([len(part) for part in keys]), np.concatenate(keys), np.concatenate(counts)
     codes = pa.array(keys).dictionary_encode().indices.to_numpy()
     sums = np.bincount(codes, counts).astype(np.int64)[codes]
     told = (sums > counts) & ((sums >= LEAST_PAGES) | (keys == _ANY_PAGE))
