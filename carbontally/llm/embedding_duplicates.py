@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 from dataclasses import fields
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from carbontally.sources.scratch import stored, stored_and_measured, working_ste
 _MOST_BRANCHES = 256
 _MOST_TILE_COMPONENTS = 1 << 20
 _TILE_PAIRS_PER_TASK = 16
+_LINKS = "digest struct<high: bigint, low: bigint>, vec_id bigint, n_links bigint, other_id bigint"
 _POINTS = ["vec_id", "copies", "digest", "vector"]
 
 
@@ -61,11 +63,8 @@ def embedding_duplicate_groups(
         )
         points, cells, pairs = _grow_cells(points, reach, tile_vectors)
         is_whole = F.col("apart") + F.col("radii") <= reach - SLACK
-        found = stored(
-            _links_of_cells(points, cells, pairs.where(is_whole)).unionByName(
-                _links_of_tiles(points, cells, pairs.where(~is_whole), threshold)
-            )
-        )
+        found = stored(_links_of_cells(points, cells, pairs.where(is_whole)))
+        found = found.unionByName(_links_of_tiles(points, cells, pairs.where(~is_whole), threshold))
         copies = points.where(F.col("copies") > 1).select("digest", "vec_id", (F.col("copies") - 1).alias("n_links"))
         linked = stored(
             found.drop("other_id")
@@ -228,24 +227,25 @@ def _links_of_tiles(points: DataFrame, cells: DataFrame, pairs: DataFrame, thres
     tile_pairs, found = stored_and_measured(tile_pairs, count=F.count("*"))
     needed = cells.join(pairs.select(F.explode(F.array("cell", "other_cell")).alias("cell")), "cell", "left_semi")
     finest = float(distance_at(threshold)) / 4
-    trees = stored(
+    trees, planted = stored_and_measured(
         _with_tile(points, needed)
         .groupBy("cell", "tile")
-        .applyInArrow(lambda tile: _planted(tile, finest), "cell bigint, tile bigint, tree binary")
+        .applyInArrow(lambda tile: _planted(tile, finest), "cell bigint, tile bigint, tree binary"),
+        count=F.count("*"),
     )
-    tasks = max(shuffle_width(points.sparkSession), found["count"] // _TILE_PAIRS_PER_TASK)
+    # A tile is shuffled once for each of its pairs. That is done in waves, each about twice as large as all tiles.
+    tasks = max(shuffle_width(points.sparkSession), planted["count"] // _TILE_PAIRS_PER_TASK)
+    waves = found["count"] // (tasks * _TILE_PAIRS_PER_TASK) + 1
     other = F.struct(F.col("other_cell").alias("cell"), F.col("other_tile").alias("tile"))
     sides = F.array(F.struct("cell", "tile"), other)
     requests = tile_pairs.select(F.struct(*tile_pairs.columns).alias("pair"), F.inline(F.array_distinct(sides)))
-    return (
-        requests.join(trees.hint("merge"), ["cell", "tile"])
-        .repartition(tasks, "pair")
-        .groupBy("pair")
-        .applyInArrow(
-            lambda pair: _traverse(pair, threshold),
-            "digest struct<high: bigint, low: bigint>, vec_id bigint, n_links bigint, other_id bigint",
-        )
-    )
+
+    def traversed(wave: int) -> DataFrame:
+        both = requests.where(F.pmod(F.xxhash64("pair"), waves) == wave).join(trees.hint("merge"), ["cell", "tile"])
+        by_pair = both.repartition(tasks, "pair").groupBy("pair")
+        return stored(by_pair.applyInArrow(lambda pair: _traverse(pair, threshold), _LINKS))
+
+    return reduce(DataFrame.union, map(traversed, range(waves)))
 
 
 def _planted(tile: pa.Table, finest: float) -> pa.Table:

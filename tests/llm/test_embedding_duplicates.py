@@ -75,7 +75,8 @@ def test_the_traversal_skips_distant_clusters_and_takes_tight_ones_whole():
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_groups_equal_those_of_all_pairs_in_small_tiles(spark, no_broadcast, shape):
+def test_groups_equal_those_of_all_pairs_in_small_tiles_and_waves(spark, no_broadcast, monkeypatch, shape):
+    monkeypatch.setattr(embedding_duplicates, "_TILE_PAIRS_PER_TASK", 4)
     vectors = SHAPES[shape]()
     vectors = np.concatenate([vectors, np.repeat(vectors[:2], [400, 1], axis=0)])
     ids = np.random.default_rng(5).permutation(len(vectors)).tolist()
