@@ -36,6 +36,12 @@ _LAYOUT_NAMES = set(
 )
 # Words that make such a name describe a state of the page, as in "has-sidebar" and "comments-open".
 _QUALIFIERS = set("category closed disabled enabled free has no open tag with without".split())
+# Most tags are this plain, and are read without the base class's general machinery.
+_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z-]+="[^"<>&]*")*)>')
+_PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+# Elements in which markup is mere text.
+_RAW_TEXT = set("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -110,7 +116,7 @@ class _BlockReader(HTMLParser):
                 return
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
+        if self._texts and (text := " ".join("".join(self._texts).split())):
             self.page.blocks.append(Block(self._markup, text, self._region, self._link_chars > 0.8 * len(text)))
         self._texts, self._link_chars = [], 0
 
@@ -160,6 +166,20 @@ class _BlockReader(HTMLParser):
         if self._depths["a"]:
             self._link_chars += len(data.strip())
 
+    def parse_starttag(self, i: int) -> int:
+        plain = _PLAIN_START.match(self.rawdata, i)
+        if not plain or plain[1] in _RAW_TEXT:
+            return super().parse_starttag(i)
+        self.handle_starttag(plain[1], _PLAIN_ATTRIBUTE.findall(plain[2]) if plain[2] else [])
+        return plain.end()
+
+    def parse_endtag(self, i: int) -> int:
+        plain = _PLAIN_END.match(self.rawdata, i)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are of no use here, and counting them takes a tenth of the time."""
         return j

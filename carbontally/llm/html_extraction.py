@@ -29,8 +29,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from carbontally.llm.html_blocks import Block, Page, Region, read_page
 from carbontally.llm.html_choice import LEAST_PAGES, main_blocks
-from carbontally.llm.runtime import list_of, look_up, prepare_workers, release_memory, texts_from
-from carbontally.llm.words import Words, bounds_of, chained, counted, mix, run_starts, sums_between
+from carbontally.llm.runtime import list_of, look_up, prepare_workers, release_memory
+from carbontally.llm.words import bounds_of, chained, counted, mix, run_starts, sums_between
 from carbontally.schemas import LONG, TEXT, schema
 from carbontally.sources.scratch import stored
 
@@ -41,6 +41,7 @@ _ANY_PAGE = np.uint64(0)
 # A bucket has about as many runs as a shard, however large the host, so 48 bits of a hash tell them apart. The other
 # 16 bits of a word carry the count.
 _COUNT_BITS = np.uint64(16)
+_LONG_TOKEN = 32
 _REMEMBERED_COPIES = 100_000
 _RESULT = schema(page_id=LONG, url=TEXT, text=TEXT, n_blocks=LONG, n_repeated_blocks=LONG)
 
@@ -90,27 +91,45 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = np.cumsum(differs)
 
 
+def token_hashes(stream: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each of these stretches of bytes. All but very long ones are read eight bytes at a time."""
+    words = np.ndarray(len(stream), "<u8", stream + bytes(8), strides=(1,))
+    hashes, rest = mix(lengths.astype(np.uint64)), slice(None)
+    for offset in range(0, _LONG_TOKEN, 8):
+        unused_bits = (8 * np.maximum(offset + 8 - lengths[rest], 0)).astype(np.uint64)
+        hashes[rest] = mix(hashes[rest] + (words[starts[rest] + offset] << unused_bits))
+        rest = np.flatnonzero(lengths > offset + 8)
+    for token in rest:
+        hashes[token] = xxhash.xxh3_64_intdigest(stream[starts[token] : starts[token] + lengths[token]])
+    return hashes
+
+
 class _HostPages:
-    """The pages that one shard has of one host, as one stream of tokens."""
+    """The pages that one shard has of one host, as one stream of tokens, each of which is a hash."""
 
     def __init__(self, entries: list[_Entry]):
         self.entries, self.host, self.host_shards = entries, entries[0].host, entries[0].host_shards
         self.votes = np.array([entry.votes for entry in entries])
-        self.block_bounds = bounds_of([entry.lines.count(b"\n") for entry in entries])
         stream = b"".join([entry.lines for entry in entries])
-        line_ends = np.flatnonzero(np.frombuffer(stream, np.uint8) == ord("\n")) + 1
-        self.blocks = Words.split(pc.ascii_rtrim(texts_from(stream, np.append(0, line_ends)), "\n"))
-        self.tokens = Words(self.blocks.vocabulary, self.blocks.codes, self.blocks.bounds[self.block_bounds])
+        data = np.frombuffer(stream, np.uint8)
+        ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+        lengths = np.diff(ends, prepend=-1) - 1
+        self.tokens = token_hashes(stream, ends - lengths, lengths)
+        self.first_blocks = bounds_of([entry.lines.count(b"\n") for entry in entries])
+        self.block_bounds = np.append(0, np.flatnonzero(data[ends] == ord("\n")) + 1)
+        page_bounds = self.block_bounds[self.first_blocks]
+        self.owners = np.repeat(np.arange(len(entries)), np.diff(page_bounds))
+        self.left_on_page = page_bounds[1:][self.owners] - np.arange(len(ends))
 
     def support(self, length: int) -> np.ndarray:
         """For each position, how many of these voting pages have the ``length`` tokens that start there."""
-        owners = self.tokens.owners
-        order, differs = suffix_array(self.tokens.codes, length)
-        whole = order + length <= self.tokens.bounds[owners[order] + 1]
+        order, differs = suffix_array(pa.array(self.tokens).dictionary_encode().indices.to_numpy(), length)
+        whole = self.left_on_page[order] >= length
         order, intervals = order[whole], (np.cumsum(differs) - 1)[whole]
-        ballots = counted((intervals << 31 | owners[order])[self.votes[owners[order]]])[0]
-        support = np.zeros(len(owners), np.int64)
-        support[order] = np.bincount(ballots >> 31, minlength=len(owners))[intervals]
+        owners = self.owners[order]
+        ballots = counted((intervals << 31 | owners)[self.votes[owners]])[0]
+        support = np.zeros(len(self.tokens), np.int64)
+        support[order] = np.bincount(ballots >> 31, minlength=len(support))[intervals]
         return support
 
     def runs(self, length: int, waves: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,22 +137,23 @@ class _HostPages:
 
         The last three go on with :data:`_ANY_PAGE` for each page. A bucket's remainder by ``waves`` is its wave.
         """
-        starts, hashes = self.tokens.windows(length)
-        hashes = np.append(hashes, np.full(len(self.entries), _ANY_PAGE))
+        starts, count = np.flatnonzero(self.left_on_page >= length), max(len(self.tokens) - length + 1, 0)
+        hashes = reduce(chained, (self.tokens[step : step + count] for step in range(length)))
+        hashes = np.append(hashes[starts], np.full(len(self.entries), _ANY_PAGE))
         buckets = mix(hashes) % np.uint64(-(-self.host_shards // waves) * waves)
-        owners = np.append(self.tokens.owners[starts], np.arange(len(self.entries)))
+        owners = np.append(self.owners[starts], np.arange(len(self.entries)))
         return starts, owners, buckets, hashes >> _COUNT_BITS
 
     def block_supports(self, support: np.ndarray, length: int) -> np.ndarray:
         """For each block, the greatest support whose runs still cover nearly all its words."""
-        covering, bounds = support.copy(), self.blocks.bounds
+        covering, bounds = support.copy(), self.block_bounds
         for step in range(1, length):
             np.maximum(covering[step:], support[:-step], out=covering[step:])
         covering[bounds[:-1]] = covering[bounds[1:] - 1] = 0
         # Within each block its two markup tokens now sort first, and then its words from the least covered on.
-        span = covering.max(initial=0) + 1
-        ordered = np.sort(self.blocks.owners * span + covering)
-        return ordered[bounds[:-1] + 2 + (self.blocks.counts - 2) // _UNCOVERED_ONE_IN] % span
+        span, sizes = covering.max(initial=0) + 1, np.diff(bounds)
+        ordered = np.sort(np.repeat(np.arange(len(sizes)) * span, sizes) + covering)
+        return ordered[bounds[:-1] + 2 + (sizes - 2) // _UNCOVERED_ONE_IN] % span
 
 
 def _hosts_of(shard: bytes) -> Iterator[list[_Entry]]:
@@ -256,7 +276,7 @@ def _extract_shard(min_run: int, waves: int, shard: pa.Table, shared: pa.Table)
     for pages in map(_HostPages, _hosts_of(shard["pages"][0].as_py())):
         support, host_pages = _host_support(pages, shared, min_run, waves)
         supports = pages.block_supports(support, min_run).tolist()
-        for entry, page, first in zip(pages.entries, map(_restored, pages.entries), pages.block_bounds):
+        for entry, page, first in zip(pages.entries, map(_restored, pages.entries), pages.first_blocks):
             own = supports[first : first + len(page.blocks)]
             kept = main_blocks(page, own, host_pages)
             n_repeated = len({place for place, count in enumerate(own) if count >= LEAST_PAGES}.difference(kept))

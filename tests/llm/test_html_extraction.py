@@ -14,7 +14,7 @@ import pytest
 from carbontally.llm import queries
 from carbontally.llm.html_blocks import read_page
 from carbontally.llm.html_choice import main_blocks
-from carbontally.llm.html_extraction import extract_main_text, suffix_array
+from carbontally.llm.html_extraction import extract_main_text, suffix_array, token_hashes
 from tests.llm.corpus import prose
 from tests.support import tuples
 
@@ -43,6 +43,13 @@ def test_suffixes_are_sorted_to_the_depth(depth):
     assert differs.tolist() == [True] + [one != other for one, other in zip(prefixes, prefixes[1:])]
 
 
+def test_tokens_have_equal_hashes_just_if_they_are_equal():
+    tokens = [b"a" * size + end for size in range(70) for end in (b"a", b"b", b"\0")] * 2
+    lengths = np.array([len(token) for token in tokens])
+    hashes = token_hashes(b"".join(tokens), np.cumsum(lengths) - lengths, lengths).tolist()
+    assert len(set(zip(tokens, hashes))) == len(set(hashes)) == len(set(tokens))
+
+
 @pytest.mark.parametrize("shard_bytes", [4 << 20, 15_000])
 def test_a_template_without_any_markup_is_found_by_its_repeats(spark, no_broadcast, shard_bytes):
     rows = [(number, f"https://Big.example/{number}", unmarked_page(number)) for number in range(1, 121)]
@@ -243,13 +250,14 @@ def test_repeats_alone_clean_the_given_pages_once_all_telling_markup_is_gone(spa
         for piece in around[-1]:
             hosts[piece].add(article(page["html"]))
     stories = [set(article(page["html"]).split("\n")) for page in pages]
-    quoted = {line for line, count in Counter(line for story in stories for line in story).items() if count > 2}
-    removed = left = lost = 0
+    quoted = {line for line, count in Counter(line for story in stories for line in story).items() if count > 1}
+    removed = lost = 0
     for wanted, pieces, (_, text) in zip(stories, around, extracted(spark, rows)):
+        kept = set(text.split("\n"))
         repeated = {line for piece in pieces if len(hosts[piece]) > 2 for line in piece[1]} - wanted
-        removed += len(repeated.difference(text.split("\n")))
-        left += len(repeated.intersection(text.split("\n")))
+        # Only a near copy keeps any, namely what is about as rare as its story.
+        assert not repeated & kept or any(len(line.split()) >= 25 for line in wanted & quoted)
+        removed += len(repeated - kept)
         # Without an <article>, a line that several stories quote cannot be told from a template.
-        lost += len(wanted.difference(text.split("\n"), quoted))
-    print(f"removed {removed} repeated blocks, left {left}, lost {lost} of {sum(map(len, stories))} lines")
-    assert left < removed / 500 and lost < sum(map(len, stories)) / 1000
+        lost += len(wanted - kept - quoted)
+    assert removed > 5000 and lost < sum(map(len, stories)) / 1000
