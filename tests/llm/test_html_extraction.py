@@ -250,13 +250,19 @@ def test_repeats_alone_clean_the_given_pages_once_all_telling_markup_is_gone(spa
         for piece in around[-1]:
             hosts[piece].add(article(page["html"]))
     stories = [set(article(page["html"]).split("\n")) for page in pages]
-    quoted = {line for line, count in Counter(line for story in stories for line in story).items() if count > 1}
+    quoted = {line for line, count in Counter(line for story in stories for line in story).items() if count > 2}
+    all_text = "\n".join(line for story in stories for line in story)
+
+    def is_retold(line):
+        words = line.split()
+        return len(words) >= 25 and any(all_text.count(" ".join(words[at : at + 8])) > 2 for at in range(17))
+
     removed = lost = 0
     for wanted, pieces, (_, text) in zip(stories, around, extracted(spark, rows)):
         kept = set(text.split("\n"))
         repeated = {line for piece in pieces if len(hosts[piece]) > 2 for line in piece[1]} - wanted
         # Only a near copy keeps any, namely what is about as rare as its story.
-        assert not repeated & kept or any(len(line.split()) >= 25 for line in wanted & quoted)
+        assert not repeated & kept or any(map(is_retold, wanted))
         removed += len(repeated - kept)
         # Without an <article>, a line that several stories quote cannot be told from a template.
         lost += len(wanted - kept - quoted)
