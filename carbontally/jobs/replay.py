@@ -34,9 +34,10 @@ def replay(
     quarantine as a numbered release, and the totals then take that release once. So a replay that was stopped in
     between is completed by the next, and a repeated one finds nothing to move. The consumer may keep running.
     """
-    for release in quarantine.releases()[-1:]:
-        totals.add(quarantine.released(release), release)
     holding = quarantine.holding()
+    # The totals take releases in order, so the one before this must be there, whichever job made it.
+    for release in quarantine.releases()[: holding.next_release.number][-1:]:
+        totals.add(quarantine.released(release), release)
     require_unused([totals], holding.next_release, quarantine.path)
 
     ids, leaves = admitted.select("organization_id").distinct(), F.col("admitted")
