@@ -77,7 +77,7 @@ class KeyedTable:
         # If the table is replaced meanwhile, the changes land in a version that no longer counts.
         while not self.has(portion):
             version = PortionFolder(self.spark, self.versions.current() or self._publish(None, [], self.state()))
-            version.write_once(portion, self._writer(changes.select(*self.columns.names)).parquet)
+            version.write_once(portion, self._change_writer(changes.select(*self.columns.names)).parquet)
         if len(self.state().changes) >= self.fold_after:
             self.fold()
         return True
@@ -122,6 +122,9 @@ class KeyedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
+    def _change_writer(self, changes: DataFrame) -> DataFrameWriter:
+        return self._writer(changes)
+
     def _scan(self, root: SharedPath, parts: list[SharedPath], columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).option("basePath", str(root)).parquet(*map(str, parts))
 
@@ -140,11 +143,14 @@ class KeyedTable:
         def merge(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*self.keys).agg(*self.merges).select(*self.columns.names)
 
+        everything = scan(parts)
         if len(parts) == 1:
-            return scan(parts)
+            return everything
+        if fits_broadcast(everything):
+            return merge(everything)
         oldest, newer = scan(parts[:1]), scan(parts[1:])
         if fits_broadcast(oldest) or not fits_broadcast(newer):
-            return merge(scan(parts))
+            return merge(everything)
         # Few keys have changed, so the bulk of the table is read past them without a shuffle.
         changed = [oldest[key].eqNullSafe(newer[key]) for key in self.keys]
         touched = merge(oldest.join(newer, changed, "left_semi").union(newer))

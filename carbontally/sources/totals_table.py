@@ -17,6 +17,8 @@ _FEWEST_BUCKETS = 8
 _MOST_BUCKETS = 1024
 _BUCKET = "organization_bucket"
 _MOST_LISTED_KEYS = 10_000
+_MIXED_BUCKET = -1
+_SMALL_CHANGE_BYTES = 16 * 2**20
 
 
 class TotalsTable(KeyedTable):
@@ -26,6 +28,9 @@ class TotalsTable(KeyedTable):
     folders instead and sorted within them, so a read of one opens one folder and skips most of its row
     groups. A table keeps the number of buckets that it was created with; by default that follows from the
     size of the totals that it starts from.
+
+    A small change would leave a file of a few rows in every bucket. It is written as one sorted file to a mixed
+    bucket instead, which every read includes, and its rows reach their own buckets when the changes are folded.
     """
 
     def __init__(
@@ -77,13 +82,20 @@ class TotalsTable(KeyedTable):
             .write.partitionBy(_BUCKET)
         )
 
+    def _change_writer(self, changes: DataFrame) -> DataFrameWriter:
+        if estimated_bytes(changes) > _SMALL_CHANGE_BYTES:
+            return self._writer(changes)
+        mixed = changes.withColumn(_BUCKET, F.lit(_MIXED_BUCKET)).coalesce(1)
+        return mixed.sortWithinPartitions(_BUCKET, *TOTALS_KEY).write.partitionBy(_BUCKET)
+
     def _scan(self, root: SharedPath, parts: list[SharedPath], columns: StructType) -> DataFrame:
         return super()._scan(root, parts, schema(columns, **{_BUCKET: INT}))
 
     def read_organization(self, organization_id: int) -> DataFrame:
-        """One organization's totals, read from its bucket alone."""
+        """One organization's totals, read from its bucket and the latest small changes alone."""
         wanted = F.lit(organization_id)
-        return self.read((F.col(_BUCKET) == self._bucket(wanted)) & (F.col("organization_id") == wanted))
+        in_bucket = F.col(_BUCKET).isin(self._bucket(wanted), _MIXED_BUCKET)
+        return self.read(in_bucket & (F.col("organization_id") == wanted))
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The totals of the organizations and months that ``keys`` names, to be joined to it.
@@ -98,4 +110,4 @@ class TotalsTable(KeyedTable):
             return self.read(F.lit(False))
         organizations, months, buckets = (sorted(set(values)) for values in zip(*listed))
         named = F.expr(f"organization_id IN ({', '.join(map(str, organizations))})")
-        return self.read(F.col(_BUCKET).isin(buckets) & F.col("month_key").isin(months) & named)
+        return self.read(F.col(_BUCKET).isin(*buckets, _MIXED_BUCKET) & F.col("month_key").isin(months) & named)

@@ -26,6 +26,11 @@ def run_until_idle(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def unshuffled(batch: DataFrame) -> DataFrame:
+    """Tell Spark if a batch is in one partition already, so that it groups the rows there without a shuffle."""
+    return batch.coalesce(1) if batch.rdd.getNumPartitions() == 1 else batch
+
+
 def start_batches(
     stream: DataFrame,
     name: str,

@@ -17,10 +17,10 @@ from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.readers import stream_rows
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import TotalsTable
-from carbontally.streaming.batches import run_until_idle, start_batches
+from carbontally.streaming.batches import run_until_idle, start_batches, unshuffled
 from tests.awkward import NOON
 from tests.compare import assert_matches_sql
-from tests.support import Stop, arrow_table, frame, tuples
+from tests.support import Stop, arrow_table, frame, plan_of, tuples
 
 NUMBERS = schema(number=LONG)
 
@@ -97,3 +97,30 @@ def test_a_flush_reads_back_only_the_totals_that_it_changed(spark, small_dir, tm
     assert "EqualTo(organization_id,1)" in scan.metadata().apply("PushedFilters")
     assert tuples(rows, *TOTALS_KEY) == [(1, "2024-01")]
     assert tuples(table.read_around(frame(spark, [], STORED_TOTALS))) == []
+
+
+def test_a_small_change_is_one_file_which_all_reads_see_until_it_is_folded_into_the_buckets(spark, tmp_path):
+    table = TotalsTable(spark, tmp_path, buckets=16, fold_after=3)
+    change = frame(spark, [(number, "2024-01", 1.0) for number in range(-100, 100)], STORED_TOTALS).repartition(3)
+    table.start_from(change)
+    for number, mixed in enumerate([1, 2, 0]):
+        table.add(change, Portion("a", number))
+        files = table.read().inputFiles()
+        assert sum("bucket=-1" in file for file in files) == mixed and len(files) <= 16 + (mixed or 16)
+        expected = [(-7, "2024-01", number + 2.0)]
+        assert tuples(table.read_organization(-7)) == expected
+        assert tuples(table.read_around(frame(spark, expected, STORED_TOTALS))) == expected
+
+
+def test_a_large_change_goes_straight_to_the_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("carbontally.sources.totals_table._SMALL_CHANGE_BYTES", 1000)
+    table, rows = TotalsTable(spark, tmp_path), [(number, "2024-01", 1.0) for number in range(200)]
+    table.add(frame(spark, rows, STORED_TOTALS), Portion("a", 0))
+    table.add(frame(spark, rows[:5], STORED_TOTALS), Portion("a", 1))
+    assert len(table.read().inputFiles()) == table.buckets + 1
+    assert tuples(table.read_organization(3)) == [(3, "2024-01", 2.0)]
+
+
+def test_a_batch_in_one_partition_is_grouped_there_and_a_larger_one_stays_parallel(spark):
+    assert "Exchange" not in plan_of(unshuffled(spark.range(0, 9, 1, 1)).groupBy(F.col("id") % 2).count())
+    assert unshuffled(spark.range(0, 9, 1, 3)).rdd.getNumPartitions() == 3

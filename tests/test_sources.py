@@ -129,14 +129,14 @@ def test_a_replacement_that_missed_a_change_is_refused(spark, tmp_path):
 def test_a_change_that_is_overtaken_by_a_replacement_is_added_to_it(spark, tmp_path):
     table, consumer = TotalsTable(spark, str(tmp_path)), TotalsTable(spark, str(tmp_path))
     table.start_from(frame(spark, [(1, "2024-01", 1.0)], STORED_TOTALS))
-    writer, replacements = consumer._writer, [frame(spark, [(1, "2024-01", 2.0)], STORED_TOTALS)]
+    writer, replacements = consumer._change_writer, [frame(spark, [(1, "2024-01", 2.0)], STORED_TOTALS)]
 
     def overtaken(rows):
         if replacements:
             table.replace(replacements.pop())
         return writer(rows)
 
-    with mock.patch.object(consumer, "_writer", overtaken):
+    with mock.patch.object(consumer, "_change_writer", overtaken):
         consumer.add(frame(spark, [(1, "2024-01", 10.0)], STORED_TOTALS), Portion("a"))
     assert tuples(table.read()) == [(1, "2024-01", 12.0)]
 
