@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -48,3 +52,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds, which is how far a hot key is worth spreading."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[..., object], *arguments: object) -> Iterator[None]:
+    """Run the Spark jobs of ``step`` beside those of the block, so that each uses the cores that the other leaves idle.
+
+    The step has ended when the block is left, even if one of them fails. The block's error is raised first, and
+    otherwise the step's. Its jobs belong to the caller's job group, so stopping a stream cancels them too.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        outcome = thread.submit(copy_context().run, inheritable_thread_target(spark)(step), *arguments)
+        yield
+    outcome.result()
