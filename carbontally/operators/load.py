@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from carbontally.functions.clock import epoch_micros, iso_millis
 from carbontally.functions.numbers import floor_div, per_second, seeded_draw
 from carbontally.operators.joins import lookup
-from carbontally.operators.ordered import row_number, running, running_max, running_sum
+from carbontally.operators.ordered import row_number, running, running_max, running_sum, with_page_no
 from carbontally.operators.wire import with_payload
 from carbontally.session import shuffle_width
+from carbontally.sources.scratch import stored
 
 # What a load run does unless its request says otherwise.
 DEFAULT_MESSAGES = 100_000
@@ -84,8 +85,12 @@ def _throughput() -> Column:
     return per_second(F.col("successful"), epoch_micros("end_time") - epoch_micros("started_at"))
 
 
-def delivery_summary(runs: DataFrame, send_log: DataFrame) -> DataFrame:
-    """Per run: successes, failures, start, end, successes per second and the distinct error texts."""
+def delivery_summary(runs: DataFrame, send_log: DataFrame, page_size: int | None = None) -> DataFrame:
+    """Per run: successes, failures, start, end, successes per second and the distinct error texts.
+
+    Texts that carry ids or times can be too many for one row. With ``page_size``, a run's list is continued in order
+    over rows with a rising ``page_no``, each of which repeats the run's figures. A run without errors has one page.
+    """
     counts = (
         _batch_counts(send_log)
         .groupBy("run_id")
@@ -95,16 +100,16 @@ def delivery_summary(runs: DataFrame, send_log: DataFrame) -> DataFrame:
             F.max("end_time").alias("end_time"),
         )
     )
-    errors = (
-        send_log.where(~F.col("ok") & F.col("error_text").isNotNull())
-        .select("run_id", "error_text")
-        .distinct()
-        .groupBy("run_id")
-        .agg(F.sort_array(F.collect_list("error_text")).alias("errors"))
-    )
-    joined = runs.join(counts, "run_id", "left").join(errors, "run_id", "left").fillna(0, ["successful", "failed"])
-    return joined.select(
-        "run_id",
+    figures = runs.join(counts, "run_id", "left").fillna(0, ["successful", "failed"])
+    texts = send_log.where(~F.col("ok") & F.col("error_text").isNotNull()).select("run_id", "error_text").distinct()
+    keys = ["run_id"]
+    if page_size is not None:
+        keys, texts = [*keys, "page_no"], stored(with_page_no(stored(texts), keys, ["error_text"], page_size))
+        pages = texts.select(*keys).union(runs.select("run_id", F.lit(0))).distinct()
+        figures = lookup(pages, figures, ["run_id"], "inner", keys)
+    errors = texts.groupBy(*keys).agg(F.sort_array(F.collect_list("error_text")).alias("errors"))
+    return figures.join(errors, keys, "left").select(
+        *keys,
         _requested_messages().alias("total"),
         "successful",
         "failed",

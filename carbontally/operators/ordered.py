@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from carbontally.functions.numbers import as_column
+from carbontally.functions.numbers import as_column, floor_div
 from carbontally.session import shuffle_width
 from carbontally.sources.scratch import checkpointed
 
@@ -203,6 +203,14 @@ def _with_chunk(rows: DataFrame, sort_key: Column, is_cut: Column, search: list[
     return rows.withColumn("_chunk", F.explode(F.array("_chunk"))).drop("_key")
 
 
+def with_page_no(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], page_size: int) -> DataFrame:
+    """Add ``page_no``, from 0, which cuts each group in ``order`` into pages of which all but the last are full."""
+    if page_size < 1:
+        raise ValueError("a page must be allowed at least one row")
+    numbered = running(rows, keys, order, page_no=row_number())
+    return numbered.withColumn("page_no", floor_div(F.col("page_no") - 1, page_size))
+
+
 def sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """All rows in ``order``, numbered from 1, for the price of the sort's one shuffle.
 

@@ -14,6 +14,8 @@ from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import COUNTED_TOTALS, TotalsTable
 from carbontally.streaming.totals import keep_totals
 
+ERRORS_PER_PAGE = 100
+
 
 def publish_load_events(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0) -> DataFrame:
     """Publish the random readings that the load runs ask for, past validation and the raw table."""
@@ -37,6 +39,11 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.delivery_summary(*read_tables(spark, data_dir, "load_runs", "send_log"))
 
 
+def delivery_summary_pages(spark: SparkSession, data_dir: str, page_size: int = ERRORS_PER_PAGE) -> DataFrame:
+    """Each run's summary with its error messages continued over pages, so that a run may have any number."""
+    return load.delivery_summary(*read_tables(spark, data_dir, "load_runs", "send_log"), page_size)
+
+
 def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's counts and throughput so far, after every 1,000 sends."""
     return load.delivery_progress(*read_tables(spark, data_dir, "load_runs", "send_log"))

@@ -15,6 +15,12 @@ FROM (
 )
 """
 
+DELIVERY_SUMMARY_PAGES = f"""
+SELECT run_id, page_no, total, successful, failed, start_time, end_time, throughput,
+    errors[100 * page_no + 1 : 100 * page_no + 100] AS errors, complete
+FROM (SELECT *, unnest(range(greatest((len(errors) + 99) // 100, 1))) AS page_no FROM ({DELIVERY_SUMMARY}))
+"""
+
 DELIVERY_PROGRESS = f"""
 WITH batches AS (
     SELECT run_id, (seq - (seq % 1000 + 1000) % 1000) // 1000 AS batch_no,

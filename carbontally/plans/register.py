@@ -9,6 +9,8 @@ from carbontally.operators import names, register
 from carbontally.sources.dataset import read_table, read_tables
 from carbontally.sources.scratch import output_folder
 
+READINGS_PER_PAGE = 100
+
 
 def seed_organizations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Insert the roster's organizations that the register lacks, leaving the others untouched."""
@@ -61,6 +63,13 @@ def organization_documents(
     return jobs.export_documents(*tables, output_folder(spark, out, "documents"), page_size)
 
 
+def organization_document_pages(
+    spark: SparkSession, data_dir: str, out: str | None = None, page_size: int = READINGS_PER_PAGE
+) -> DataFrame:
+    """Export the daily documents in pages of bounded size, so that a day may hold any share of the readings."""
+    return organization_documents(spark, data_dir, out, page_size)
+
+
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many organizations of each sign-up month go on reporting in later months."""
     return register.cohort_activity(*read_tables(spark, data_dir, "organizations", "emissions"))

@@ -73,6 +73,12 @@ SELECT organization_id, recorded_at::DATE AS reading_day, organization_name,
 FROM organizations JOIN {READINGS} USING (organization_id) GROUP BY ALL
 """
 
+ORGANIZATION_DOCUMENT_PAGES = f"""
+SELECT organization_id, reading_day, page_no, organization_name,
+    readings[100 * page_no + 1 : 100 * page_no + 100] AS readings
+FROM (SELECT *, unnest(range((len(readings) + 99) // 100)) AS page_no FROM ({ORGANIZATION_DOCUMENTS}))
+"""
+
 COHORT_ACTIVITY = """
 WITH members AS (
     SELECT organization_id, created_at, strftime(created_at, '%Y-%m') AS cohort_month,
