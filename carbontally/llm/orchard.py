@@ -1,65 +1,106 @@
-"""The nearest entry of a codebook by Orchard's search (1991), in exact integers.
+"""The nearest entry of a codebook by Orchard's search (1991), in exact whole numbers.
 
 Every entry lists the others by their distance from it. A point walks the list of its best entry so far, jumps to the
 start of a better entry's list as soon as it meets one, and skips the entries that it has visited. By the triangle
 inequality no entry that is more than twice the point's distance away from the best can be as near, so the walk ends
-at the first of those.
+at the first of those. The nearer the first guess, the shorter the walk; no guess can change where it ends.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_POINTS_AT_ONCE = 2048
+_POINTS_AT_ONCE = 512
 # The entries of a list that each step takes together, which spreads the cost of a NumPy call.
-_STRIDE = 8
+_STRIDE = 32
 
 
 def _squared_lengths(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)
 
 
+def _fastest_exact_type(points: np.ndarray, entries: np.ndarray) -> np.dtype:
+    """Floats are faster than integers, and as exact while no squared distance outgrows their mantissa."""
+    furthest = 4 * max(int(_squared_lengths(rows).max(initial=0)) for rows in (points, entries))
+    exact = (kind for kind in (np.float32, np.float64) if furthest <= 2 ** (np.finfo(kind).nmant + 1))
+    return np.dtype(next(exact, np.result_type(points, entries)))
+
+
+class _FirstGuess:
+    """Halves the entries again and again by their widest component, which leads a point to one without any distance."""
+
+    def __init__(self, entries: np.ndarray):
+        self._depth = len(entries).bit_length() - 1 if entries.size else 0
+        cells, components, cuts = [np.arange(len(entries))], [], []
+        for node in range(2**self._depth - 1):
+            component = np.ptp(entries[cells[node]], axis=0).argmax()
+            low, high = np.array_split(cells[node][np.argsort(entries[cells[node], component], kind="stable")], 2)
+            cells += [low, high]
+            components.append(component)
+            cuts.append(entries[high[0], component])
+        self._components, self._cuts = np.array(components, np.int64), np.array(cuts, entries.dtype)
+        self._entries = np.array([cell[0] for cell in cells])
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        rows, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+        for _ in range(self._depth):
+            node = 2 * node + 1 + (points[rows, self._components[node]] >= self._cuts[node])
+        return self._entries[node]
+
+
 class Orchard:
     """A codebook of at least one entry, with its neighbour lists. Distances are squared, so twice is a factor of 4."""
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
         self.compared = 0
-        """The distances from a point to an entry that searches have computed so far."""
+        """The distances from a point to an entry that searches have computed so far, beyond their first guesses."""
+        self._guess = _FirstGuess(entries)
         between = np.stack([_squared_lengths(entries - entry) for entry in entries])
-        self._neighbours = np.argsort(between, axis=1, kind="stable")
-        self._gaps = np.take_along_axis(between, self._neighbours, axis=1)
+        # A list is filled up to whole strides with its own entry, which whoever walks it has visited.
+        filling = np.repeat(np.arange(len(entries))[:, None], -len(entries) % _STRIDE, axis=1)
+        neighbours = np.hstack([np.argsort(between, axis=1, kind="stable"), filling])
+        self._strides = neighbours.shape[1] // _STRIDE
+        self._neighbours = neighbours.reshape(-1, _STRIDE)
+        self._gaps = np.take_along_axis(between, neighbours, axis=1).reshape(-1, _STRIDE)
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest entry, of equally near ones the first, and the squared distance to it."""
-        found = map(self._walk, np.array_split(points, len(points) // _POINTS_AT_ONCE + 1))
-        return tuple(np.concatenate(parts) for parts in zip(*found))
-
-    def _walk(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size = len(self.entries)
-        best, distance = np.zeros(len(points), np.int64), _squared_lengths(points - self.entries[0])
-        visited = np.zeros((len(points), size), bool)
-        visited[:, 0] = True
-        walking, place = np.arange(len(points)), np.zeros(len(points), np.int64)
+        kind = _fastest_exact_type(points, self.entries)
+        entries, gaps = self.entries.astype(kind), self._gaps.astype(kind)
+        shares = np.array_split(points.astype(kind), len(points) // _POINTS_AT_ONCE + 1)
+        best, distance = map(np.concatenate, zip(*[self._walk(share, entries, gaps) for share in shares]))
+        return best, distance.astype(np.int64) if kind.kind == "f" else distance
+
+    def _walk(self, points: np.ndarray, entries: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        index_bits = (len(entries) - 1).bit_length()
+        walking, stride = np.arange(len(points)), np.zeros(len(points), np.int64)
+        best = self._guess.of(points)
+        distance = _squared_lengths(points - entries[best])
+        # A visit is one number: the point in its high bits, the entry in its low ones.
+        visited = np.zeros(len(points) << index_bits, bool)
+        visited[walking << index_bits | best] = True
         while len(walking):
-            places = place[walking, None] + np.arange(_STRIDE)
-            listed = best[walking, None] * size + np.minimum(places, size - 1)
+            listed = best[walking] * self._strides + stride[walking]
             # An entry at exactly twice the distance may tie with the best, and have a lower index.
-            in_reach = (places < size) & (self._gaps.take(listed) <= 4 * distance[walking, None])
-            candidates = self._neighbours.take(listed)
-            unseen = in_reach & ~visited.take(walking[:, None] * size + candidates)
-            owners, candidates = np.repeat(walking, unseen.sum(axis=1)), candidates[unseen]
-            visited[owners, candidates] = True
-            self.compared += len(owners)
-            tried = _squared_lengths(points.take(owners, axis=0) - self.entries.take(candidates, axis=0))
-
-            wins_tie = (tried == distance[owners]) & (candidates < best[owners])
-            better = np.flatnonzero((tried < distance[owners]) | wins_tie)
-            for key in (candidates, tried):
-                better = better[np.argsort(key[better], kind="stable")]
-            jumping, firsts = np.unique(owners[better], return_index=True)
-            best[jumping], distance[jumping] = candidates[better[firsts]], tried[better[firsts]]
-            place[walking] += _STRIDE
-            place[jumping] = 0
-            walking = walking[in_reach[:, -1] | (place[walking] == 0)]
+            in_reach = gaps.take(listed, axis=0) <= 4 * distance[walking, None]
+            visits = self._neighbours.take(listed, axis=0)
+            visits |= walking[:, None] << index_bits
+            visits = visits[in_reach & ~visited.take(visits)]
+            visited[visits] = True
+            self.compared += len(visits)
+            owners, candidates = visits >> index_bits, visits & (1 << index_bits) - 1
+            differences = points.take(owners, axis=0)
+            differences -= entries.take(candidates, axis=0)
+            tried = _squared_lengths(differences)
+
+            better = np.flatnonzero(tried <= distance.take(owners))
+            better = better[(tried[better] < distance[owners[better]]) | (candidates[better] < best[owners[better]])]
+            owners, candidates, tried = owners[better], candidates[better], tried[better]
+            np.minimum.at(distance, owners, tried)
+            best[owners] = len(entries)
+            np.minimum.at(best, owners, np.where(tried == distance[owners], candidates, len(entries)))
+            stride[walking] = np.where(in_reach[:, -1], stride[walking] + 1, self._strides)
+            stride[owners] = 0
+            walking = walking[stride[walking] < self._strides]
         return best, distance

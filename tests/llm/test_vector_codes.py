@@ -57,6 +57,20 @@ def test_the_walk_finds_the_nearest_entry_with_ties_to_the_lower_index(size, wid
     assert np.array_equal(Orchard(entries).nearest(points), full_search(points, entries))
 
 
+@pytest.mark.parametrize("bits", [9, 10, 11, 12, 24, 25, 26, 27])
+def test_distances_that_differ_by_one_are_told_apart_on_both_sides_of_each_floats_precision(bits):
+    dice = np.random.default_rng(bits)
+    entries = np.column_stack([np.full(40, 2**bits - 9), dice.integers(-4, 5, (40, 2))])
+    points = np.column_stack([np.full(500, 9 - 2**bits), dice.integers(-4, 5, (500, 2))])
+    assert np.array_equal(Orchard(entries).nearest(points), full_search(points, entries))
+
+
+def test_a_point_on_an_entry_is_guessed_at_once():
+    entries = np.random.default_rng(0).permutation(256 * 16).reshape(256, 16)
+    search = Orchard(entries)
+    assert search.nearest(entries)[0].tolist() == list(range(256)) and search.compared == 0
+
+
 def test_the_walk_visits_no_entry_twice_and_few_at_all_in_few_dimensions():
     dice = np.random.default_rng(1)
     for width, most in [(2, 80), (64, 255)]:
