@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from carbontally.functions.numbers import floor_div
@@ -26,7 +26,7 @@ from carbontally.llm.runtime import prepare_workers, text_bytes, texts_from
 from carbontally.llm.sparse_table import SparseTable
 from carbontally.llm.words import bounds_of, sums_between
 from carbontally.operators.joins import lookup
-from carbontally.operators.ordered import row_number, running, running_xor, sorted_and_numbered
+from carbontally.operators.ordered import row_number, running, running_sum, running_xor, sorted_and_numbered
 from carbontally.session import shuffle_width
 from carbontally.sources.scratch import stored, stored_and_measured, working_steps
 
@@ -141,9 +141,9 @@ def _later_legs(legs: DataFrame, leg_turns: int, block_legs: int) -> DataFrame:
     shares = _blocks(legs.where(F.col("leg") > 0), block_legs).applyInArrow(
         lambda rows: _Block(rows, leg_turns).shares(), "conv_id bigint, leg bigint, leaves bigint, saved bigint"
     )
-    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("leg"))
-    sums = [F.sum(name).over(from_the_end).alias(f"later_{name}") for name in ("leaves", "saved")]
-    return shares.select("conv_id", "leg", *sums).withColumn("leg", F.col("leg") - 1)
+    sums = {f"later_{name}": running_sum(name) for name in ("leaves", "saved")}
+    from_the_end = running(stored(shares), ["conv_id"], [F.bitwise_not("leg")], **sums)
+    return from_the_end.select("conv_id", (F.col("leg") - 1).alias("leg"), *sums)
 
 
 def _nodes(pieces: DataFrame) -> DataFrame:
