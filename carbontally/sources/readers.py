@@ -58,6 +58,7 @@ def stream_rows(
     if rows_per_batch < 1:
         raise ValueError("a batch must be allowed at least one row")
     spark.dataSource.register(RowRanges)
-    options = {"rows": rows_per_batch, "log": SharedPath(spark, log).make_folder().resolved()}
+    scratch = SharedPath(spark, log).new_temporary_child("_copies")
+    options = {"rows": rows_per_batch, "log": scratch.parent.resolved(), "scratch": scratch.resolved()}
     reader = spark.readStream.format(RowRanges.name()).schema(schema).options(**options)
     return reader.load(SharedPath(spark, path).resolved())

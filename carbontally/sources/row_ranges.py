@@ -4,6 +4,9 @@ Spark's own file source takes whole files. This one notes the files in a log, in
 which gives every row a number for good. An offset is such a number, and a batch is a range of them that tasks read
 from just the row groups it touches.
 
+A row group can only be decoded from its start, so small batches would decode a large one thousands of times. The first
+task that would have to skip far copies it into small row groups instead, and later ones read theirs from that copy.
+
 The module is sent to Spark's Python workers by value, so it imports nothing of this library. The workers open the
 files through Arrow, which knows local paths, HDFS, S3, GCS and Azure.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import json
 import sys
+import uuid
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,6 +30,8 @@ from pyspark.sql.types import StructType
 
 _ROWS_PER_TASK = 500_000
 _ROWS_PER_READ = 4096
+_BYTES_PER_READ = 2**20
+_MOST_SKIPPED_BATCHES = 16
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -71,35 +77,74 @@ class _FileLog:
             self.files.append(path)
             self.bounds.append(self.bounds[-1] + rows)
 
-    def slices(self, start: int, end: int) -> Iterator[tuple[str, int, int]]:
-        """Each file that has rows of this range, with the range of its own rows."""
+    def slices(self, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+        """The number of each file that has rows of this range, with the range of its own rows."""
         if end > self.bounds[-1]:
             raise RuntimeError(f"{self._folder} lacks files that the stream has read; keep it with the checkpoint")
         for number in range(bisect_right(self.bounds, start) - 1, bisect_right(self.bounds, end - 1)):
             first, following = self.bounds[number : number + 2]
-            yield self.files[number], max(start - first, 0), min(end, following) - first
+            yield number, max(start - first, 0), min(end, following) - first
 
 
-def _rows_between(file: pq.ParquetFile, columns: list[str], start: int, end: int) -> Iterator[pa.RecordBatch]:
-    place = 0
+def _groups_between(file: pq.ParquetFile, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """Each row group that has rows of this range, with the range of its own rows."""
     for group in range(file.num_row_groups):
+        if end <= 0:
+            return
         size = file.metadata.row_group(group).num_rows
-        if place + size <= start:
-            place += size
-            continue
-        for batch in file.iter_batches(_ROWS_PER_READ, [group], columns, use_threads=False):
-            if place + len(batch) > start:
-                yield batch[max(start - place, 0) : end - place]
-            place += len(batch)
-            if place >= end:
-                return
+        if start < size:
+            yield group, max(start, 0), min(end, size)
+        start, end = start - size, end - size
+
+
+def _decoded(file: pq.ParquetFile, columns: list[str], group: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
+    for batch in file.iter_batches(_ROWS_PER_READ, [group], columns, use_threads=False):
+        if start < len(batch):
+            yield batch[max(start, 0) : end].select(columns)
+        start, end = start - len(batch), end - len(batch)
+        if end <= 0:
+            return
+
+
+def _finely_cut(file: pq.ParquetFile, columns: list[str], group: int, folder: str) -> pq.ParquetFile:
+    """A row group's copy in small row groups, written unless it is there. Any attempt of any task writes the same."""
+    system, folder = _open(folder)
+    path, draft = f"{folder}/{group}.parquet", f"{folder}/_{uuid.uuid4().hex}"
+    if not system.get_file_info(path).is_file:
+        system.create_dir(folder)
+        fields = pa.schema(map(file.schema_arrow.field, columns))
+        with pq.ParquetWriter(draft, fields, system, write_statistics=False) as writer:
+            for batch in _decoded(file, columns, group, 0, file.metadata.row_group(group).num_rows):
+                writer.write_batch(batch)
+        system.move(draft, path)
+    return pq.ParquetFile(path, filesystem=system)
+
+
+@dataclass(frozen=True)
+class _Slice:
+    """The rows of a file from ``start`` up to ``end``, and the folder for the copies of its row groups."""
+
+    path: str
+    start: int
+    end: int
+    copies: str
+
+    def rows(self, system: fs.FileSystem, columns: list[str], most_skipped: int) -> Iterator[pa.RecordBatch]:
+        with pq.ParquetFile(self.path, filesystem=system, buffer_size=_BYTES_PER_READ) as file:
+            for group, start, end in _groups_between(file, self.start, self.end):
+                if start <= most_skipped:
+                    yield from _decoded(file, columns, group, start, end)
+                    continue
+                with _finely_cut(file, columns, group, self.copies) as copy:
+                    for part in _groups_between(copy, start, end):
+                        yield from _decoded(copy, columns, *part)
 
 
 @dataclass
 class _Share(InputPartition):
     """What one task reads."""
 
-    slices: list[tuple[str, int, int]]
+    slices: list[_Slice]
 
 
 class _RowRangeReader(DataSourceStreamReader):
@@ -108,6 +153,8 @@ class _RowRangeReader(DataSourceStreamReader):
         self._columns = to_arrow_schema(columns)
         self._opened_log: _FileLog | None = None
         self._planned = 0
+        self._scratch = options["scratch"]
+        self._copies: dict[int, str] = {}
 
     @property
     def _log(self) -> _FileLog:
@@ -137,18 +184,30 @@ class _RowRangeReader(DataSourceStreamReader):
         """Spark also calls this first thing after a restart, which is how the reader learns where it was."""
         first, self._planned = start["row"], end["row"]
         starts = range(first, max(self._planned, first + 1), _ROWS_PER_TASK)
-        return [_Share(list(self._log.slices(row, min(row + _ROWS_PER_TASK, self._planned)))) for row in starts]
+        shares = (self._log.slices(row, min(row + _ROWS_PER_TASK, self._planned)) for row in starts)
+        return [_Share([self._slice(*rows) for rows in share]) for share in shares]
+
+    def _slice(self, number: int, start: int, end: int) -> _Slice:
+        copies = self._copies.setdefault(number, f"{self._scratch}/{uuid.uuid4().hex}")
+        return _Slice(self._log.files[number], start, end, copies)
 
     def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
         system, _ = _open(self._path)
-        for path, start, end in partition.slices:
-            with pq.ParquetFile(path, filesystem=system) as file:
-                for batch in _rows_between(file, self._columns.names, start, end):
-                    yield batch.select(self._columns.names).cast(self._columns)
+        most_skipped = _MOST_SKIPPED_BATCHES * max(self._batch_rows, _ROWS_PER_READ)
+        for rows in partition.slices:
+            for batch in rows.rows(system, self._columns.names, most_skipped):
+                yield batch.cast(self._columns)
+
+    def commit(self, end: dict) -> None:
+        """Remove the copies that this run made of the files which it has finished."""
+        for number in [number for number in self._copies if self._log.bounds[number + 1] <= end["row"]]:
+            system, folder = _open(self._copies.pop(number))
+            if system.get_file_info(folder).type == fs.FileType.Directory:
+                system.delete_dir(folder)
 
 
 class RowRanges(DataSource):
-    """Options: the ``path`` of a file or folder, the folder of the ``log``, and the most ``rows`` in a batch."""
+    """Options: the ``path`` to follow, the most ``rows`` in a batch, and folders for the ``log`` and as ``scratch``."""
 
     @classmethod
     def name(cls) -> str:

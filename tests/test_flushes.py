@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from carbontally.cli import main
 from carbontally.plans import streams, streams_sql
 from carbontally.schemas import LONG, STORED_TOTALS, TOPIC_MESSAGES, TOTALS_KEY, schema
-from carbontally.sources.portions import Portion
+from carbontally.sources.portions import AppendTable, Portion
 from carbontally.sources.quarantine import Quarantine
 from carbontally.sources.readers import stream_rows
+from carbontally.sources.row_ranges import RowRanges
 from carbontally.sources.topics import FolderTopic
 from carbontally.sources.totals_table import TotalsTable
 from carbontally.streaming.batches import run_until_idle, start_batches, unshuffled
+from carbontally.streaming.totals import FEED, FLUSHED_TOTALS, feed_flushes
 from tests.awkward import NOON
 from tests.compare import assert_matches_sql
 from tests.support import Stop, arrow_table, frame, plan_of, tuples
@@ -79,6 +82,74 @@ def test_batches_span_files_and_row_groups_and_resume_in_the_middle_of_one(spark
     ]
 
 
+def test_small_batches_decode_a_large_row_group_a_few_times_and_leave_no_copy(tmp_path, monkeypatch):
+    rows, decoded, iter_batches = 1_000_000, [], pq.ParquetFile.iter_batches
+    table = pa.table({"unwanted": pa.nulls(rows, pa.string()), "number": pa.array(range(rows), pa.int32())})
+    pq.write_table(table, tmp_path / "a.parquet", row_group_size=900_500)
+
+    def counted(*arguments, **options):
+        for batch in iter_batches(*arguments, **options):
+            decoded.append(len(batch))
+            yield batch
+
+    monkeypatch.setattr(pq.ParquetFile, "iter_batches", counted)
+    folders = {name: f"file:{tmp_path}/{name}" for name in ("log", "scratch")}
+    reader = RowRanges({"path": f"file:{tmp_path}/a.parquet", "rows": "1000", **folders}).streamReader(NUMBERS)
+    start, numbers, most_copies = reader.initialOffset(), [], 0
+    while (end := reader.latestOffset()) != start:
+        (share,) = reader.partitions(start, end)
+        numbers += pa.Table.from_batches(reader.read(share))["number"].to_pylist()
+        most_copies = max(most_copies, len(list(tmp_path.glob("scratch/*/*"))))
+        reader.commit(start := end)
+    assert numbers == list(range(rows)) and sum(decoded) < 12 * rows
+    assert most_copies == 2 and not list(tmp_path.glob("scratch/*"))
+
+
+def test_a_stream_resumes_deep_inside_a_large_row_group(spark, tmp_path):
+    messages, seen, stops = [(0, number, NOON, f"é{number}") for number in range(70_005)], [], [0]
+    pq.write_table(arrow_table(messages, TOPIC_MESSAGES), tmp_path / "a.parquet")
+
+    def write(batch, portion):
+        if portion.number in stops:
+            raise Stop(stops.pop())
+        if portion.number:
+            seen.append(tuples(batch))
+
+    def run(rows_per_batch):
+        stream = stream_rows(spark, tmp_path / "a.parquet", TOPIC_MESSAGES, rows_per_batch, tmp_path / "files")
+        run_until_idle(start_batches(stream, "messages", tmp_path, write, [], "10 milliseconds"))
+
+    with pytest.raises(StreamingQueryException):
+        run(70_000)
+    run(3)
+    assert seen == [messages[-5:-2], messages[-2:]]
+    assert len(list(tmp_path.glob("files/_copies-*/*/0.parquet"))) == 1
+
+
+@pytest.mark.parametrize("failing", ["quarantine", "feed"])
+def test_a_flush_that_stops_after_its_totals_is_completed_once(spark, tmp_path, monkeypatch, failing):
+    payloads = ['{"organizationId":1,"value":2}', "not a reading", '{"organizationId":1,"value":3}']
+    messages = [(0, offset, NOON, payload) for offset, payload in enumerate(payloads)]
+    pq.write_table(arrow_table(messages, TOPIC_MESSAGES), tmp_path / "a.parquet")
+    totals = TotalsTable(spark, tmp_path / "totals", FLUSHED_TOTALS)
+    logs = {"feed": AppendTable(spark, tmp_path / "feed", FEED), "quarantine": Quarantine(spark, tmp_path / "bad")}
+
+    def stop(*_):
+        raise Stop(failing)
+
+    def run():
+        stream = stream_rows(spark, tmp_path / "a.parquet", TOPIC_MESSAGES, 2, tmp_path / "files")
+        run_until_idle(feed_flushes(stream, totals=totals, state=tmp_path, **logs))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(logs[failing], "append", stop)
+        run()
+    assert tuples(totals.read(), "total_emissions") == [(2.0,)]
+    run()
+    assert tuples(logs["feed"].read(), "flush_no", "added", "total_emissions") == [(0, 2.0, 2.0), (1, 3.0, 5.0)]
+    assert tuples(logs["quarantine"].read(), "message_offset") == [(1,)]
+
+
 def test_the_consumer_flushes_a_topic_folder_by_count(spark, tmp_path):
     topic = FolderTopic(spark, tmp_path / "topic")
     for number, count in enumerate([5, 1]):
