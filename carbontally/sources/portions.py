@@ -78,6 +78,17 @@ class PortionRange:
     def portions(self) -> list[Portion]:
         return [Portion(self.writer, number) for number in range(self.first, self.last + 1)]
 
+    def tenths(self) -> list[Portion] | list[PortionRange]:
+        """The ranges, or the portions, that are directly inside this one."""
+        width = (self.last - self.first + 1) // 10
+        if width == 1:
+            return self.portions()
+        return [PortionRange(self.writer, first, first + width - 1) for first in range(self.first, self.last, width)]
+
+
+def _as_range(holder: Portion | PortionRange) -> PortionRange:
+    return PortionRange(holder.writer, holder.number, holder.number) if isinstance(holder, Portion) else holder
+
 
 class Output(Protocol):
     """Something that jobs write portions to."""
@@ -132,7 +143,8 @@ class AppendTable(PortionFolder):
     A stream would leave a reader thousands of tiny folders. So each complete run of ten, a hundred or more small
     portions is also merged into one folder under ``_ranges``, which this class reads in their place. The folder's
     name tells which portions it holds, so a replay is still skipped. Other readers do not see it, and go on reading
-    the portions themselves.
+    the portions themselves. An append asks for a few folders by name and lists none, so its cost does not grow with
+    the table.
     """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath, columns: StructType):
@@ -154,7 +166,9 @@ class AppendTable(PortionFolder):
         return {writer: Portion.parse(name) for writer, name in names.items()}
 
     def has(self, portion: Portion) -> bool:
-        return super().has(portion) or not self.ranges().isdisjoint(PortionRange.around(portion))
+        if super().has(portion):
+            return True
+        return self._ranges.exists() and any(self._folder(span).exists() for span in PortionRange.around(portion))
 
     def append(self, rows: DataFrame, portion: Portion) -> bool:
         """Add the rows unless this portion is there already; return whether they were added."""
@@ -167,7 +181,8 @@ class AppendTable(PortionFolder):
 
     def read(self, writer: str | None = None) -> DataFrame:
         """All rows, or those that one writer added."""
-        return self.read_portions(*self.portions(writer))
+        holders = _outermost(self._present(writer))
+        return self._scan(holders).select(*self.columns.names) if holders else no_rows(self.spark, self.columns)
 
     def read_portions(self, *portions: Portion) -> DataFrame:
         """The rows of these portions, from as few folders as possible."""
@@ -182,11 +197,15 @@ class AppendTable(PortionFolder):
 
     def unused_folders(self) -> list[SharedPath]:
         """What wider ranges have replaced. It can go once this class is the table's only reader."""
-        portions = self.portions()
-        needed = {*self._holders(portions), *self.last_portions().values()}
-        present = [*super().portions(), *sorted(self.ranges(), key=str)]
+        present = self._present()
+        needed = {*_outermost(present), *self.last_portions().values()}
         return [self._folder(holder) for holder in present if holder not in needed]
 
+    def _present(self, writer: str | None = None) -> list[Portion | PortionRange]:
+        """The portions and the ranges that have a folder."""
+        found = [*super().portions(), *sorted(self.ranges(), key=str)]
+        return [holder for holder in found if writer in (None, holder.writer)]
+
     def _holders(self, portions: Iterable[Portion]) -> list[Portion | PortionRange]:
         """For each portion the widest range that holds it, or else the portion itself, without repeats."""
         ranges, holders = self.ranges(), []
@@ -207,19 +226,38 @@ class AppendTable(PortionFolder):
     def _merge_up_to(self, portion: Portion) -> None:
         """Merge the widest range that this portion completes and that is still small."""
         for span in (span for span in PortionRange.around(portion) if span.last == portion.number):
-            if span in self.ranges():
+            if self._folder(span).exists():
                 return
-            if not set(span.portions()) <= set(self.portions(span.writer)):
-                continue
-            holders = self._holders(span.portions())
-            size = sum(self._folder(holder).size() for holder in holders)
-            if len(holders) > 1 and size <= _LARGEST_RANGE:
+            if sizes := self._mergeable(span):
                 folder_name = F.regexp_extract(F.url_decode("_metadata.file_path"), f"/{_PREFIX}([^/]+)/[^/]+$", 1)
-                rows = self._scan(holders).withColumn("_portion", F.coalesce("_portion", folder_name))
+                rows = self._scan(sizes).withColumn("_portion", F.coalesce("_portion", folder_name))
                 with self._ranges.new_child(str(span)) as draft:
-                    rows.coalesce(size // _BYTES_PER_FILE + 1).write.parquet(str(draft))
+                    rows.coalesce(sum(sizes.values()) // _BYTES_PER_FILE + 1).write.parquet(str(draft))
                 return
 
+    def _mergeable(self, span: PortionRange) -> dict[Portion | PortionRange, int]:
+        """The widest folders inside a range, with their bytes; none if a portion is missing or they are too large."""
+        waiting, sizes, total = span.tenths(), {}, 0
+        while waiting and total <= _LARGEST_RANGE:
+            part = waiting.pop()
+            if self._folder(part).exists():
+                sizes[part] = self._folder(part).size()
+                total += sizes[part]
+            elif isinstance(part, PortionRange):
+                waiting += part.tenths()
+            else:
+                return {}
+        return sizes if total <= _LARGEST_RANGE else {}
+
+
+def _outermost(holders: Iterable[Portion | PortionRange]) -> list[Portion | PortionRange]:
+    """Those portions and ranges that are inside no other of them."""
+    by_range, kept = {_as_range(holder): holder for holder in holders}, []
+    for span in sorted(by_range, key=lambda span: (span.writer, span.first, -span.last)):
+        if not kept or span.writer != kept[-1].writer or span.first > kept[-1].last:
+            kept.append(span)
+    return [by_range[span] for span in kept]
+
 
 class DatedTable(AppendTable):
     """Notes the days of each portion as it is written, so that a batch opens only the portions of its own days.
@@ -243,12 +281,12 @@ class DatedTable(AppendTable):
                 (self._notes / name / str(portion)).make_folder()
 
     def rows_on(self, days: set[int]) -> DataFrame:
-        written = set(self.portions())
-        if written and not self._notes.exists():
+        if not self._notes.exists() and self.last_portions():
             raise LostPositionError(f"{self._notes} is missing; copy a table together with its empty folders")
         folders = (self._notes / name for name in {*map(str, days), *map(_stretch_of, days)})
         noted = {Portion.parse(name) for folder in folders for name in folder.children()}
-        return self.read_portions(*noted & written).where(self.day.isin(sorted(days)))
+        unwritten = {holder for holder in self._holders(noted) if not self._folder(holder).exists()}
+        return self.read_portions(*noted - unwritten).where(self.day.isin(sorted(days)))
 
 
 def _stretch_of(day: int) -> str:
