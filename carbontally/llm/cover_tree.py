@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
-from carbontally.llm.words import bounds_of
+from carbontally.llm.words import bounds_of, sums_between
 
 # Bounds are widened by more than rounding can move a distance, so they never decide a doubtful case.
 SLACK = 1e-6
@@ -144,6 +145,25 @@ def _used(rows: np.ndarray, columns: np.ndarray, pairs: np.ndarray) -> tuple[np.
     return rows[in_rows], columns[in_columns], pairs.compress(in_columns, axis=1)
 
 
+def _by_kind(tree: CoverTree, nodes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A result of :meth:`CoverTree.descend` in two: one for the leaves and one for the other nodes."""
+    is_leaf = tree.is_leaf(nodes)
+    return [(nodes[kind], sums_between(kind, bounds_of(counts))) for kind in (is_leaf, ~is_leaf) if kind.any()]
+
+
+def _blocks(
+    pairs: np.ndarray, rows: np.ndarray, heights: np.ndarray, columns: np.ndarray, widths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The parents' ``pairs`` for their children, in blocks of bounded size. Siblings share most partners."""
+    parents = np.repeat(np.arange(len(heights)), heights)
+    step = int(np.clip(_PAIRS_AT_ONCE // len(columns), 1, _CENTRES_AT_ONCE))
+    for first in range(0, len(rows), step):
+        low, high = parents[first], parents[min(first + step, len(parents)) - 1] + 1
+        used = pairs[low:high].any(axis=0)
+        widened = np.repeat(pairs[low:high].compress(used, axis=1), widths[used], axis=1)
+        yield rows[first : first + step], columns[np.repeat(used, widths)], widened[parents[first : first + step] - low]
+
+
 class DualTraversal:
     """The pairs of a vector of ``left`` and one of ``right`` whose cosine is at least ``threshold``."""
 
@@ -199,15 +219,16 @@ class DualTraversal:
         return linked
 
     def _children(self, rows: np.ndarray, columns: np.ndarray, pairs: np.ndarray) -> Iterator[tuple]:
-        """The pairs one level down, in blocks of bounded size. Siblings stay together, and share most partners."""
+        """The pairs one level down, in blocks.
+
+        In a large level, leaves get blocks of their own, of which the bound leaves almost nothing. A single wide node
+        among them would touch every partner, and so keep the whole block alive.
+        """
         if not pairs.size:
             return
-        (below_rows, heights), (below_columns, widths) = self.left.descend(rows), self.right.descend(columns)
-        parents = np.repeat(np.arange(len(rows)), heights)
-        step = int(np.clip(_PAIRS_AT_ONCE // len(below_columns), 1, _CENTRES_AT_ONCE))
-        for first in range(0, len(below_rows), step):
-            low, high = parents[first], parents[min(first + step, len(parents)) - 1] + 1
-            used = pairs[low:high].any(axis=0)
-            widened = np.repeat(pairs[low:high].compress(used, axis=1), widths[used], axis=1)
-            block = widened[parents[first : first + step] - low]
-            yield below_rows[first : first + step], below_columns[np.repeat(used, widths)], block
+        left, right = self.left.descend(rows), self.right.descend(columns)
+        if len(left[0]) * len(right[0]) <= _PAIRS_AT_ONCE:
+            yield from _blocks(pairs, *left, *right)
+            return
+        for of_left, of_right in product(_by_kind(self.left, *left), _by_kind(self.right, *right)):
+            yield from _blocks(pairs, *of_left, *of_right)
