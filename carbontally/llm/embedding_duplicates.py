@@ -5,7 +5,8 @@
    tile of them, whose heavy nodes become cells of their own and take the vectors that they cover. Pairs of cells
    descend along with them, and are pruned when their covering radii leave more than the threshold between them.
 3. Two cells that lie wholly within the threshold of each other are linked by their counts alone.
-4. The other pairs are split into pairs of tiles, and a task traverses the two tiles' trees.
+4. The other cells are cut into tiles, each with its own tree, and a few tiles make a shelf. A task gets two shelves
+   and traverses each tree of one with each of the other, so a tile is shuffled once for a whole shelf of partners.
 
 What can be pruned depends on the data. Clusters and data of low intrinsic dimension cost little. Vectors that are
 spread evenly over many dimensions leave no exact method much to skip, and cost time in the square of their number.
@@ -14,8 +15,10 @@ spread evenly over many dimensions leave no exact method much to skip, and cost
 from __future__ import annotations
 
 import io
+import math
 from dataclasses import fields
 from functools import reduce
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from carbontally.sources.scratch import stored, stored_and_measured, working_ste
 
 _MOST_BRANCHES = 256
 _MOST_TILE_COMPONENTS = 1 << 20
-_TILE_PAIRS_PER_TASK = 16
+_MOST_SHELF_TILES = 8
 _LINKS = "digest struct<high: bigint, low: bigint>, vec_id bigint, n_links bigint, other_id bigint"
 _POINTS = ["vec_id", "copies", "digest", "vector"]
 
@@ -47,8 +50,8 @@ def embedding_duplicate_groups(
     is the smallest id that links lead to, and that row is kept. A vector that is null, empty or zero, or has a null or
     non-finite component, is linked with nothing, and so are vectors of different lengths. Rows that share an id each
     count as a link, and have one component. A row without an id has no links and no component, and is kept. Other
-    columns are ignored, and an empty table gives an empty result. A task holds two tiles of about ``tile_vectors``
-    vectors, or fewer long ones; that number does not change the result.
+    columns are ignored, and an empty table gives an empty result. A task holds at most 16 tiles of about
+    ``tile_vectors`` vectors, or fewer long ones; that number does not change the result.
     """
     prepare_workers(embeddings.sparkSession)
     reach = float(distance_at(threshold))
@@ -115,7 +118,7 @@ def _grow_cells(points: DataFrame, reach: float, tile_vectors: int) -> tuple[Dat
         if branches.isEmpty():
             return points, cells, pairs
 
-        offered = branches.join(crowded, "cell").withColumn("tile", F.explode(_tile_numbers("tiles"))).drop("tiles")
+        offered = branches.join(crowded, "cell").withColumn("tile", F.explode(_numbers_below("tiles"))).drop("tiles")
         both = dealt.groupBy("cell", "tile").cogroup(offered.groupBy("cell", "tile"))
         moved = both.applyInArrow(_move, points.schema)
         points = stored(lookup(points, crowded, ["cell"], "left_anti", ["digest"]).unionByName(moved))
@@ -133,8 +136,8 @@ def _measured(points: DataFrame) -> DataFrame:
     )
 
 
-def _tile_numbers(tiles: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1)
+def _numbers_below(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
 def _with_tile(points: DataFrame, cells: DataFrame) -> DataFrame:
@@ -213,18 +216,17 @@ def _links_of_cells(points: DataFrame, cells: DataFrame, pairs: DataFrame) -> Da
 
 
 def _links_of_tiles(points: DataFrame, cells: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The same for the other pairs of cells, with one row for each pair of tiles in which a point has links."""
-    sizes = cells.select("cell", "tiles")
-    tile_pairs = (
-        pairs.join(sizes, "cell")
-        .join(_as_other(sizes), "other_cell")
-        .withColumn("tile", F.explode(_tile_numbers("tiles")))
-        .repartition(shuffle_width(points.sparkSession), "cell", "tile")
-        .withColumn("other_tile", F.explode(_tile_numbers("other_tiles")))
-        .where((F.col("cell") != F.col("other_cell")) | (F.col("tile") <= F.col("other_tile")))
-        .select("cell", "tile", "other_cell", "other_tile")
+    """The same for the other pairs of cells, with one row for each pair of shelves in which a point has links."""
+    spark, sizes = points.sparkSession, cells.select("cell", "tiles")
+    partners = F.when(F.col("cell") == F.col("other_cell"), (F.col("tiles") + 1) / 2).otherwise(F.col("other_tiles"))
+    pairs, found = stored_and_measured(
+        pairs.join(sizes, "cell").join(_as_other(sizes), "other_cell"), tile_pairs=F.sum(F.col("tiles") * partners)
     )
-    tile_pairs, found = stored_and_measured(tile_pairs, count=F.count("*"))
+    # Shelves are as large as still leaves a pair of them for every core.
+    per_core = int(found["tile_pairs"] or 0) // spark.sparkContext.defaultParallelism
+    shelf_tiles = min(max(math.isqrt(per_core), 1), _MOST_SHELF_TILES)
+    requests, requested = stored_and_measured(_requested_tiles(pairs, shelf_tiles), count=F.count("*"))
+
     needed = cells.join(pairs.select(F.explode(F.array("cell", "other_cell")).alias("cell")), "cell", "left_semi")
     finest = float(distance_at(threshold)) / 4
     trees, planted = stored_and_measured(
@@ -233,21 +235,37 @@ def _links_of_tiles(points: DataFrame, cells: DataFrame, pairs: DataFrame, thres
         .applyInArrow(lambda tile: _planted(tile, finest), "cell bigint, tile bigint, tree binary"),
         count=F.count("*"),
     )
-    # A tile is shuffled once for each of its pairs. That is done in waves, each about twice as large as all tiles.
-    tasks = max(shuffle_width(points.sparkSession), planted["count"] // _TILE_PAIRS_PER_TASK)
-    waves = found["count"] // (tasks * _TILE_PAIRS_PER_TASK) + 1
-    other = F.struct(F.col("other_cell").alias("cell"), F.col("other_tile").alias("tile"))
-    sides = F.array(F.struct("cell", "tile"), other)
-    requests = tile_pairs.select(F.struct(*tile_pairs.columns).alias("pair"), F.inline(F.array_distinct(sides)))
+    # Tiles are shuffled in waves, each about twice as large as all tiles.
+    tasks = max(shuffle_width(spark), planted["count"] // _MOST_SHELF_TILES)
+    waves = requested["count"] // (2 * tasks * _MOST_SHELF_TILES) + 1
 
     def traversed(wave: int) -> DataFrame:
         both = requests.where(F.pmod(F.xxhash64("pair"), waves) == wave).join(trees.hint("merge"), ["cell", "tile"])
         by_pair = both.repartition(tasks, "pair").groupBy("pair")
-        return stored(by_pair.applyInArrow(lambda pair: _traverse(pair, threshold), _LINKS))
+        return stored(by_pair.applyInArrow(lambda shelves: _links_of_shelves(shelves, threshold), _LINKS))
 
     return reduce(DataFrame.union, map(traversed, range(waves)))
 
 
+def _requested_tiles(pairs: DataFrame, shelf_tiles: int) -> DataFrame:
+    """For each ``pair`` of shelves of these pairs of cells, its tiles, and whether each ``is_other`` shelf's."""
+    shelves = {f"{side}shelves": F.ceil(F.col(f"{side}tiles") / shelf_tiles) for side in ("", "other_")}
+    shelf_pairs = (
+        pairs.withColumns(shelves)
+        .withColumn("shelf", F.explode(_numbers_below("shelves")))
+        .repartition(shuffle_width(pairs.sparkSession), "cell", "shelf")
+        .withColumn("other_shelf", F.explode(_numbers_below("other_shelves")))
+        .where((F.col("cell") != F.col("other_cell")) | (F.col("shelf") <= F.col("other_shelf")))
+    )
+    names = ["cell", "shelf", "shelves", "tiles"]
+    sides = F.array(F.struct(*names), F.struct(*[F.col(f"other_{name}").alias(name) for name in names]))
+    pair = F.struct("cell", "shelf", "other_cell", "other_shelf").alias("pair")
+    tiles = F.sequence("side.shelf", F.col("side.tiles") - 1, "side.shelves")
+    return shelf_pairs.select(pair, F.posexplode(F.array_distinct(sides)).alias("place", "side")).select(
+        "pair", (F.col("place") > 0).alias("is_other"), "side.cell", F.explode(tiles).alias("tile")
+    )
+
+
 def _planted(tile: pa.Table, finest: float) -> pa.Table:
     """A tile as one row: its cover tree, with the points' ids, copies and digests in the tree's order."""
     tree = CoverTree.of(matrix_of(tile["vector"]), finest)
@@ -265,15 +283,32 @@ def _unpacked(packed: bytes) -> tuple[CoverTree, dict[str, np.ndarray]]:
     return CoverTree(*[arrays.pop(field.name) for field in fields(CoverTree)]), arrays
 
 
-def _traverse(pair: pa.Table, threshold: float) -> pa.Table:
+def _links_of_shelves(shelves: pa.Table, threshold: float) -> pa.Table:
+    """Each point's number of links between two shelves, or within one, and an id that those links join it to."""
+    trees, points = zip(*[_unpacked(tree.as_py()) for tree in shelves["tree"]])
+    points = {name: np.concatenate([tile[name] for tile in points]) for name in points[0]}
+    n_links, roots = np.zeros_like(points["copies"]), np.arange(len(points["copies"]))
+    places = np.split(roots.copy(), np.cumsum([len(tree.order) for tree in trees]))
+    own, others = (np.flatnonzero(shelves["is_other"].to_numpy() == side) for side in (False, True))
+    for tiles in product(own, others) if len(others) else [*combinations(own, 1), *combinations(own, 2)]:
+        both = np.concatenate([places[tile] for tile in tiles])
+        counts, joined = _traverse([trees[tile] for tile in tiles], points["copies"][both], threshold)
+        n_links[both] += counts
+        roots = hook_together(roots, both, both[joined])
+
+    digests = pa.StructArray.from_arrays([points["high"], points["low"]], ["high", "low"])
+    release_memory()
+    columns = {"digest": digests, "vec_id": points["vec_id"], "n_links": n_links, "other_id": points["vec_id"][roots]}
+    return pa.table(columns).filter(n_links > 0)
+
+
+def _traverse(trees: list[CoverTree], copies: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Count the links between two tiles, or within one, and join the linked points, without listing pairs.
 
     The points of both tiles are numbered through. What holds for all points under a node is noted at the two ends of
     its range, and summed up afterwards.
     """
-    trees, points = zip(*map(_unpacked, pair["tree"].to_pylist()))
-    points = {name: np.concatenate([tile[name] for tile in points]) for name in points[0]}
-    left, right, copies = trees[0], trees[-1], points["copies"]
+    left, right = trees[0], trees[-1]
     shift, weight_before = len(copies) - len(right.order), bounds_of(copies)
     added, chained = np.zeros((2, len(copies) + 1), np.int64)
     roots = np.arange(len(copies))
@@ -289,9 +324,4 @@ def _traverse(pair: pa.Table, threshold: float) -> pa.Table:
         roots = hook_together(roots, one[at_rows], other[at_columns])
 
     follows = np.flatnonzero(np.cumsum(chained) > 0)
-    roots = hook_together(roots, follows - 1, follows)
-    n_links = np.cumsum(added)[:-1] - copies * (len(trees) == 1)
-    digests = pa.StructArray.from_arrays([points["high"], points["low"]], ["high", "low"])
-    release_memory()
-    columns = {"digest": digests, "vec_id": points["vec_id"], "n_links": n_links, "other_id": points["vec_id"][roots]}
-    return pa.table(columns).filter(n_links > 0)
+    return np.cumsum(added)[:-1] - copies * (len(trees) == 1), hook_together(roots, follows - 1, follows)

@@ -68,6 +68,12 @@ def test_the_traversal_gives_each_close_pair_exactly_once(shape, threshold):
     assert (found == (directions(left.vectors) @ directions(right.vectors).T >= threshold)).all() and found.any()
 
 
+def test_large_levels_are_taken_apart_by_kind_without_losing_a_pair(monkeypatch):
+    monkeypatch.setattr("carbontally.llm.cover_tree._PAIRS_AT_ONCE", 500)
+    for shape in SHAPES:
+        test_the_traversal_gives_each_close_pair_exactly_once(shape, 0.9)
+
+
 def test_the_traversal_skips_distant_clusters_and_takes_tight_ones_whole():
     tree = CoverTree.of(mixture(4, 20, 200, 64, [0.05]), 0.01)
     traversal = DualTraversal(tree, tree, 0.9)
@@ -76,7 +82,7 @@ def test_the_traversal_skips_distant_clusters_and_takes_tight_ones_whole():
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_groups_equal_those_of_all_pairs_in_small_tiles_and_waves(spark, no_broadcast, monkeypatch, shape):
-    monkeypatch.setattr(embedding_duplicates, "_TILE_PAIRS_PER_TASK", 4)
+    monkeypatch.setattr(embedding_duplicates, "_MOST_SHELF_TILES", 2)
     vectors = SHAPES[shape]()
     vectors = np.concatenate([vectors, np.repeat(vectors[:2], [400, 1], axis=0)])
     ids = np.random.default_rng(5).permutation(len(vectors)).tolist()
@@ -84,6 +90,24 @@ def test_groups_equal_those_of_all_pairs_in_small_tiles_and_waves(spark, no_broa
     assert tuples(found) == all_pairs_groups(ids, vectors)
 
 
+@pytest.mark.parametrize("most_shelf_tiles", [3, 8])
+def test_a_tile_is_shuffled_once_for_a_shelf_of_partners(spark, monkeypatch, most_shelf_tiles):
+    monkeypatch.setattr(embedding_duplicates, "_MOST_SHELF_TILES", most_shelf_tiles)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    vectors = np.concatenate([SHAPES["noise"](), mixture(7, 2, 150, 64, [0.33])])
+    requested_tiles, shelf_sizes = embedding_duplicates._requested_tiles, []
+
+    def watched(pairs, shelf_tiles):
+        requests = requested_tiles(pairs, shelf_tiles)
+        shelf_sizes.extend(size for (size,) in tuples(requests.groupBy("pair", "is_other").count(), "count"))
+        return requests
+
+    monkeypatch.setattr(embedding_duplicates, "_requested_tiles", watched)
+    found = embedding_duplicate_groups(embeddings(spark, enumerate(vectors.tolist())), tile_vectors=40)
+    assert tuples(found) == all_pairs_groups(list(range(len(vectors))), vectors)
+    assert most_shelf_tiles / 2 < max(shelf_sizes) <= most_shelf_tiles
+
+
 def test_large_tight_clusters_are_linked_without_any_pair_of_tiles(spark, monkeypatch):
     vectors, open_pairs = mixture(6, 4, 500, 32, [0.03]), []
     links_of_tiles = embedding_duplicates._links_of_tiles
