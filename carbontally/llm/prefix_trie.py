@@ -107,14 +107,15 @@ def _prefixes(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> D
         F.coalesce(tokens.cast("long"), F.lit(0)).alias("tokens"),
         F.monotonically_increasing_id().alias("row"),
     )
-    numbered = running(stored(hashed), ["conv_id"], ["is_numbered", "turn", "content", "row"], depth=row_number())
+    hashed = stored(hashed)
+    numbered = running(hashed, ["conv_id"], ["is_numbered", "turn", "content", "row"], depth=row_number())
     # A prefix's hash is the XOR of its turns' hashes, each salted with its depth, so it can be computed in chunks.
     halves = {"high": F.substring("content", 1, 16), "low": F.substring("content", 17, 16)}
     folds = {name: running_xor(F.xxhash64("depth", half)) for name, half in halves.items()}
     summed = running(stored(numbered.select("conv_id", "depth", "content", "tokens")), ["conv_id"], ["depth"], **folds)
     prefix = F.unhex(F.concat(*[F.lpad(F.hex(name), _HASH_BYTES, "0") for name in halves]))
 
-    ids = turns.select(conv_id) if conv_ids is None else turns.select(conv_id).union(conv_ids.select(conv_id))
+    ids = hashed.select(conv_id) if conv_ids is None else hashed.select(conv_id).union(conv_ids.select(conv_id))
     roots = ids.dropna().distinct().select("conv_id", F.lit(0), F.lit(bytes(_HASH_BYTES)), F.lit(0))
     return summed.select("conv_id", "depth", prefix.alias("prefix"), "tokens").union(roots)
 

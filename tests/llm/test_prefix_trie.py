@@ -99,3 +99,15 @@ def test_odd_rows(spark):
     _, expected = plain_trie({1: opening, 2: [*opening, ("user", long)], 3: tied, 4: tied})
     assert tuples(with_ending_digests(prefix_trie(turn_table(spark, rows))), *COLUMNS) == expected
     assert tuples(with_ending_digests(prefix_trie(turn_table(spark, [])))) == []
+
+
+def test_the_turns_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    turns = turn_table(spark, [(conv_id, 0, *TURNS[0]) for conv_id in range(7)])
+    assert prefix_trie(turns.mapInArrow(counted, turns.schema)).nodes.count() == 2 and computed.value == 7
