@@ -6,7 +6,7 @@ of what each rule contributes, is answered from the stored ledger alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbontally.llm.runtime import per_text, struct_of, text_bytes
+from carbontally.llm.runtime import broadcast_if_few, per_text, struct_of, text_bytes
 from carbontally.llm.words import Words, counted, sums_between
+from carbontally.schemas import LONG, schema
+from carbontally.sources.files import SharedPath
+from carbontally.sources.portions import AppendTable, Portion
 
 _WINDOW_WORDS = 8
+_LEDGER_KEY = ["doc_id", "text_hash"]
+_LEDGER_WRITER = "rules"
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 MEASUREMENTS = {
@@ -110,14 +115,14 @@ def _failure_bits(measured: Column) -> Column:
     return sum(F.when(rule.fails(measured), 1 << rule.bit).otherwise(0).cast("long") for rule in RULES)
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the :data:`MEASUREMENTS` of the whole text and its ``failure_bits``, for each row.
+def rule_ledger(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, the :data:`MEASUREMENTS` of the whole text and its ``failure_bits``, for each row.
 
     A null or empty text measures 0 throughout and fails ``too_few_words`` alone. Rows with repeated or null ids
     are measured like any other.
     """
-    measured = docs.select("doc_id", _measured().alias("measured"))
-    return measured.select("doc_id", "measured.*", _failure_bits(F.col("measured")).alias("failure_bits"))
+    measured = docs.select(*keys, _measured().alias("measured"))
+    return measured.select(*keys, "measured.*", _failure_bits(F.col("measured")).alias("failure_bits"))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -153,6 +158,32 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The rows that the policy keeps, unchanged."""
+    """The rows that the policy keeps, unchanged, in one pass that stores no ledger."""
     packed = docs.select(F.struct("*").alias("row"), _measured().alias("measured"))
     return packed.where(policy.keeps(_failure_bits(F.col("measured")))).select("row.*")
+
+
+def _without_entries(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    entries = broadcast_if_few(entries.select(*_LEDGER_KEY))
+    listed = docs["doc_id"].eqNullSafe(entries["doc_id"]) & (F.xxhash64(docs["text"]) == entries["text_hash"])
+    return docs.join(entries, listed, "left_anti")
+
+
+def update_ledger(docs: DataFrame, folder: str | SharedPath) -> DataFrame:
+    """Measure the rows that the ledger in ``folder`` lacks, add them to it in one step, and return all of it.
+
+    An entry is known by ``doc_id`` and ``text_hash``, so an edited text is measured anew, and texts that share an id or
+    have none each get their own. Other columns are ignored, and an empty table adds nothing.
+    """
+    columns = schema(**dict.fromkeys([*_LEDGER_KEY, *MEASUREMENTS, "failure_bits"], LONG))
+    table = AppendTable(docs.sparkSession, folder, columns)
+    last = table.last_portions().get(_LEDGER_WRITER)
+    new = _without_entries(docs, table.read()) if last else docs
+    keyed = new.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    table.append(rule_ledger(keyed, _LEDGER_KEY), Portion(_LEDGER_WRITER, last.number + 1 if last else 0))
+    return table.read()
+
+
+def keep_by_ledger(docs: DataFrame, ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The rows, unchanged, that the policy keeps according to their :func:`update_ledger`. Nothing is measured."""
+    return _without_entries(docs, ledger.where(~policy.keeps(F.col("failure_bits"))))

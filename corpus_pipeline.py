@@ -15,10 +15,12 @@ from carbontally.llm.decontamination import find_leaks, keep_uncontaminated
 from carbontally.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 from carbontally.llm.packing import cut_pieces, pack_pieces
 from carbontally.llm.quality_classifier import fit_grades, keep_graded
-from carbontally.llm.quality_rules import keep_passing
+from carbontally.llm.quality_rules import keep_by_ledger, update_ledger
 from carbontally.llm.queries import GOOD_GRADE, TRAINING_TOKENIZER, read_corpus_table
 from carbontally.llm.tokenizer import Tokenizer
-from carbontally.sources.scratch import temporarily_stored, working_steps
+from carbontally.sources.scratch import output_folder, temporarily_stored, working_steps
+
+LEDGER_SETTING = "spark.carbontally.ruleLedger"
 
 
 def drop_poorly_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +32,13 @@ def drop_poorly_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_rule_failures(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects. Each row is judged by its text alone; null and empty ones go."""
-    return keep_passing(docs)
+    """Drop what the standard policy rejects. Each row is judged by its text alone; null and empty ones go.
+
+    The measurements and failure bits stay in a ledger, by default a new one in the shared space. A ledger that
+    ``spark.carbontally.ruleLedger`` names is added to, so a later run measures only new and edited documents.
+    """
+    folder = output_folder(spark, spark.conf.get(LEDGER_SETTING, None), "rule-ledger")
+    return keep_by_ledger(docs, update_ledger(docs, folder))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

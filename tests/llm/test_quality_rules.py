@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from carbontally.llm import queries, queries_sql
 from carbontally.llm.quality_rules import (
     BASE,
@@ -10,8 +12,10 @@ from carbontally.llm.quality_rules import (
     STRICT,
     ablations,
     apply_policy,
+    keep_by_ledger,
     keep_passing,
     rule_ledger,
+    update_ledger,
 )
 from tests.llm.corpus import ODD_TEXTS, assert_starts_with_sql, documents, given_and_odd, prose, words
 from tests.support import plan_of, tuples
@@ -58,6 +62,22 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     assert found["repeated_lines"] == (False, 1, 1, 46, 0)
 
 
+def test_a_stored_ledger_measures_each_text_once_and_decides_like_a_single_pass(spark, tmp_path, no_broadcast):
+    clean = BREAKERS[""]
+    rows = [*enumerate(BREAKERS.values()), (None, clean), (None, None), (70, clean), (70, clean), (70, "")]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["text_hash", "failure_bits"], F.lit("extra")))
+    assert tuples(update_ledger(documents(spark, []), tmp_path)) == []
+    ledger = update_ledger(docs, tmp_path)
+    for policy in (BASE, STANDARD, STRICT):
+        kept = keep_by_ledger(docs, ledger, policy)
+        assert kept.dtypes == docs.dtypes and tuples(kept) == tuples(keep_passing(docs, policy))
+        assert "EvalPython" not in plan_of(kept)
+
+    later = documents(spark, [(0, "now too short"), *rows[1:], (71, clean)])
+    ledger = update_ledger(later, tmp_path)
+    assert ledger.count() == len(rows) + 2 and tuples(keep_by_ledger(later, ledger)) == tuples(keep_passing(later))
+
+
 def test_odd_rows(spark):
     clean = BREAKERS[""]
     docs = documents(spark, [*enumerate(ODD_TEXTS[:3]), (None, clean), (7, clean), (7, clean)])
