@@ -185,6 +185,24 @@ def test_a_rare_insult_keeps_its_weight_when_the_entries_are_too_many_to_collect
     assert tuples(score_toxicity(unseen, summed), "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+@pytest.mark.parametrize("max_entries", [1_000_000, 200], ids=["collected", "summed"])
+def test_the_fit_keeps_one_row_for_each_document_however_many_terms_are_active(spark, monkeypatch, max_entries):
+    tirade, store, steps = " ".join(f"x{number}" for number in range(30)), toxicity.stored_and_measured, []
+
+    def counted(rows, **metrics):
+        found, seen = store(rows, **metrics)
+        steps.append((found.count(), seen.get("entries")))
+        return found, seen
+
+    monkeypatch.setattr(toxicity, "stored_and_measured", counted)
+    monkeypatch.setattr(toxicity, "_STEPS", 30)
+    truth = [(number, int(number % 4 == 0)) for number in range(200)]
+    docs = documents(spark, [(number, tirade if toxic else [None, "calm"][number % 2]) for number, toxic in truth])
+    model = fit_toxicity(docs, labels_of(spark, truth, "toxic"), max_entries=max_entries)
+    assert steps[1] == (200, 50 * 30) and {rows for rows, _ in steps} == {200}
+    assert tuples(score_toxicity(docs, model), "doc_id", "predicted") == truth
+
+
 def test_toxicity_reads_to_the_end_and_scores_odd_rows(spark):
     rows = [(number, f"{prose(40, number)} {'Grub!' * (number % 4 == 0)}") for number in range(400)]
     given = [(number, int(number % 4 == 0)) for number in range(400)] + [(None, 1), (1, None), (2, 7), (4, 1), (999, 1)]
