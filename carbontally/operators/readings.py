@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbontally.functions.clock import HOUR, MINUTE, SECOND, epoch_micros, slot_start, time_slot
@@ -103,16 +103,32 @@ def sliding_totals(emissions: DataFrame, step: int = 6 * HOUR, steps: int = 4) -
     """Totals over windows that start every ``step`` microseconds and last ``steps`` of them.
 
     Readings are summed per pane first, which leaves even the busiest organization one row per pane of the
-    calendar. The panes are brought together before they are copied into each of their windows.
+    calendar. The panes are sorted, and each gives the windows in which it is the earliest, by adding the next ones
+    as far as they reach. So every window is made once and complete, and no task holds its windows in memory.
     """
-    first_pane = F.explode(F.sequence(F.col("pane") - (steps - 1), F.col("pane")))
+    in_order = Window.partitionBy("organization_id").orderBy("pane")
+    pane, first_pane = F.col("pane"), F.col("first_pane")
+    whole_pane = F.struct("pane", "readings", "total_emissions")
+    following = {f"next{ahead}": F.lead(whole_pane, ahead).over(in_order) for ahead in range(1, steps)}
+
+    def total(name: str) -> Column:
+        reached = [F.when(row["pane"] < first_pane + steps, row[name]).otherwise(0) for row in map(F.col, following)]
+        return _added_up([F.col(name), *reached]).alias(name)
+
     return (
         pane_totals(emissions, step)
-        .repartition("organization_id")
-        .withColumn("first_pane", first_pane)
-        .groupBy("organization_id", "first_pane")
-        .agg(F.sum("readings").alias("readings"), F.sum("total_emissions").alias("total_emissions"))
+        .withColumns({"earliest": F.greatest(pane - (steps - 1), F.lag(pane).over(in_order) + 1), **following})
+        .withColumn("first_pane", F.explode(F.sequence("earliest", pane)))
         .select(
-            "organization_id", slot_start("first_pane", step).alias("window_start"), "readings", "total_emissions"
+            "organization_id",
+            slot_start("first_pane", step).alias("window_start"),
+            total("readings"),
+            total("total_emissions"),
         )
     )
+
+
+def _added_up(terms: list[Column]) -> Column:
+    """Their sum by halves, which keeps the expression shallow."""
+    half = len(terms) // 2
+    return _added_up(terms[:half]) + _added_up(terms[half:]) if half else terms[0]
