@@ -71,7 +71,8 @@ def catch_up(table: TotalsTable, readings: DataFrame, journal_path: str | Shared
             deliver(last)
             new = stored(not_among(new, "emission_id", journal.read().where(~is_sum).select(*ID_BITMAPS.names)))
         if not new.isEmpty():
-            keys = table.read().select(*TOTALS_KEY, F.lit(True).alias("was_stored"))
+            # Sorted keys compress so well that Spark, going by their files, would broadcast millions of them.
+            keys = table.read().select(*TOTALS_KEY, F.lit(True).alias("was_stored")).hint("merge")
             sums = monthly_totals(new).join(keys, TOTALS_KEY, "left").fillna(False, ["was_stored"])
             journal.append(sums.unionByName(id_bitmaps(new, "emission_id"), allowMissingColumns=True), portion)
             deliver(portion)
